@@ -1,0 +1,205 @@
+"""Ratings that tell a driver's skill from the car's.
+
+In a duel, two teammates finish the same race in different places, and the better placed wins.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from pitwall.analytics.pace import race_medians
+from pitwall.analytics.teammates import SMALL_SQUAD, SQUAD_KEY, teammate_pairs, with_squad_size
+from pitwall.entities import entries, timed_laps, with_race
+from pitwall.operators.fixed_point import solve_fixed_point
+from pitwall.operators.joins import join_skewed
+from pitwall.operators.rows import all_present, empty_table, union_all
+from pitwall.scratch import materialize
+from pitwall.specs import ENTRY_KEY
+
+ELO_START = 1500.0
+ELO_SEASON_GAIN = 320
+ELO_MIN_DUELS = 10
+
+_ELO_SCHEMA = (
+    "year int, driver_id bigint, duels bigint, wins bigint, "
+    "rating_before double, rating_after double"
+)
+
+
+def _placed_entries(results: DataFrame) -> DataFrame:
+    return entries(results, "constructor_id", "position_order").where(all_present("position_order"))
+
+
+def duel_pagerank(results: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+    """PageRank over all duels, in which losers point to winners.
+
+    Each score is within a relative ``tolerance`` of the exact one. Unbeaten drivers share out their
+    score evenly. That only scales the solution, so it is done by normalising at the end.
+    """
+    squads = with_squad_size(_placed_entries(results))
+    is_small = F.col("squad_size") <= SMALL_SQUAD
+    links = (
+        teammate_pairs(squads.where(is_small))
+        .where(F.col("a.position_order") > F.col("b.position_order"))
+        .groupBy(F.col("a.driver_id").alias("id"), F.col("b.driver_id").alias("to_id"))
+        .agg(F.count("*").alias("duels"))
+        .withColumns({"is_relay": F.lit(False), "to_is_relay": F.lit(False)})
+        .withColumn("share", F.col("duels").cast("double"))
+    )
+    if not squads.where(~is_small).isEmpty():
+        links = links.unionByName(_relayed_duels(squads.where(~is_small)))
+    links = materialize(links, "duels")
+
+    node = ["is_relay", "id"]
+    ends = union_all(
+        [
+            links.select(*node, F.col("duels").alias("lost")),
+            links.select("to_is_relay", "to_id", "duels").toDF(*node, "won"),
+        ]
+    ).fillna(0)
+    nodes = materialize(
+        ends.groupBy(*node).agg(F.sum("won").alias("duels_won"), F.sum("lost").alias("duels_lost")),
+        "duellists",
+    )
+    is_relay = F.col("is_relay")
+    weight = F.when(is_relay, 1.0).otherwise(damping * F.col("share") / F.col("duels_lost"))
+    edges = links.join(nodes, node).select(*node, "to_is_relay", "to_id", weight.alias("weight"))
+    constants = nodes.select(*node, (~is_relay).cast("double").alias("constant"))
+
+    values = solve_fixed_point(constants, edges, node, tolerance / 2).where(~is_relay)
+    total = values.agg(F.sum("value")).first()[0]
+    return nodes.join(values, node).select(
+        F.col("id").alias("driver_id"),
+        "duels_won",
+        "duels_lost",
+        (F.col("value") / total).alias("score"),
+    )
+
+
+def _relayed_duels(members: DataFrame) -> DataFrame:
+    """The duels of large squads as at most 32 links per member, instead of one link per pair.
+
+    Two places first differ in exactly one binary digit, where the winner has 0 and the loser 1. One
+    relay node per squad, digit and common prefix therefore carries each duel exactly once: the
+    losers link to the relay, and the relay passes all it receives to each of the winners.
+    """
+    place = F.col("position_order").cast("long") + 2**31
+    relay = [*SQUAD_KEY, "digit", "prefix"]
+    sides = (
+        members.select(*SQUAD_KEY, "driver_id", place.alias("place"))
+        .withColumn("digit", F.explode(F.sequence(F.lit(0), F.lit(31))))
+        .withColumn("prefix", F.expr("shiftright(place, digit + 1)"))
+        .withColumn("loses", F.bit_get("place", "digit") == 1)
+    )
+    loses = F.col("loses")
+    relays = (
+        sides.groupBy(*relay)
+        .agg(F.count_if(loses).alias("losers"), F.count_if(~loses).alias("winners"))
+        .where((F.col("losers") > 0) & (F.col("winners") > 0))
+    )
+    relays = materialize(relays.withColumn("relay_id", F.monotonically_increasing_id()), "relays")
+    return sides.join(relays, relay).select(
+        (~loses).alias("is_relay"),
+        F.when(loses, F.col("driver_id")).otherwise(F.col("relay_id")).alias("id"),
+        loses.alias("to_is_relay"),
+        F.when(loses, F.col("relay_id")).otherwise(F.col("driver_id")).alias("to_id"),
+        F.when(loses, F.col("winners")).otherwise(F.col("losers")).alias("duels"),
+        F.lit(1.0).alias("share"),
+    )
+
+
+def season_elo(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Elo ratings that move once per season, by how a driver's duels went against expectation.
+
+    The expected score is not linear in the two ratings, so each pair of teammates has to be rated.
+    Duels are first summed per pair and season, and each season is then one job.
+    """
+    members = with_squad_size(with_race(_placed_entries(results), races, "year"))
+    own_place, other_place = F.col("a.position_order"), F.col("b.position_order")
+    matchups = (
+        teammate_pairs(members)
+        .where(own_place != other_place)
+        .groupBy("a.year", "a.driver_id", F.col("b.driver_id").alias("opponent_id"))
+        .agg(F.count("*").alias("duels"), F.count_if(own_place < other_place).alias("wins"))
+    )
+    matchups = materialize(matchups.sortWithinPartitions("year"), "matchups")
+
+    history = empty_table(results.sparkSession, _ELO_SCHEMA)
+    for year in sorted(row.year for row in matchups.select("year").distinct().collect()):
+        season = _rate_season(matchups.where(F.col("year") == year), history)
+        history = history.union(materialize(season, "season"))
+    return history
+
+
+def _rate_season(matchups: DataFrame, history: DataFrame) -> DataFrame:
+    ratings = history.groupBy("driver_id").agg(F.max_by("rating_after", "year").alias("own"))
+    expected = 1 / (1 + F.pow(10.0, (F.col("opposed") - F.col("own")) / 400))
+    surprise = F.sum(F.col("wins") - F.col("duels") * expected)
+    change = ELO_SEASON_GAIN * surprise / F.greatest(F.sum("duels"), F.lit(ELO_MIN_DUELS))
+    return (
+        matchups.join(ratings, "driver_id", "left")
+        .join(ratings.toDF("opponent_id", "opposed"), "opponent_id", "left")
+        .fillna(ELO_START, ["own", "opposed"])
+        .groupBy("year", "driver_id")
+        .agg(
+            F.sum("duels").alias("duels"),
+            F.sum("wins").alias("wins"),
+            F.min("own").alias("rating_before"),
+            (F.min("own") + change).alias("rating_after"),
+        )
+    )
+
+
+def pace_effects(
+    lap_times: DataFrame,
+    results: DataFrame,
+    penalty: float = 10.0,
+    max_deviation: float = 0.1,
+    tolerance: float = 1e-9,
+) -> DataFrame:
+    """Split each entry's pace against the field into a driver's and a team's ``pace_factor``.
+
+    This is a ridge regression with one effect per driver and per team. Its normal equations are
+    scaled to a unit diagonal, which makes them a symmetric fixed-point system over the graph of who
+    drove for whom.
+    """
+    own_medians = timed_laps(lap_times).groupBy(*ENTRY_KEY).agg(F.median("milliseconds").alias("median_ms"))
+    teams = entries(results, "constructor_id").where(all_present("constructor_id"))
+    deviation = F.col("median_ms") / F.col("race_median_ms") - 1
+    clipped = F.greatest(F.lit(-max_deviation), F.least(deviation, F.lit(max_deviation)))
+    seats = (
+        join_skewed(own_medians.join(teams, list(ENTRY_KEY)), race_medians(lap_times), ["race_id"])
+        .groupBy("driver_id", "constructor_id")
+        .agg(F.count("*").alias("races"), F.sum(clipped).alias("deviation"))
+    )
+    seats = materialize(seats, "seats")
+
+    node, target = ["is_team", "id"], ["to_is_team", "to_id"]
+    as_driver, as_team = (F.lit(False), "driver_id"), (F.lit(True), "constructor_id")
+    links = union_all(
+        seats.select(*one, *other, "races", "deviation").toDF(*node, *target, "races", "deviation")
+        for one, other in ((as_driver, as_team), (as_team, as_driver))
+    )
+    scale = F.sqrt(F.sum("races") + penalty)
+    subjects = links.groupBy(*node).agg(
+        F.sum("races").alias("observations"),
+        scale.alias("scale"),
+        (F.sum("deviation") / scale).alias("constant"),
+    )
+    subjects = materialize(subjects, "subjects")
+    scales = subjects.select(*node, "scale")
+    weight = -F.col("races") / (F.col("scale") * F.col("to_scale"))
+    edges = (
+        links.join(scales, node)
+        .join(scales.toDF(*target, "to_scale"), target)
+        .select(*node, *target, weight.alias("weight"))
+    )
+
+    values = solve_fixed_point(subjects.select(*node, "constant"), edges, node, tolerance)
+    return subjects.join(values, node).select(
+        F.when(F.col("is_team"), "constructor").otherwise("driver").alias("kind"),
+        F.col("id").alias("subject_id"),
+        "observations",
+        (1 + F.col("value") / F.col("scale")).alias("pace_factor"),
+    )

@@ -1,0 +1,27 @@
+"""Continuous forms of the batch jobs, to be appended to a table with ``runtime.append_to_table``."""
+
+from __future__ import annotations
+
+from collections import ChainMap
+
+from pyspark.sql import DataFrame
+
+from pitwall.plans.facts import results_fact
+from pitwall.sources.lake import Lake
+from pitwall.specs import SPECS
+from pitwall.streaming import runtime
+
+
+def results_fact_stream(lake: Lake, max_files_per_batch: int | None = None) -> DataFrame:
+    """Fact rows as the files of ``results`` and ``qualifying`` arrive; other tables are fixed.
+
+    The two meet in a stream-stream join. It has no watermark, since either side may come first by
+    any length of time, and it emits each pair exactly once.
+    """
+    streams = {
+        name: runtime.read_stream(
+            lake.spark, lake.path(name), SPECS[name].schema, max_files_per_batch
+        )
+        for name in ("results", "qualifying")
+    }
+    return results_fact(ChainMap(streams, lake))
