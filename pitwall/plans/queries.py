@@ -6,11 +6,9 @@ job stored. The table ``source_objects`` stands for the source store, one object
 
 from __future__ import annotations
 
-import json
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitwall.plans import catalogue, facts, landing, warehouse
 from pitwall.plans.batch import run_batch
@@ -18,47 +16,16 @@ from pitwall.plans.cleaning import clean_raw_zone, clean_table
 from pitwall.plans.deliveries import DeliveredTable, diff_delivery
 from pitwall.plans.facts import FACT_SOURCES, LAP_FACT, RESULTS_FACT
 from pitwall.plans.incremental_fact import IncrementalFact
+from pitwall.plans.inputs import landed_dataset, source_database, source_objects
 from pitwall.scratch import new_folder
 from pitwall.sources import jdbc
-from pitwall.sources.jdbc import Database
 from pitwall.sources.lake import Lake
-from pitwall.sources.object_store import write_objects
-from pitwall.sources.records import data_files, parse_objects
+from pitwall.sources.records import parse_objects
 from pitwall.sources.scratch_database import scratch_database
 from pitwall.specs import SPECS, TableSpec
 
 WEATHER_SPEC_FILE = Path(__file__).with_name("weather_spec.json")
 
-RACE_PIT_STOPS = warehouse.DatabaseQuery(
-    """
-    SELECT pit_stops.*, races."year", races."race_name", races."race_date"
-    FROM {schema}.pit_stops AS pit_stops
-    JOIN {schema}.races AS races ON races."race_id" = pit_stops."race_id"
-    """,
-    split_by="milliseconds",
-)
-
-
-def source_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source store's objects, with the ``size_bytes`` that a listing would show."""
-    return Lake(spark, data_dir)["source_objects"].withColumn(
-        "size_bytes", F.octet_length("content").cast("long")
-    )
-
-
-def landed_dataset(spark: SparkSession, data_dir: str, dataset: str) -> str:
-    """Land the files of one dataset in a new raw zone, and return its root."""
-    raw_root = f"{new_folder(spark, 'landing')}/raw"
-    write_objects(data_files(source_objects(spark, data_dir), dataset), raw_root)
-    return raw_root
-
-
-def source_database(spark: SparkSession, data_dir: str, *names: str) -> Database:
-    """A scratch database that holds the named tables unchanged."""
-    lake, database = Lake(spark, data_dir), scratch_database(spark, "racing")
-    warehouse.copy_to_database(spark, {name: lake[name] for name in names}, database)
-    return database
-
 
 def _ingest(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     raw_root = landed_dataset(spark, data_dir, spec.name)
@@ -117,7 +84,7 @@ def ingest_qualifying(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_with_new_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the weather files, a dataset that is described by nothing but a spec file."""
-    return _ingest(spark, data_dir, TableSpec.from_dict(json.loads(WEATHER_SPEC_FILE.read_text())))
+    return _ingest(spark, data_dir, TableSpec.from_file(WEATHER_SPEC_FILE))
 
 
 def clean_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +142,7 @@ def extract_database_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Have a database join pit stops to their races, and bring the result into the lake."""
     source = source_database(spark, data_dir, "pit_stops", "races")
     extracts = Lake(spark, new_folder(spark, "extracts"))
-    return warehouse.extract_query(source, RACE_PIT_STOPS, extracts, "race_pit_stops")
+    return warehouse.extract_query(source, warehouse.RACE_PIT_STOPS, extracts, "race_pit_stops")
 
 
 def source_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:

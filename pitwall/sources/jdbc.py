@@ -26,6 +26,7 @@ class Database:
         bulk_load: A statement by which the database appends one staged CSV file to a table, with
             the placeholders ``{schema}``, ``{table}`` and ``{file}``. For example
             ``COPY {schema}.{table} FROM '{file}' (FORMAT csv)``.
+        finite_floats_only: The database has no NaN or infinity, so these are stored as null.
     """
 
     url: str = field(repr=False)
@@ -34,6 +35,7 @@ class Database:
     connections: int = 8
     connector: str = "jdbc"
     bulk_load: str | None = field(default=None, repr=False)
+    finite_floats_only: bool = False
 
     def table(self, name: str) -> str:
         """The table's name in SQL."""
@@ -76,7 +78,8 @@ def replace_table(rows: DataFrame, database: Database, name: str) -> None:
         "url": database.url,
         "dbtable": database.table(name),
     }
-    rows.write.format(database.connector).options(**options).mode("overwrite").save()
+    writer = _storable(rows, database).write.format(database.connector)
+    writer.options(**options).mode("overwrite").save()
 
 
 def replace_table_staged(rows: DataFrame, database: Database, name: str, staging_dir: str) -> None:
@@ -94,6 +97,7 @@ def replace_table_staged(rows: DataFrame, database: Database, name: str, staging
         replace_table(staged, database, name)
         return
 
+    rows = _storable(rows, database)
     rows.select(_csv_line(rows)).write.mode("append").text(folder)
     replace_table(rows.where(F.lit(False)), database, name)
     location = folder.removeprefix("file:").replace("'", "''")
@@ -118,6 +122,13 @@ def _quoted(column: str) -> str:
     return '"' + column.replace('"', '""') + '"'
 
 
+def _storable(rows: DataFrame, database: Database) -> DataFrame:
+    if not database.finite_floats_only:
+        return rows
+    floats = [name for name, type_name in rows.dtypes if type_name in ("float", "double")]
+    return rows.withColumns({n: F.when(F.abs(rows[n]) < float("inf"), rows[n]) for n in floats})
+
+
 def _csv_line(rows: DataFrame) -> Column:
     """A row as bulk loaders expect it: text is always quoted, and null is an empty cell."""
     quote = F.lit('"')

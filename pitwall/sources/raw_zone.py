@@ -30,14 +30,15 @@ _FILE_OPTIONS = {
 
 def scan_dataset(spark: SparkSession, raw_root: str, spec: TableSpec) -> DataFrame:
     """The dataset's typed rows under their source names, each with its file's ``source_key``."""
+    names = filesystem.visible_children(spark, raw_root)
+    if all(name.partition(".")[0] != spec.name for name in names):
+        no_records = empty_table(spark, f"{SOURCE_KEY} string, record string")
+        return records.parse_records(no_records, spec, [SOURCE_KEY])
     return _scan(spark.read, filesystem.qualified(spark, raw_root), spec)
 
 
 def read_dataset(spark: SparkSession, raw_root: str, spec: TableSpec) -> DataFrame:
     """The dataset as a typed table under its clean column names. An absent dataset is empty."""
-    names = filesystem.visible_children(spark, raw_root)
-    if all(name.partition(".")[0] != spec.name for name in names):
-        return empty_table(spark, spec.schema)
     return rename(scan_dataset(spark, raw_root, spec).drop(SOURCE_KEY), spec.renames)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -28,8 +29,14 @@ def embedded_database(path: str, schema: str) -> Database:
     Derby ships with Spark and needs no server, but only the JVM that opened it can see it. It
     therefore works in local mode only.
     """
-    url = f"jdbc:derby:{path};create=true"
-    return Database(url, schema, _DERBY_OPTIONS, connections=4, bulk_load=_DERBY_IMPORT)
+    return Database(
+        f"jdbc:derby:{path};create=true",
+        schema,
+        _DERBY_OPTIONS,
+        connections=4,
+        bulk_load=_DERBY_IMPORT,
+        finite_floats_only=True,
+    )
 
 
 def scratch_database(spark: SparkSession, schema: str) -> Database:
@@ -43,4 +50,5 @@ def scratch_database(spark: SparkSession, schema: str) -> Database:
     folder = new_folder(spark, "database")
     if folder.startswith("file:"):
         return embedded_database(f"{folder.removeprefix('file:')}/{schema}", schema)
-    return Database(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", schema, _DERBY_OPTIONS)
+    # Derby can neither live on a remote file system nor load staged files from one.
+    return replace(embedded_database(f"memory:{uuid.uuid4().hex}", schema), bulk_load=None)

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 from dataclasses import dataclass
 from enum import StrEnum
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import types as T
@@ -82,6 +84,11 @@ class TableSpec:
         )
         return cls(data["name"], Layout(data["layout"]), fields)
 
+    @classmethod
+    def from_file(cls, path: str | Path) -> TableSpec:
+        """Load a spec from a JSON file."""
+        return cls.from_dict(json.loads(Path(path).read_text(encoding="utf-8")))
+
     @property
     def columns(self) -> list[str]:
         """The clean column names, in order."""

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pitwall import filesystem
 from pitwall.functions.messages import MESSAGE_FIELDS, parse_line, to_base64, to_message
 from pitwall.functions.text import is_blank
+from pitwall.operators.ordered import count_before, with_running
 from pitwall.operators.rows import with_column_once
 from pitwall.specs import ENTRY_KEY
 from pitwall.streaming import runtime
@@ -19,6 +20,27 @@ FEED_SCHEMA = "line_no bigint, line string"
 MESSAGE_SCHEMA = "line_no bigint, partition_key string, message string"
 
 
+def append_files_to_feed(spark: SparkSession, files_path: str, feed_path: str) -> None:
+    """Append the lines of CSV files to a feed table, numbered on from its last line.
+
+    Files follow each other in order of name, and lines keep their order within a file.
+    """
+    last_line_no = 0
+    if filesystem.exists(spark, feed_path):
+        feed = spark.read.schema(FEED_SCHEMA).parquet(feed_path)
+        last_line_no = feed.agg(F.max("line_no")).first()[0] or 0
+    # A task reads its piece of a file from front to back, so row ids rise in line order within it.
+    place = F.struct(
+        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+    )
+    lines = spark.read.text(files_path).select(
+        F.lit(0).alias("feed"), place.alias("place"), F.col("value").alias("line")
+    )
+    numbered = with_running(lines, ["feed"], ["place"], {"earlier": count_before()})
+    line_no = (F.col("earlier") + last_line_no + 1).alias("line_no")
+    numbered.select(line_no, "line").write.mode("append").parquet(feed_path)
+
+
 def parse_feed(feed: DataFrame) -> DataFrame:
     """The ``line_no`` and the six text fields of each non-blank line."""
     line = F.col("line")
