@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.entities import lap_timeline, timed_laps
+from pitwall.functions.expressions import middle, sorted_values
 from pitwall.operators.joins import join_skewed
 from pitwall.operators.ordered import medians
 from pitwall.operators.runs import consecutive_runs
+from pitwall.scratch import materialize
 from pitwall.specs import ENTRY_KEY
 
 # In percent of the median: up to where a lap is clean, and from where the field counts as slowed.
@@ -18,19 +20,29 @@ SLOW_LAP_PERCENT = 120
 _NEGLIGIBLE_SLOPE = 1e-6
 
 
-def race_medians(lap_times: DataFrame) -> DataFrame:
-    """The median of all laps of each race, as ``race_median_ms``."""
-    laps = timed_laps(lap_times)
-    return medians(laps, ["race_id"], "milliseconds", "race_median_ms", census=lap_times)
+def laps_with_medians(lap_times: DataFrame) -> DataFrame:
+    """The ``milliseconds`` of each timed lap, with its entry's and its race's median.
+
+    The laps are needed twice, so each entry's times are stored once as a compact sorted array.
+    """
+    per_entry = timed_laps(lap_times).groupBy(*ENTRY_KEY)
+    per_entry = materialize(per_entry.agg(sorted_values("milliseconds").alias("times")), "times")
+    each_time = F.explode("times").alias("milliseconds")
+    laps = per_entry.select("race_id", each_time)
+    per_race = medians(laps, ["race_id"], "milliseconds", "race_median_ms", census=laps)
+    return (
+        join_skewed(per_entry, per_race, ["race_id"])
+        .withColumn("median_ms", middle(F.col("times")))
+        .select(*ENTRY_KEY, "median_ms", "race_median_ms", each_time)
+    )
 
 
 def entry_pace(lap_times: DataFrame) -> DataFrame:
     """Each entry's best and median lap, the spread of its clean laps, and its pace in the field."""
     time, median = F.col("milliseconds"), F.col("median_ms")
     is_clean = 100 * time.cast("long") <= CLEAN_LAP_PERCENT * median
-    per_entry = (
-        timed_laps(lap_times)
-        .withColumn("median_ms", F.median(time).over(Window.partitionBy(*ENTRY_KEY)))
+    return (
+        laps_with_medians(lap_times)
         .groupBy(*ENTRY_KEY)
         .agg(
             F.count("*").alias("laps"),
@@ -38,13 +50,9 @@ def entry_pace(lap_times: DataFrame) -> DataFrame:
             F.min(median).alias("median_ms"),
             F.count_if(is_clean).alias("clean_laps"),
             F.stddev_samp(F.when(is_clean, time)).alias("clean_stddev_ms"),
+            (F.min(median) / F.min("race_median_ms")).alias("pace_ratio"),
         )
     )
-    return (
-        join_skewed(per_entry, race_medians(lap_times), ["race_id"])
-        .withColumn("pace_ratio", median / F.col("race_median_ms"))
-        .drop("race_median_ms")
-    )
 
 
 def stints(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
@@ -71,13 +79,12 @@ def stints(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
 
 def slow_periods(lap_times: DataFrame) -> DataFrame:
     """The runs of laps on which the field's median time was over 120% of the race's."""
-    field_times = medians(
-        timed_laps(lap_times), ["race_id", "lap"], "milliseconds", "field_ms", census=lap_times
-    )
-    field, usual = F.col("field_ms"), F.col("race_median_ms")
-    slow_laps = field_times.join(race_medians(lap_times), "race_id").where(
-        100 * field > SLOW_LAP_PERCENT * usual
-    )
+    laps = materialize(timed_laps(lap_times).drop("driver_id"), "laps")
+    field_times = medians(laps, ["race_id", "lap"], "milliseconds", "field_ms", census=lap_times)
+    usual_times = medians(laps, ["race_id"], "milliseconds", "usual_ms", census=lap_times)
+    field, usual = F.col("field_ms"), F.col("usual_ms")
+    is_slow = 100 * field > SLOW_LAP_PERCENT * usual
+    slow_laps = field_times.join(usual_times, "race_id").where(is_slow)
     return consecutive_runs(
         slow_laps,
         ["race_id"],

@@ -8,11 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.analytics.pace import race_medians
+from pitwall.analytics.pace import laps_with_medians
 from pitwall.analytics.teammates import SMALL_SQUAD, SQUAD_KEY, teammate_pairs, with_squad_size
-from pitwall.entities import entries, timed_laps, with_race
+from pitwall.entities import entries, with_race
 from pitwall.operators.fixed_point import solve_fixed_point
-from pitwall.operators.joins import join_skewed
 from pitwall.operators.rows import all_present, empty_table, union_all
 from pitwall.scratch import materialize
 from pitwall.specs import ENTRY_KEY
@@ -31,7 +30,7 @@ def _placed_entries(results: DataFrame) -> DataFrame:
     return entries(results, "constructor_id", "position_order").where(all_present("position_order"))
 
 
-def duel_pagerank(results: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+def duel_pagerank(results: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """PageRank over all duels, in which losers point to winners.
 
     Each score is within a relative ``tolerance`` of the exact one. Unbeaten drivers share out their
@@ -156,7 +155,7 @@ def pace_effects(
     results: DataFrame,
     penalty: float = 10.0,
     max_deviation: float = 0.1,
-    tolerance: float = 1e-9,
+    tolerance: float = 1e-8,
 ) -> DataFrame:
     """Split each entry's pace against the field into a driver's and a team's ``pace_factor``.
 
@@ -164,12 +163,12 @@ def pace_effects(
     scaled to a unit diagonal, which makes them a symmetric fixed-point system over the graph of who
     drove for whom.
     """
-    own_medians = timed_laps(lap_times).groupBy(*ENTRY_KEY).agg(F.median("milliseconds").alias("median_ms"))
+    paces = laps_with_medians(lap_times).drop("milliseconds").distinct()
     teams = entries(results, "constructor_id").where(all_present("constructor_id"))
     deviation = F.col("median_ms") / F.col("race_median_ms") - 1
     clipped = F.greatest(F.lit(-max_deviation), F.least(deviation, F.lit(max_deviation)))
     seats = (
-        join_skewed(own_medians.join(teams, list(ENTRY_KEY)), race_medians(lap_times), ["race_id"])
+        paces.join(teams, list(ENTRY_KEY))
         .groupBy("driver_id", "constructor_id")
         .agg(F.count("*").alias("races"), F.sum(clipped).alias("deviation"))
     )

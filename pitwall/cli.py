@@ -21,11 +21,10 @@ from pitwall.session import build_session
 from pitwall.sources.jdbc import Database
 from pitwall.sources.lake import Lake
 from pitwall.sources.object_store import read_objects
-from pitwall.specs import ENTRY_KEY, LAP_KEY, SPECS, TableSpec
+from pitwall.specs import DELIVERY_SCHEMA, ENTRY_KEY, LAP_KEY, SPECS, TableSpec
 from pitwall.streaming import runtime
 from pitwall.streaming.archive import RecordArchive
 from pitwall.streaming.consumer import LapStore
-from pitwall.streaming.deliveries import DELIVERY_SCHEMA
 from pitwall.streaming.monitoring import DriverSessions, LapChanges, MissingLaps, WindowTraffic
 from pitwall.streaming.producer import MessageStream, append_files_to_feed
 from pitwall.streaming.race_tables import Leaderboard, PersonalBests
@@ -99,13 +98,13 @@ def _publish(spark: SparkSession, args: Namespace) -> StreamingQuery:
 def _consume(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep the latest message of each key from a named stream."""
     messages = MessageStream(spark, args.streams, args.name).subscribe()
-    return LapStore(spark, args.location, args.key).consume_messages(messages, args.every)
+    return LapStore(spark, args.location, args.key).start_from_messages(messages, args.every)
 
 
 def _store(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Keep the latest message of each key from a folder of deliveries."""
     deliveries = runtime.read_stream(spark, args.deliveries, DELIVERY_SCHEMA)
-    return LapStore(spark, args.location, args.key).consume(deliveries, args.every)
+    return LapStore(spark, args.location, args.key).start(deliveries, args.every)
 
 
 def _follow(spark: SparkSession, args: Namespace) -> StreamingQuery:

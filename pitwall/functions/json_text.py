@@ -13,17 +13,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitwall.functions.expressions import let
+
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "dateFormat": "yyyy-MM-dd",
 }
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_SOUND_STRINGS = rf'\A(?:[^"]++|{_STRING})*+\z'
 
 
 def _whole_value(text: Column, data_type: T.DataType) -> Column:
     framed = F.concat(F.lit("["), text, F.lit(",null]"))
-    values = F.from_json(framed, T.ArrayType(data_type), _OPTIONS)
-    return F.when((F.size(values) == 2) & F.get(values, 1).isNull(), F.get(values, 0))
+    return let(
+        F.from_json(framed, T.ArrayType(data_type), _OPTIONS),
+        lambda values: F.when((F.size(values) == 2) & F.get(values, 1).isNull(), F.get(values, 0)),
+    )
 
 
 def _quote_fractions(text: Column, schema: T.StructType) -> Column:
@@ -32,7 +38,8 @@ def _quote_fractions(text: Column, schema: T.StructType) -> Column:
     if not keys:
         return text
     fraction = r"-?(?:0|[1-9]\d*)(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+)"
-    return F.regexp_replace(text, rf'("(?:{keys})"\s*:\s*)({fraction})', '$1"$2"')
+    quoted = F.regexp_replace(text, rf'("(?:{keys})"\s*:\s*)({fraction})', '$1"$2"')
+    return F.when(text.rlike(r":\s*+-?\d++[.eE]"), quoted).otherwise(text)
 
 
 def parse_object(text: Column, schema: T.StructType) -> Column:
@@ -41,7 +48,8 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
     Keys match case-sensitively. A missing key or a value of the wrong kind nulls that field only.
     A bare number in a text field keeps its spelling.
     """
-    return _whole_value(_quote_fractions(text, schema), schema)
+    # Spark takes a malformed string for one more bad field and reads on, so rule those out first.
+    return F.when(text.rlike(_SOUND_STRINGS), _whole_value(_quote_fractions(text, schema), schema))
 
 
 def array_elements(text: Column, schema: T.StructType) -> Column:

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitwall.functions.expressions import let
 from pitwall.functions.json_text import parse_object
 from pitwall.specs import LAP_TIMES
 
 MESSAGE_FIELDS = tuple(LAP_TIMES.columns)
 
+# Printable ASCII other than the quote and the backslash, in quotes.
+_PLAIN_STRING = r'"[ !#-\[\]-~]*+"'
+
 
 def _text_schema(fields: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in fields])
@@ -29,8 +34,19 @@ def to_message(fields: Column) -> Column:
 
 
 def parse_message(message: Column, fields: Sequence[str] = MESSAGE_FIELDS) -> Column:
-    """The message's ``fields`` as text, or null if it is not one JSON object."""
-    return parse_object(message, _text_schema(fields))
+    """The message's ``fields`` as text, or null if it is not one JSON object.
+
+    Nearly all messages are laid out as a producer writes them: just these keys, in this order, with
+    strings that need no escapes. Cutting those at their quotes is far cheaper than parsing them.
+    """
+
+    def values(pieces: Column) -> Column:
+        return F.struct(*(F.get(pieces, 4 * i + 3).alias(name) for i, name in enumerate(fields)))
+
+    pairs = ", ?".join(f'"{re.escape(name)}": ?{_PLAIN_STRING}' for name in fields)
+    is_plain = message.rlike(rf"\A\{{{pairs}\}}\z")
+    parsed = parse_object(message, _text_schema(fields))
+    return F.when(is_plain, let(F.split(message, '"'), values)).otherwise(parsed)
 
 
 def to_base64(message: Column) -> Column:
@@ -40,5 +56,5 @@ def to_base64(message: Column) -> Column:
 
 def from_base64(data: Column) -> Column:
     """The bytes in ``data``, or null unless it is standard, padded base64."""
-    is_standard = (F.octet_length(data) % 4 == 0) & data.rlike(r"\A[A-Za-z0-9+/]++={0,2}\z")
+    is_standard = (F.octet_length(data) % 4 == 0) & data.rlike(r"\A[\p{Alnum}+/]+={0,2}\z")
     return F.when(is_standard, F.unbase64(data))

@@ -87,8 +87,8 @@ def _against_field(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     on_track = laps.where(~in_pit_lane).withColumn("ratio", time / usual)
     # With too few cars on a lap, one car's trouble would pass for the field's.
     crowded = on_track.groupBy(*field_lap).count().where(F.col("count") >= _MIN_FIELD_CARS)
-    field = medians(on_track, field_lap, "ratio", "field_ratio", census=laps)
-    field = field.join(crowded, field_lap, "left_semi")
+    field = medians(on_track, field_lap, "ratio", "field_ratio", census=lap_times)
+    field = materialize(field.join(crowded, field_lap, "left_semi"), "field")
 
     is_slowed = F.col("field_ratio") > _SLOWED_FIELD
     explanation = (

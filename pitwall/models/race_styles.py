@@ -7,9 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.analytics.pace import SLOW_LAP_PERCENT, race_medians
-from pitwall.entities import entries, timed_laps
-from pitwall.operators.joins import join_skewed
+from pitwall.analytics.pace import SLOW_LAP_PERCENT, laps_with_medians
+from pitwall.entities import entries
 from pitwall.operators.rows import least_per_key
 from pitwall.scratch import materialize
 from pitwall.specs import LAP_KEY
@@ -29,7 +28,7 @@ def race_traits(results: DataFrame, pit_stops: DataFrame, lap_times: DataFrame)
     stops = least_per_key(pit_stops, LAP_KEY).groupBy("race_id").agg(F.count("*").alias("stops"))
     is_slow = 100 * F.col("milliseconds").cast("long") > SLOW_LAP_PERCENT * F.col("race_median_ms")
     disruption = (
-        join_skewed(timed_laps(lap_times), race_medians(lap_times), ["race_id"])
+        laps_with_medians(lap_times)
         .groupBy("race_id")
         .agg((F.count_if(is_slow) / F.count("*")).alias("slow_lap_share"))
     )

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.operators.joins import join_skewed
 from pitwall.operators.rows import union_all
 from pitwall.scratch import materialize
 
@@ -56,7 +57,7 @@ def _push(state: DataFrame, links: DataFrame, node: Sequence[str], step: int) ->
     """Add the next residual column, which is ``M`` times the last one."""
     kept = ["value", *(f"r{i}" for i in range(step + 1))]
     return (
-        links.join(state, list(node))
+        join_skewed(links, state, node)
         .groupBy(*(F.col(f"to_{name}").alias(name) for name in node))
         .agg(
             *(F.expr(f"max(if(is_own, {name}, NULL)) AS {name}") for name in kept),

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from pitwall.functions.expressions import middle, sorted_values
 from pitwall.operators.joins import join_skewed
 from pitwall.scratch import materialize
 
@@ -122,17 +123,17 @@ def medians(
     """One row per group with the exact median of ``value``, which must not be null."""
 
     def direct(part: DataFrame) -> DataFrame:
-        return part.groupBy(*group).agg(F.median(value).alias(name))
+        return part.groupBy(*group).agg(middle(sorted_values(value)).alias(name))
 
     def in_ranges(part: DataFrame) -> DataFrame:
         counts = _value_counts(part, group, value)
         sizes = counts.groupBy(*group).agg(F.sum("_rows").alias("_size"))
         below, through = F.col("_below"), F.col("_below") + F.col("_rows")
         # The halfway point lies within one value's rows, or between those of two values.
-        middle = join_skewed(counts, sizes, group).where(
+        halfway = join_skewed(counts, sizes, group).where(
             F.col("_size").between(2 * below, 2 * through)
         )
-        return middle.groupBy(*group).agg(F.avg(value).alias(name))
+        return halfway.groupBy(*group).agg(F.avg(value).alias(name))
 
     return _by_group_size(rows.select(*group, value), group, direct, in_ranges, census)
 
@@ -189,7 +190,7 @@ def _running_in_ranges(
     # Only a range's first group can continue an earlier range: at most one row per partition.
     joined = ranged.join(F.broadcast(carried), [*group, _RANGE], "left")
     earlier = _earlier_rows([*group, _RANGE], order)
-    return joined.select(
+    return joined.repartitionById(partitions, _RANGE).select(
         *rows.columns,
         *(
             total.combine(

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +24,11 @@ def empty_table(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
     return spark.range(0).select(no_row).select("row.*").where(F.lit(False))
 
 
+def constant_table(spark: SparkSession, rows: Sequence[tuple], names: Sequence[str]) -> DataFrame:
+    """A few rows of settings as a table. Passing them as Arrow spares starting Python workers."""
+    return spark.createDataFrame(pa.table(list(map(list, zip(*rows, strict=True))), list(names)))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that a part lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

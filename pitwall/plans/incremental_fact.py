@@ -5,21 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitwall.concurrency import for_each_table
 from pitwall.operators.joins import join_skewed
-from pitwall.operators.rows import all_present, empty_table, union_all
+from pitwall.operators.rows import all_present, empty_table, least_per_key, union_all
 from pitwall.plans.facts import FACT_SOURCES, RESULTS_FACT, results_fact
 from pitwall.scratch import materialize
 from pitwall.sources.lake import Tables
 from pitwall.sources.versioned import KeyedTable
 from pitwall.specs import ENTRY_KEY, SPECS
 
-# What the fact reads of each dimension. Deliveries resend most dimension rows with no change in
-# these columns, and those must not trigger a rebuild of all the history that refers to them.
-_DIMENSION_COLUMNS = {
+# What the fact reads of each table. Deliveries resend most dimension rows with no change in these
+# columns, and those must not trigger a rebuild of all the history that refers to them.
+_COLUMNS_READ = {
     "circuits": ("circuit_id",),
     "races": ("race_id", "year", "circuit_id"),
     "drivers": ("driver_id",),
     "constructors": ("constructor_id", "name"),
+    "qualifying": (*ENTRY_KEY, "position"),
+    "results": (*ENTRY_KEY, "result_id", "constructor_id", "position", "laps", "fastest_lap_speed"),
 }
 
 
@@ -32,6 +35,7 @@ class IncrementalFact:
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
+        self.spark = spark
         specs = [SPECS[name] for name in FACT_SOURCES]
         self.sources = {
             spec.name: KeyedTable(spark, f"{location}/{spec.name}", spec.schema, spec.columns[:1])
@@ -42,8 +46,7 @@ class IncrementalFact:
 
     def create(self, history: Tables) -> None:
         """Store the six tables unchanged and build the first fact, unless that has been done."""
-        for name, table in self.sources.items():
-            table.commit(0, history[name])
+        self._commit_sources(0, {name: history[name] for name in self.sources})
         self.fact.commit(0, results_fact(self._read_sources(before=1)))
 
     def apply(self, delivery: Tables) -> None:
@@ -52,9 +55,12 @@ class IncrementalFact:
         Rows without an id are dropped. The delivery need not hold all six tables.
         """
         version = max(table.next_version for table in [self.fact, *self.sources.values()])
-        for name in self.sources.keys() & delivery.keys():
-            table = self.sources[name]
-            table.commit(version, delivery[name].where(all_present(*table.key)).distinct())
+        accepted = {
+            name: delivery[name].where(all_present(*table.key)).distinct()
+            for name, table in self.sources.items()
+            if name in delivery
+        }
+        self._commit_sources(version, accepted)
 
         tables = self._read_sources()
         affected = materialize(self._affected_entries(tables), "affected-entries")
@@ -66,34 +72,33 @@ class IncrementalFact:
         """The fact as of the last completed refresh."""
         return self.fact.read()
 
+    def _commit_sources(self, version: int, rows: Tables) -> None:
+        for_each_table(self.spark, rows, lambda name: self.sources[name].commit(version, rows[name]))
+
     def _read_sources(self, before: int | None = None) -> dict[str, DataFrame]:
         return {name: table.read(before) for name, table in self.sources.items()}
 
+    def _differences(self, name: str, new: DataFrame) -> DataFrame:
+        """The rows, as the fact sees them, that a table gained or lost since the last refresh."""
+        table, since = self.sources[name], self.fact.next_version
+        old = table.read(before=since)
+        both = old.withColumn("sign", F.lit(-1)).union(new.withColumn("sign", F.lit(1)))
+        delivered = join_skewed(both, table.keys_written(since).distinct(), table.key, "left_semi")
+        balance = delivered.groupBy(*_COLUMNS_READ[name]).agg(F.sum("sign").alias("balance"))
+        return materialize(balance.where(F.col("balance") != 0), "differences")
+
     def _affected_entries(self, new: Tables) -> DataFrame:
-        since = self.fact.next_version
-        old = self._read_sources(before=since)
-
-        def rewritten(name: str) -> DataFrame:
-            """The old rows (-1) and the new rows (1) of the ids delivered since then."""
-            table = self.sources[name]
-            both = old[name].withColumn("sign", F.lit(-1)).union(new[name].withColumn("sign", F.lit(1)))
-            return join_skewed(both, table.keys_written(since).distinct(), table.key, "left_semi")
-
-        def changed_ids(name: str) -> DataFrame:
-            columns = _DIMENSION_COLUMNS[name]
-            balance = rewritten(name).groupBy(*columns).agg(F.sum("sign").alias("balance"))
-            return balance.where(F.col("balance") != 0).select(columns[0])
-
-        def referring(name: str, ids: DataFrame) -> DataFrame:
-            return join_skewed(new[name], ids, ids.columns, "left_semi")
-
-        moved_races = referring("races", changed_ids("circuits")).select("race_id")
-        parents = [
-            changed_ids("races").union(moved_races),
-            changed_ids("drivers"),
-            changed_ids("constructors"),
-        ]
-        touched = [rewritten("results"), rewritten("qualifying")]
-        touched += [referring("results", ids) for ids in parents]
-        keys = union_all(rows.select(*ENTRY_KEY) for rows in touched)
-        return keys.where(all_present(*ENTRY_KEY)).distinct()
+        changed = for_each_table(self.spark, new, lambda name: self._differences(name, new[name]))
+
+        def referring(name: str, parents: DataFrame, column: str) -> DataFrame:
+            return join_skewed(new[name], parents.select(column), [column], "left_semi")
+
+        races = union_all([changed["races"], referring("races", changed["circuits"], "circuit_id")])
+        touched = (
+            changed["results"],
+            changed["qualifying"],
+            referring("results", races, "race_id"),
+            referring("results", changed["drivers"], "driver_id"),
+            referring("results", changed["constructors"], "constructor_id"),
+        )
+        return least_per_key(union_all(rows.select(*ENTRY_KEY) for rows in touched), ENTRY_KEY)

@@ -112,7 +112,7 @@ def sink_parquet_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sink_jdbc_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The races as read back from a database that they were inserted into."""
-    database = scratch_database(spark, "racing")
+    database = replace(scratch_database(spark, "racing"), staging_dir=None)
     jdbc.replace_table(Lake(spark, data_dir)["races"], database, "races")
     return jdbc.read_table(spark, database, "races", split_by="race_id")
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pitwall.entities import entries, timed_laps
 from pitwall.functions.text import lap_time_ms
 from pitwall.operators.joins import join_skewed
-from pitwall.operators.rows import all_present, latest_per_key
+from pitwall.operators.rows import all_present, latest_per_key, with_column_once
 from pitwall.scratch import materialize
 from pitwall.sources.lake import Tables
 from pitwall.specs import ENTRY_KEY, LAP_KEY
@@ -25,7 +25,8 @@ def lap_time_issues(lap_times: DataFrame) -> DataFrame:
     )
     is_sound = F.coalesce((stated > 0) & (stated == parsed), F.lit(False))
     return (
-        lap_times.select(*LAP_KEY, "time", stated, lap_time_ms(F.col("time")).alias("parsed_ms"))
+        with_column_once(lap_times, "parsed_ms", lap_time_ms(F.col("time")))
+        .select(*LAP_KEY, "time", stated, parsed)
         .where(~is_sound)
         .withColumn("issue", issue)
         .withColumn("repaired_ms", F.when(stated > 0, stated).when(parsed > 0, parsed))

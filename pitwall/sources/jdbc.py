@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall import filesystem
+from pitwall.scratch import new_folder
 
 _ROWS_PER_ROUND_TRIP = "10000"
 
@@ -23,6 +24,7 @@ class Database:
         options: Spark data source options, such as ``user``, ``password`` and ``driver``.
         connections: The most connections that a read or a write opens at once.
         connector: The Spark data source that writes, for a warehouse that brings its own.
+        staging_dir: A folder through which all tables are loaded, instead of by direct inserts.
         bulk_load: A statement by which the database appends one staged CSV file to a table, with
             the placeholders ``{schema}``, ``{table}`` and ``{file}``. For example
             ``COPY {schema}.{table} FROM '{file}' (FORMAT csv)``.
@@ -34,6 +36,7 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     connector: str = "jdbc"
+    staging_dir: str | None = None
     bulk_load: str | None = field(default=None, repr=False)
     finite_floats_only: bool = False
 
@@ -70,36 +73,35 @@ def read_table(
 
 
 def replace_table(rows: DataFrame, database: Database, name: str) -> None:
-    """Replace ``<schema>.<name>`` with ``rows``, which the executors insert in batches."""
-    options = {
-        "batchsize": _ROWS_PER_ROUND_TRIP,
-        "numPartitions": str(database.connections),
-        **database.options,
-        "url": database.url,
-        "dbtable": database.table(name),
-    }
-    writer = _storable(rows, database).write.format(database.connector)
-    writer.options(**options).mode("overwrite").save()
+    """Replace ``<schema>.<name>`` with ``rows``, by way of the database's staging folder if any."""
+    if database.staging_dir:
+        replace_table_staged(rows, database, name)
+    else:
+        _insert_table(rows, database, name)
 
 
-def replace_table_staged(rows: DataFrame, database: Database, name: str, staging_dir: str) -> None:
+def replace_table_staged(
+    rows: DataFrame, database: Database, name: str, staging_dir: str | None = None
+) -> None:
     """Write all rows to a staging folder, then replace ``<schema>.<name>`` from there.
 
     The table is not touched until staging has succeeded. Each load stages in a folder of its own,
     so nothing that a stopped load left behind can get in. A database with a ``bulk_load``
     statement reads the staged files itself, which is several times faster than inserts.
+    ``staging_dir`` defaults to that of the database, and else to scratch space.
     """
     spark = rows.sparkSession
+    staging_dir = staging_dir or database.staging_dir or new_folder(spark, "staging")
     folder = filesystem.new_temporary_folder(spark, staging_dir, database.table(name))
     if database.bulk_load is None:
         rows.write.mode("append").parquet(folder)
         staged = spark.read.schema(rows.schema).parquet(filesystem.literal_glob(folder))
-        replace_table(staged, database, name)
+        _insert_table(staged, database, name)
         return
 
     rows = _storable(rows, database)
     rows.select(_csv_line(rows)).write.mode("append").text(folder)
-    replace_table(rows.where(F.lit(False)), database, name)
+    _insert_table(rows.where(F.lit(False)), database, name)
     location = folder.removeprefix("file:").replace("'", "''")
     statements = (
         database.bulk_load.format(schema=database.schema, table=name, file=f"{location}/{file}")
@@ -117,6 +119,19 @@ def create_index(
     _execute(spark, database, [f"CREATE INDEX {index} ON {database.table(name)} ({quoted})"])
 
 
+def _insert_table(rows: DataFrame, database: Database, name: str) -> None:
+    """Drop and create the table, and have the executors insert the rows in batches."""
+    options = {
+        "batchsize": _ROWS_PER_ROUND_TRIP,
+        "numPartitions": str(database.connections),
+        **database.options,
+        "url": database.url,
+        "dbtable": database.table(name),
+    }
+    writer = _storable(rows, database).write.format(database.connector)
+    writer.options(**options).mode("overwrite").save()
+
+
 def _quoted(column: str) -> str:
     """Spark creates columns with quoted, hence case-sensitive, names."""
     return '"' + column.replace('"', '""') + '"'

@@ -6,8 +6,10 @@ import re
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from pitwall import filesystem
+from pitwall.specs import TABLE_SCHEMAS
 
 Tables = Mapping[str, DataFrame]
 
@@ -15,11 +17,20 @@ _SUFFIX = ".parquet"
 
 
 class Lake(Mapping[str, DataFrame]):
-    """The tables under ``root`` by name. Each is stored as ``<name>`` or ``<name>.parquet``."""
+    """The tables under ``root`` by name. Each is stored as ``<name>`` or ``<name>.parquet``.
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    A table in ``schemas`` is read with that schema, which saves a job. Others tell their own.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schemas: Mapping[str, T.StructType | str] = TABLE_SCHEMAS,
+    ) -> None:
         self.spark = spark
         self.root = str(root)
+        self.schemas = schemas
 
     def path(self, name: str) -> str:
         """Where the table is stored, or would be."""
@@ -32,7 +43,10 @@ class Lake(Mapping[str, DataFrame]):
         path = self.path(name)
         if not filesystem.exists(self.spark, path):
             raise KeyError(f"No table {name} in {self.root}")
-        return self.spark.read.parquet(filesystem.literal_glob(path))
+        reader = self.spark.read
+        if name in self.schemas:
+            reader = reader.schema(self.schemas[name])
+        return reader.parquet(filesystem.literal_glob(path))
 
     def __iter__(self) -> Iterator[str]:
         children = filesystem.visible_children(self.spark, self.root)

@@ -60,5 +60,6 @@ def write_objects(objects: DataFrame, root: str) -> DataFrame:
         work = objects.select("object_key", "content")
     else:
         work = _spread(objects.select("object_key", "source_root"))
+    filesystem.make_folder(objects.sparkSession, root)
     copy = partial(object_tasks.copy_objects, filesystem.qualified_uri(objects.sparkSession, root))
     return materialize(work.mapInArrow(copy, _RECEIPT), "receipts")

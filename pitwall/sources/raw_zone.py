@@ -20,6 +20,7 @@ from pitwall.specs import Layout, TableSpec
 
 SOURCE_KEY = "source_key"
 
+_FILE_PATH = "_metadata.file_path"
 _FILE_OPTIONS = {
     "recursiveFileLookup": "true",
     # Deliveries bring hidden .crc files along, which Hadoop would take for its own checksums.
@@ -55,26 +56,28 @@ def stream_dataset(
 
 def _source_key(root: str) -> Column:
     """The path of a row's file relative to ``root``."""
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    root_segments = len([segment for segment in root.split("/") if segment])
-    return F.regexp_replace(path, rf"\A(?:[^/]+/+){{{root_segments}}}", "")
+    depth = root.rstrip("/").count("/") + 1
+    encoded = F.get(F.split(_FILE_PATH, "/", depth + 1), depth)
+    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
 def _scan(reader: DataFrameReader | DataStreamReader, root: str, spec: TableSpec) -> DataFrame:
     pattern = filesystem.literal_glob(f"{root}/{spec.name}") + "{,.*}"
     reader = reader.options(**_FILE_OPTIONS)
     key = _source_key(root)
+    # Spark skips hidden files by itself, except for some of those that start with an underscore.
+    is_visible = ~F.col(_FILE_PATH).contains("/_") | ~is_hidden(key)
 
     if spec.layout.is_csv:
         reader = reader.schema(spec.source_schema).options(**records.CSV_OPTIONS)
         rows = reader.csv(pattern, header=spec.layout is Layout.CSV_WITH_HEADER)
-        return rows.where(~is_hidden(key)).select(key.alias(SOURCE_KEY), "*")
+        return rows.where(is_visible).select(key.alias(SOURCE_KEY), "*")
 
     # JSON is read as text and parsed record by record. Spark's JSON source would give up a whole
     # array file for one stray element, and would accept a line with junk behind its object.
     is_array = spec.layout is Layout.JSON_ARRAY
     text = records.without_byte_order_mark(F.col("value"))
-    chunks = reader.text(pattern, wholetext=is_array).where(~is_hidden(key))
+    chunks = reader.text(pattern, wholetext=is_array).where(is_visible)
     if is_array:
         found = records.split_arrays(chunks.select(key.alias(SOURCE_KEY), text.alias("text")), spec)
     else:

@@ -24,7 +24,7 @@ _DERBY_IMPORT = (
 
 
 def embedded_database(path: str, schema: str) -> Database:
-    """A Derby database in a local folder, created on first use.
+    """A Derby database at an absolute local path, created on first use.
 
     Derby ships with Spark and needs no server, but only the JVM that opened it can see it. It
     therefore works in local mode only.
@@ -34,6 +34,7 @@ def embedded_database(path: str, schema: str) -> Database:
         schema,
         _DERBY_OPTIONS,
         connections=4,
+        staging_dir=f"file:{path}-staging",
         bulk_load=_DERBY_IMPORT,
         finite_floats_only=True,
     )
@@ -51,4 +52,5 @@ def scratch_database(spark: SparkSession, schema: str) -> Database:
     if folder.startswith("file:"):
         return embedded_database(f"{folder.removeprefix('file:')}/{schema}", schema)
     # Derby can neither live on a remote file system nor load staged files from one.
-    return replace(embedded_database(f"memory:{uuid.uuid4().hex}", schema), bulk_load=None)
+    in_memory = embedded_database(f"memory:{uuid.uuid4().hex}", schema)
+    return replace(in_memory, staging_dir=None, bulk_load=None)

@@ -102,8 +102,8 @@ class AppendLog:
 
     def _write_layer(self, first: int, last: int, rows: DataFrame) -> None:
         name = f"{first:010}-{last:010}-{uuid.uuid4().hex}"
-        typed = rows.select(*(rows[f.name].cast(f.dataType) for f in self._stored_schema))
-        typed.write.parquet(f"{self.path}/data/{name}")
+        casts = (f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in self._stored_schema)
+        rows.selectExpr(*casts).write.parquet(f"{self.path}/data/{name}")
         filesystem.create_marker(self.spark, f"{self.path}/commits/{name}")
 
     def _fold_small_layers(self) -> None:

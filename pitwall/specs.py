@@ -251,6 +251,21 @@ SPECS: Mapping[str, TableSpec] = {
     for spec in (CIRCUITS, RACES, CONSTRUCTORS, DRIVERS, RESULTS, PIT_STOPS, LAP_TIMES, QUALIFYING)
 }
 
+# The inputs of the landing job, the stream producer and the stream consumer.
+OBJECT_SCHEMA = "object_key string, modified_at timestamp, content binary"
+FEED_SCHEMA = "line_no bigint, line string"
+DELIVERY_SCHEMA = (
+    "delivery_id bigint, sent_at timestamp, received_at timestamp, "
+    "records array<struct<kinesis: struct<data: string>>>"
+)
+
+TABLE_SCHEMAS: Mapping[str, T.StructType | str] = {
+    **{name: spec.schema for name, spec in SPECS.items()},
+    "source_objects": OBJECT_SCHEMA,
+    "lap_feed": FEED_SCHEMA,
+    "lap_deliveries": DELIVERY_SCHEMA,
+}
+
 # An entry is one driver in one race.
 ENTRY_KEY = ("race_id", "driver_id")
 LAP_KEY = ("race_id", "driver_id", "lap")

@@ -38,7 +38,7 @@ class LapStore:
             spark, f"{location}/unstored", f"{place}, reason string, data string"
         )
 
-    def consume(self, deliveries: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(self, deliveries: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Store a stream of deliveries. A delivery fails from its first bad record on."""
 
         def update(records: DataFrame, batch_id: int) -> None:
@@ -46,7 +46,7 @@ class LapStore:
 
         return runtime.for_each_batch(self._decode(deliveries), update, self.location, interval)
 
-    def consume_messages(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start_from_messages(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Deliver and store the producer's messages. A bad one does not affect its neighbours."""
 
         def update(batch: DataFrame, batch_id: int) -> None:

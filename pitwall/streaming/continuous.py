@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 
 from pitwall.plans.facts import results_fact
 from pitwall.sources.lake import Lake
-from pitwall.specs import SPECS
 from pitwall.streaming import runtime
 
 
@@ -19,9 +18,7 @@ def results_fact_stream(lake: Lake, max_files_per_batch: int | None = None) -> D
     any length of time, and it emits each pair exactly once.
     """
     streams = {
-        name: runtime.read_stream(
-            lake.spark, lake.path(name), SPECS[name].schema, max_files_per_batch
-        )
+        name: runtime.stream_table(lake, name, max_files_per_batch)
         for name in ("results", "qualifying")
     }
     return results_fact(ChainMap(streams, lake))

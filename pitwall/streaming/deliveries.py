@@ -12,11 +12,6 @@ from pitwall.functions.text import plain_digits
 from pitwall.operators.rows import all_present, with_column_once
 from pitwall.specs import LAP_KEY
 
-DELIVERY_SCHEMA = (
-    "delivery_id bigint, sent_at timestamp, received_at timestamp, "
-    "records array<struct<kinesis: struct<data: string>>>"
-)
-
 # Spark does not keep rows in order, so each record carries its place in the stream.
 STREAM_ORDER = ("delivery_id", "record_index")
 

@@ -13,10 +13,9 @@ from pitwall.functions.messages import MESSAGE_FIELDS, parse_line, to_base64, to
 from pitwall.functions.text import is_blank
 from pitwall.operators.ordered import count_before, with_running
 from pitwall.operators.rows import with_column_once
-from pitwall.specs import ENTRY_KEY
+from pitwall.specs import ENTRY_KEY, FEED_SCHEMA
 from pitwall.streaming import runtime
 
-FEED_SCHEMA = "line_no bigint, line string"
 MESSAGE_SCHEMA = "line_no bigint, partition_key string, message string"
 
 

@@ -20,7 +20,6 @@ from pitwall.streaming import runtime
 from pitwall.streaming.archive import RecordArchive
 from pitwall.streaming.consumer import LapStore
 from pitwall.streaming.continuous import results_fact_stream
-from pitwall.streaming.deliveries import DELIVERY_SCHEMA
 from pitwall.streaming.live_table import LiveTable
 from pitwall.streaming.monitoring import DriverSessions, LapChanges, MissingLaps, WindowTraffic
 from pitwall.streaming.producer import MessageStream
@@ -31,7 +30,7 @@ TRIAL_RUN_LINES = 51
 
 def delivery_stream(lake: Lake) -> DataFrame:
     """The lake's ``lap_deliveries`` as a stream."""
-    return runtime.read_stream(lake.spark, lake.path("lap_deliveries"), DELIVERY_SCHEMA)
+    return runtime.stream_table(lake, "lap_deliveries")
 
 
 def publish_feed(lake: Lake, cap: int | None = None) -> MessageStream:
@@ -65,7 +64,7 @@ def stream_publish_capped(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_store_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the deliveries into a table that holds the latest message of each lap."""
     store = LapStore(spark, new_folder(spark, "lap-store"))
-    store.consume(delivery_stream(Lake(spark, data_dir))).awaitTermination()
+    store.start(delivery_stream(Lake(spark, data_dir))).awaitTermination()
     return store.read()
 
 
@@ -73,7 +72,7 @@ def lap_stream_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carry the timing feed through producer, transport and consumer into the keyed lap table."""
     stream = publish_feed(Lake(spark, data_dir))
     store = LapStore(spark, new_folder(spark, "lap-store"))
-    store.consume_messages(stream.subscribe()).awaitTermination()
+    store.start_from_messages(stream.subscribe()).awaitTermination()
     return store.read()
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pitwall import filesystem
+from pitwall.sources.lake import Lake
+from pitwall.specs import TABLE_SCHEMAS
 
 
 def read_stream(
@@ -34,6 +36,11 @@ def read_stream(
     return reader.parquet(path)
 
 
+def stream_table(lake: Lake, name: str, max_files_per_batch: int | None = None) -> DataFrame:
+    """One of the lake's declared tables as a stream."""
+    return read_stream(lake.spark, lake.path(name), TABLE_SCHEMAS[name], max_files_per_batch)
+
+
 def checkpointed(rows: DataFrame, location: str, interval: str | None) -> DataStreamWriter:
     """A writer with the job's checkpoint and trigger."""
     writer = rows.writeStream.option("checkpointLocation", f"{location}/checkpoint")

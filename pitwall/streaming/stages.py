@@ -17,7 +17,7 @@ from pitwall.streaming.queries import TRIAL_RUN_LINES, delivery_stream, publish_
 
 
 def _feed_stream(lake: Lake) -> DataFrame:
-    return runtime.read_stream(lake.spark, lake.path("lap_feed"), producer.FEED_SCHEMA)
+    return runtime.stream_table(lake, "lap_feed")
 
 
 def _drain(rows: DataFrame) -> DataFrame:
@@ -58,5 +58,5 @@ def stream_decode_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consumer keyed by race and driver alone, which leaves each car's latest message."""
     store = LapStore(spark, new_folder(spark, "car-store"), key=ENTRY_KEY)
-    store.consume(delivery_stream(Lake(spark, data_dir))).awaitTermination()
+    store.start(delivery_stream(Lake(spark, data_dir))).awaitTermination()
     return store.read()

@@ -54,7 +54,7 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_lake(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def data_dir(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[str]:
     """Each folder in turn. On the awkward one, the larger groups count as oversized."""
     limits = {MAX_GROUP_ROWS: "25"} if request.param == "awkward" else {}

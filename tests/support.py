@@ -40,8 +40,9 @@ def append_rows(folder: Path | str, table: str, rows: Sequence[dict]) -> None:
     """Add one file to a table of a lake folder. Columns that a row leaves out are null."""
     path = Path(folder) / table
     path.mkdir(parents=True, exist_ok=True)
-    part = pa.Table.from_pylist(list(rows), SCHEMAS[table])
-    pq.write_table(part, path / f"{uuid.uuid4().hex}.parquet")
+    # A running stream must not see the file before it is complete.
+    pq.write_table(pa.Table.from_pylist(list(rows), SCHEMAS[table]), path / ".unfinished")
+    (path / ".unfinished").rename(path / f"{uuid.uuid4().hex}.parquet")
 
 
 def write_lake(folder: Path, **tables: Sequence[dict]) -> str:
