@@ -13,7 +13,7 @@ _FASTEST_FIRST = ("milliseconds", "race_id", "lap", "driver_id")
 
 
 def _best_laps(lap_times: DataFrame) -> DataFrame:
-    """Each entry's best lap. Ordering by one number and not by a struct spares a sort of all laps."""
+    """Each entry's best lap. Ordering by one number, not a struct, spares a sort of all laps."""
     time_then_lap = F.shiftleft(F.col("milliseconds").cast("long"), 32) + F.col("lap")
     return (
         usable_lap_rows(lap_times)

@@ -27,7 +27,8 @@ HALTED_STOP_MS = 120_000
 def crew_ranking(pit_stops: DataFrame, results: DataFrame, races: DataFrame) -> DataFrame:
     """Teams ranked per season by their median stop, measured against the same race's median."""
     time = F.col("milliseconds")
-    stops = least_per_key(pit_stops.where((time > 0) & (time < HALTED_STOP_MS)), LAP_KEY, "milliseconds")
+    racing_stops = pit_stops.where((time > 0) & (time < HALTED_STOP_MS))
+    stops = least_per_key(racing_stops, LAP_KEY, "milliseconds")
     usual = medians(stops, ["race_id"], "milliseconds", "usual_ms", census=pit_stops)
     teams = entries(results, "constructor_id").where(all_present("constructor_id"))
 
@@ -106,7 +107,8 @@ def undercuts(pit_stops: DataFrame, lap_times: DataFrame, max_reply_laps: int =
     ordered = with_running(laps, FIELD_ON_LAP, TRACK_ORDER, rival, census=lap_times)
 
     reply_laps = F.col("rival.laps_to_stop") - 1
-    gap_after = F.element_at("after_reply", reply_laps) - F.element_at("rival.after_reply", reply_laps)
+    own_after, rival_after = F.col("after_reply"), F.col("rival.after_reply")
+    gap_after = F.element_at(own_after, reply_laps) - F.element_at(rival_after, reply_laps)
     return ordered.where((laps_to_stop == 1) & reply_laps.between(1, max_reply_laps)).select(
         *ENTRY_KEY,
         (F.col("lap") + 1).alias("lap"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.analytics import (
     careers,
+    elo,
     fact_summaries,
     lap_records,
     lap_volume,
@@ -83,7 +84,7 @@ def abandonment_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def race_gaps_by_lap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each race lap by lap: elapsed time, running order, and gaps to the leader and the car ahead."""
+    """Each race lap by lap: elapsed time, running order, and gaps to the leader and car ahead."""
     return running_order.gaps(*read_tables(spark, data_dir, "lap_times"))
 
 
@@ -159,7 +160,7 @@ def driver_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_elo_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """A skill rating carried from season to season, based on duels between teammates."""
-    return ratings.season_elo(*read_tables(spark, data_dir, "results", "races"))
+    return elo.season_ratings(*read_tables(spark, data_dir, "results", "races"))
 
 
 def driver_and_car_effects(spark: SparkSession, data_dir: str) -> DataFrame:

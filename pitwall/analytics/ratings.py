@@ -9,26 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.analytics.pace import laps_with_medians
-from pitwall.analytics.teammates import SMALL_SQUAD, SQUAD_KEY, teammate_pairs, with_squad_size
-from pitwall.entities import entries, with_race
+from pitwall.analytics.squads import (
+    SQUAD_KEY,
+    in_small_squad,
+    placed_entries,
+    teammate_pairs,
+    with_squad_size,
+)
+from pitwall.entities import entries
 from pitwall.operators.fixed_point import solve_fixed_point
-from pitwall.operators.rows import all_present, empty_table, union_all
+from pitwall.operators.rows import all_present, union_all
 from pitwall.scratch import materialize
 from pitwall.specs import ENTRY_KEY
 
-ELO_START = 1500.0
-ELO_SEASON_GAIN = 320
-ELO_MIN_DUELS = 10
-
-_ELO_SCHEMA = (
-    "year int, driver_id bigint, duels bigint, wins bigint, "
-    "rating_before double, rating_after double"
-)
-
-
-def _placed_entries(results: DataFrame) -> DataFrame:
-    return entries(results, "constructor_id", "position_order").where(all_present("position_order"))
-
 
 def duel_pagerank(results: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """PageRank over all duels, in which losers point to winners.
@@ -36,8 +29,8 @@ def duel_pagerank(results: DataFrame, damping: float = 0.85, tolerance: float =
     Each score is within a relative ``tolerance`` of the exact one. Unbeaten drivers share out their
     score evenly. That only scales the solution, so it is done by normalising at the end.
     """
-    squads = with_squad_size(_placed_entries(results))
-    is_small = F.col("squad_size") <= SMALL_SQUAD
+    squads = with_squad_size(placed_entries(results))
+    is_small = in_small_squad()
     links = (
         teammate_pairs(squads.where(is_small))
         .where(F.col("a.position_order") > F.col("b.position_order"))
@@ -108,48 +101,6 @@ def _relayed_duels(members: DataFrame) -> DataFrame:
     )
 
 
-def season_elo(results: DataFrame, races: DataFrame) -> DataFrame:
-    """Elo ratings that move once per season, by how a driver's duels went against expectation.
-
-    The expected score is not linear in the two ratings, so each pair of teammates has to be rated.
-    Duels are first summed per pair and season, and each season is then one job.
-    """
-    members = with_squad_size(with_race(_placed_entries(results), races, "year"))
-    own_place, other_place = F.col("a.position_order"), F.col("b.position_order")
-    matchups = (
-        teammate_pairs(members)
-        .where(own_place != other_place)
-        .groupBy("a.year", "a.driver_id", F.col("b.driver_id").alias("opponent_id"))
-        .agg(F.count("*").alias("duels"), F.count_if(own_place < other_place).alias("wins"))
-    )
-    matchups = materialize(matchups.sortWithinPartitions("year"), "matchups")
-
-    history = empty_table(results.sparkSession, _ELO_SCHEMA)
-    for year in sorted(row.year for row in matchups.select("year").distinct().collect()):
-        season = _rate_season(matchups.where(F.col("year") == year), history)
-        history = history.union(materialize(season, "season"))
-    return history
-
-
-def _rate_season(matchups: DataFrame, history: DataFrame) -> DataFrame:
-    ratings = history.groupBy("driver_id").agg(F.max_by("rating_after", "year").alias("own"))
-    expected = 1 / (1 + F.pow(10.0, (F.col("opposed") - F.col("own")) / 400))
-    surprise = F.sum(F.col("wins") - F.col("duels") * expected)
-    change = ELO_SEASON_GAIN * surprise / F.greatest(F.sum("duels"), F.lit(ELO_MIN_DUELS))
-    return (
-        matchups.join(ratings, "driver_id", "left")
-        .join(ratings.toDF("opponent_id", "opposed"), "opponent_id", "left")
-        .fillna(ELO_START, ["own", "opposed"])
-        .groupBy("year", "driver_id")
-        .agg(
-            F.sum("duels").alias("duels"),
-            F.sum("wins").alias("wins"),
-            F.min("own").alias("rating_before"),
-            (F.min("own") + change).alias("rating_after"),
-        )
-    )
-
-
 def pace_effects(
     lap_times: DataFrame,
     results: DataFrame,

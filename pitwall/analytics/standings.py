@@ -71,7 +71,8 @@ def team_standings(results: DataFrame, races: DataFrame, constructors: DataFrame
             F.count_distinct("driver_id").alias("drivers_used"),
         )
     )
-    named = totals.join(least_per_key(constructors, ["constructor_id"], "name"), "constructor_id", "left")
+    names = least_per_key(constructors, ["constructor_id"], "name")
+    named = totals.join(names, "constructor_id", "left")
     table = named.select(
         "year",
         "constructor_id",

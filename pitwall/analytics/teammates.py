@@ -1,57 +1,19 @@
-"""Teammates: drivers who started the same race for the same team, and so formed a squad.
-
-A squad usually has two cars, but nothing limits it. Pairs of teammates are listed only where the
-answer is itself made of pairs, and then a large squad's pairs are spread over many tasks.
-"""
+"""Comparisons between teammates, and the network that they form."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.analytics.squads import SQUAD_KEY, in_small_squad, teammate_pairs, with_squad_size
 from pitwall.entities import entries
+from pitwall.functions.expressions import sorted_values
 from pitwall.operators.graph import connected_components, hops_through_groups
 from pitwall.operators.joins import join_skewed
 from pitwall.operators.rows import all_present, least_per_key, union_all
 from pitwall.scratch import materialize
 from pitwall.specs import ENTRY_KEY
 
-SQUAD_KEY = ("race_id", "constructor_id")
-
-# Up to this size, pairing a squad's members costs a bounded number of rows per member.
-SMALL_SQUAD = 16
-_TILE_SIDE = 1_000
-
-
-def with_squad_size(members: DataFrame) -> DataFrame:
-    """The members of squads of two or more, with the ``squad_size``."""
-    members = members.where(all_present(*SQUAD_KEY))
-    sizes = members.groupBy(*SQUAD_KEY).agg(F.count("*").alias("squad_size"))
-    sized = join_skewed(members, sizes.where(F.col("squad_size") > 1), SQUAD_KEY)
-    return materialize(sized, "squads")
-
-
-def teammate_pairs(members: DataFrame) -> DataFrame:
-    """Each ordered pair of different members of a squad, as the structs ``a`` and ``b``.
-
-    A squad's square of pairs is cut into tiles of about a thousand members a side, and each tile
-    is a join key of its own.
-    """
-    blocks = F.ceil(F.col("squad_size") / _TILE_SIDE)
-    own_block = F.pmod(F.xxhash64("driver_id"), blocks)
-    every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
-
-    def side(name: str, other: str) -> DataFrame:
-        return members.select(
-            *SQUAD_KEY,
-            F.struct(*members.columns).alias(name),
-            own_block.alias(f"{name}_block"),
-            every_block.alias(f"{other}_block"),
-        )
-
-    pairs = side("a", "b").join(side("b", "a"), [*SQUAD_KEY, "a_block", "b_block"])
-    return pairs.where(F.col("a.driver_id") != F.col("b.driver_id")).select("a", "b")
-
 
 def head_to_head(results: DataFrame, qualifying: DataFrame) -> DataFrame:
     """For each pair of teammates, their shared races and who was ahead in qualifying and race."""
@@ -74,7 +36,7 @@ def head_to_head(results: DataFrame, qualifying: DataFrame) -> DataFrame:
 
 
 def linked_groups(results: DataFrame) -> DataFrame:
-    """Each driver's group, made of all who are linked by chains of teammates, and teammate count."""
+    """Each driver's group of all who are linked by chains of teammates, and teammate count."""
     members = _squad_members(results)
     # Linking each member to one anchor connects a squad as well as linking all of its pairs would.
     anchors = members.groupBy(*SQUAD_KEY).agg(F.min("driver_id").alias("b"))
@@ -82,7 +44,8 @@ def linked_groups(results: DataFrame) -> DataFrame:
     labels = connected_components(edges).withColumnRenamed("node", "driver_id")
 
     drivers = least_per_key(results, ["driver_id"]).join(labels, "driver_id", "left")
-    drivers = materialize(drivers.withColumn("component", F.coalesce("component", "driver_id")), "groups")
+    drivers = drivers.withColumn("component", F.coalesce("component", "driver_id"))
+    drivers = materialize(drivers, "groups")
     groups = drivers.groupBy("component").agg(
         F.min("driver_id").alias("group_id"), F.count("*").alias("group_size")
     )
@@ -119,7 +82,7 @@ def _teammate_counts(members: DataFrame) -> DataFrame:
     All drivers who were in the same set of large squads met the same people there, so those are
     counted once per set. Teammates from small squads are added unless a large squad has them too.
     """
-    is_small = F.col("squad_size") <= SMALL_SQUAD
+    is_small = in_small_squad()
     in_large = members.where(~is_small).select("driver_id", F.struct(*SQUAD_KEY).alias("squad"))
     pairs = (
         teammate_pairs(members.where(is_small))
@@ -128,7 +91,7 @@ def _teammate_counts(members: DataFrame) -> DataFrame:
     )
     counts = []
     if not in_large.isEmpty():
-        sets = in_large.groupBy("driver_id").agg(F.sort_array(F.collect_set("squad")).alias("squads"))
+        sets = in_large.groupBy("driver_id").agg(sorted_values("squad").alias("squads"))
         squads_of_set = sets.select("squads").distinct().withColumn("squad", F.explode("squads"))
         met = (
             join_skewed(in_large, squads_of_set, ["squad"])

@@ -17,6 +17,7 @@ from pitwall.plans.landing import land_files
 from pitwall.plans.warehouse import DatabaseQuery, extract_query, load_warehouse
 from pitwall.quality.raw_files import schema_drift, validate_files
 from pitwall.registry import all_queries
+from pitwall.scratch import materialize
 from pitwall.session import build_session
 from pitwall.sources.jdbc import Database
 from pitwall.sources.lake import Lake
@@ -49,7 +50,8 @@ def _land(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store reports on the broken records and the schema drift of raw files."""
-    objects, reports = read_objects(spark, args.raw), Lake(spark, args.reports)
+    objects = materialize(read_objects(spark, args.raw), "objects")
+    reports = Lake(spark, args.reports)
     reports.replace("schema_drift", schema_drift(objects))
     files = reports.replace("files", validate_files(objects, reports))
     return files.groupBy("table_name", "status").count().orderBy("table_name", "status")

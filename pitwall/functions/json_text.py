@@ -8,6 +8,7 @@ text is one complete value.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,9 +33,9 @@ def _whole_value(text: Column, data_type: T.DataType) -> Column:
     )
 
 
-def _quote_fractions(text: Column, schema: T.StructType) -> Column:
+def _quote_fractions(text: Column, fields: Iterable[T.StructField]) -> Column:
     """Quote the bare fractions in text fields; Spark would turn ``19.750`` into ``"19.75"``."""
-    keys = "|".join(re.escape(f.name) for f in schema if isinstance(f.dataType, T.StringType))
+    keys = "|".join(re.escape(f.name) for f in fields if isinstance(f.dataType, T.StringType))
     if not keys:
         return text
     fraction = r"-?(?:0|[1-9]\d*)(?:\.\d+(?:[eE][+-]?\d+)?|[eE][+-]?\d+)"
@@ -52,9 +53,9 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
     return F.when(text.rlike(_SOUND_STRINGS), _whole_value(_quote_fractions(text, schema), schema))
 
 
-def array_elements(text: Column, schema: T.StructType) -> Column:
+def array_elements(text: Column, fields: Iterable[T.StructField]) -> Column:
     """Each element as text for :func:`parse_object`, or null if ``text`` is no JSON array."""
-    return _whole_value(_quote_fractions(text, schema), T.ArrayType(T.StringType()))
+    return _whole_value(_quote_fractions(text, fields), T.ArrayType(T.StringType()))
 
 
 def top_level_keys(text: Column) -> Column:

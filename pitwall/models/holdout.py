@@ -1,4 +1,4 @@
-"""The split by season on which all forecasts are tested: learn from the past, predict what follows."""
+"""The split by season on which all forecasts are tested: learn from the past, predict the rest."""
 
 from __future__ import annotations
 

@@ -51,9 +51,8 @@ def score_laps(lap_times: DataFrame, pit_stops: DataFrame, races: DataFrame) ->
     sigmas = (F.col("deviation") - F.col("centre")) / F.col("spread")
     cause = (
         F.when(F.abs(sigmas) < ANOMALY_SCORE, F.col("explanation"))
-        .when((F.col("milliseconds") < F.col("usual_ms")) | F.col("is_contradicted"), "timing_fault")
-        .when(sigmas > 0, "incident")
-        .otherwise(F.col("explanation"))
+        .when((sigmas < 0) | F.col("is_contradicted"), "timing_fault")
+        .otherwise("incident")
     )
     expected = F.col("baseline_ms") + F.col("centre") * F.col("usual_ms") / _STEPS
     return scored.select(

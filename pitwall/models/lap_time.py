@@ -47,7 +47,8 @@ class LapTimeModel:
         """Learn from rows of :func:`lap_situations` whose ``next_ms`` is known."""
         factor = _basis_points((F.col("next_ms") - F.col("stop_ms")) / F.col("pace_ms"))
         known = situations.where(F.col("next_ms").isNotNull())
-        histogram = materialize(known.groupBy(*_DETAILED, factor.alias("factor")).count(), "factors")
+        histogram = known.groupBy(*_DETAILED, factor.alias("factor")).count()
+        histogram = materialize(histogram, "factors")
 
         def medians(situation: tuple[str, ...], name: str) -> DataFrame:
             median = F.percentile("factor", 0.5, F.col("count")) / _UNIT
@@ -68,10 +69,11 @@ class LapTimeModel:
 
 
 def lap_situations(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
-    """What is known at the end of each timed lap, and the time ``next_ms`` that followed, if any."""
+    """What is known at the end of each timed lap, and the ``next_ms`` that followed, if any."""
     time, pace = F.col("milliseconds"), F.col("pace_ms")
     # A low quantile of the recent laps ignores stops and slowed laps, and also one false reading.
-    recent = F.sort_array(F.collect_list(time).over(in_lap_order().rowsBetween(1 - _RECENT_LAPS, 0)))
+    recent_laps = in_lap_order().rowsBetween(1 - _RECENT_LAPS, Window.currentRow)
+    recent = F.sort_array(F.collect_list(time).over(recent_laps))
     phase = (
         F.when(F.col("is_pit_lap") & F.isnull("stop_ms"), "untimed_stop")
         .when(F.col("is_pit_lap"), "stop")

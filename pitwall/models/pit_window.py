@@ -44,7 +44,7 @@ class PitWindowModel:
 
     @classmethod
     def fit(cls, laps: DataFrame) -> PitWindowModel:
-        """Learn from whole races, given as the timed laps of a timeline with their ``circuit_id``."""
+        """Learn from whole races: the timed laps of a timeline, with their ``circuit_id``."""
         races = laps.groupBy("race_id", "circuit_id").agg(F.max("lap").alias("distance"))
         races = materialize(races.where(F.col("distance") > 0), "distances")
         commonest = F.mode("distance", deterministic=True).alias("distance")

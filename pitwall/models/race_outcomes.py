@@ -88,7 +88,7 @@ def win_chances(results: DataFrame, races: DataFrame, qualifying: DataFrame) ->
 def abandon_risks(results: DataFrame, races: DataFrame) -> DataFrame:
     """The risk of abandoning for each entry of the held-out seasons.
 
-    It rests on the grid slot and on the abandon rates of team, circuit and driver in earlier seasons.
+    It rests on the grid slot and on the earlier abandon rates of team, circuit and driver.
     """
     abandoned = outcomes.has_abandoned(F.col("position"))
     starters = materialize(_starters(results, races), "starters")
@@ -143,4 +143,4 @@ def _forecast(
 ) -> DataFrame:
     rows = materialize(rows.select(*ENTRY_KEY, "year", label, *features), "features")
     model = LogisticModel.fit(rows.where(~is_held_out), label, features)
-    return rows.where(is_held_out).select(*ENTRY_KEY, "year", label, model.probability().alias(name))
+    return rows.where(is_held_out).withColumn(name, model.probability()).drop(*features)

@@ -28,7 +28,7 @@ def solve_fixed_point(
 
     Args:
         constants: One row per node: the ``node`` columns and its ``constant``.
-        edges: The source's ``node`` columns, the target's with the prefix ``to_``, and a ``weight``.
+        edges: The source's ``node`` columns, the target's prefixed by ``to_``, and a ``weight``.
             Plain iteration over them must converge.
         node: The columns that identify a node.
         tolerance: By how much any node's equation may be off.

@@ -49,16 +49,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def hops_through_groups(members: DataFrame, group: Sequence[str], origins: DataFrame) -> DataFrame:
     """Breadth-first search in which each ``node`` is next to all other members of its groups.
 
-    Returns ``node``, ``hops`` and ``via``, the least neighbour that is one hop nearer, for all nodes
+    Returns ``node``, ``hops`` and ``via``, the least neighbour that is one hop nearer, for nodes
     that can be reached. The search steps from node to group to node, so a group costs as much as
     it has members and not as much as it has pairs.
     """
     no_node = F.lit(None).cast(members.schema["node"].dataType)
-    frontier = materialize(origins.select("node", F.lit(0).alias("hops"), no_node.alias("via")), "hop")
+    frontier = origins.select("node", F.lit(0).alias("hops"), no_node.alias("via"))
+    frontier = materialize(frontier, "hop")
     previous, reached = frontier, [frontier]
     for hops in count(1):
         entered = (
-            members.join(frontier, "node", "left_semi").groupBy(*group).agg(F.min("node").alias("via"))
+            members.join(frontier, "node", "left_semi")
+            .groupBy(*group)
+            .agg(F.min("node").alias("via"))
         )
         neighbours = (
             join_skewed(members, entered, group).groupBy("node").agg(F.min("via").alias("via"))

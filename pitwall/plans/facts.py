@@ -39,9 +39,9 @@ def join_circuits(races: DataFrame, circuits: DataFrame) -> DataFrame:
     return races.join(circuits.select("circuit_id"), "circuit_id")
 
 
-def join_races(results: DataFrame, races: DataFrame) -> DataFrame:
+def join_races(rows: DataFrame, races: DataFrame) -> DataFrame:
     """Add the race's ``year`` and ``circuit_id``."""
-    return results.join(races.select("race_id", "year", "circuit_id"), "race_id")
+    return rows.join(races.select("race_id", "year", "circuit_id"), "race_id")
 
 
 def join_drivers(results: DataFrame, drivers: DataFrame) -> DataFrame:

@@ -73,7 +73,10 @@ class IncrementalFact:
         return self.fact.read()
 
     def _commit_sources(self, version: int, rows: Tables) -> None:
-        for_each_table(self.spark, rows, lambda name: self.sources[name].commit(version, rows[name]))
+        def commit(name: str) -> None:
+            self.sources[name].commit(version, rows[name])
+
+        for_each_table(self.spark, rows, commit)
 
     def _read_sources(self, before: int | None = None) -> dict[str, DataFrame]:
         return {name: table.read(before) for name, table in self.sources.items()}

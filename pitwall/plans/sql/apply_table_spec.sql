@@ -1,2 +1,2 @@
-SELECT * FROM ${ingest_circuits}
-    AS source (circuitId, circuitRef, name, location, country, lat, lng, alt, url)
+SELECT * FROM ${ingest_drivers}
+    AS source (driverId, driverRef, number, code, forename, surname, dob, nationality, url)

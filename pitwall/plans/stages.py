@@ -82,14 +82,14 @@ def scan_split_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_table_spec(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered circuits with exactly the fields, order and types that their spec declares."""
-    spec = SPECS["circuits"]
+    """The delivered drivers with exactly the fields, order and types that their spec declares."""
+    spec = SPECS["drivers"]
     return records.parse_records(records.split_records(source_objects(spark, data_dir), spec), spec)
 
 
 def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered circuits after their source fields have been given their clean names."""
-    return records.parse_objects(source_objects(spark, data_dir), SPECS["circuits"])
+    """The delivered qualifying rows after their source fields have got their clean names."""
+    return records.parse_objects(source_objects(spark, data_dir), SPECS["qualifying"])
 
 
 def coerce_permissive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,8 @@ def coerce_permissive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_table_dual_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the delivered results into the lake and a database, and return the database's copy."""
-    raw_root, database = landed_dataset(spark, data_dir, "results"), scratch_database(spark, "racing")
+    raw_root = landed_dataset(spark, data_dir, "results")
+    database = scratch_database(spark, "racing")
     clean_table(spark, SPECS["results"], raw_root, new_folder(spark, "processed"), database)
     return jdbc.read_table(spark, database, "results", split_by="result_id")
 

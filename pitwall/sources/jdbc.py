@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pitwall import filesystem
 from pitwall.scratch import new_folder
 
-_ROWS_PER_ROUND_TRIP = "10000"
+_ROWS_PER_REQUEST = "10000"
+_INSERT_ATTEMPTS = 3
 
 
 @dataclass(frozen=True)
@@ -61,7 +62,7 @@ def read_query(
     if split_by:
         remainder = f"ABS(MOD(COALESCE({_quoted(split_by)}, 0), {database.connections}))"
         slices = [f"{remainder} = {index}" for index in range(database.connections)]
-    properties = {"fetchsize": _ROWS_PER_ROUND_TRIP, **database.options}
+    properties = {"fetchsize": _ROWS_PER_REQUEST, **database.options}
     return spark.read.jdbc(database.url, subquery, predicates=slices, properties=properties)
 
 
@@ -72,6 +73,12 @@ def read_table(
     return read_query(spark, database, f"SELECT * FROM {database.table(name)}", split_by)
 
 
+def count_rows(spark: SparkSession, database: Database, name: str) -> int:
+    """The number of rows in a table, counted by the database."""
+    query = f"SELECT COUNT(*) AS row_count FROM {database.table(name)}"
+    return int(read_query(spark, database, query).first()[0])
+
+
 def replace_table(rows: DataFrame, database: Database, name: str) -> None:
     """Replace ``<schema>.<name>`` with ``rows``, by way of the database's staging folder if any."""
     if database.staging_dir:
@@ -101,7 +108,7 @@ def replace_table_staged(
 
     rows = _storable(rows, database)
     rows.select(_csv_line(rows)).write.mode("append").text(folder)
-    _insert_table(rows.where(F.lit(False)), database, name)
+    _overwrite(rows.where(F.lit(False)), database, name)
     location = folder.removeprefix("file:").replace("'", "''")
     statements = (
         database.bulk_load.format(schema=database.schema, table=name, file=f"{location}/{file}")
@@ -120,9 +127,23 @@ def create_index(
 
 
 def _insert_table(rows: DataFrame, database: Database, name: str) -> None:
-    """Drop and create the table, and have the executors insert the rows in batches."""
+    """Have the executors insert the rows into a new table, and check that each arrived once.
+
+    A task commits its rows in one transaction. If its executor is lost right after that, Spark runs
+    the task again and the rows are there twice, so the load is then repeated.
+    """
+    expected = rows.count()
+    for _ in range(_INSERT_ATTEMPTS):
+        _overwrite(rows, database, name)
+        stored = count_rows(rows.sparkSession, database, name)
+        if stored == expected:
+            return
+    raise RuntimeError(f"{database.table(name)} holds {stored} rows instead of {expected}")
+
+
+def _overwrite(rows: DataFrame, database: Database, name: str) -> None:
     options = {
-        "batchsize": _ROWS_PER_ROUND_TRIP,
+        "batchsize": _ROWS_PER_REQUEST,
         "numPartitions": str(database.connections),
         **database.options,
         "url": database.url,

@@ -50,7 +50,8 @@ class Lake(Mapping[str, DataFrame]):
 
     def __iter__(self) -> Iterator[str]:
         children = filesystem.visible_children(self.spark, self.root)
-        return iter(sorted({name.removesuffix(_SUFFIX) for name in children if self._is_table(name)}))
+        names = {child.removesuffix(_SUFFIX) for child in children if self._is_table(child)}
+        return iter(sorted(names))
 
     def __len__(self) -> int:
         return sum(1 for _ in self)

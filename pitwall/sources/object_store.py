@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall import filesystem
-from pitwall.functions.object_keys import is_folder_marker
+from pitwall.functions.object_keys import is_folder_marker, is_hidden
 from pitwall.operators.rows import union_all
 from pitwall.scratch import materialize
 from pitwall.sources import object_tasks
@@ -29,15 +29,18 @@ def _spread(keys: DataFrame) -> DataFrame:
     return keys.repartition(keys.sparkSession.sparkContext.defaultParallelism, "object_key")
 
 
-def list_objects(spark: SparkSession, root: str) -> DataFrame:
-    """Everything under ``root``, hidden and empty objects too, listed one folder level per job."""
+def list_objects(spark: SparkSession, root: str, include_hidden: bool = True) -> DataFrame:
+    """Everything under ``root``, empty files and folders too, listed one folder level per job."""
     root_uri = filesystem.qualified_uri(spark, root)
     list_folders = partial(object_tasks.list_folders, root_uri)
     folders = spark.range(0, 1, 1, 1).select(F.lit("").alias("object_key"))
-    levels = []
+    key, levels = F.col("object_key"), []
     while True:
-        levels.append(materialize(folders.mapInArrow(list_folders, _LISTING), "listing"))
-        subfolders = levels[-1].where(is_folder_marker(F.col("object_key")))
+        children = folders.mapInArrow(list_folders, _LISTING)
+        if not include_hidden:
+            children = children.where(~is_hidden(key))
+        levels.append(materialize(children, "listing"))
+        subfolders = levels[-1].where(is_folder_marker(key))
         if subfolders.isEmpty():
             return union_all(levels).withColumn("source_root", F.lit(root_uri))
         folders = _spread(subfolders.select("object_key"))

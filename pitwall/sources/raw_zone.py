@@ -79,7 +79,8 @@ def _scan(reader: DataFrameReader | DataStreamReader, root: str, spec: TableSpec
     text = records.without_byte_order_mark(F.col("value"))
     chunks = reader.text(pattern, wholetext=is_array).where(is_visible)
     if is_array:
-        found = records.split_arrays(chunks.select(key.alias(SOURCE_KEY), text.alias("text")), spec)
+        files = chunks.select(key.alias(SOURCE_KEY), text.alias("text"))
+        found = records.split_texts(files, F.lit(spec.layout.value), [spec])
     else:
         found = chunks.where(~is_blank(text)).select(key.alias(SOURCE_KEY), text.alias("record"))
     return records.parse_records(found, spec, [SOURCE_KEY])

@@ -6,6 +6,8 @@ Parsing is lenient: every record gives a row, and whatever does not parse in it
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,13 +24,12 @@ CSV_OPTIONS = {"mode": "PERMISSIVE", "escape": '"', "dateFormat": "yyyy-MM-dd"}
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def data_files(objects: DataFrame, dataset: str) -> DataFrame:
-    """The objects that hold the records of ``dataset``."""
+def data_files(objects: DataFrame, *datasets: str) -> DataFrame:
+    """The objects that hold the records of the given datasets."""
     key = F.col("object_key")
     # The prefix test adds nothing to the result, but Parquet can skip row groups by it.
-    return objects.where(
-        key.startswith(dataset) & (dataset_name(key) == dataset) & is_data_file(key)
-    )
+    has_prefix = reduce(or_, (key.startswith(name) for name in datasets))
+    return objects.where(has_prefix & dataset_name(key).isin(*datasets) & is_data_file(key))
 
 
 def without_byte_order_mark(text: Column) -> Column:
@@ -36,34 +37,44 @@ def without_byte_order_mark(text: Column) -> Column:
     return F.ltrim(text, F.lit(_BYTE_ORDER_MARK))
 
 
-def split_arrays(files: DataFrame, spec: TableSpec) -> DataFrame:
-    """Replace each file's ``text`` by one ``record`` per array element, with its ``record_no``.
+def split_texts(texts: DataFrame, layout: Column, specs: Sequence[TableSpec]) -> DataFrame:
+    """Replace each file's ``text`` by one ``record`` per non-blank line or array element.
 
-    A file that is no JSON array becomes a single record, marked ``is_whole_file``.
+    Each record has its ``record_no`` in the file. A file that should be a JSON array and is not
+    becomes a single record, marked ``is_whole_file``.
     """
-    text, elements = F.col("text"), F.col("elements")
-    parsed = with_column_once(
-        files.where(~is_blank(text)), "elements", array_elements(text, spec.source_schema)
+    text, elements, record = F.col("text"), F.col("elements"), F.col("record")
+    is_array = layout == Layout.JSON_ARRAY.value
+    fields = [field for spec in specs for field in spec.source_schema]
+    files = with_column_once(
+        texts.where(~is_blank(text)), "elements", F.when(is_array, array_elements(text, fields))
     )
-    records = parsed.withColumn("is_whole_file", elements.isNull()).select(
-        "*", F.posexplode(F.coalesce(elements, F.array(text))).alias("record_no", "record")
+    lines = F.split(text, r"\r\n?|\n")
+    pieces = F.when(is_array, F.coalesce(elements, F.array(text))).otherwise(lines)
+    is_header = (layout == Layout.CSV_WITH_HEADER.value) & (F.col("record_no") == 0)
+    return (
+        files.withColumn("is_whole_file", is_array & elements.isNull())
+        .select("*", F.posexplode(pieces).alias("record_no", "record"))
+        .drop("text", "elements")
+        .where(is_array | ~(is_header | is_blank(record)))
+        .fillna({"record": "null"})
     )
-    return records.drop("text", "elements").fillna({"record": "null"})
 
 
-def split_records(objects: DataFrame, spec: TableSpec) -> DataFrame:
-    """One ``record`` of text, with its ``record_no`` in the file, per line or array element."""
-    text = without_byte_order_mark(F.col("content").cast("string"))
-    files = data_files(objects, spec.name).withColumn("text", text).drop("content")
-    if spec.layout is Layout.JSON_ARRAY:
-        return split_arrays(files, spec)
-    lines = F.posexplode(F.split("text", r"\r\n?|\n")).alias("record_no", "record")
-    first_record = 1 if spec.layout is Layout.CSV_WITH_HEADER else 0
-    return (
-        files.select("*", F.lit(False).alias("is_whole_file"), lines)
-        .drop("text")
-        .where((F.col("record_no") >= first_record) & ~is_blank(F.col("record")))
+def split_records(objects: DataFrame, *specs: TableSpec) -> DataFrame:
+    """The records of the given datasets, in one scan of the objects; see :func:`split_texts`."""
+    dataset = dataset_name(F.col("object_key"))
+    layout = F.lit(specs[0].layout.value)
+    for spec in specs[1:]:
+        layout = F.when(dataset == spec.name, spec.layout.value).otherwise(layout)
+    texts = data_files(objects, *(spec.name for spec in specs)).withColumns(
+        {
+            "table_name": dataset,
+            "layout": layout,
+            "text": without_byte_order_mark(F.col("content").cast("string")),
+        }
     )
+    return split_texts(texts.drop("content"), F.col("layout"), specs).drop("layout")
 
 
 def parse_records(records: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:

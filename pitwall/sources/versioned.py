@@ -66,7 +66,7 @@ class AppendLog:
     def superseded_paths(self) -> list[str]:
         """Markers and folders that no new reader needs, for a retention policy to expire."""
         names = [layer.name for layer in set(self._layers()) - set(self._live_layers())]
-        return [f"{self.path}/{kind}/{name}" for name in sorted(names) for kind in ("commits", "data")]
+        return [f"{self.path}/{kind}/{name}" for kind in ("commits", "data") for name in names]
 
     @property
     def _stored_schema(self) -> T.StructType:
@@ -86,7 +86,8 @@ class AppendLog:
         """The layers to read, oldest first: those that no wider layer covers."""
         live: list[_Layer] = []
         for layer in sorted(self._layers(), key=lambda layer: (layer.first, -layer.last)):
-            if (before is None or layer.last < before) and (not live or layer.first > live[-1].last):
+            is_covered = live and layer.first <= live[-1].last
+            if not is_covered and (before is None or layer.last < before):
                 live.append(layer)
         return live
 

@@ -46,12 +46,14 @@ class LapStore:
 
         return runtime.for_each_batch(self._decode(deliveries), update, self.location, interval)
 
-    def start_from_messages(self, messages: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start_from_messages(
+        self, messages: DataFrame, interval: str | None = None
+    ) -> StreamingQuery:
         """Deliver and store the producer's messages. A bad one does not affect its neighbours."""
 
         def update(batch: DataFrame, batch_id: int) -> None:
             records = self._decode(to_deliveries(batch))
-            # The offset from the delivery's first line number is the same however lines are batched.
+            # Unlike a record's place in its list, this offset does not depend on the batching.
             offset = F.col("line_no") - F.col("delivery_id")
             with runtime.cached(records.withColumn("record_index", offset)) as placed:
                 self._store(placed, batch_id)

@@ -1,4 +1,4 @@
-"""Continuous forms of the batch jobs, to be appended to a table with ``runtime.append_to_table``."""
+"""The results fact as a stream, to be stored with ``runtime.append_to_table``."""
 
 from __future__ import annotations
 

@@ -158,7 +158,7 @@ class WindowTraffic(LiveTable):
         windowed = laps.withColumn("window_start", _slot_start("sent_at", TRAFFIC_WINDOW))
         delay = F.unix_micros("received_at") - F.unix_micros("sent_at")
         records = windowed.select(*self.KEY, (delay / 1_000_000).alias("delay_seconds"))
-        # A stream has no distinct count, so first sightings of a lap are counted as rows of their own.
+        # Streams have no distinct count, so each lap's first sighting is a row of its own.
         first_sightings = windowed.select("window_start", *LAP_KEY).dropDuplicates()
         delay_seconds = F.col("delay_seconds")
         return (

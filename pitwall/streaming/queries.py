@@ -19,7 +19,7 @@ from pitwall.specs import LAP_TIMES
 from pitwall.streaming import runtime
 from pitwall.streaming.archive import RecordArchive
 from pitwall.streaming.consumer import LapStore
-from pitwall.streaming.continuous import results_fact_stream
+from pitwall.streaming.live_fact import results_fact_stream
 from pitwall.streaming.live_table import LiveTable
 from pitwall.streaming.monitoring import DriverSessions, LapChanges, MissingLaps, WindowTraffic
 from pitwall.streaming.producer import MessageStream
@@ -110,7 +110,7 @@ def stream_missing_laps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_personal_bests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An alert for each personal best lap of a race, marking those that were the fastest overall."""
+    """An alert for each personal best lap of a race, marking those that were fastest overall."""
     return _catch_up(PersonalBests(spark, new_folder(spark, "alerts")), Lake(spark, data_dir))
 
 

@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
 from pitwall.operators.ordered import MAX_GROUP_ROWS
+from pitwall.registry import all_queries
 from pitwall.session import build_session
 from tests import awkward_tables
 from tests.support import session_settings, write_lake
 
+_CONCURRENT_QUERIES = 5
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
@@ -60,3 +65,29 @@ def data_dir(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[st
     limits = {MAX_GROUP_ROWS: "25"} if request.param == "awkward" else {}
     with session_settings(spark, limits):
         yield request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="module")
+def outcome(
+    request: pytest.FixtureRequest, spark: SparkSession, data_dir: str
+) -> Iterator[Callable[[str], pa.Table]]:
+    """The result of a query on ``data_dir``, by name.
+
+    Small queries mostly wait on planning, so asking for one also starts the next few of those that
+    the test module lists in ``QUERY_NAMES``.
+    """
+    queries, names, started = all_queries(), list(request.module.QUERY_NAMES), {}
+
+    def run(name: str) -> pa.Table:
+        return queries[name](spark, data_dir).toArrow()
+
+    def result(name: str) -> pa.Table:
+        place = names.index(name)
+        for upcoming in names[place : place + 2 * _CONCURRENT_QUERIES]:
+            if upcoming not in started:
+                started[upcoming] = pool.submit(run, upcoming)
+        return started[name].result()
+
+    pool = ThreadPoolExecutor(_CONCURRENT_QUERIES)
+    yield result
+    pool.shutdown(cancel_futures=True)

@@ -106,8 +106,8 @@ def defined_rows(data_dir: str, definition: str) -> list[dict]:
 
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, in a fixed order."""
-    arrow = result.toArrow() if isinstance(result, DataFrame) else result
-    return _in_order(zip(*(column.to_pylist() for column in arrow.columns), strict=True))
+    columns = (column.to_pylist() for column in _as_arrow(result).columns)
+    return _in_order(zip(*columns, strict=True))
 
 
 def assert_rows(
@@ -121,9 +121,9 @@ def assert_rows(
     assert len(got) == len(wanted), f"got {len(got)} rows, wanted {len(wanted)}"
 
 
-def assert_as_defined(actual: DataFrame, data_dir: str, definition: str) -> None:
+def assert_as_defined(actual: DataFrame | pa.Table, data_dir: str, definition: str) -> None:
     """The same columns, types and rows as the named SQL definition gives."""
-    got, wanted = actual.toArrow(), run_sql(data_dir, sql_definition(definition))
+    got, wanted = _as_arrow(actual), run_sql(data_dir, sql_definition(definition))
     assert _columns(got) == _columns(wanted), f"got {_columns(got)}, wanted {_columns(wanted)}"
     assert_rows(got, rows_of(wanted))
 
@@ -146,6 +146,10 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _columns(result: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in result.schema]
 

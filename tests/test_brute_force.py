@@ -9,19 +9,29 @@ from itertools import permutations
 
 import numpy as np
 
-from pitwall.analytics import queries, teammates
-from pitwall.quality.queries import profile_tables
+from pitwall.analytics import squads
 from pitwall.specs import SPECS
 from pitwall.sql_definitions import sql_definition
 from tests.support import assert_rows, defined_rows, rows_of, run_sql
 
+QUERY_NAMES = (
+    "teammate_groups",
+    "teammate_distance",
+    "driver_pagerank",
+    "driver_elo_by_season",
+    "driver_and_car_effects",
+    "approx_lap_quantiles",
+    "approx_distinct_drivers",
+    "profile_tables",
+)
+
 
 def pairs_of_teammates(rows):
-    squads = defaultdict(list)
+    by_squad = defaultdict(list)
     for row in rows:
         if None not in (row["race_id"], row["constructor_id"], row["driver_id"]):
-            squads[row["race_id"], row["constructor_id"]].append(row)
-    pairs = (pair for squad in squads.values() for pair in permutations(squad, 2))
+            by_squad[row["race_id"], row["constructor_id"]].append(row)
+    pairs = (pair for squad in by_squad.values() for pair in permutations(squad, 2))
     return [(a, b) for a, b in pairs if a["driver_id"] != b["driver_id"]]
 
 
@@ -63,14 +73,14 @@ def dated_laps(data_dir, column, condition):
     )
 
 
-def test_teammate_groups(spark, data_dir):
+def test_teammate_groups(outcome, data_dir):
     mates = teammate_sets(data_dir)
     groups = {key: distances(mates, key) for key in mates}
     expected = [(key, min(group), len(group), len(mates[key])) for key, group in groups.items()]
-    assert_rows(queries.teammate_groups(spark, data_dir), expected)
+    assert_rows(outcome("teammate_groups"), expected)
 
 
-def test_teammate_distance(spark, data_dir):
+def test_teammate_distance(outcome, data_dir):
     mates = teammate_sets(data_dir)
     starts = Counter(row["driver_id"] for row in defined_rows(data_dir, "entries"))
     hops = distances(mates, min(mates, key=lambda key: (-starts[key], key))) if mates else {}
@@ -80,10 +90,10 @@ def test_teammate_distance(spark, data_dir):
         return min(nearer, default=None)
 
     expected = [(key, hops.get(key), via(key)) for key in mates]
-    assert_rows(queries.teammate_distance(spark, data_dir), expected)
+    assert_rows(outcome("teammate_distance"), expected)
 
 
-def test_pagerank(spark, data_dir):
+def test_pagerank(outcome, data_dir):
     fights = duels(data_dir)
     won, lost = Counter(duel[1] for duel in fights), Counter(duel[2] for duel in fights)
     index = {key: place for place, key in enumerate(won.keys() | lost.keys())}
@@ -95,10 +105,10 @@ def test_pagerank(spark, data_dir):
         flow[:, index[unbeaten]] = 1 / size
     scores = np.linalg.solve(np.eye(size) - 0.85 * flow, np.full(size, 0.15) / max(size, 1))
     expected = [(key, won[key], lost[key], float(scores[place])) for key, place in index.items()]
-    assert_rows(queries.driver_pagerank(spark, data_dir), expected, tolerance=1e-8)
+    assert_rows(outcome("driver_pagerank"), expected, tolerance=1e-8)
 
 
-def test_elo(spark, data_dir):
+def test_elo(outcome, data_dir):
     years = {row["race_id"]: row["year"] for row in defined_rows(data_dir, "race_attributes")}
     fights = duels(data_dir)
     ratings, expected = defaultdict(lambda: 1500.0), []
@@ -114,10 +124,10 @@ def test_elo(spark, data_dir):
             before = ratings[key]
             ratings[key] += 320 * (wins - chances) / max(len(results), 10)
             expected.append((year, key, len(results), wins, before, ratings[key]))
-    assert_rows(queries.driver_elo_by_season(spark, data_dir), expected)
+    assert_rows(outcome("driver_elo_by_season"), expected)
 
 
-def test_driver_and_car_effects(spark, data_dir):
+def test_driver_and_car_effects(outcome, data_dir):
     observed = rows_of(
         run_sql(
             data_dir,
@@ -136,14 +146,14 @@ def test_driver_and_car_effects(spark, data_dir):
         (*subject, count, 1 + effect)
         for (subject, count), effect in zip(subjects.items(), effects.tolist(), strict=True)
     ]
-    assert_rows(queries.driver_and_car_effects(spark, data_dir), expected, tolerance=1e-8)
+    assert_rows(outcome("driver_and_car_effects"), expected, tolerance=1e-8)
 
 
-def test_quantiles_occur_near_their_rank(spark, data_dir):
+def test_quantiles_occur_near_their_rank(outcome, data_dir):
     groups = defaultdict(list)
     for circuit, year, time in dated_laps(data_dir, "milliseconds", "milliseconds > 0"):
         groups[circuit, year].append(time)
-    estimates = rows_of(queries.approx_lap_quantiles(spark, data_dir))
+    estimates = rows_of(outcome("approx_lap_quantiles"))
     assert Counter(row[:2] for row in estimates) == Counter(groups.keys())
     for circuit, year, size, *quantiles in estimates:
         times = sorted(groups[circuit, year])
@@ -153,14 +163,14 @@ def test_quantiles_occur_near_their_rank(spark, data_dir):
             assert any(abs(place - share * size) <= 0.001 * size + 1 for place in places)
 
 
-def test_distinct_driver_estimates(spark, data_dir):
+def test_distinct_driver_estimates(outcome, data_dir):
     groups = defaultdict(list)
     for circuit, year, key in dated_laps(data_dir, "driver_id", "driver_id IS NOT NULL"):
         groups["circuit_year", circuit, year].append(key)
         groups["circuit", circuit, None].append(key)
         groups["year", None, year].append(key)
         groups["all", None, None].append(key)
-    estimates = rows_of(queries.approx_distinct_drivers(spark, data_dir))
+    estimates = rows_of(outcome("approx_distinct_drivers"))
     assert Counter(row[:3] for row in estimates) == Counter(groups.keys())
     for *group, size, estimate in estimates:
         keys = groups[tuple(group)]
@@ -168,7 +178,7 @@ def test_distinct_driver_estimates(spark, data_dir):
         assert abs(estimate - len(set(keys))) <= max(2, 0.05 * len(set(keys)))
 
 
-def test_profile(spark, data_dir):
+def test_profile(outcome, data_dir):
     expected = []
     for name in SPECS:
         stored = run_sql(data_dir, f"SELECT * FROM {name}")
@@ -182,11 +192,11 @@ def test_profile(spark, data_dir):
             expected.append(
                 (name, field.name, len(column), column.null_count, len(distinct), *of_text)
             )
-    assert_rows(profile_tables(spark, data_dir), expected)
+    assert_rows(outcome("profile_tables"), expected)
 
 
 def test_a_huge_squad_gets_every_pair_exactly_once(spark):
-    members = spark.range(2_100).selectExpr("1 AS race_id", "1 AS constructor_id", "id AS driver_id")
-    pairs = teammates.teammate_pairs(teammates.with_squad_size(members))
+    members = spark.range(2_100).selectExpr("1 race_id", "1 constructor_id", "id driver_id")
+    pairs = squads.teammate_pairs(squads.with_squad_size(members))
     partners = pairs.groupBy("a.driver_id").agg({"b.driver_id": "sum"})
     assert_rows(partners, [(key, sum(range(2_100)) - key) for key in range(2_100)])

@@ -26,7 +26,7 @@ def run(spark, tmp_path):
 
 
 def test_from_source_files_through_a_database_to_the_warehouse(spark, tmp_path, run):
-    databases = {name: embedded_database(str(tmp_path / name), name) for name in ("racing", "marts")}
+    databases = {n: embedded_database(str(tmp_path / n), n) for n in ("racing", "marts")}
     write_files(tmp_path, {f"{name}.json": json.dumps(asdict(d)) for name, d in databases.items()})
     write_files(tmp_path / "source", ONE_RACE)
     write_files(tmp_path, {"seasons.sql": 'SELECT "year" FROM {schema}.races'})

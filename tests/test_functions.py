@@ -30,14 +30,16 @@ def speed(value):
 
 
 def test_lap_time_text(spark):
-    readable = {"1:23.456": 83_456, " 0:00.000 ": 0, "99:59.999": 5_999_999, "1:02:03.004": 3_723_004}
+    readable = {"1:23.456": 83_456, "99:59.999": 5_999_999, "1:02:03.004": 3_723_004}
+    readable[" 0:00.000 "] = 0
     unreadable = ["1:60.000", "1:60:00.000", "100:00.000", "1:2.345", "1:23,456", "1:23.4567"]
     unreadable += ["23.456", "1:23.456\n", "\t1:23.456", "-1:23.456", "\\N", "", None]
     assert_maps(spark, text.lap_time_ms, readable | dict.fromkeys(unreadable))
 
 
 def test_speed_marked_as_missing_is_zero_and_absent_speed_is_null(spark):
-    assert_maps(spark, speed, {"218.3": 218.3, " 2e2 ": 200.0, "\\N": 0.0, "1\\N": 10.0, None: None})
+    cases = {"218.3": 218.3, " 2e2 ": 200.0, "\\N": 0.0, "1\\N": 10.0, None: None}
+    assert_maps(spark, speed, cases)
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -83,7 +85,7 @@ def test_dataset_of_a_key(spark):
     def dataset(key):
         return F.when(object_keys.is_data_file(key), object_keys.dataset_name(key))
 
-    cases = {"races.csv": "races", "drivers.json/a.b/c_d.json": "drivers", "Track maps": "Track maps"}
+    cases = {"races.csv": "races", "drivers.json/a.b/c_d.json": "drivers", "Old maps": "Old maps"}
     cases |= dict.fromkeys(["laps/", ".index", "laps/_temporary/0/a.csv", "laps/.a.csv.crc"])
     assert_maps(spark, dataset, cases)
 
@@ -109,7 +111,8 @@ def test_parsing_agrees_with_the_standard_library_on_damaged_messages(spark):
         characters = list(whole)
         for _ in range(random.randint(0, 2)):
             place = random.randrange(len(characters) + 1)
-            characters[place : place + random.choice([0, 1, 1, 30])] = random.choice('"\\{}[],: é\t1')
+            lost = random.choice([0, 1, 1, 30])
+            characters[place : place + lost] = random.choice('"\\{}[],: é\t1')
         damaged.append("".join(characters))
 
     fields = evaluate(spark, messages.parse_message, damaged)

@@ -136,7 +136,7 @@ def test_a_large_file_is_split_and_loses_only_its_header(spark, tmp_path):
 
 
 def test_both_spellings_of_the_fastest_lap_are_read(spark, tmp_path):
-    lines = '{"fastesLap": 1, "fastestLap": 9}\n{"fastestLap": 2}\n{"fastesLap": "x", "fastestLap": 3}'
+    lines = '{"fastesLap":1,"fastestLap":9}\n{"fastestLap":2}\n{"fastesLap":"x","fastestLap":3}'
     results = read_dataset(spark, write_files(tmp_path, {"results.json": lines}), SPECS["results"])
     assert_rows(results.select("fastest_lap"), [(1,), (2,), (3,)])
 

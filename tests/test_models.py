@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from pitwall.concurrency import for_each_table
 from pitwall.entities import timed_laps
 from pitwall.models import lap_anomalies, lap_time, pit_window, queries, race_outcomes
 from pitwall.models.race_styles import TRAITS, cluster_races
@@ -16,28 +17,46 @@ from pitwall.specs import LAP_KEY
 from pitwall.sql_definitions import sql_definition
 from tests.support import assert_rows, frame, rows_of, run_sql, table
 
+QUERY_NAMES = (
+    "predict_winner",
+    "predict_abandonment",
+    "predict_pit_stop",
+    "predict_next_lap_time",
+    "cluster_race_styles",
+    "score_lap_anomalies",
+)
+
 
 @pytest.fixture(scope="module")
 def large_dir(samples):
     return str(samples / "sf0.1")
 
 
+@pytest.fixture(scope="module")
+def on_large_tables(spark, large_dir):
+    """The results of the models whose accuracy can be measured."""
+    return for_each_table(
+        spark, QUERY_NAMES[:-1], lambda name: getattr(queries, name)(spark, large_dir)
+    )
+
+
 def held_out(data_dir, definition, columns):
-    rows = f"({sql_definition(definition)}) JOIN ({sql_definition('race_attributes')}) USING (race_id)"
+    races = sql_definition("race_attributes")
+    rows = f"({sql_definition(definition)}) JOIN ({races}) USING (race_id)"
     latest = "year IS NOT NULL QUALIFY dense_rank() OVER (ORDER BY year DESC) <= 3"
     return rows_of(run_sql(data_dir, f"SELECT {columns} FROM {rows} WHERE {latest}"))
 
 
 @pytest.mark.parametrize(
-    ("query", "least_auc", "most_error"),
+    ("name", "least_auc", "most_error"),
     [
-        (queries.predict_winner, 0.9, 0.8),
-        (queries.predict_abandonment, 0.66, 0.96),
-        (queries.predict_pit_stop, 0.85, 0.9),
+        ("predict_winner", 0.9, 0.8),
+        ("predict_abandonment", 0.66, 0.96),
+        ("predict_pit_stop", 0.85, 0.9),
     ],
 )
-def test_probabilities_beat_any_constant(spark, large_dir, query, least_auc, most_error):
-    forecasts = query(spark, large_dir).toArrow().to_pandas()
+def test_probabilities_beat_any_constant(on_large_tables, name, least_auc, most_error):
+    forecasts = on_large_tables[name].toArrow().to_pandas()
     happened, chance = forecasts.iloc[:, -2], forecasts.iloc[:, -1]
     positives, negatives = happened.sum(), (1 - happened).sum()
     auc = (chance.rank()[happened == 1].mean() - (positives + 1) / 2) / negatives
@@ -45,9 +64,9 @@ def test_probabilities_beat_any_constant(spark, large_dir, query, least_auc, mos
     assert ((happened - chance) ** 2).mean() <= most_error * happened.var()
 
 
-def test_lap_forecasts_beat_repeating_the_last_lap(spark, large_dir):
+def test_lap_forecasts_beat_repeating_the_last_lap(spark, large_dir, on_large_tables):
     previous = timed_laps(*read_tables(spark, large_dir, "lap_times"))
-    forecasts = queries.predict_next_lap_time(spark, large_dir).join(
+    forecasts = on_large_tables["predict_next_lap_time"].join(
         previous.withColumn("lap", F.col("lap") + 1), list(LAP_KEY)
     )
     error, naive_error = forecasts.selectExpr(
@@ -57,8 +76,8 @@ def test_lap_forecasts_beat_repeating_the_last_lap(spark, large_dir):
     assert error < 0.6 * naive_error
 
 
-def test_clusters_are_tight_and_settled(spark, large_dir):
-    races = queries.cluster_race_styles(spark, large_dir).toArrow().to_pandas()
+def test_clusters_are_tight_and_settled(on_large_tables):
+    races = on_large_tables["cluster_race_styles"].toArrow().to_pandas()
     traits = races[list(TRAITS)]
     points = (traits - traits.mean()) / traits.std(ddof=0)
     means = points.groupby(races.cluster).mean()
@@ -70,7 +89,8 @@ def test_clusters_are_tight_and_settled(spark, large_dir):
 
 def test_held_out_outcomes_do_not_change_the_chances(spark, sample_dir):
     results, races, qualifying = read_tables(spark, sample_dir, "results", "races", "qualifying")
-    is_held_out = F.col("race_id").isin([race for (race,) in held_out(sample_dir, "entries", "race_id")])
+    held_out_races = {race for (race,) in held_out(sample_dir, "entries", "race_id")}
+    is_held_out = F.col("race_id").isin(held_out_races)
     other_outcome = F.when(is_held_out, F.nullif("number", "grid")).otherwise(F.col("position"))
 
     def chances(outcomes):
@@ -83,10 +103,10 @@ def test_held_out_outcomes_do_not_change_the_chances(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    ("forecast", "outcome"),
+    ("forecast", "target"),
     [(lap_time.next_lap_forecasts, "actual_ms"), (pit_window.stop_forecasts, "has_stopped")],
 )
-def test_a_lap_forecast_ignores_that_lap_and_later_ones(spark, sample_dir, forecast, outcome):
+def test_a_lap_forecast_ignores_that_lap_and_later_ones(spark, sample_dir, forecast, target):
     laps, stops, races = read_tables(spark, sample_dir, "lap_times", "pit_stops", "races")
     held_out_races = {race for (race,) in held_out(sample_dir, "timed_laps", "race_id")}
     is_future = F.col("race_id").isin(held_out_races) & (F.col("lap") >= 20)
@@ -94,9 +114,10 @@ def test_a_lap_forecast_ignores_that_lap_and_later_ones(spark, sample_dir, forec
     other_laps = laps.withColumn("milliseconds", F.when(is_future, time * 2).otherwise(time))
 
     def through_lap_20(lap_times, pit_stops):
-        return forecast(lap_times, pit_stops, races).where("lap <= 20").drop(outcome)
+        return forecast(lap_times, pit_stops, races).where("lap <= 20").drop(target)
 
-    changed = through_lap_20(other_laps.where(~is_future | (F.col("lap") < 25)), stops.where(~is_future))
+    cut_short = other_laps.where(~is_future | (F.col("lap") < 25))
+    changed = through_lap_20(cut_short, stops.where(~is_future))
     assert_rows(changed, rows_of(through_lap_20(laps, stops)))
 
 
@@ -135,8 +156,8 @@ def test_planted_anomalies_get_their_cause(spark):
         stop_lap = 15 + car
         stops.append((1, car, stop_lap, 21_000))
         for lap in range(1, 41):
-            extra, cause = {1: (6_000, "start"), 30: (30_000, "slowed_field")}.get(lap, (0, "normal"))
-            if lap == 31:
+            extra, cause = (6_000, "start") if lap == 1 else (0, "normal")
+            if lap in (30, 31):
                 extra, cause = 30_000, "slowed_field"
             elif lap in (stop_lap, stop_lap + 1):
                 extra, cause = 3_000 if lap == stop_lap else 18_000, "pit_stop"
@@ -154,35 +175,37 @@ def test_planted_anomalies_get_their_cause(spark):
 
 
 @pytest.mark.parametrize(
-    ("query", "definition", "columns"),
+    ("name", "definition", "columns"),
     [
-        (queries.predict_winner, "entries", "year, if(position = 1, 1, 0)"),
-        (queries.predict_abandonment, "entries", "year, (position IS NULL)::INT"),
-        (queries.predict_pit_stop, "laps_with_stops", "lap, is_pit_lap::INT"),
+        ("predict_winner", "entries", "year, if(position = 1, 1, 0)"),
+        ("predict_abandonment", "entries", "year, (position IS NULL)::INT"),
+        ("predict_pit_stop", "laps_with_stops", "lap, is_pit_lap::INT"),
     ],
     ids=["winner", "abandonment", "pit stop"],
 )
-def test_every_held_out_row_gets_a_probability(spark, data_dir, query, definition, columns):
-    forecasts = rows_of(query(spark, data_dir))
+def test_every_held_out_row_gets_a_probability(outcome, data_dir, name, definition, columns):
+    forecasts = rows_of(outcome(name))
     expected = held_out(data_dir, definition, f"race_id, driver_id, {columns}")
     assert [row[:-1] for row in forecasts] == expected
     assert all(0 <= row[-1] <= 1 for row in forecasts)
 
 
-def test_every_held_out_lap_after_a_timed_one_gets_a_forecast(spark, data_dir):
-    forecasts = rows_of(queries.predict_next_lap_time(spark, data_dir))
+def test_every_held_out_lap_after_a_timed_one_gets_a_forecast(outcome, data_dir):
+    forecasts = rows_of(outcome("predict_next_lap_time"))
     laps = held_out(data_dir, "timed_laps", "race_id, driver_id, lap, milliseconds")
     following = {(race, car, lap + 1) for race, car, lap, _ in laps}
     assert [row[:-1] for row in forecasts] == [lap for lap in laps if lap[:3] in following]
     assert all(0 < row[-1] < float("inf") for row in forecasts)
 
 
-def test_every_race_gets_its_traits_and_a_cluster(spark, data_dir):
-    races = queries.cluster_race_styles(spark, data_dir).where("cluster BETWEEN 0 AND 4")
+def test_every_race_gets_its_traits_and_a_cluster(outcome, data_dir):
+    races = outcome("cluster_race_styles")
+    assert set(races["cluster"].to_pylist()) <= {0, 1, 2, 3, 4}
     assert_rows(races.drop("cluster"), rows_of(run_sql(data_dir, sql_definition("race_traits"))))
 
 
-def test_every_lap_gets_an_anomaly_score(spark, data_dir):
-    scored = queries.score_lap_anomalies(spark, data_dir).dropna().where("anomaly_score >= 0")
+def test_every_lap_gets_an_anomaly_score(outcome, data_dir):
+    scored = outcome("score_lap_anomalies").drop_null()
+    assert all(0 <= score < float("inf") for score in scored["anomaly_score"].to_pylist())
     laps = run_sql(data_dir, sql_definition("timed_laps")).drop("position")
     assert_rows(scored.select(laps.column_names), rows_of(laps))

@@ -78,7 +78,7 @@ def test_an_oversized_group_is_spread_over_tasks(spark):
     with session_settings(spark, settings):
         one_group = spark.range(80_000).withColumn("team", F.lit(1))
         result = ordered.with_running(one_group, ["team"], ["id"], {"n": ordered.count_before()})
-        per_task = result.groupBy(F.spark_partition_id()).agg(F.count_if(F.expr("n = id"))).collect()
+        per_task = result.where("n = id").groupBy(F.spark_partition_id()).count().collect()
     assert sum(row[1] for row in per_task) == 80_000
     assert max(row[1] for row in per_task) < 40_000
 

@@ -171,7 +171,8 @@ def test_publishing_to_another_sink_gives_it_keys_and_values(spark, tmp_path):
     topic = str(tmp_path / "topic")
     publish_to_broker(feed, "json", {"path": topic}, str(tmp_path / "job")).awaitTermination()
     message = (
-        '{"race_id":"7","driver_id":"08","lap":null,"position":null,"time":null,"milliseconds":null}'
+        '{"race_id":"7","driver_id":"08",'
+        '"lap":null,"position":null,"time":null,"milliseconds":null}'
     )
     assert_rows(spark.read.json(topic).select("key", "value"), [("7/08", message)])
 

@@ -76,13 +76,24 @@ def test_a_failure_while_staging_leaves_the_old_table(spark, database, tmp_path)
     assert_rows(jdbc.read_table(spark, database, "numbers"), [(5,)])
 
 
+def test_rows_inserted_twice_by_a_repeated_task_are_noticed(spark, database, monkeypatch):
+    overwrite, attempts = jdbc._overwrite, []
+
+    def doubled_at_first(rows, *target):
+        overwrite(rows if attempts else rows.union(rows), *target)
+        attempts.append(target)
+
+    monkeypatch.setattr(jdbc, "_overwrite", doubled_at_first)
+    jdbc.replace_table(spark.range(2), replace(database, staging_dir=None), "numbers")
+    assert_rows(jdbc.read_table(spark, database, "numbers"), [(0,), (1,)])
+
+
 def test_read_and_write_errors_are_raised(spark, database):
-    jdbc.replace_table(spark.range(2), database, "numbers")
     with pytest.raises(Exception, match="(?i)absent"):
         load_warehouse(spark, database, database, {"t": DatabaseQuery("SELECT * FROM absent")})
     broken = replace(database, bulk_load="CALL no_such_loader('{file}')")
     with pytest.raises(Exception, match="NO_SUCH_LOADER"):
-        load_warehouse(spark, database, broken, {"t": DatabaseQuery("SELECT * FROM racing.numbers")})
+        load_warehouse(spark, database, broken, {"t": DatabaseQuery("VALUES 1")})
 
 
 def test_a_database_does_not_show_its_password(spark):
