@@ -51,7 +51,7 @@ def stop_costs(pit_stops: DataFrame, lap_times: DataFrame) -> DataFrame:
     time = F.col("milliseconds")
     racing_time = F.when(~F.col("is_pit_lap") & ~F.col("is_out_lap"), time)
     stops = (
-        lap_timeline(lap_times, pit_stops)
+        lap_timeline(lap_times, pit_stops, "position")
         .withColumns(
             {
                 "out_lap_ms": on_adjacent_lap(time, 1),

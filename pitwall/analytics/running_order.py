@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitwall.entities import elapsed_ms, on_adjacent_lap, timed_laps
+from pitwall.entities import elapsed_ms, least_per_lap, on_adjacent_lap, timed_laps
 from pitwall.operators.ordered import count_before, min_before, row_before, with_running
-from pitwall.operators.rows import least_per_key
 from pitwall.operators.runs import consecutive_runs
 from pitwall.specs import ENTRY_KEY, LAP_KEY
 
@@ -61,7 +60,7 @@ def battles(lap_times: DataFrame, max_gap_ms: int = 1000, min_laps: int = 3) ->
 def position_changes(lap_times: DataFrame) -> DataFrame:
     """Laps led and places gained and lost per entry. A missing lap is never bridged."""
     position = F.col("position")
-    laps = least_per_key(lap_times.where(position.isNotNull()), LAP_KEY, "position")
+    laps = least_per_lap(lap_times, "position")
     moves = laps.withColumn("gain", on_adjacent_lap(position, -1).cast("long") - position)
     return moves.groupBy(*ENTRY_KEY).agg(
         F.count("*").alias("laps"),

@@ -39,8 +39,7 @@ def linked_groups(results: DataFrame) -> DataFrame:
     """Each driver's group of all who are linked by chains of teammates, and teammate count."""
     members = _squad_members(results)
     # Linking each member to one anchor connects a squad as well as linking all of its pairs would.
-    anchors = members.groupBy(*SQUAD_KEY).agg(F.min("driver_id").alias("b"))
-    edges = join_skewed(members, anchors, SQUAD_KEY).select(F.col("driver_id").alias("a"), "b")
+    edges = _with_id_range(members).select("driver_id", "least_id").toDF("a", "b")
     labels = connected_components(edges).withColumnRenamed("node", "driver_id")
 
     drivers = least_per_key(results, ["driver_id"]).join(labels, "driver_id", "left")
@@ -65,12 +64,29 @@ def degrees_of_separation(results: DataFrame) -> DataFrame:
         .agg(F.count_distinct("race_id").alias("races"))
     )
     origin = starts.orderBy(F.desc("races"), "node").limit(1)
-    members = _squad_members(results).withColumnRenamed("driver_id", "node")
-    return starts.join(hops_through_groups(members, SQUAD_KEY, origin), "node", "left").select(
+    members = _with_id_range(_squad_members(results))
+    # The same two drivers share many races, and every step of the search needs them only once.
+    is_pair = F.col("squad_size") == 2
+    circles = members.select(
+        F.col("driver_id").alias("node"),
+        is_pair.alias("is_pair"),
+        F.when(is_pair, F.col("least_id")).otherwise(F.col("race_id")).alias("first_id"),
+        F.when(is_pair, F.col("greatest_id")).otherwise(F.col("constructor_id")).alias("second_id"),
+    )
+    circles = materialize(circles.distinct(), "circles")
+    reached = hops_through_groups(circles, ["is_pair", "first_id", "second_id"], origin)
+    return starts.join(reached, "node", "left").select(
         F.col("node").alias("driver_id"), "hops", F.col("via").alias("via_driver_id")
     )
 
 
+def _with_id_range(members: DataFrame) -> DataFrame:
+    ranges = members.groupBy(*SQUAD_KEY).agg(
+        F.min("driver_id").alias("least_id"), F.max("driver_id").alias("greatest_id")
+    )
+    return join_skewed(members, ranges, SQUAD_KEY)
+
+
 def _squad_members(results: DataFrame) -> DataFrame:
     """Here a driver with rows for two teams in one race belongs to both squads."""
     return with_squad_size(least_per_key(results, [*SQUAD_KEY, "driver_id"]))

@@ -2,193 +2,26 @@
 
 from __future__ import annotations
 
-import json
-from argparse import ArgumentParser, Namespace
-from collections.abc import Callable, Sequence
-from pathlib import Path
+from argparse import ArgumentParser
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from pitwall.plans.batch import run_batch
-from pitwall.plans.catalogue import CATALOGUE, describe_tables, materialize_queries
-from pitwall.plans.cleaning import clean_raw_zone
-from pitwall.plans.landing import land_files
-from pitwall.plans.warehouse import DatabaseQuery, extract_query, load_warehouse
-from pitwall.quality.raw_files import schema_drift, validate_files
+from pitwall.commands import batch, streams
+from pitwall.commands.arguments import Commands
 from pitwall.registry import all_queries
-from pitwall.scratch import materialize
 from pitwall.session import build_session
-from pitwall.sources.jdbc import Database
-from pitwall.sources.lake import Lake
-from pitwall.sources.object_store import read_objects
-from pitwall.specs import DELIVERY_SCHEMA, ENTRY_KEY, LAP_KEY, SPECS, TableSpec
-from pitwall.streaming import runtime
-from pitwall.streaming.archive import RecordArchive
-from pitwall.streaming.consumer import LapStore
-from pitwall.streaming.monitoring import DriverSessions, LapChanges, MissingLaps, WindowTraffic
-from pitwall.streaming.producer import MessageStream, append_files_to_feed
-from pitwall.streaming.race_tables import Leaderboard, PersonalBests
-
-Command = Callable[[SparkSession, Namespace], DataFrame | StreamingQuery | None]
-
-_FOLLOWERS = {
-    "archive": RecordArchive,
-    "changes": LapChanges,
-    "leaderboard": Leaderboard,
-    "missing-laps": MissingLaps,
-    "personal-bests": PersonalBests,
-    "sessions": DriverSessions,
-    "traffic": WindowTraffic,
-}
-
-
-def _land(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Copy a source folder to TARGET/raw."""
-    return land_files(spark, args.source, args.target)
-
-
-def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Store reports on the broken records and the schema drift of raw files."""
-    objects = materialize(read_objects(spark, args.raw), "objects")
-    reports = Lake(spark, args.reports)
-    reports.replace("schema_drift", schema_drift(objects))
-    files = reports.replace("files", validate_files(objects, reports))
-    return files.groupBy("table_name", "status").count().orderBy("table_name", "status")
-
-
-def _clean(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Clean all raw datasets into Parquet tables and, optionally, a database."""
-    specs = {**SPECS, **{spec.name: spec for spec in args.spec}}
-    return clean_raw_zone(spark, args.raw, args.processed, args.database, specs, args.skip_unknown)
-
-
-def _warehouse(spark: SparkSession, args: Namespace) -> None:
-    """Compute the results fact in one database and replace it in another."""
-    load_warehouse(spark, args.source, args.warehouse, staging_dir=args.staging)
-
-
-def _batch(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Land, clean and publish the results fact."""
-    return run_batch(spark, args.source, args.raw, args.processed, args.warehouse)
-
-
-def _derive(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Store a table per Spark SQL file, named after the file, or else the built-in catalogue."""
-    catalogue = {file.stem: file.read_text(encoding="utf-8") for file in args.sql} or CATALOGUE
-    source, target = Lake(spark, args.tables), Lake(spark, args.target)
-    return describe_tables(materialize_queries(catalogue, source, target, args.database))
-
-
-def _extract(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Have a database run a SQL file, and store the result as a table named after the file."""
-    query = DatabaseQuery(args.sql.read_text(encoding="utf-8"), args.split_by)
-    return extract_query(args.database, query, Lake(spark, args.target), args.sql.stem)
-
-
-def _feed(spark: SparkSession, args: Namespace) -> None:
-    """Append the lines of lap CSV files to a feed table."""
-    append_files_to_feed(spark, args.files, args.feed)
-
-
-def _publish(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Publish a feed table to a named stream."""
-    stream = MessageStream(spark, args.streams, args.name)
-    return stream.publish(args.feed, args.partition_by, args.cap, args.every)
-
-
-def _consume(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Keep the latest message of each key from a named stream."""
-    messages = MessageStream(spark, args.streams, args.name).subscribe()
-    return LapStore(spark, args.location, args.key).start_from_messages(messages, args.every)
-
-
-def _store(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Keep the latest message of each key from a folder of deliveries."""
-    deliveries = runtime.read_stream(spark, args.deliveries, DELIVERY_SCHEMA)
-    return LapStore(spark, args.location, args.key).start(deliveries, args.every)
-
-
-def _follow(spark: SparkSession, args: Namespace) -> StreamingQuery:
-    """Maintain a live table from a folder of deliveries."""
-    deliveries = runtime.read_stream(spark, args.deliveries, DELIVERY_SCHEMA)
-    return _FOLLOWERS[args.table](spark, args.location).start(deliveries, args.every)
-
-
-def _query(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a named query on a folder of tables."""
-    rows = all_queries()[args.name](spark, args.tables)
-    return Lake(spark, args.output).replace(args.name, rows) if args.output else rows
-
-
-def _database(path: str) -> Database:
-    """Connection details come from a JSON file, which keeps passwords off the command line."""
-    return Database(**json.loads(Path(path).read_text(encoding="utf-8")))
-
-
-def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="pitwall", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def add(name: str, run: Command, *paths: str) -> ArgumentParser:
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        command.set_defaults(run=run)
-        for path in paths:
-            command.add_argument(path)
-        return command
-
-    database = {"type": _database, "metavar": "DATABASE.json"}
-    add("land", _land, "source", "target")
-    add("audit", _audit, "raw", "reports")
-
-    clean = add("clean", _clean, "raw", "processed")
-    clean.add_argument("--database", **database)
-    clean.add_argument("--spec", type=TableSpec.from_file, action="append", default=[])
-    clean.add_argument("--skip-unknown", action="store_true", help="skip datasets without a spec")
-
-    warehouse = add("warehouse", _warehouse)
-    warehouse.add_argument("--source", required=True, **database)
-    warehouse.add_argument("--warehouse", required=True, **database)
-    warehouse.add_argument("--staging", help="a folder that the warehouse can bulk-load from")
-
-    batch = add("batch", _batch, "source", "raw", "processed")
-    target = batch.add_mutually_exclusive_group(required=True)
-    target.add_argument("--warehouse", **database)
-    target.add_argument("--warehouse-folder", dest="warehouse", metavar="FOLDER")
-
-    derive = add("derive", _derive, "tables", "target")
-    derive.add_argument("sql", type=Path, nargs="*")
-    derive.add_argument("--database", **database)
-
-    extract = add("extract", _extract, "target")
-    extract.add_argument("sql", type=Path)
-    extract.add_argument("--database", required=True, **database)
-    extract.add_argument("--split-by", help="an integer column by which to read in parallel")
-
-    add("feed", _feed, "files", "feed")
-    publish = add("publish", _publish, "feed", "streams", "name")
-    publish.add_argument("--partition-by", nargs="+", default=ENTRY_KEY)
-    publish.add_argument("--cap", type=int, help="publish only the first so many lines")
-    consume = add("consume", _consume, "streams", "name", "location")
-    store = add("store", _store, "deliveries", "location")
-    follow = add("follow", _follow, "deliveries", "location")
-    follow.add_argument("table", choices=_FOLLOWERS)
-    for command in (consume, store):
-        command.add_argument("--key", nargs="+", default=LAP_KEY)
-    for command in (publish, consume, store, follow):
-        command.add_argument("--every", help="keep running at this interval, such as '30 seconds'")
-
-    query = add("query", _query)
-    query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("tables")
-    query.add_argument("--output", help="a folder in which to store the result as a table")
-    commands.add_parser("list", help="List the named queries.").set_defaults(run=None)
-    return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command. A job that returns rows shows the first of them."""
-    args = _parser().parse_args(arguments)
+    parser = ArgumentParser(prog="pitwall", description=__doc__)
+    commands = Commands(parser)
+    batch.register(commands)
+    streams.register(commands)
+    commands.subparsers.add_parser("list", help="List the named queries.").set_defaults(run=None)
+    args = parser.parse_args(arguments)
+
     if args.run is None:
         for name, query in all_queries().items():
             print(f"{name:28} {query.__doc__}")

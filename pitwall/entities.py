@@ -14,6 +14,11 @@ from pitwall.operators.joins import join_skewed
 from pitwall.operators.rows import all_present, least_per_key, union_all
 from pitwall.specs import ENTRY_KEY, LAP_KEY
 
+# With many more aggregates than this, Spark's generated code grows too large to be compiled well.
+_VALUES_PER_BLOCK = 9
+# Stands for a stop without a time. It is above any real time, so a timed copy of the stop wins.
+_UNTIMED = 2**31
+
 
 def entries(results: DataFrame, *columns: str) -> DataFrame:
     """One row per driver and race, each of ``columns`` taking its least non-null value."""
@@ -33,9 +38,34 @@ def usable_lap_rows(lap_times: DataFrame) -> DataFrame:
     return lap_times.where(all_present(*LAP_KEY) & (F.col("milliseconds") > 0))
 
 
-def timed_laps(lap_times: DataFrame, *columns: str) -> DataFrame:
-    """One row per lap, with its least ``milliseconds`` and the least of each of ``columns``."""
-    return least_per_key(usable_lap_rows(lap_times), LAP_KEY, "milliseconds", *columns)
+def least_per_lap(rows: DataFrame, *columns: str) -> DataFrame:
+    """One row per lap that has a value in ``columns``, with the least of each, placed by entry.
+
+    Laps cross two shuffles: one to merge their copies and one to bring each entry together. They
+    make both trips in small blocks of consecutive laps, so the shuffles carry far fewer rows.
+    """
+    size = _VALUES_PER_BLOCK // len(columns)
+    slot = F.pmod("lap", F.lit(size))
+    slotted = rows.where(all_present(*LAP_KEY)).withColumns(
+        {"slot": slot, "first_lap": lap_offset(0) - slot}
+    )
+    least_in_slot = (
+        F.struct(*(F.expr(f"min(if(slot = {index}, {name}, NULL)) AS {name}") for name in columns))
+        for index in range(size)
+    )
+    return (
+        slotted.groupBy(*ENTRY_KEY, "first_lap")
+        .agg(F.array(*least_in_slot).alias("block"))
+        .repartition(*ENTRY_KEY)
+        .select(*ENTRY_KEY, "first_lap", F.posexplode("block").alias("slot", "values"))
+        .selectExpr(*ENTRY_KEY, "int(first_lap + slot) AS lap", "values.*")
+        .where(F.coalesce(*columns).isNotNull())
+    )
+
+
+def timed_laps(lap_times: DataFrame) -> DataFrame:
+    """One row per lap, with its least positive ``milliseconds``."""
+    return least_per_lap(usable_lap_rows(lap_times), "milliseconds")
 
 
 def in_lap_order() -> WindowSpec:
@@ -61,22 +91,19 @@ def elapsed_ms() -> Column:
     return F.when(F.count(counted).over(so_far) == F.col("lap"), F.sum(counted).over(so_far))
 
 
-def lap_timeline(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
+def lap_timeline(lap_times: DataFrame, pit_stops: DataFrame, *columns: str) -> DataFrame:
     """One row per lap that was timed or has a stop; ``milliseconds`` is null if it was not timed.
 
-    Besides ``position`` there are ``is_pit_lap`` and the stop's ``stop_ms``, the ``stint`` from 1,
-    the ``last_stop_lap`` before this lap, ``laps_since_stop`` and ``is_out_lap``. Stacking stops
-    under the laps takes the place of an as-of join between the two.
+    Besides the lap's ``columns`` there are ``is_pit_lap`` and the stop's ``stop_ms``, the ``stint``
+    from 1, the ``last_stop_lap`` before this lap, ``laps_since_stop`` and ``is_out_lap``. Stacking
+    stops under the laps takes the place of an as-of join between the two.
     """
-    laps = usable_lap_rows(lap_times).select(*LAP_KEY, "milliseconds", "position")
-    stops = pit_stops.where(all_present(*LAP_KEY)).select(
-        *LAP_KEY,
-        F.lit(True).alias("is_pit_lap"),
-        F.when(F.col("milliseconds") > 0, F.col("milliseconds")).alias("stop_ms"),
+    time, stop = F.col("milliseconds"), F.col("stop_ms")
+    stops = pit_stops.select(*LAP_KEY, F.when(time > 0, time).otherwise(_UNTIMED).alias("stop_ms"))
+    stacked = union_all([usable_lap_rows(lap_times), stops])
+    merged = least_per_lap(stacked, "milliseconds", "stop_ms", *columns).withColumns(
+        {"is_pit_lap": stop.isNotNull(), "stop_ms": F.when(stop < _UNTIMED, stop)}
     )
-    merged = least_per_key(
-        union_all([laps, stops]), LAP_KEY, "milliseconds", "position", "is_pit_lap", "stop_ms"
-    ).fillna({"is_pit_lap": False})
 
     earlier = in_lap_order().rowsBetween(Window.unboundedPreceding, -1)
     stop_lap = F.when(F.col("is_pit_lap"), F.col("lap"))

@@ -69,12 +69,24 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
-def new_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Make a uniquely named folder under ``parent``. It is removed when the application ends."""
-    filesystem, location = _resolve(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
-    return filesystem.makeQualified(location).toString()
+class TemporaryFolder:
+    """A new, uniquely named folder under ``parent``.
+
+    It is removed when the application ends or, used in a ``with`` block, when the block ends.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, label: str) -> None:
+        self._filesystem, self._folder = _resolve(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self._filesystem.mkdirs(self._folder)
+        self._filesystem.deleteOnExit(self._folder)
+        self.path = self._filesystem.makeQualified(self._folder).toString()
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *error: object) -> None:
+        self._filesystem.delete(self._folder, True)
+        self._filesystem.cancelDeleteOnExit(self._folder)
 
 
 def literal_glob(path: str) -> str:

@@ -50,3 +50,14 @@ def lap_time_ms(text: Column) -> Column:
     hours, minutes = F.floor(digits / 10_000_000), F.floor(digits / 100_000) % 100
     milliseconds = (hours * 60 + minutes) * 60_000 + digits % 100_000
     return F.when(trimmed.rlike(_LAP_TIME), milliseconds.cast("int"))
+
+
+def lap_time_text(milliseconds: Column) -> Column:
+    """A positive duration below an hour as ``m:ss.fff``; else null."""
+
+    def digits(unit: int, limit: int) -> Column:
+        return (F.floor(milliseconds / unit) % limit).cast("string")
+
+    minutes, seconds = digits(60_000, 60), F.lpad(digits(1_000, 60), 2, "0")
+    text = F.concat(minutes, F.lit(":"), seconds, F.lit("."), F.lpad(digits(1, 1_000), 3, "0"))
+    return F.when(milliseconds.between(1, 3_599_999), text)

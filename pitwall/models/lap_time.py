@@ -93,7 +93,7 @@ def lap_situations(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     laps = materialize(laps, "situations")
     own_level = F.least(F.greatest(F.round((F.col("ratio") - _UNIT) / 40), F.lit(-5)), F.lit(8))
     return (
-        join_skewed(laps, _field_state(laps), ["race_id", "lap"], "left")
+        join_skewed(laps, materialize(_field_state(laps), "field"), ["race_id", "lap"], "left")
         .fillna(0, ["field_level", "slowed_for"])
         .withColumn("own_level", own_level.cast("int"))
     )

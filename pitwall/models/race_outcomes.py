@@ -39,7 +39,7 @@ class LogisticModel:
         if not (positives and negatives):
             return cls(math.log((positives + 1) / (negatives + 1)), {})
         vectors = rows.select(label, array_to_vector(F.array(*features)).alias("features"))
-        fitted = LogisticRegression(labelCol=label, regParam=1e-3, tol=1e-9).fit(vectors)
+        fitted = LogisticRegression(labelCol=label, regParam=1e-3).fit(vectors)
         return cls(fitted.intercept, dict(zip(features, fitted.coefficients.tolist(), strict=True)))
 
     def probability(self) -> Column:

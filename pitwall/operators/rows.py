@@ -48,6 +48,11 @@ def with_column_once(rows: DataFrame, name: str, expensive: Column) -> DataFrame
     return rows.withColumn(name, expensive).withColumn(name, F.explode(F.array(name)))
 
 
+def spread(rows: DataFrame, unique_key: str) -> DataFrame:
+    """Deal rows out to all cores, for work that is heavy compared with the size of the rows."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, unique_key)
+
+
 def least_per_key(rows: DataFrame, key: Sequence[str], *columns: str) -> DataFrame:
     """One row per complete key, each of ``columns`` holding its least non-null value."""
     keyed = rows.where(all_present(*key))

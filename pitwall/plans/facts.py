@@ -97,7 +97,7 @@ def results_fact(tables: Tables) -> DataFrame:
 
 def lap_fact(tables: Tables) -> DataFrame:
     """Every timed lap with its season, circuit, team and stint. Lookups never drop or add a lap."""
-    laps = lap_timeline(tables["lap_times"], tables["pit_stops"])
+    laps = lap_timeline(tables["lap_times"], tables["pit_stops"], "position")
     laps = laps.where(F.col("milliseconds").isNotNull())
     laps = laps.join(entries(tables["results"], "constructor_id"), list(ENTRY_KEY), "left")
     return with_race(laps, tables["races"], "year", "circuit_id", required=False).select(

@@ -6,7 +6,8 @@ job stored. The table ``source_objects`` stands for the source store, one object
 
 from __future__ import annotations
 
-from pathlib import Path
+import json
+from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,7 +26,7 @@ from pitwall.sources.records import parse_objects
 from pitwall.sources.scratch_database import scratch_database
 from pitwall.specs import SPECS, TableSpec
 
-WEATHER_SPEC_FILE = Path(__file__).with_name("weather_spec.json")
+WEATHER_SPEC_FILE = resources.files("pitwall.plans") / "weather_spec.json"
 
 
 def _ingest(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
@@ -85,7 +86,8 @@ def ingest_qualifying(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_with_new_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the weather files, a dataset that is described by nothing but a spec file."""
-    return _ingest(spark, data_dir, TableSpec.from_file(WEATHER_SPEC_FILE))
+    spec = TableSpec.from_dict(json.loads(WEATHER_SPEC_FILE.read_text(encoding="utf-8")))
+    return _ingest(spark, data_dir, spec)
 
 
 def clean_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.entities import entries, timed_laps
-from pitwall.functions.text import lap_time_ms
+from pitwall.functions.text import lap_time_ms, lap_time_text
 from pitwall.operators.joins import join_skewed
-from pitwall.operators.rows import all_present, latest_per_key, with_column_once
+from pitwall.operators.rows import all_present, latest_per_key
 from pitwall.scratch import materialize
 from pitwall.sources.lake import Tables
 from pitwall.specs import ENTRY_KEY, LAP_KEY
@@ -24,9 +24,10 @@ def lap_time_issues(lap_times: DataFrame) -> DataFrame:
         .otherwise("mismatch")
     )
     is_sound = F.coalesce((stated > 0) & (stated == parsed), F.lit(False))
+    # Nearly every text is just what the milliseconds spell, and writing is cheaper than parsing.
+    suspects = lap_times.where(~(F.col("time") == lap_time_text(stated)).eqNullSafe(True))
     return (
-        with_column_once(lap_times, "parsed_ms", lap_time_ms(F.col("time")))
-        .select(*LAP_KEY, "time", stated, parsed)
+        suspects.select(*LAP_KEY, "time", stated, lap_time_ms(F.col("time")).alias("parsed_ms"))
         .where(~is_sound)
         .withColumn("issue", issue)
         .withColumn("repaired_ms", F.when(stated > 0, stated).when(parsed > 0, parsed))

@@ -3,16 +3,22 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall import filesystem
+from pitwall.filesystem import TemporaryFolder
 from pitwall.session import is_local
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_current_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
-def _root(spark: SparkSession) -> str:
+
+def scratch_root(spark: SparkSession) -> str:
+    """The configured folder. Only in local mode does a temporary folder stand in for it."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if configured:
@@ -24,8 +30,18 @@ def _root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An empty shared folder that lasts as long as the Spark application."""
-    return filesystem.new_temporary_folder(spark, _root(spark), f"pitwall-{label}")
+    """An empty shared folder that lasts as long as the application or a :func:`scratch_scope`."""
+    folder = TemporaryFolder(spark, scratch_root(spark), f"pitwall-{label}")
+    scope = _current_scope.get()
+    return scope.enter_context(folder) if scope else folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in the block when it ends, as a long-running job must."""
+    with ExitStack() as scope:
+        scope.callback(_current_scope.reset, _current_scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

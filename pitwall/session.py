@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A file stream otherwise spends one task per new file just to look the file up.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "200",
     # Late laps count however late they are, so stream state never expires. Keep it off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

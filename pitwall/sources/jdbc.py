@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import closing
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall import filesystem
-from pitwall.scratch import new_folder
+from pitwall.scratch import scratch_root
 
 _ROWS_PER_REQUEST = "10000"
 _INSERT_ATTEMPTS = 3
@@ -29,6 +32,7 @@ class Database:
         bulk_load: A statement by which the database appends one staged CSV file to a table, with
             the placeholders ``{schema}``, ``{table}`` and ``{file}``. For example
             ``COPY {schema}.{table} FROM '{file}' (FORMAT csv)``.
+        rename: A statement that gives ``{schema}.{table}`` its ``{new_name}``.
         finite_floats_only: The database has no NaN or infinity, so these are stored as null.
     """
 
@@ -39,6 +43,7 @@ class Database:
     connector: str = "jdbc"
     staging_dir: str | None = None
     bulk_load: str | None = field(default=None, repr=False)
+    rename: str = "ALTER TABLE {schema}.{table} RENAME TO {new_name}"
     finite_floats_only: bool = False
 
     def table(self, name: str) -> str:
@@ -92,29 +97,21 @@ def replace_table_staged(
 ) -> None:
     """Write all rows to a staging folder, then replace ``<schema>.<name>`` from there.
 
-    The table is not touched until staging has succeeded. Each load stages in a folder of its own,
-    so nothing that a stopped load left behind can get in. A database with a ``bulk_load``
-    statement reads the staged files itself, which is several times faster than inserts.
-    ``staging_dir`` defaults to that of the database, and else to scratch space.
+    The rows are loaded into a table of their own, which then takes the old one's place in a single
+    transaction, so a failure at any point leaves the old table. Each load stages in a new folder,
+    so nothing that a stopped load left behind can get in. ``staging_dir`` defaults to that of the
+    database, and else to scratch space.
     """
-    spark = rows.sparkSession
-    staging_dir = staging_dir or database.staging_dir or new_folder(spark, "staging")
-    folder = filesystem.new_temporary_folder(spark, staging_dir, database.table(name))
-    if database.bulk_load is None:
-        rows.write.mode("append").parquet(folder)
-        staged = spark.read.schema(rows.schema).parquet(filesystem.literal_glob(folder))
-        _insert_table(staged, database, name)
-        return
-
-    rows = _storable(rows, database)
-    rows.select(_csv_line(rows)).write.mode("append").text(folder)
-    _overwrite(rows.where(F.lit(False)), database, name)
-    location = folder.removeprefix("file:").replace("'", "''")
-    statements = (
-        database.bulk_load.format(schema=database.schema, table=name, file=f"{location}/{file}")
-        for file in filesystem.visible_children(spark, folder)
-    )
-    _execute(spark, database, statements)
+    spark, incoming = rows.sparkSession, f"{name}_incoming"
+    staging_dir = staging_dir or database.staging_dir or scratch_root(spark)
+    with filesystem.TemporaryFolder(spark, staging_dir, database.table(name)) as folder:
+        if database.bulk_load:
+            _bulk_load_table(rows, database, incoming, folder)
+        else:
+            rows.write.mode("append").parquet(folder)
+            staged = spark.read.schema(rows.schema).parquet(filesystem.literal_glob(folder))
+            _insert_table(staged, database, incoming)
+    _swap_tables(spark, database, incoming, name)
 
 
 def create_index(
@@ -123,7 +120,9 @@ def create_index(
     """Index a table on the columns that the database will join it by."""
     index = "_".join([name, "by", *columns])
     quoted = ", ".join(map(_quoted, columns))
-    _execute(spark, database, [f"CREATE INDEX {index} ON {database.table(name)} ({quoted})"])
+    statement = f"CREATE INDEX {index} ON {database.table(name)} ({quoted})"
+    with _connect(spark, database) as connection:
+        connection.createStatement().execute(statement)
 
 
 def _insert_table(rows: DataFrame, database: Database, name: str) -> None:
@@ -141,6 +140,42 @@ def _insert_table(rows: DataFrame, database: Database, name: str) -> None:
     raise RuntimeError(f"{database.table(name)} holds {stored} rows instead of {expected}")
 
 
+def _bulk_load_table(rows: DataFrame, database: Database, name: str, folder: str) -> None:
+    """Have the database read staged CSV files itself: several times faster than inserts."""
+    rows = _storable(rows, database)
+    rows.select(_csv_line(rows)).write.mode("append").text(folder)
+    _overwrite(rows.where(F.lit(False)), database, name)
+    location = folder.removeprefix("file:").replace("'", "''")
+    with _connect(rows.sparkSession, database) as connection:
+        for file in filesystem.visible_children(rows.sparkSession, folder):
+            names = {"schema": database.schema, "table": name, "file": f"{location}/{file}"}
+            connection.createStatement().execute(database.bulk_load.format(**names))
+
+
+def _swap_tables(spark: SparkSession, database: Database, incoming: str, name: str) -> None:
+    statements = [database.rename.format(schema=database.schema, table=incoming, new_name=name)]
+    with _connect(spark, database) as connection:
+        if _table_exists(connection, database.table(name)):
+            statements.insert(0, f"DROP TABLE {database.table(name)}")
+        connection.setAutoCommit(False)
+        try:
+            for statement in statements:
+                connection.createStatement().execute(statement)
+            connection.commit()
+        except Py4JJavaError:
+            connection.rollback()
+            raise
+
+
+def _table_exists(connection: JavaObject, table: str) -> bool:
+    """Trying to read the table is the only test that works the same in every database."""
+    try:
+        connection.createStatement().executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0").close()
+    except Py4JJavaError:
+        return False
+    return True
+
+
 def _overwrite(rows: DataFrame, database: Database, name: str) -> None:
     options = {
         "batchsize": _ROWS_PER_REQUEST,
@@ -177,14 +212,8 @@ def _csv_line(rows: DataFrame) -> Column:
     return F.concat_ws(",", *(F.coalesce(cell, F.lit("")) for cell in cells))
 
 
-def _execute(spark: SparkSession, database: Database, statements: Iterable[str]) -> None:
+def _connect(spark: SparkSession, database: Database) -> closing[JavaObject]:
     properties = spark._jvm.java.util.Properties()
     for key, value in database.options.items():
         properties.setProperty(key, value)
-    connection = spark._jvm.java.sql.DriverManager.getConnection(database.url, properties)
-    try:
-        runner = connection.createStatement()
-        for statement in statements:
-            runner.execute(statement)
-    finally:
-        connection.close()
+    return closing(spark._jvm.java.sql.DriverManager.getConnection(database.url, properties))

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from pitwall import filesystem
 from pitwall.functions.object_keys import is_folder_marker, is_hidden
-from pitwall.operators.rows import union_all
+from pitwall.operators.rows import spread, union_all
 from pitwall.scratch import materialize
 from pitwall.sources import object_tasks
+from pitwall.sources.records import data_files
 
 cloudpickle.register_pickle_by_value(object_tasks)
 
@@ -24,11 +25,6 @@ _LISTING = "object_key string, modified_at timestamp, size_bytes bigint"
 _RECEIPT = "object_key string, size_bytes bigint, sha256 string"
 
 
-def _spread(keys: DataFrame) -> DataFrame:
-    """A row of keys is tiny but stands for much I/O, so use all cores whatever its size."""
-    return keys.repartition(keys.sparkSession.sparkContext.defaultParallelism, "object_key")
-
-
 def list_objects(spark: SparkSession, root: str, include_hidden: bool = True) -> DataFrame:
     """Everything under ``root``, empty files and folders too, listed one folder level per job."""
     root_uri = filesystem.qualified_uri(spark, root)
@@ -43,14 +39,18 @@ def list_objects(spark: SparkSession, root: str, include_hidden: bool = True) ->
         subfolders = levels[-1].where(is_folder_marker(key))
         if subfolders.isEmpty():
             return union_all(levels).withColumn("source_root", F.lit(root_uri))
-        folders = _spread(subfolders.select("object_key"))
+        folders = spread(subfolders.select(key), "object_key")
 
 
-def read_objects(spark: SparkSession, root: str) -> DataFrame:
-    """Everything under ``root`` with its ``content``, for jobs that audit a delivery."""
+def read_objects(spark: SparkSession, root: str, *datasets: str) -> DataFrame:
+    """The data files of the given datasets with their ``content``, read once into a scratch table.
+
+    Jobs that audit or merge a delivery take this form, since they need each record's place.
+    """
     read = partial(object_tasks.read_objects, filesystem.qualified_uri(spark, root))
-    listing = list_objects(spark, root).drop("source_root")
-    return _spread(listing).mapInArrow(read, f"{_LISTING}, content binary")
+    listing = list_objects(spark, root, include_hidden=False).drop("source_root")
+    files = spread(data_files(listing, *datasets), "object_key")
+    return materialize(files.mapInArrow(read, f"{_LISTING}, content binary"), "objects")
 
 
 def write_objects(objects: DataFrame, root: str) -> DataFrame:
@@ -62,7 +62,7 @@ def write_objects(objects: DataFrame, root: str) -> DataFrame:
     if "content" in objects.columns:
         work = objects.select("object_key", "content")
     else:
-        work = _spread(objects.select("object_key", "source_root"))
+        work = spread(objects.select("object_key", "source_root"), "object_key")
     filesystem.make_folder(objects.sparkSession, root)
     copy = partial(object_tasks.copy_objects, filesystem.qualified_uri(objects.sparkSession, root))
     return materialize(work.mapInArrow(copy, _RECEIPT), "receipts")

@@ -23,7 +23,7 @@ LISTING = pa.schema(
 )
 RECEIPT = pa.schema({"object_key": pa.string(), "size_bytes": pa.int64(), "sha256": pa.string()})
 
-_CHUNK_BYTES = 4 * 1024 * 1024
+_CHUNK_BYTES = 1024 * 1024
 
 
 def _open_store(uri: str) -> tuple[fs.FileSystem, str]:
@@ -49,14 +49,12 @@ def list_folders(root_uri: str, folders: Batches) -> Batches:
 
 
 def read_objects(root_uri: str, listing: Batches) -> Batches:
-    """Each listed object with its ``content``, holding one object in memory at a time."""
+    """Each listed file with its ``content``, holding one file in memory at a time."""
     store, root = _open_store(root_uri)
     for batch in listing:
         for index, key in enumerate(batch["object_key"].to_pylist()):
-            content = b""
-            if not key.endswith("/"):
-                with store.open_input_stream(f"{root}/{key}", compression=None) as stream:
-                    content = stream.read()
+            with store.open_input_stream(f"{root}/{key}", compression=None) as stream:
+                content = stream.read()
             yield batch.slice(index, 1).append_column("content", pa.array([content], pa.binary()))
 
 

@@ -36,6 +36,7 @@ def embedded_database(path: str, schema: str) -> Database:
         connections=4,
         staging_dir=f"file:{path}-staging",
         bulk_load=_DERBY_IMPORT,
+        rename="RENAME TABLE {schema}.{table} TO {new_name}",
         finite_floats_only=True,
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitwall.functions.messages import MESSAGE_FIELDS
+from pitwall.functions.messages import MESSAGE_FIELDS, to_base64
 from pitwall.sources.versioned import AppendLog, KeyedTable
 from pitwall.specs import LAP_KEY
 from pitwall.streaming import runtime
@@ -77,7 +77,10 @@ class LapStore:
         )
 
     def _decode(self, deliveries: DataFrame) -> DataFrame:
-        return decode_records(deliveries, self.fields).withColumn("reason", self._fault())
+        # Raw data would double the size of a cached batch, and a message can be encoded again.
+        undecoded = F.when(F.isnull("message"), F.col("data"))
+        records = decode_records(deliveries, self.fields)
+        return records.withColumns({"reason": self._fault(), "data": undecoded})
 
     def _fault(self) -> Column:
         fault = F.when(F.col("status") != "ok", F.col("status"))
@@ -87,7 +90,8 @@ class LapStore:
 
     def _store(self, records: DataFrame, batch_id: int) -> None:
         is_good = F.col("reason").isNull()
-        self.unstored.commit(batch_id, records.where(~is_good))
+        data = F.coalesce("data", to_base64(F.col("message")))
+        self.unstored.commit(batch_id, records.where(~is_good).withColumn("data", data))
         self.table.upsert(batch_id, records.where(is_good), STREAM_ORDER)
 
 

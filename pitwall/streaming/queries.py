@@ -6,6 +6,8 @@ and returns what the job stored.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from pitwall.plans.queries import landed_dataset
 from pitwall.scratch import new_folder
 from pitwall.sources.lake import Lake
 from pitwall.sources.raw_zone import stream_dataset
-from pitwall.specs import LAP_TIMES
+from pitwall.specs import LAP_KEY, LAP_TIMES
 from pitwall.streaming import runtime
 from pitwall.streaming.archive import RecordArchive
 from pitwall.streaming.consumer import LapStore
@@ -40,6 +42,13 @@ def publish_feed(lake: Lake, cap: int | None = None) -> MessageStream:
     return stream
 
 
+def consume_deliveries(lake: Lake, key: Sequence[str] = LAP_KEY) -> LapStore:
+    """A new keyed table into which the lake's ``lap_deliveries`` have been consumed."""
+    store = LapStore(lake.spark, new_folder(lake.spark, "lap-store"), key)
+    store.start(delivery_stream(lake)).awaitTermination()
+    return store
+
+
 def _with_fields(messages: DataFrame) -> DataFrame:
     parsed = with_column_once(messages, "fields", parse_message(F.col("message")))
     return parsed.select(*messages.columns, "fields.*")
@@ -63,9 +72,12 @@ def stream_publish_capped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_store_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the deliveries into a table that holds the latest message of each lap."""
-    store = LapStore(spark, new_folder(spark, "lap-store"))
-    store.start(delivery_stream(Lake(spark, data_dir))).awaitTermination()
-    return store.read()
+    return consume_deliveries(Lake(spark, data_dir)).read()
+
+
+def stream_failed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deliveries that the consumer could not store in full: where and why each failed."""
+    return consume_deliveries(Lake(spark, data_dir)).failed_deliveries()
 
 
 def lap_stream_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,9 +15,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pitwall import filesystem
+from pitwall.operators.rows import spread
+from pitwall.scratch import scratch_scope
 from pitwall.sources.lake import Lake
 from pitwall.specs import TABLE_SCHEMAS
 
+_BATCH_BYTES_PER_CORE = 64 * 1024 * 1024
+
 
 def read_stream(
     spark: SparkSession,
@@ -25,15 +29,24 @@ def read_stream(
     schema: T.StructType | str,
     max_files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The rows of a Parquet file, or of the files that appear in a folder, as a stream."""
+    """The rows of a Parquet file, or of the files that appear in a folder, as a stream.
+
+    A backlog is taken in batches that suit the cluster. A live batch is often just one small file
+    of costly rows, so rows are dealt out to all cores by their first column.
+    """
+    # By default Spark ignores a new file whose timestamp is a week behind the newest one.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    else:
+        cores = spark.sparkContext.defaultParallelism
+        reader = reader.option("maxBytesPerTrigger", cores * _BATCH_BYTES_PER_CORE)
     if filesystem.is_file(spark, path):
         # The file source takes only folders and patterns, so name the file by a pattern.
         folder, _, name = filesystem.literal_glob(filesystem.qualified(spark, path)).rpartition("/")
         path = f"{folder}/{{{name}}}"
-    return reader.parquet(path)
+    rows = reader.parquet(path)
+    return spread(rows, rows.columns[0])
 
 
 def stream_table(lake: Lake, name: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -72,7 +85,7 @@ def for_each_batch(
     """Call ``update`` with each micro-batch, computed once however often it is used, and its id."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with scratch_scope(), cached(batch):
             update(batch, batch_id)
 
     return checkpointed(rows, location, interval).outputMode("update").foreachBatch(run).start()

@@ -12,8 +12,12 @@ from pitwall.scratch import new_folder
 from pitwall.sources.lake import Lake
 from pitwall.specs import ENTRY_KEY
 from pitwall.streaming import deliveries, producer, runtime
-from pitwall.streaming.consumer import LapStore
-from pitwall.streaming.queries import TRIAL_RUN_LINES, delivery_stream, publish_feed
+from pitwall.streaming.queries import (
+    TRIAL_RUN_LINES,
+    consume_deliveries,
+    delivery_stream,
+    publish_feed,
+)
 
 
 def _feed_stream(lake: Lake) -> DataFrame:
@@ -57,6 +61,4 @@ def stream_decode_payload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The consumer keyed by race and driver alone, which leaves each car's latest message."""
-    store = LapStore(spark, new_folder(spark, "car-store"), key=ENTRY_KEY)
-    store.start(delivery_stream(Lake(spark, data_dir))).awaitTermination()
-    return store.read()
+    return consume_deliveries(Lake(spark, data_dir), key=ENTRY_KEY).read()

@@ -18,18 +18,22 @@ from tests import awkward_tables
 from tests.support import session_settings, write_lake
 
 _CONCURRENT_QUERIES = 5
+# Thousands of tiny jobs never repay the work of the JVM's optimizing compiler.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     home = tmp_path_factory.mktemp("spark")
-    java_options = f"-Dderby.stream.error.file={home}/derby.log -XX:ReservedCodeCacheSize=512m"
+    java_options = f"{_QUICK_START} -Dderby.stream.error.file={home}/derby.log"
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": java_options,
+            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.buffer.pageSize": "1m",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
         },

@@ -8,15 +8,18 @@ from dataclasses import asdict
 import pytest
 
 from pitwall.cli import main
+from pitwall.plans.deliveries import DeliveredTable
+from pitwall.plans.incremental_fact import IncrementalFact
 from pitwall.plans.queries import WEATHER_SPEC_FILE
 from pitwall.registry import all_queries
 from pitwall.sources import jdbc
 from pitwall.sources.lake import Lake
 from pitwall.sources.scratch_database import embedded_database
+from pitwall.specs import LAP_TIMES
 from pitwall.streaming.consumer import LapStore
-from pitwall.streaming.monitoring import MissingLaps
+from pitwall.streaming.race_tables import EnrichedLaps
+from tests.one_race import ONE_RACE, ONE_WIN
 from tests.support import assert_as_defined, assert_rows, write_files
-from tests.test_landing_and_cleaning import ONE_RACE, ONE_WIN
 
 
 @pytest.fixture
@@ -63,12 +66,26 @@ def test_from_a_lap_file_to_the_keyed_table(spark, tmp_path, run):
     assert_rows(stored, [("1", "2", "3", "4", "second", None)])
 
 
-def test_following_deliveries(spark, sample_dir, tmp_path, run):
-    run(f"store {sample_dir}/lap_deliveries.parquet @/store")
-    run(f"follow {sample_dir}/lap_deliveries.parquet @/holes missing-laps")
-    stored, holes = LapStore(spark, f"{tmp_path}/store"), MissingLaps(spark, f"{tmp_path}/holes")
-    assert_as_defined(stored.read(), sample_dir, "stream_store_laps")
-    assert_as_defined(holes.read(), sample_dir, "stream_missing_laps")
+def test_a_delivery_is_applied_to_stored_tables(spark, empty_dir, tmp_path, run):
+    write_files(tmp_path / "delivery", ONE_RACE | {"lap_times.csv": "1,2,3\n1,2,3\n1,2,4"})
+    run(f"apply {empty_dir} @/delivery @/laps lap_times --replace race_id")
+    run(f"refresh {empty_dir} @/delivery @/fact")
+    run("watch @/delivery @/watched lap_times")
+    laps = DeliveredTable(spark, f"{tmp_path}/laps", LAP_TIMES, ["race_id"]).table.read()
+    assert_rows(laps.select("lap"), [(3,), (4,)])
+    assert_rows(IncrementalFact(spark, f"{tmp_path}/fact").read(), [ONE_WIN])
+    assert_rows(spark.read.parquet(f"{tmp_path}/watched/table").select("lap"), [(3,), (3,), (4,)])
+
+
+def test_following_streams(spark, sample_dir, tmp_path, run, capsys):
+    run(f"follow {sample_dir}/lap_deliveries.parquet @/laps enriched-laps --tables {sample_dir}")
+    run("show @/laps enriched-laps")
+    run(f"grow-fact {sample_dir} @/fact")
+    laps = EnrichedLaps(spark, f"{tmp_path}/laps", {}).read()
+    fact = spark.read.parquet(f"{tmp_path}/fact/table")
+    assert "surname" in capsys.readouterr().out
+    assert_as_defined(laps, sample_dir, "stream_enrich_laps")
+    assert_as_defined(fact, sample_dir, "fact_races_results")
 
 
 def test_every_query_is_listed_on_one_line(capsys):

@@ -19,22 +19,9 @@ from pitwall.sources.raw_zone import read_dataset
 from pitwall.sources.records import parse_objects
 from pitwall.sources.scratch_database import embedded_database
 from pitwall.specs import SPECS, Field, Layout, TableSpec
+from tests.one_race import ONE_RACE, ONE_WIN
 from tests.support import assert_rows, frame, session_settings, source_object, write_files
 
-ONE_RACE = {
-    "circuits.csv": "header\n3",
-    "races/2025.csv": "header\n1,2025,1,3",
-    "constructors.json": '{"constructorId": 4, "name": "Arrow"}',
-    "drivers.json": '{"driverId": 2}',
-    "qualifying/1.json": '[{"raceId": 1, "driverId": 2, "position": 1}]',
-    "results.json": (
-        '{"resultId": 9, "raceId": 1, "driverId": 2, "constructorId": 4, "position": 1, '
-        '"laps": 50, "fastestLapSpeed": "218.3"}'
-    ),
-    "weather.csv": "header",
-}
-ONE_WIN = (9, 3, 1, 2025, 2, "Arrow", 1, 1, 50, 218.3, 1, 1, 0, 1)
-
 
 def contents(folder):
     files = (path for path in folder.rglob("*") if path.is_file())
@@ -173,7 +160,8 @@ def test_an_unknown_dataset_stops_the_run_before_any_write(spark, tmp_path):
 def test_broken_records_are_quarantined_with_their_text(spark, tmp_path):
     files = {"lap_times.csv": '1,2,3,4,"a,b",6\n1,2', "pit_stops.json": '{"lap": 1}', "races": ""}
     quarantine = Lake(spark, str(tmp_path / "quarantine"))
-    report = validate_files(read_objects(spark, write_files(tmp_path / "raw", files)), quarantine)
+    objects = read_objects(spark, write_files(tmp_path / "raw", files), *SPECS)
+    report = validate_files(objects, quarantine)
     assert_rows(
         report.select("object_key", "status"),
         [("lap_times.csv", "damaged"), ("pit_stops.json", "broken"), ("races", "empty")],

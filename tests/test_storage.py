@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pitwall import scratch
 from pitwall.concurrency import for_each_table
+from pitwall.filesystem import exists
 from pitwall.sources.lake import Lake, register_views
 from pitwall.sources.versioned import AppendLog, KeyedTable
 from tests.support import assert_rows, write_files
@@ -28,6 +29,14 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert_rows(stored, [(0,), (1,), (2,)])
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
+    before = scratch.new_folder(spark, "before")
+    with scratch.scratch_scope():
+        inside = scratch.new_folder(spark, "inside")
+    after = scratch.new_folder(spark, "after")
+    assert [exists(spark, folder) for folder in (before, inside, after)] == [True, False, True]
+
+
 def test_an_error_in_one_of_several_jobs_is_raised(spark):
     assert for_each_table(spark, ["1", "2"], int) == {"1": 1, "2": 2}
     with pytest.raises(ValueError, match="three"):

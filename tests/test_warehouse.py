@@ -88,12 +88,21 @@ def test_rows_inserted_twice_by_a_repeated_task_are_noticed(spark, database, mon
     assert_rows(jdbc.read_table(spark, database, "numbers"), [(0,), (1,)])
 
 
-def test_read_and_write_errors_are_raised(spark, database):
+@pytest.mark.parametrize(
+    ("sql", "changes"),
+    [
+        ("SELECT * FROM absent", {}),
+        ("SELECT COUNT(*) AS total FROM racing.numbers", {"bulk_load": "CALL absent('{file}')"}),
+        ("SELECT COUNT(*) AS total FROM racing.numbers", {"rename": "CALL absent()"}),
+    ],
+    ids=["reading", "loading", "swapping"],
+)
+def test_an_error_is_raised_and_leaves_the_old_table(spark, database, sql, changes):
+    jdbc.replace_table(spark.range(2), database, "numbers")
+    target = replace(database, **changes)
     with pytest.raises(Exception, match="(?i)absent"):
-        load_warehouse(spark, database, database, {"t": DatabaseQuery("SELECT * FROM absent")})
-    broken = replace(database, bulk_load="CALL no_such_loader('{file}')")
-    with pytest.raises(Exception, match="NO_SUCH_LOADER"):
-        load_warehouse(spark, database, broken, {"t": DatabaseQuery("VALUES 1")})
+        load_warehouse(spark, database, target, {"numbers": DatabaseQuery(sql)})
+    assert_rows(jdbc.read_table(spark, database, "numbers"), [(0,), (1,)])
 
 
 def test_a_database_does_not_show_its_password(spark):
