@@ -49,6 +49,7 @@ def season_ratings(results: DataFrame, races: DataFrame) -> DataFrame:
     matchups = materialize(matchups.sortWithinPartitions("year"), "matchups")
 
     history = empty_table(results.sparkSession, _SCHEMA)
+    # One row per season.
     calendar = members.groupBy("year").agg(F.bool_or(~in_small_squad())).collect()
     for year, has_large_squad in sorted(calendar):
         in_season = F.col("year") == year

@@ -20,21 +20,22 @@ SLOW_LAP_PERCENT = 120
 _NEGLIGIBLE_SLOPE = 1e-6
 
 
-def laps_with_medians(lap_times: DataFrame) -> DataFrame:
-    """The ``milliseconds`` of each timed lap, with its entry's and its race's median.
+def times_by_entry(lap_times: DataFrame) -> DataFrame:
+    """Each entry's sorted lap ``times``, their ``median_ms`` and the ``race_median_ms``.
 
-    The laps are needed twice, so each entry's times are stored once as a compact sorted array.
+    The laps are needed twice, so they are stored once in this compact form.
     """
     per_entry = timed_laps(lap_times).groupBy(*ENTRY_KEY)
     per_entry = materialize(per_entry.agg(sorted_values("milliseconds").alias("times")), "times")
-    each_time = F.explode("times").alias("milliseconds")
-    laps = per_entry.select("race_id", each_time)
+    laps = per_entry.select("race_id", F.explode("times").alias("milliseconds"))
     per_race = medians(laps, ["race_id"], "milliseconds", "race_median_ms", census=laps)
-    return (
-        join_skewed(per_entry, per_race, ["race_id"])
-        .withColumn("median_ms", middle(F.col("times")))
-        .select(*ENTRY_KEY, "median_ms", "race_median_ms", each_time)
-    )
+    per_entry = per_entry.withColumn("median_ms", middle(F.col("times")))
+    return join_skewed(per_entry, per_race, ["race_id"])
+
+
+def laps_with_medians(lap_times: DataFrame) -> DataFrame:
+    """The ``milliseconds`` of each timed lap, with its entry's and its race's median."""
+    return times_by_entry(lap_times).withColumn("milliseconds", F.explode("times")).drop("times")
 
 
 def entry_pace(lap_times: DataFrame) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.analytics import (
     careers,
+    effects,
     elo,
     fact_summaries,
     lap_records,
     lap_volume,
     pace,
+    pagerank,
     pit_lane,
-    ratings,
     running_order,
     standings,
     starts,
@@ -155,7 +156,7 @@ def teammate_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """An all-time ranking of drivers by whom they beat in the same car."""
-    return ratings.duel_pagerank(*read_tables(spark, data_dir, "results"))
+    return pagerank.duel_pagerank(*read_tables(spark, data_dir, "results"))
 
 
 def driver_elo_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +166,7 @@ def driver_elo_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_and_car_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's and each team's share of race pace."""
-    return ratings.pace_effects(*read_tables(spark, data_dir, "lap_times", "results"))
+    return effects.pace_effects(*read_tables(spark, data_dir, "lap_times", "results"))
 
 
 def approx_lap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

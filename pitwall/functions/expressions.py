@@ -13,6 +13,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
+def clip(value: Column, low: float, high: float) -> Column:
+    """``value`` held between two bounds. Null becomes the lower one."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def sorted_values(value: Column | str) -> Column:
     """Aggregate a group's non-null values into an ascending array. For bounded groups only."""
     return F.sort_array(F.collect_list(value))

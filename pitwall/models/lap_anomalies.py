@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.entities import lap_timeline, on_adjacent_lap, with_race
+from pitwall.functions.expressions import clip
 from pitwall.operators.joins import join_skewed
 from pitwall.operators.ordered import medians
 from pitwall.quality.consistency import lap_time_issues
@@ -121,7 +122,7 @@ def _lap_kind(explanation: Column) -> Column:
 
 def _learn_profiles(laps: DataFrame) -> DataFrame:
     """The ``centre`` and ``spread`` of each profile's deviations, from a bounded histogram."""
-    step = F.rint(F.least(F.greatest("deviation", F.lit(-_STEPS)), F.lit(_STEPS))).cast("int")
+    step = F.rint(clip(F.col("deviation"), -_STEPS, _STEPS)).cast("int")
     quartiles = F.percentile("step", [0.25, 0.5, 0.75], F.col("count"))
     lower, middle, upper = (F.col("quartiles")[index] for index in range(3))
     spread = F.greatest((upper - lower) / _QUARTILE_RANGE_IN_SIGMAS, F.lit(_MIN_SPREAD_STEPS))

@@ -19,6 +19,7 @@ from pitwall.entities import (
     usable_lap_rows,
     with_race,
 )
+from pitwall.functions.expressions import clip
 from pitwall.models.holdout import in_held_out_season
 from pitwall.operators.joins import join_skewed
 from pitwall.scratch import materialize
@@ -33,6 +34,8 @@ _RECENT_LAPS = 9
 # Ratios are handled as whole numbers of basis points, so that sums do not depend on row order.
 _UNIT = 10_000
 _SLOWED = 11_500
+_OWN_LEVEL_STEP = 40
+_FIELD_LEVEL_STEP = 300
 
 
 @dataclass(frozen=True)
@@ -91,7 +94,7 @@ def lap_situations(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
         .fillna({"stop_ms": 0})
     )
     laps = materialize(laps, "situations")
-    own_level = F.least(F.greatest(F.round((F.col("ratio") - _UNIT) / 40), F.lit(-5)), F.lit(8))
+    own_level = clip(F.rint((F.col("ratio") - _UNIT) / _OWN_LEVEL_STEP), -5, 8)
     return (
         join_skewed(laps, materialize(_field_state(laps), "field"), ["race_id", "lap"], "left")
         .fillna(0, ["field_level", "slowed_for"])
@@ -114,7 +117,7 @@ def next_lap_forecasts(lap_times: DataFrame, pit_stops: DataFrame, races: DataFr
 
 def _basis_points(ratio: Column) -> Column:
     """A ratio of lap times, held between a half and double."""
-    return F.rint(F.least(F.greatest(ratio, F.lit(0.5)), F.lit(2.0)) * _UNIT).cast("int")
+    return F.rint(clip(ratio, 0.5, 2.0) * _UNIT).cast("int")
 
 
 def _field_state(laps: DataFrame) -> DataFrame:
@@ -129,6 +132,6 @@ def _field_state(laps: DataFrame) -> DataFrame:
     return field.select(
         "race_id",
         "lap",
-        F.floor((F.col("ratio") - _UNIT) / 300).alias("field_level"),
+        F.floor((F.col("ratio") - _UNIT) / _FIELD_LEVEL_STEP).alias("field_level"),
         F.count("*").over(last_laps).alias("slowed_for"),
     )

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.entities import lap_timeline, usable_lap_rows, with_race
+from pitwall.functions.expressions import clip
 from pitwall.models.holdout import in_held_out_season
 from pitwall.operators.joins import join_skewed
 from pitwall.scratch import materialize
@@ -51,8 +52,10 @@ class PitWindowModel:
         distances = races.groupBy("circuit_id").agg(commonest)
         usual_distance = races.agg(commonest).first()[0] or _DEFAULT_DISTANCE
 
-        cells = _situations(laps, distances, usual_distance).groupBy(*_DETAILED).agg(
-            F.count_if("is_pit_lap").alias("stops"), F.count("*").alias("laps")
+        cells = (
+            _situations(laps, distances, usual_distance)
+            .groupBy(*_DETAILED)
+            .agg(F.count_if("is_pit_lap").alias("stops"), F.count("*").alias("laps"))
         )
         cells = materialize(cells, "stop-rates")
         stops, total = cells.agg(F.sum("stops"), F.sum("laps")).first()
@@ -112,7 +115,7 @@ def _situations(laps: DataFrame, distances: DataFrame, usual_distance: int) -> D
     def progress(lap: str) -> Column:
         """How far into the usual distance a lap is. All laps beyond it share the last step."""
         steps = F.ceil(F.col(lap) / F.coalesce("distance", F.lit(usual_distance)) * _PROGRESS_STEPS)
-        return F.least(F.greatest(steps, F.lit(0)), F.lit(_PROGRESS_STEPS + 1))
+        return clip(steps, 0, _PROGRESS_STEPS + 1)
 
     return join_skewed(laps, distances, ["circuit_id"], "left").withColumns(
         {

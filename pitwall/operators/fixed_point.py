@@ -14,6 +14,8 @@ from pitwall.scratch import materialize
 
 _STEPS_PER_CYCLE = 8
 _MAX_CYCLES = 500
+# The share of the squared residual that a cycle must remove for extrapolation to be of use.
+_LEAST_PROGRESS = 0.1
 
 
 def solve_fixed_point(
@@ -81,4 +83,7 @@ def _best_combination(state: DataFrame) -> list[float]:
     # Solving for the difference from plain iteration falls back to it where the system is singular.
     shortfall = scale * (target - gram.sum(axis=1))
     correction = np.linalg.lstsq(gram * np.outer(scale, scale), shortfall, rcond=1e-13)[0]
-    return (1 + scale * correction).tolist()
+    weights = 1 + scale * correction
+    # Extrapolation can stall while the residual piles up on its way to a hub. Iteration cannot.
+    is_stalled = weights @ target < _LEAST_PROGRESS * products[0, 0]
+    return [1.0] * _STEPS_PER_CYCLE if is_stalled else weights.tolist()

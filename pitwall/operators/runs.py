@@ -29,7 +29,7 @@ def merge_intervals(
     """Merge the intervals of a group that overlap or lie at most ``max_gap`` apart."""
     in_order = Window.partitionBy(*group).orderBy(start, end)
     reach = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = rows.withColumn("_opens", F.col(start) - reach > max_gap)
+    marked = rows.withColumn("_opens", F.col(start) > F.try_add(reach, max_gap))
     numbered = marked.withColumn(_RUN, F.count_if("_opens").over(in_order))
     merged = numbered.groupBy(*group, _RUN).agg(
         F.min(start).alias(start), F.max(end).alias(end), *summary

@@ -136,14 +136,18 @@ def final_plan(rows: DataFrame) -> str:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings that the session otherwise leaves at their defaults."""
+    """Apply settings for the length of a block."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in settings:
-            spark.conf.unset(key)
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:

@@ -13,7 +13,7 @@ from pitwall.operators import ordered
 from pitwall.operators.fixed_point import solve_fixed_point
 from pitwall.operators.graph import connected_components
 from pitwall.operators.joins import join_skewed, matching
-from pitwall.operators.rows import rename, with_column_once
+from pitwall.operators.rows import constant_table, rename, with_column_once
 from pitwall.operators.runs import consecutive_runs, merge_intervals
 from pitwall.scratch import materialize
 from tests.support import assert_rows, final_plan, session_settings
@@ -140,19 +140,24 @@ def test_components_of_long_chains(spark):
     assert_rows(sizes, [(0, 199, 200), (200, 400, 201)])
 
 
-def test_fixed_point_of_a_chain_a_cycle_and_a_hub(spark):
-    links = [(n, n + 1) for n in range(30)]
-    links += [(40 + n, 40 + (n + 1) % 25) for n in range(25)]
-    links += [(n, 40) for n in range(70, 200)]
-    matrix = np.zeros((200, 200))
-    for source, target in links:
-        matrix[target, source] = 0.7
-    constants = np.linspace(1, 2, 200)
+@pytest.mark.parametrize(
+    "targets",
+    [
+        [(node + 1) % 25 if node < 25 else 0 for node in range(200)],
+        [None, *(node // 3 for node in range(30_000))],
+    ],
+    ids=["a cycle fed by a hub", "a deep tree on which extrapolation stalls"],
+)
+def test_fixed_point(spark, targets):
+    links = [(node, target, 0.75) for node, target in enumerate(targets) if target is not None]
+    sources, sinks, weights = map(np.array, zip(*links, strict=True))
+    exact = constants = np.linspace(1, 2, len(targets))
+    for _ in range(200):
+        exact = constants + np.bincount(sinks, weights * exact[sources], len(targets))
     solution = solve_fixed_point(
-        spark.createDataFrame(list(enumerate(constants.tolist())), "n int, constant double"),
-        spark.createDataFrame([(*link, 0.7) for link in links], "n int, to_n int, weight double"),
+        constant_table(spark, list(enumerate(constants.tolist())), ["n", "constant"]),
+        constant_table(spark, links, ["n", "to_n", "weight"]),
         ["n"],
         tolerance=1e-7,
     )
-    exact = np.linalg.solve(np.eye(200) - matrix, constants)
     assert_rows(solution, enumerate(exact.tolist()), tolerance=1e-7)

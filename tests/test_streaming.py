@@ -6,6 +6,7 @@ The damaged records are made up for the tests.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 from functools import partial
 
 import pytest
@@ -23,6 +24,7 @@ from pitwall.streaming.monitoring import DriverSessions, LapChanges, MissingLaps
 from pitwall.streaming.producer import MessageStream, append_files_to_feed, publish_to_broker
 from pitwall.streaming.race_tables import EnrichedLaps, Leaderboard, PersonalBests
 from tests.support import (
+    NOON,
     append_rows,
     assert_as_defined,
     assert_rows,
@@ -118,6 +120,16 @@ def test_a_late_lap_splits_a_hole_while_the_query_keeps_running(spark, tmp_path)
         query.stop()
 
 
+def test_a_change_of_clocks_in_the_session_zone_does_not_end_a_spell(spark, tmp_path):
+    before_change = (datetime(2025, 3, 30, 0, 59, tzinfo=UTC) - NOON).total_seconds()
+    batches = [delivery(n, [lap(n)], sent=before_change + 120 * n) for n in range(2)]
+    append_rows(tmp_path, "lap_deliveries", batches)
+    sessions = DriverSessions(spark, str(tmp_path / "job"))
+    with session_settings(spark, {"spark.sql.session.timeZone": "Europe/Rome"}):
+        sessions.start(deliveries_in(spark, tmp_path)).awaitTermination()
+    assert_rows(sessions.read().select("records"), [(2,)])
+
+
 def test_a_delivery_fails_from_its_first_bad_record_on(spark, tmp_path):
     batches = [
         delivery(1, [lap(1, time="old"), record(b"\xff"), lap(2), lap("")]),
