@@ -48,23 +48,24 @@ def season_ratings(results: DataFrame, races: DataFrame) -> DataFrame:
     )
     matchups = materialize(matchups.sortWithinPartitions("year"), "matchups")
 
-    history = empty_table(results.sparkSession, _SCHEMA)
+    history = season = empty_table(results.sparkSession, _SCHEMA)
     # One row per season.
     calendar = members.groupBy("year").agg(F.bool_or(~in_small_squad())).collect()
     for year, has_large_squad in sorted(calendar):
         in_season = F.col("year") == year
-        ratings = history.groupBy("driver_id").agg(F.max_by("rating_after", "year").alias("rating"))
-        scores = _score_matchups(matchups.where(in_season), ratings)
+        ratings = season.selectExpr("driver_id", "rating_after AS rating")
+        scores = [ratings, _score_matchups(matchups.where(in_season), ratings)]
         if has_large_squad:
             large = _with_rating(members.where(in_season & ~in_small_squad()), ratings)
-            scores = union_all([scores, _score_large_squads(large)])
-        history = history.union(materialize(_close_season(scores), "season"))
-    return history
+            scores.append(_score_large_squads(large))
+        season = materialize(_close_season(year, union_all(scores)), "season")
+        history = history.union(season)
+    return history.where(F.col("duels") > 0)
 
 
 def _with_rating(rows: DataFrame, ratings: DataFrame) -> DataFrame:
     subject, rating = ratings.columns
-    return join_skewed(rows, ratings, [subject], "left").fillna({rating: FIRST_RATING})
+    return rows.join(ratings, subject, "left").fillna({rating: FIRST_RATING})
 
 
 def _chance_against(opposed: Column) -> Column:
@@ -112,16 +113,15 @@ def _grid_weights(rating: Column) -> Column:
     return F.array(*points)
 
 
-def _close_season(scores: DataFrame) -> DataFrame:
-    duels, wins, before = F.sum("duels"), F.sum("wins"), F.min("rating")
-    change = SEASON_GAIN * (wins - F.sum("expected")) / F.greatest(duels, F.lit(MIN_DUELS))
-    return (
-        scores.groupBy("year", "driver_id")
-        .agg(
-            duels.alias("duels"),
-            wins.alias("wins"),
-            before.alias("rating_before"),
-            (before + change).alias("rating_after"),
-        )
-        .where(F.col("duels") > 0)
+def _close_season(year: int, scores: DataFrame) -> DataFrame:
+    """One row per driver seen so far. Those without a duel this year keep their rating."""
+    surprise = "zeroifnull(sum(wins) - sum(expected))"
+    totals = scores.groupBy("driver_id").agg(
+        F.sum("duels").alias("duels"),
+        F.sum("wins").alias("wins"),
+        F.min("rating").alias("rating_before"),
+        F.expr(
+            f"min(rating) + {SEASON_GAIN} * {surprise} / greatest(sum(duels), {MIN_DUELS})"
+        ).alias("rating_after"),
     )
+    return totals.select(F.lit(year).alias("year"), "*")

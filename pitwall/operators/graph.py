@@ -31,17 +31,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         lowest = F.when(F.xxhash64(a, F.lit(seed)) < F.xxhash64(b, F.lit(seed)), a).otherwise(b)
         chosen = links.groupBy(a).agg(F.min_by(lowest, F.xxhash64(lowest, F.lit(seed))))
-        merge = materialize(chosen.toDF("node", "component"), "merges")
-        merges.append(merge)
-        links = (
-            links.join(merge.toDF("a", "merged_a"), "a")
-            .join(merge.toDF("b", "merged_b"), "b")
-            .select(F.col("merged_a").alias("a"), F.col("merged_b").alias("b"))
-        )
+        merges.append(chosen.toDF("node", "component"))
+        for end in ("a", "b"):
+            links = join_skewed(links, chosen.toDF(end, f"merged_{end}"), [end])
+        links = links.select("merged_a", "merged_b").toDF("a", "b")
 
     labels = links.toDF("node", "component")
     for merge in reversed(merges):
-        joined = merge.join(labels.toDF("component", "final"), "component", "left")
+        joined = join_skewed(merge, labels.toDF("component", "final"), ["component"], "left")
         labels = joined.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 

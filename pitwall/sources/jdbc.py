@@ -202,14 +202,11 @@ def _storable(rows: DataFrame, database: Database) -> DataFrame:
 
 def _csv_line(rows: DataFrame) -> Column:
     """A row as bulk loaders expect it: text is always quoted, and null is an empty cell."""
-    quote = F.lit('"')
     cells = (
-        F.concat(quote, F.replace(rows[name], quote, F.lit('""')), quote)
-        if type_name == "string"
-        else rows[name].cast("string")
-        for name, type_name in rows.dtypes
+        f"""'"' || replace(`{name}`, '"', '""') || '"'""" if kind == "string" else f"`{name}`"
+        for name, kind in rows.dtypes
     )
-    return F.concat_ws(",", *(F.coalesce(cell, F.lit("")) for cell in cells))
+    return F.concat_ws(",", *(F.expr(f"coalesce(string({cell}), '')") for cell in cells))
 
 
 def _connect(spark: SparkSession, database: Database) -> closing[JavaObject]:

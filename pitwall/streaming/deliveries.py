@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.messages import MESSAGE_FIELDS, from_base64, parse_message
 from pitwall.functions.text import plain_digits
-from pitwall.operators.rows import all_present, with_column_once
+from pitwall.operators.rows import all_present, spread, with_column_once
 from pitwall.specs import LAP_KEY
 
 # Spark does not keep rows in order, so each record carries its place in the stream.
@@ -18,6 +18,9 @@ STREAM_ORDER = ("delivery_id", "record_index")
 
 def explode_records(deliveries: DataFrame) -> DataFrame:
     """One row per record: its delivery's columns, its ``record_index`` from 0 and its ``data``."""
+    if deliveries.isStreaming:
+        # A micro-batch is often one small file or one busy shard, and decoding is costly.
+        deliveries = spread(deliveries, "delivery_id")
     records = deliveries.select("*", F.posexplode("records").alias("record_index", "record"))
     return records.select("*", "record.kinesis.*").drop("records", "record")
 

@@ -12,7 +12,7 @@ from pitwall import filesystem
 from pitwall.functions.messages import MESSAGE_FIELDS, parse_line, to_base64, to_message
 from pitwall.functions.text import is_blank
 from pitwall.operators.ordered import count_before, with_running
-from pitwall.operators.rows import with_column_once
+from pitwall.operators.rows import spread, with_column_once
 from pitwall.specs import ENTRY_KEY, FEED_SCHEMA
 from pitwall.streaming import runtime
 
@@ -91,8 +91,7 @@ class MessageStream:
         With a ``cap``, the stream gets only the feed's first so many lines, for a trial run.
         """
         feed = runtime.read_stream(self.spark, feed_path, FEED_SCHEMA)
-        if cap is not None:
-            feed = self._first_lines(feed, feed_path, cap)
+        feed = spread(feed, "line_no") if cap is None else self._first_lines(feed, feed_path, cap)
         return runtime.append_to_table(to_messages(feed, partition_by), self.location, interval)
 
     def read(self) -> DataFrame:

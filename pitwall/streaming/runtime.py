@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pitwall import filesystem
-from pitwall.operators.rows import spread
 from pitwall.scratch import scratch_scope
 from pitwall.sources.lake import Lake
 from pitwall.specs import TABLE_SCHEMAS
@@ -31,8 +30,7 @@ def read_stream(
 ) -> DataFrame:
     """The rows of a Parquet file, or of the files that appear in a folder, as a stream.
 
-    A backlog is taken in batches that suit the cluster. A live batch is often just one small file
-    of costly rows, so rows are dealt out to all cores by their first column.
+    A backlog is taken in batches that suit the cluster.
     """
     # By default Spark ignores a new file whose timestamp is a week behind the newest one.
     reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
@@ -45,8 +43,7 @@ def read_stream(
         # The file source takes only folders and patterns, so name the file by a pattern.
         folder, _, name = filesystem.literal_glob(filesystem.qualified(spark, path)).rpartition("/")
         path = f"{folder}/{{{name}}}"
-    rows = reader.parquet(path)
-    return spread(rows, rows.columns[0])
+    return reader.parquet(path)
 
 
 def stream_table(lake: Lake, name: str, max_files_per_batch: int | None = None) -> DataFrame:
