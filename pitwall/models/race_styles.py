@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitwall.analytics.pace import SLOW_LAP_PERCENT, laps_with_medians
+from pitwall.concurrency import run_for_each
 from pitwall.entities import entries
 from pitwall.operators.rows import least_per_key
 from pitwall.scratch import materialize
@@ -44,8 +45,11 @@ def race_traits(results: DataFrame, pit_stops: DataFrame, lap_times: DataFrame)
     )
 
 
-def cluster_races(traits: DataFrame, kinds: int = 5, seed: int = 1) -> DataFrame:
-    """Add each race's ``cluster``, by k-means on the standardized traits."""
+def cluster_races(traits: DataFrame, kinds: int = 5, attempts: int = 4) -> DataFrame:
+    """Add each race's ``cluster``, by k-means on the standardized traits.
+
+    A single run can settle on a poor split, so the tightest of several ``attempts`` is kept.
+    """
     traits = materialize(traits, "traits")
     moments = traits.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in TRAITS)).first()
     standardized = [
@@ -56,5 +60,10 @@ def cluster_races(traits: DataFrame, kinds: int = 5, seed: int = 1) -> DataFrame
     if not standardized:
         return traits.withColumn("cluster", F.lit(0))
     points = traits.withColumn("features", array_to_vector(F.array(*standardized)))
-    model = KMeans(k=kinds, seed=seed, maxIter=100, tol=0.005, predictionCol="cluster").fit(points)
-    return model.transform(points).drop("features")
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=kinds, seed=seed, maxIter=100, tol=0.005).fit(points)
+
+    models = run_for_each(traits.sparkSession, range(attempts), fit).values()
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.setPredictionCol("cluster").transform(points).drop("features")

@@ -1,7 +1,7 @@
 """The warehouse facts: one at the grain of a race result, one at the grain of a lap.
 
 All joins of the results fact are inner joins: a null or unmatched key drops a result, and a
-repeated key multiplies it. The driver and circuit joins add no column, but a semi join would not
+repeated key multiplies it. Joining drivers and circuits adds no column, but a semi join would not
 multiply. There are no join hints, since all tables but ``circuits`` grow with the data.
 """
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.concurrency import for_each_table
+from pitwall.concurrency import run_for_each
 from pitwall.operators.joins import join_skewed
 from pitwall.operators.rows import all_present, empty_table, least_per_key, union_all
 from pitwall.plans.facts import FACT_SOURCES, RESULTS_FACT, results_fact
@@ -76,7 +76,7 @@ class IncrementalFact:
         def commit(name: str) -> None:
             self.sources[name].commit(version, rows[name])
 
-        for_each_table(self.spark, rows, commit)
+        run_for_each(self.spark, rows, commit)
 
     def _read_sources(self, before: int | None = None) -> dict[str, DataFrame]:
         return {name: table.read(before) for name, table in self.sources.items()}
@@ -91,7 +91,7 @@ class IncrementalFact:
         return materialize(balance.where(F.col("balance") != 0), "differences")
 
     def _affected_entries(self, new: Tables) -> DataFrame:
-        changed = for_each_table(self.spark, new, lambda name: self._differences(name, new[name]))
+        changed = run_for_each(self.spark, new, lambda name: self._differences(name, new[name]))
 
         def referring(name: str, parents: DataFrame, column: str) -> DataFrame:
             return join_skewed(new[name], parents.select(column), [column], "left_semi")

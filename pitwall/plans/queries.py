@@ -11,7 +11,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.concurrency import for_each_table
+from pitwall.concurrency import run_for_each
 from pitwall.plans import catalogue, facts, landing, warehouse
 from pitwall.plans.batch import run_batch
 from pitwall.plans.cleaning import clean_raw_zone, clean_table
@@ -112,7 +112,7 @@ def fact_laps(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_over_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the results fact by running it as SQL text over views of a processed zone."""
     tables, processed = Lake(spark, data_dir), Lake(spark, new_folder(spark, "processed"))
-    for_each_table(spark, FACT_SOURCES, lambda name: processed.replace(name, tables[name]))
+    run_for_each(spark, FACT_SOURCES, lambda name: processed.replace(name, tables[name]))
     marts = Lake(spark, new_folder(spark, "marts"))
     return catalogue.store_sql_result(catalogue.RESULTS_FACT_SQL, RESULTS_FACT, processed, marts)
 

@@ -29,9 +29,9 @@ class Database:
         connections: The most connections that a read or a write opens at once.
         connector: The Spark data source that writes, for a warehouse that brings its own.
         staging_dir: A folder through which all tables are loaded, instead of by direct inserts.
-        bulk_load: A statement by which the database appends one staged CSV file to a table, with
-            the placeholders ``{schema}``, ``{table}`` and ``{file}``. For example
-            ``COPY {schema}.{table} FROM '{file}' (FORMAT csv)``.
+        bulk_load: A statement by which the database appends staged CSV to ``{schema}.{table}``,
+            such as ``COPY {schema}.{table} FROM '{file}' (FORMAT csv)``. It runs for each
+            ``{file}``, or just once if it names the whole ``{folder}`` instead.
         rename: A statement that gives ``{schema}.{table}`` its ``{new_name}``.
         finite_floats_only: The database has no NaN or infinity, so these are stored as null.
     """
@@ -146,10 +146,12 @@ def _bulk_load_table(rows: DataFrame, database: Database, name: str, folder: str
     rows.select(_csv_line(rows)).write.mode("append").text(folder)
     _overwrite(rows.where(F.lit(False)), database, name)
     location = folder.removeprefix("file:").replace("'", "''")
+    names = {"schema": database.schema, "table": name, "folder": location}
+    files = filesystem.visible_children(rows.sparkSession, folder)
+    statements = {database.bulk_load.format(**names, file=f"{location}/{file}") for file in files}
     with _connect(rows.sparkSession, database) as connection:
-        for file in filesystem.visible_children(rows.sparkSession, folder):
-            names = {"schema": database.schema, "table": name, "file": f"{location}/{file}"}
-            connection.createStatement().execute(database.bulk_load.format(**names))
+        for statement in sorted(statements):
+            connection.createStatement().execute(statement)
 
 
 def _swap_tables(spark: SparkSession, database: Database, incoming: str, name: str) -> None:

@@ -18,14 +18,12 @@ from tests import awkward_tables
 from tests.support import session_settings, write_lake
 
 _CONCURRENT_QUERIES = 5
-# Thousands of tiny jobs never repay the work of the JVM's optimizing compiler.
-_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     home = tmp_path_factory.mktemp("spark")
-    java_options = f"{_QUICK_START} -Dderby.stream.error.file={home}/derby.log"
+    java_options = f"-XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={home}/derby.log"
     session = build_session(
         "local[*]",
         {

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.concurrency import for_each_table
+from pitwall.concurrency import run_for_each
 from pitwall.entities import timed_laps
 from pitwall.models import lap_anomalies, lap_time, pit_window, queries, race_outcomes
 from pitwall.models.race_styles import TRAITS, cluster_races
@@ -35,7 +35,7 @@ def large_dir(samples):
 @pytest.fixture(scope="module")
 def on_large_tables(spark, large_dir):
     """The results of the models whose accuracy can be measured."""
-    return for_each_table(
+    return run_for_each(
         spark, QUERY_NAMES[:-1], lambda name: getattr(queries, name)(spark, large_dir)
     )
 

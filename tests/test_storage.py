@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitwall import scratch
-from pitwall.concurrency import for_each_table
+from pitwall.concurrency import run_for_each
 from pitwall.filesystem import exists
 from pitwall.sources.lake import Lake, register_views
 from pitwall.sources.versioned import AppendLog, KeyedTable
@@ -38,9 +38,9 @@ def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
 
 
 def test_an_error_in_one_of_several_jobs_is_raised(spark):
-    assert for_each_table(spark, ["1", "2"], int) == {"1": 1, "2": 2}
+    assert run_for_each(spark, ["1", "2"], int) == {"1": 1, "2": 2}
     with pytest.raises(ValueError, match="three"):
-        for_each_table(spark, ["1", "three"], int)
+        run_for_each(spark, ["1", "three"], int)
 
 
 def test_replacing_a_table_leaves_the_others(spark, tmp_path):
