@@ -9,7 +9,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import decontamination, language_id, mixing, simhash, token_files, warc
+from pitwall.llm import (
+    decontamination,
+    html_extraction,
+    language_id,
+    licenses,
+    line_quality,
+    mixing,
+    pii,
+    simhash,
+    token_files,
+    warc,
+)
+from pitwall.llm.pii_kinds import KINDS
 from pitwall.scratch import new_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -57,12 +69,65 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus_mix(read_table(spark, data_dir, "documents")).usage()
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without menus, adverts, comments and markup."""
+    return html_extraction.extract_main_text(read_table(spark, data_dir, "pages"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a checksum of the base ones."""
+
+    def listed(spans: Column | str) -> Column:
+        parts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(parts, ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    base = F.filter("spans", lambda span: span.is_base)
+    return pii.find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(count(kind.name) for kind in KINDS if kind.is_base),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's word and repetition counts, its share of content, and whether it is kept."""
+    return line_quality.assess_quality(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        "word_chars",
+        "n_symbols",
+        "n_dup_lines",
+        "n_repeat_words",
+        "base_failed",
+        "kept",
+        "content_share",
+    )
+
+
 def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place, length and checksum, as read back from range-coded token files."""
     documents = read_table(spark, data_dir, "documents")
     return write_and_verify_tokens(documents, new_folder(spark, "tokens"))
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document names, and where its base phrases stand."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        F.array_join(licenses.labels_of(F.col("base")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and its group of near copies."""
     groups = simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
