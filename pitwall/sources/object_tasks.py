@@ -9,9 +9,11 @@ import hashlib
 import posixpath
 import re
 import shutil
+import string
 import uuid
 from collections.abc import Iterator
 from functools import cache
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -26,14 +28,16 @@ RECEIPT = pa.schema({"object_key": pa.string(), "size_bytes": pa.int64(), "sha25
 _CHUNK_BYTES = 1024 * 1024
 
 
-def _open_store(uri: str) -> tuple[fs.FileSystem, str]:
-    store, root = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", uri))
+def open_store(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a Hadoop URI, and the path within it."""
+    in_ascii = quote(uri, safe=string.punctuation)
+    store, root = fs.FileSystem.from_uri(re.sub(r"\As3[an]:", "s3:", in_ascii))
     return store, root.rstrip("/")
 
 
 def list_folders(root_uri: str, folders: Batches) -> Batches:
     """The objects directly inside each folder key. Subfolders are listed as folder markers."""
-    store, root = _open_store(root_uri)
+    store, root = open_store(root_uri)
     for batch in folders:
         for folder in batch["object_key"].to_pylist():
             children = [
@@ -50,7 +54,7 @@ def list_folders(root_uri: str, folders: Batches) -> Batches:
 
 def read_objects(root_uri: str, listing: Batches) -> Batches:
     """Each listed file with its ``content``, holding one file in memory at a time."""
-    store, root = _open_store(root_uri)
+    store, root = open_store(root_uri)
     for batch in listing:
         for index, key in enumerate(batch["object_key"].to_pylist()):
             with store.open_input_stream(f"{root}/{key}", compression=None) as stream:
@@ -60,13 +64,13 @@ def read_objects(root_uri: str, listing: Batches) -> Batches:
 
 def copy_objects(target_uri: str, objects: Batches) -> Batches:
     """Write each object under the target, from its ``content`` or else from its ``source_root``."""
-    open_store = cache(_open_store)
-    target, target_root = open_store(target_uri)
+    opened = cache(open_store)
+    target, target_root = opened(target_uri)
 
     def open_source(item: dict) -> pa.NativeFile:
         if "content" in item:
             return pa.BufferReader(item["content"])
-        source, source_root = open_store(item["source_root"])
+        source, source_root = opened(item["source_root"])
         return source.open_input_stream(f"{source_root}/{item['object_key']}", compression=None)
 
     for batch in objects:
