@@ -2,7 +2,7 @@
 
 A block is cut into *lanes* of equal length that advance in step, so that each step is a few array
 operations. Every lane has its own range coder, and all lanes share and train one model, which
-starts from nothing in each block. All arithmetic is on integers and so the same on every machine.
+starts from nothing in each block. All arithmetic is exact, and so the same on every machine.
 """
 
 from __future__ import annotations
@@ -19,11 +19,13 @@ _FREQUENCY_BITS, _WEIGHT_BITS = 20, 8
 _TOTAL_BITS = _FREQUENCY_BITS + _WEIGHT_BITS
 _WORD_BITS = 32
 _WORD = 1 << _WORD_BITS
-_MAX_STEPS = 1024
-_PAIR_SLOTS = 1 << 19
-_PAIR_MULTIPLIER = 0x9E3779B1
+_MAX_STEPS = 500
+_PAIR_SLOTS = 1 << 18
+_PAIR_MULTIPLIER = 0x61C88647
 _TRUST_BITS, _STREAK_BITS = 3, 2
-_MAX_TRUST = (1 << _TRUST_BITS) - 1
+_NO_TRUST, _MAX_TRUST = np.int32(0), np.int32((1 << _TRUST_BITS) - 1)
+# The weights of orders 1 and 2 share one integer.
+_WEIGHT_SHIFTS = np.array([[0], [_WEIGHT_BITS]], np.int32)
 _SITUATIONS = 2 << (2 * _TRUST_BITS + _STREAK_BITS)
 
 
@@ -33,7 +35,8 @@ class ContextMixer:
     Order 0 is the frequency of every id so far. Orders 1 and 2 each name the id that has been
     following the last id, or the last two, and a trust that rises with hits and falls with misses.
     The weights are learned apart for each *situation*: the two trusts, whether the two guesses
-    agree, and whether order 2 was right on the lane's last ids.
+    agree, and whether order 2 was right on the lane's last ids. Guesses and trusts follow every
+    step; frequencies and weights are worked out anew each time the number of steps has doubled.
     """
 
     def __init__(self, vocabulary: int, lanes: int) -> None:
@@ -41,8 +44,8 @@ class ContextMixer:
         self._counts = np.zeros(vocabulary, np.int64)
         self._outcomes = np.zeros((_SITUATIONS, 4), np.int64)
         self._followers = np.zeros(_PAIR_SLOTS + vocabulary, np.int32)
-        self._previous = np.zeros(lanes, np.int64)
-        self._streak = np.zeros(lanes, np.int32)
+        self._slots = np.zeros((2, lanes), np.int64)
+        self._previous, self._streak = np.zeros(lanes, np.int32), np.zeros(lanes, np.int32)
         self._new_ids: list[np.ndarray] = []
         self._new_outcomes: list[np.ndarray] = []
         self._steps = 0
@@ -52,46 +55,56 @@ class ContextMixer:
     def find(self, points: np.ndarray) -> np.ndarray:
         """The id whose interval holds each lane's point."""
         starts = self._base_weight * self._below.take(self._guesses)
-        ordered = self._guesses[0] <= self._guesses[1]
-        starts[0] += self._masses[1] * ~ordered
-        starts[1] += self._masses[0] * ordered
+        is_second_lower = (self._guesses[1] - self._guesses[0]) >> 31
+        starts[0] += self._masses[1] & is_second_lower
+        starts[1] += self._masses[0] & ~is_second_lower
         # Without the mass of the guesses that lies below it, a point is on the order-0 scale.
-        passed = np.minimum(np.maximum(points - starts, 0), self._masses)
+        passed = np.minimum(np.maximum(points, starts) - starts, self._masses)
+        scaled = (points - passed[0] - passed[1]).astype(float) / self._base_weight.astype(float)
         if self._id_at is None:
-            self._id_at = np.repeat(np.arange(self._vocabulary, dtype=np.int32), self._frequency)
-        return self._id_at.take((points - passed[0] - passed[1]) // self._base_weight, mode="clip")
+            every_id = np.arange(self._vocabulary, dtype=np.min_scalar_type(self._vocabulary))
+            self._id_at = np.repeat(every_id, np.diff(self._below))
+        return self._id_at.take(scaled.astype(np.int64), mode="clip")
 
     def advance(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Return the start and size of each id's interval, then learn from the ids."""
-        wide_ids = ids.astype(np.int64)
-        hits = self._guesses == ids
-        lower, own = self._masses * (self._guesses < ids), self._masses * hits
-        start = self._base_weight * self._below.take(wide_ids) + lower[0] + lower[1]
-        size = self._base_weight * self._frequency.take(wide_ids) + own[0] + own[1]
-
-        trust = np.minimum(self._trust + np.int32(4) * hits - 1, _MAX_TRUST)
-        entries = np.where(trust < 0, ids << _TRUST_BITS, self._guesses << _TRUST_BITS | trust)
+        """Return the start and size of each id's interval, then learn from the ids.
+
+        Shifting a difference by 31 gives all ones if it is negative, which selects without a branch.
+        """
+        index = ids.astype(np.int64)
+        below, through = self._below.take(index), self._below[1:].take(index)
+        distance = self._guesses - ids
+        hits = (distance == 0).astype(np.int32)
+        lower, own = self._masses & distance >> 31, self._masses * hits
+        start = self._base_weight * below + lower[0] + lower[1]
+        size = self._base_weight * (through - below) + own[0] + own[1]
+
+        trust = self._trust + (hits << 2) - 1
+        follower = self._guesses - (distance & trust >> 31)
+        entries = follower << _TRUST_BITS | trust.clip(_NO_TRUST, _MAX_TRUST)
         # Of several lanes in the same context, the last one stays.
-        self._followers.put(self._slots, entries)
+        self._followers[self._slots.ravel()] = entries.ravel()
         self._streak = (self._streak << 1 | hits[1]) & ((1 << _STREAK_BITS) - 1)
         self._new_ids.append(ids)
         self._new_outcomes.append((self._situation << 1 | hits[1]) << 1 | hits[0])
         self._steps += 1
-        if 3 * len(self._new_ids) >= self._steps:
+        if 2 * len(self._new_ids) >= self._steps:
             self._count_news()
             self._reweigh()
-        self._predict(wide_ids)
+        self._predict(ids)
         return start.astype(np.uint64), size.astype(np.uint64)
 
     def _predict(self, last: np.ndarray) -> None:
-        pair = ((self._previous * _PAIR_MULTIPLIER >> 12) + last) & (_PAIR_SLOTS - 1)
-        self._previous, self._slots = last, np.array([_PAIR_SLOTS + last, pair])
+        self._slots[0] = _PAIR_SLOTS + last
+        self._slots[1] = ((self._previous * _PAIR_MULTIPLIER >> 12) + last) & (_PAIR_SLOTS - 1)
+        self._previous = last
         entries = self._followers.take(self._slots)
         self._guesses, self._trust = entries >> _TRUST_BITS, entries & _MAX_TRUST
         trusts = self._trust[0] << _TRUST_BITS | self._trust[1]
-        agree = self._guesses[0] == self._guesses[1]
+        agree = (self._guesses[0] == self._guesses[1]).astype(np.int32)
         self._situation = (trusts << _STREAK_BITS | self._streak) << 1 | agree
-        weights = self._weights.take(self._situation, axis=1)
+        both = self._weights.take(self._situation)
+        weights = both >> _WEIGHT_SHIFTS & ((1 << _WEIGHT_BITS) - 1)
         self._base_weight = (1 << _WEIGHT_BITS) - weights[0] - weights[1]
         self._masses = weights << _FREQUENCY_BITS
 
@@ -104,12 +117,12 @@ class ContextMixer:
         """Turn counts into frequencies and weights. Every id and order 0 keep a share."""
         spare = (1 << _FREQUENCY_BITS) - self._vocabulary
         seen = self._counts * spare // (self._counts.sum() + np.sum(self._counts == 1) + 1)
-        self._frequency = (1 + seen + (spare - seen.sum()) // self._vocabulary).astype(np.int32)
-        self._below = offsets_of(self._frequency).astype(np.int32)
-        self._id_at = None
+        frequencies = 1 + seen + (spare - seen.sum()) // self._vocabulary
+        self._below, self._id_at = offsets_of(frequencies).astype(np.int32), None
         _, only_first, only_second, both = self._outcomes.T
         credit = np.array([only_first, only_second + both]) << _WEIGHT_BITS
-        self._weights = (credit // (self._outcomes.sum(axis=1) + 1)).astype(np.int32)
+        weights = credit // (self._outcomes.sum(axis=1) + 1)
+        self._weights = (weights << _WEIGHT_SHIFTS).sum(axis=0, dtype=np.int32)
 
 
 def encode(ids: np.ndarray, vocabulary: int) -> bytes:
@@ -120,28 +133,29 @@ def encode(ids: np.ndarray, vocabulary: int) -> bytes:
     grid = np.pad(ids.astype(np.int32), (0, lanes * steps - len(ids))).reshape(lanes, steps)
     model = ContextMixer(vocabulary, lanes)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
-    # Words are held in 64 bits, so that carries can gather in them until the end.
-    words = np.zeros(lanes * (steps + 2), np.uint64)
-    first = np.arange(lanes) * (steps + 2)
-    cursor = first.copy()
+    carry = np.zeros(lanes, bool)
+    # Per step, the lanes that put out a word, those words, and what they carry into the one before.
+    output = []
     for column in np.ascontiguousarray(grid.T):
         start, size = model.advance(column)
         unit = width >> _TOTAL_BITS
         raised = low + unit * start
-        words[cursor[np.flatnonzero(raised < low)] - 1] += 1
-        low, width = raised, unit * size
-        narrow = np.flatnonzero(width < _WORD)
-        words[cursor[narrow]] = low[narrow] >> _WORD_BITS
-        cursor[narrow] += 1
-        low[narrow] <<= _WORD_BITS
-        width[narrow] <<= _WORD_BITS
-    words[cursor], words[cursor + 1] = low >> _WORD_BITS, low % _WORD
-    lengths = cursor + 2 - first
-    words = words.reshape(lanes, -1)[np.arange(steps + 2) < lengths[:, None]]
-    while (full := np.flatnonzero(words >= _WORD)).size:
-        words[full] -= _WORD
-        words[full - 1] += 1
-    return lengths.astype("<u2").tobytes() + words.astype("<u4").tobytes()
+        carry |= raised < low
+        width = unit * size
+        is_narrow = width < _WORD
+        narrow, shift = is_narrow.nonzero()[0], _shifts(is_narrow)
+        output.append((narrow, raised.take(narrow) >> _WORD_BITS, carry.take(narrow)))
+        low, width, carry = raised << shift, width << shift, carry & ~is_narrow
+    every = np.arange(lanes)
+    output += [(every, low >> _WORD_BITS, carry), (every, low % _WORD, np.zeros_like(carry))]
+
+    lane, words, carries = map(np.concatenate, zip(*output, strict=True))
+    order = np.argsort(lane.astype(np.min_scalar_type(lanes)), kind="stable")
+    words, carrying = words[order].astype("<u4"), np.flatnonzero(carries[order])
+    while carrying.size:
+        words[carrying - 1] += 1
+        carrying = carrying[words[carrying - 1] == 0] - 1
+    return np.bincount(lane).astype("<u2").tobytes() + words.tobytes()
 
 
 def decode(coded: bytes, count: int, vocabulary: int) -> np.ndarray:
@@ -157,16 +171,22 @@ def decode(coded: bytes, count: int, vocabulary: int) -> np.ndarray:
         unit = width >> _TOTAL_BITS
         column[:] = model.find((above_low // unit).astype(np.int32))
         start, size = model.advance(column)
-        above_low -= unit * start
         width = unit * size
-        narrow = np.flatnonzero(width < _WORD)
-        above_low[narrow] = above_low[narrow] << _WORD_BITS | words[cursor[narrow]]
-        cursor[narrow] += 1
-        width[narrow] <<= _WORD_BITS
+        is_narrow = width < _WORD
+        narrow, shift = is_narrow.nonzero()[0], _shifts(is_narrow)
+        above_low, width = (above_low - unit * start) << shift, width << shift
+        unread = cursor.take(narrow)
+        above_low[narrow] |= words.take(unread)
+        cursor[narrow] = unread + 1
     return grid.T.ravel()[:count]
 
 
+def _shifts(is_narrow: np.ndarray) -> np.ndarray:
+    """The bits by which each lane's range is widened: a word if it has got narrow, else none."""
+    return (is_narrow.view(np.uint8) * _WORD_BITS).astype(np.uint64)
+
+
 def _shape(count: int) -> tuple[int, int]:
     """Lanes and steps. More lanes are faster, but each costs about eight bytes."""
-    lanes = math.ceil(count / min(_MAX_STEPS, math.isqrt(count)))
+    lanes = math.ceil(count / min(_MAX_STEPS, math.isqrt(count // 2) + 1))
     return lanes, math.ceil(count / lanes)

@@ -41,7 +41,7 @@ TOKENIZER = "byte_bpe_50k.json"
 _MAGIC = b"TOK1"
 _SEAL, _HEADER = struct.Struct("<4sI"), struct.Struct("<5I")
 _INDEX = "shard long, offset long, bytes long, start long, n_tokens long"
-_ENCODED_BYTES = 4 << 20
+_ENCODED_BYTES = 1 << 17
 _BLOCKS_PER_TASK = 32
 
 

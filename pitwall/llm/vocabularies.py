@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import json
 import os
+import string
 from itertools import chain
 from pathlib import Path
 
@@ -12,12 +13,14 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from pitwall.llm.arrays import Memo, lists_of, offsets_of, ragged, slices, strings_of, utf8_of
+from pitwall.llm.arrays import offsets_of, slices, strings_of, utf8_of
+from pitwall.llm.word_cache import Ragged, WordCache
 
-_SPACE = 0x20
+_SPACE, _NEWLINE = b" \n"
+# What a byte can be: an ASCII letter, other ASCII, and a start of something that is no white space.
+_LETTER, _OTHER_ASCII, _VISIBLE = 1, 2, 4
 # The first bytes of all white space outside ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_REMEMBERED_BYTES = 6 << 20
 _WORDS_PER_CALL = 128
 _BYTES_PER_BATCH = 1 << 17
 
@@ -40,9 +43,9 @@ def read_pieces(rank_file: Path | str) -> list[bytes]:
 class TextEncoder:
     """Gives the ids of a ``tokenizers`` definition, without added special tokens.
 
-    A plain byte-level BPE never merges across the space before a word. For such a tokenizer, texts
-    are cut there and each distinct word is encoded once, which is several times faster and gives
-    the same ids. Any other tokenizer gets the whole texts.
+    A plain byte-level BPE never merges across the ends of a word. For such a tokenizer, texts are
+    cut there and a word is encoded only if it is not in a cache, which is many times faster and
+    gives the same ids. Any other tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str) -> None:
@@ -58,37 +61,49 @@ class TextEncoder:
         self._by_word = _is_plain_byte_bpe(settings)
         self._token_bytes = np.zeros(self.vocabulary_size, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        special_leads = [token["content"].encode()[0] for token in settings["added_tokens"]]
-        self._opens_word = np.arange(256) > _SPACE
-        self._opens_word[[*_WIDE_SPACE_LEADS, *special_leads]] = False
-        self._word_ids = Memo(self._encode_words, _REMEMBERED_BYTES)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        specials = [token["content"].encode() for token in settings["added_tokens"]]
+        kinds = np.zeros(256, np.uint8)
+        kinds[_SPACE + 1 :] = _VISIBLE
+        kinds[[*_WIDE_SPACE_LEADS, *(content[0] for content in specials)]] = 0
+        kinds[:0x80] |= _OTHER_ASCII
+        kinds[list(string.ascii_letters.encode())] ^= _OTHER_ASCII | _LETTER
+        # No cut may fall inside a special token.
+        kinds[list(b"".join(specials))] &= _LETTER | _VISIBLE
+        self._byte_kinds = kinds.tobytes()
+        self._word_ids = WordCache(self._encode_words)
+
+    def encode(self, texts: pa.Array) -> Ragged:
         """The ids of non-null ``texts`` as a ragged array."""
         if not self._by_word:
             return self._encode_whole(texts)
         data, offsets = utf8_of(texts)
-        is_cut = self._word_starts(data, offsets)
+        cuts = self._cuts(data, offsets)
+        ids, word_offsets = self._word_ids(data, cuts)
+        return ids, word_offsets[np.searchsorted(cuts, offsets)]
+
+    def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Places at which the tokenizer is sure to split: where a run of ASCII letters ends, before
+        the last space or line break ahead of something visible, and after such a line break."""
+        kinds = np.frombuffer(data.tobytes().translate(self._byte_kinds) + b"\0", np.uint8)
+        visible = kinds >= _VISIBLE
+        visible[offsets] = False
+        is_break = (data == _NEWLINE) & visible[1:]
+        is_cut = np.append((data == _SPACE) & visible[1:] | is_break, True)
+        is_cut[1:] |= (kinds[:-1] & _LETTER > 0) & (kinds[1:] & _OTHER_ASCII > 0) | is_break
         is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        ids, word_offsets = ragged(self._word_ids(strings_of(data, cuts)))
-        return ids.to_numpy(), word_offsets[np.searchsorted(cuts, offsets)]
-
-    def _word_starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each place up to the end: whether a space stands there and a word follows it."""
-        follows = np.append(self._opens_word[data], False)
-        follows[offsets] = False
-        return np.append((data == _SPACE) & follows[1:], False)
+        return np.flatnonzero(is_cut)
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
+    def _encode_words(self, words: pa.Array) -> Ragged:
         """Encode many words per call, and tell their ids apart by the bytes that these cover."""
         data, offsets = utf8_of(words)
-        opens_call = ~self._word_starts(data, offsets)[offsets]
-        opens_call[::_WORDS_PER_CALL] = True
-        ids, _ = self._encode_whole(strings_of(data, offsets[opens_call]))
-        return lists_of(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
-
-    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        starts = offsets[:-1]
+        second = np.frombuffer(self._byte_kinds, np.uint8)[data.take(starts + 1, mode="clip")]
+        can_follow = (data[starts] == _SPACE) & (second >= _VISIBLE) & (np.diff(offsets) > 1)
+        can_follow[::_WORDS_PER_CALL] = False
+        ids, _ = self._encode_whole(strings_of(data, offsets[np.append(~can_follow, True)]))
+        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+
+    def _encode_whole(self, texts: pa.Array) -> Ragged:
         ids, counts = [], []
         for part in slices(texts, _BYTES_PER_BATCH):
             batch = texts[part].to_pylist()
@@ -108,9 +123,8 @@ def _is_plain_byte_bpe(settings: dict) -> bool:
         and model.get("type") == "BPE"
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
         and all(
-            token["content"].isascii()
-            and " " not in token["content"]
-            and not (token["lstrip"] or token["rstrip"])
+            token["content"].split() == [token["content"]]
+            and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in settings["added_tokens"]
         )
     )
