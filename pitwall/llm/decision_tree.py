@@ -6,6 +6,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# A split must put about this many more examples right, or it is taken for noise.
+_MIN_GAIN = 4
+
 
 @dataclass(frozen=True)
 class DecisionTree:
@@ -20,15 +23,14 @@ class DecisionTree:
     share: np.ndarray
 
     @classmethod
-    def fit(cls, rows: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int) -> DecisionTree:
-        """Split greedily by Gini impurity, breadth first."""
-        pending, nodes = [(np.arange(len(rows)), 0)], []
-        for members, depth in pending:
-            split = depth < max_depth and _best_split(rows[members], labels[members], min_leaf)
-            if split:
+    def fit(cls, rows: np.ndarray, labels: np.ndarray, min_leaf: int = 15) -> DecisionTree:
+        """Split greedily by Gini impurity, breadth first, for as long as that gains enough."""
+        pending, nodes = [np.arange(len(rows))], []
+        for members in pending:
+            if split := _best_split(rows[members], labels[members], min_leaf):
                 nodes.append((*split, len(pending), labels[members].mean()))
                 goes_left = rows[members, split[0]] <= split[1]
-                pending += [(members[goes_left], depth + 1), (members[~goes_left], depth + 1)]
+                pending += [members[goes_left], members[~goes_left]]
             else:
                 nodes.append((0, np.inf, len(nodes), labels[members].mean()))
         return cls(*map(np.array, zip(*nodes, strict=True)))
@@ -43,7 +45,7 @@ class DecisionTree:
 
 def _best_split(rows: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[int, float] | None:
     count, positives = len(labels), labels.sum()
-    best, least = None, positives * (count - positives) / count - 1e-9
+    best, least = None, positives * (count - positives) / count - _MIN_GAIN
     for feature, column in enumerate(rows.T):
         values, group = np.unique(column, return_inverse=True)
         size, hits = np.cumsum(np.bincount(group))[:-1], np.cumsum(np.bincount(group, labels))[:-1]

@@ -32,7 +32,7 @@ _NOTICES = (
 )
 
 
-def labelled_pages(count: int = 450, seed: int = 0) -> list[tuple[str, str]]:
+def labelled_pages(count: int = 600, seed: int = 0) -> list[tuple[str, str]]:
     """Rows of ``html`` and ``main_text``, whose blocks are joined by blank lines."""
     prose = Prose(seed)
     return [_PageWriter(prose, _STYLES[index % len(_STYLES)]).page() for index in range(count)]
@@ -44,24 +44,31 @@ class _PageWriter:
         self._main_text: list[str] = []
 
     def page(self) -> tuple[str, str]:
-        prose = self._prose
-        title = self._content("h1", prose.title()) if prose.chance(0.85) else ""
-        body = "".join(self._passage() for _ in range(prose.choice((1, 1, 2, 3, 5, 8, 12))))
-        is_marked = self._style != "bare"
-        if prose.chance(0.4):
-            body = f"<div>{body}</div>"
-            body += f"<div>{self._passage()}</div>" if is_marked and prose.chance(0.4) else ""
-        if is_marked and prose.chance(0.4):
-            body += self._some(self._sidebar, self._form, self._advert, self._comments, self._footer)
-        if prose.chance(0.25):
-            article = title + self._part("article", body)
+        prose, is_marked = self._prose, self._style != "bare"
+        title = self._content("h1", prose.title(1, 12)) if prose.chance(0.85) else ""
+        body = "".join(self._passage() for _ in range(prose.choice((1, 1, 2, 3, 5, 8))))
+        if is_marked and prose.chance(0.25):
+            article = title + body
         else:
-            article = self._part(prose.choice(("article", "article", "main")), title + body)
+            article = self._article(title, body)
         top = self._some(self._notice, self._header, self._menu, self._advert, self._sidebar)
         bottom = self._some(
             self._advert, self._teasers, self._comments, self._sidebar, self._form, self._footer
         )
-        return f"<html><body>{top}{article}{bottom}</body></html>", "\n\n".join(self._main_text)
+        inner = top + article + bottom if prose.chance(0.85) else article
+        return f"<html><body>{inner}</body></html>", "\n\n".join(self._main_text)
+
+    def _article(self, title: str, body: str) -> str:
+        prose = self._prose
+        if prose.chance(0.4):
+            body = f"<div>{body}</div>"
+        if self._style != "bare" and prose.chance(0.2):
+            body += f"<div>{self._passage()}</div>"
+        if self._style != "bare" and prose.chance(0.4):
+            body += self._some(self._sidebar, self._form, self._advert, self._comments, self._footer)
+        if prose.chance(0.25):
+            return title + self._part("article", body)
+        return self._part(prose.choice(("article", "article", "main")), title + body)
 
     def _some(self, *parts: Callable[[], str]) -> str:
         return "".join(part() for part in parts if self._prose.chance(0.5))
@@ -101,8 +108,9 @@ class _PageWriter:
         return f"<ul><li>{'<li>'.join(links)}</ul>"
 
     def _header(self) -> str:
-        name = f'<a href="/">{self._prose.title(1, 3)}</a>'
-        tag = self._prose.choice(("h1", "div", "div"))
+        name, tag = self._prose.title(1, 5), self._prose.choice(("h1", "div"))
+        if self._style == "bare" or self._prose.chance(0.4):
+            name = f'<a href="/">{name}</a>'
         return self._part("header", f"<{tag}>{name}</{tag}><p>{self._prose.title(2, 8)}</p>")
 
     def _menu(self) -> str:

@@ -83,6 +83,11 @@ class Element:
     is_hidden: bool = False
     in_link: bool = False
 
+    @property
+    def blocks(self) -> range:
+        """The numbers of the element's blocks."""
+        return range(self.first, self.last)
+
 
 @dataclass(slots=True)
 class Block:

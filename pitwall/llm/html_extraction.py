@@ -18,7 +18,6 @@ from pitwall.llm.html_features import FEATURES, block_features
 from pitwall.llm.tasks import per_text
 
 _BLOCK_SEPARATOR = "\n\n"
-_MAX_DEPTH, _MIN_LEAF = 8, 8
 
 
 def extract_main_text(pages: DataFrame, tree: DecisionTree | None = None) -> DataFrame:
@@ -69,7 +68,7 @@ def _fit(examples: Iterable[tuple[str, str]]) -> DecisionTree:
         labels += (block.text in content for block in page.blocks)
     if not labels:
         raise ValueError("The labelled pages hold no text")
-    return DecisionTree.fit(_matrix(features), np.array(labels), _MAX_DEPTH, _MIN_LEAF)
+    return DecisionTree.fit(_matrix(features), np.array(labels))
 
 
 def _matrix(features: list[tuple[float, ...]]) -> np.ndarray:

@@ -17,10 +17,10 @@ FEATURES = (
     "next_link_density",
     "heading",
     "in_furniture",
+    "is_title",
     "in_article",
     "in_core",
     "has_notice_words",
-    "below_comments_heading",
 )
 
 _NOTICE = re.compile(
@@ -28,29 +28,32 @@ _NOTICE = re.compile(
     r"|subscribe|sign (?:in|up)|log in|advertisement|sponsored|share this|read more|powered by)\b"
 )
 _LONGEST_NOTICE = 40
-_COMMENTS_HEADING = re.compile(
+_COMMENTS = re.compile(
     r"(?:\d+ )?(?:(?:reader |user )?comments?|responses|replies|kommentare|commentaires"
     r"|comentarios|leave a (?:reply|comment))(?: \(\d+\))?:?",
     re.IGNORECASE,
 )
 _ARTICLE_SHARE = 0.3
+_TITLE_BONUS = 4
 
 
 def block_features(page: Page) -> list[tuple[float, ...]]:
-    """The :data:`FEATURES` of each block."""
+    """The :data:`FEATURES` of each block.
+
+    Furniture is what the markup calls a menu, advert or the like, and all that follows a heading
+    such as "3 comments". It is no part of the article or the core. ``in_core`` is 2 for the core's
+    own paragraphs and for what it shares with the article, and 1 for the rest of it.
+    """
     blocks = page.blocks
     plain_words = [block.words * (1 - block.link_density) for block in blocks]
-    in_furniture = _in_furniture(page, plain_words)
-    opens_comments = (
-        not marked and block.link_density == 0 and bool(_COMMENTS_HEADING.fullmatch(block.text))
-        for block, marked in zip(blocks, in_furniture, strict=True)
-    )
-    in_comments = list(accumulate(opens_comments, max))
-    prose = [
-        0 if marked or comment else words
-        for words, marked, comment in zip(plain_words, in_furniture, in_comments, strict=True)
-    ]
+    in_furniture = _with_comments(page, _in_furniture(page, plain_words))
+    prose = [0 if marked else words for words, marked in zip(plain_words, in_furniture, strict=True)]
     in_article, core = _in_article(page, prose), _core(page, prose)
+
+    def depth_in_core(index: int) -> int:
+        is_central = blocks[index].container.blocks == core or in_article[index] == 1
+        return (index in core) * (1 + is_central)
+
     shapes = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
     return [
         (
@@ -58,16 +61,26 @@ def block_features(page: Page) -> list[tuple[float, ...]]:
             *shapes[index],
             *shapes[index + 2],
             block.heading,
-            in_furniture[index],
-            in_article[index],
-            index in core,
+            marked,
+            block.heading == 1 and prose[index] > 0,
+            -1 if marked else in_article[index],
+            0 if marked else depth_in_core(index),
             block.words <= _LONGEST_NOTICE and bool(_NOTICE.search(block.text.lower())),
-            in_comments[index],
         )
-        for index, block in enumerate(blocks)
+        for index, (block, marked) in enumerate(zip(blocks, in_furniture, strict=True))
     ]
 
 
+def _with_comments(page: Page, marked: list[bool]) -> list[bool]:
+    """Also mark everything from a comments heading on, if that stands below some running text."""
+    has_text = False
+    for index, block in enumerate(page.blocks):
+        if has_text and block.heading and not marked[index] and _COMMENTS.fullmatch(block.text):
+            return marked[:index] + [True] * (len(marked) - index)
+        has_text |= not (marked[index] or block.heading or block.link_density == 1)
+    return marked
+
+
 def _in_furniture(page: Page, plain_words: list[float]) -> list[bool]:
     """Whether each block is in a marked element, other than one that wraps the whole page."""
     words = [0, *accumulate(plain_words)]
@@ -105,14 +118,18 @@ def _in_article(page: Page, prose: list[float]) -> list[int]:
 
 
 def _core(page: Page, prose: list[float]) -> range:
-    """The blocks of the element whose own paragraphs hold the most prose; a title triples it."""
+    """The blocks of the element whose own paragraphs hold the most prose; a title counts extra."""
     scores: Counter[range] = Counter()
+    paragraphs: Counter[range] = Counter()
     titled = set()
     for block, words in zip(page.blocks, prose, strict=True):
-        own = range(block.container.first, block.container.last)
+        own = block.container.blocks
         scores[own] += words
-        if outer := block.container.parent:
-            scores[range(outer.first, outer.last)] += words / 2
-        if block.heading == 1 and len(own) > 1:
+        if not block.heading:
+            paragraphs[own] += words
+        elif block.heading == 1 and words:
             titled.add(own)
-    return max(scores, key=lambda own: scores[own] * (3 if own in titled else 1), default=range(0))
+        if outer := block.container.parent:
+            scores[outer.blocks] += words / 2
+    scores.update({own: _TITLE_BONUS * paragraphs[own] for own in titled})
+    return max(scores, key=scores.get, default=range(0))
