@@ -11,13 +11,13 @@ from pathlib import Path
 from threading import Lock
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall import filesystem
 from pitwall.llm.arrays import slices
 from pitwall.scratch import scratch_root
+from pitwall.sources.object_tasks import open_store
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -66,7 +66,7 @@ def claim_folder(spark: SparkSession, folder: str) -> str:
 @contextmanager
 def create_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
     """Write a file that gets its name only when complete, so that a task can be run again."""
-    store, folder = FileSystem.from_uri(folder_uri)
+    store, folder = open_store(folder_uri)
     unfinished = f"{folder}/.{name}.{uuid.uuid4().hex}"
     with store.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as stream:
         yield stream
@@ -75,7 +75,7 @@ def create_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
 
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file for reading at any offset."""
-    store, path = FileSystem.from_uri(uri)
+    store, path = open_store(uri)
     return store.open_input_file(path)
 
 
