@@ -58,6 +58,39 @@ def visible_children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def files_ending_in(spark: SparkSession, path: str, suffix: str) -> list[str]:
+    """The files with this suffix at or under ``path``, other than hidden ones.
+
+    The many files of a folder without subfolders are filtered by the file system itself.
+    """
+    filesystem, location = _resolve(spark, path)
+    folders = filesystem.getContentSummary(location).getDirectoryCount()
+    if folders == 0:
+        return [path] if path.endswith(suffix) else []
+    if folders == 1:
+        wanted = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(f"[^._]*{suffix}")
+        names = [status.getPath().getName() for status in filesystem.listStatus(location, wanted)]
+    else:
+        names = visible_children(spark, path)
+    return [file for name in names for file in files_ending_in(spark, f"{path}/{name}", suffix)]
+
+
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.getContentSummary(location).getLength()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. Fails if ``target`` exists."""
+    filesystem, destination = _resolve(spark, target)
+    filesystem.mkdirs(destination.getParent())
+    if filesystem.exists(destination):
+        raise FileExistsError(target)
+    if not filesystem.rename(_resolve(spark, source)[1], destination):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless it exists."""
     filesystem, location = _resolve(spark, path)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
+_MAX_RANGES = 64
 
 
 def join_skewed(
@@ -21,7 +22,7 @@ def join_skewed(
     sits before or after the join. Joining on the key's hash as well gives the join a partitioning
     of its own, so that it can always be cut, and replicates no row.
     """
-    key_hash = F.xxhash64(*key)
+    key_hash = F.xxhash64(*_in_common_types(rows, other, key))
     left, right = rows.withColumn(_KEY_HASH, key_hash), other.withColumn(_KEY_HASH, key_hash)
     return left.join(right, [*key, _KEY_HASH], how).drop(_KEY_HASH)
 
@@ -29,12 +30,37 @@ def join_skewed(
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of a large stored table that match ``keys`` on all of its columns.
 
-    The range of the first key column is pushed into the scan, which then skips the files and row
-    groups that lie outside it.
+    The keys are summed up as a bounded number of ranges, which are pushed into the scan. In a table
+    that is sorted by them, it then skips all files, row groups and pages but those that hold them.
     """
-    lead = keys.columns[0]
-    low, high = keys.agg(F.min(lead), F.max(lead)).first()
-    if low is None:
-        return rows.where(F.lit(False))
-    in_range = rows.where(F.col(lead).between(low, high))
-    return join_skewed(in_range, keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
+    near = rows.where(_any_of(_key_ranges(keys)))
+    return join_skewed(near, keys.distinct(), keys.columns, "left_semi").select(*rows.columns)
+
+
+def _in_common_types(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> list[Column]:
+    """The key columns in types that both sides fit, since an int and a bigint hash differently."""
+    own, others = rows.select(*key), other.select(*key)
+    if own.dtypes == others.dtypes:
+        return [F.col(name) for name in key]
+    return [F.col(field.name).cast(field.dataType) for field in own.union(others).schema]
+
+
+def _key_ranges(keys: DataFrame) -> list[Column]:
+    """Each value of the first column with its span of the second, or else spans of the first."""
+    lead, second = (F.col(name) for name in (keys.columns * 2)[:2])
+    present = keys.where(lead.isNotNull() & second.isNotNull())
+    spans = present.groupBy(lead).agg(F.min(second), F.max(second))
+    listed = spans.take(_MAX_RANGES + 1)
+    if len(listed) <= _MAX_RANGES:
+        return [(lead == value) & second.between(low, high) for value, low, high in listed]
+    dealt = spans.repartitionByRange(_MAX_RANGES, lead).withColumn("_range", F.spark_partition_id())
+    ranges = dealt.groupBy("_range").agg(F.min(lead), F.max(lead)).collect()
+    return [lead.between(low, high) for _, low, high in ranges]
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A balanced disjunction, which keeps the expression shallow."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    half = len(conditions) // 2
+    return _any_of(conditions[:half]) | _any_of(conditions[half:])

@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_COPIES_AT_ONCE = 100_000
+
 
 def all_present(*columns: str) -> Column:
     """Whether none of ``columns`` is null. Unlike ``dropna`` this reaches the Parquet scan."""
@@ -48,6 +50,14 @@ def with_column_once(rows: DataFrame, name: str, expensive: Column) -> DataFrame
     return rows.withColumn(name, expensive).withColumn(name, F.explode(F.array(name)))
 
 
+def repeated(rows: DataFrame, times: Column) -> DataFrame:
+    """Each row ``times`` over. It is multiplied in two steps, so that no array gets large."""
+    starts = F.explode(F.sequence(F.lit(0), times - 1, F.lit(_COPIES_AT_ONCE)))
+    count = F.least(times - F.col("_first_copy"), F.lit(_COPIES_AT_ONCE))
+    runs = rows.where(times > 0).withColumn("_first_copy", starts)
+    return runs.withColumn("_copy", F.explode(F.sequence(F.lit(1), count))).select(*rows.columns)
+
+
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:
     """Deal rows out to all cores, for work that is heavy compared with the size of the rows."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, unique_key)

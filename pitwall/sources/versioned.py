@@ -4,6 +4,9 @@ Plain Parquet has no ``MERGE``, and a job cannot overwrite the folder that it re
 writes only its own rows to a new folder, and then creates an empty marker that makes the folder
 visible. A stopped write has no marker and is never read. A version that is already there is
 skipped, which makes a replayed micro-batch harmless. A table has one writer at a time.
+
+Each folder is sorted by the table's key across its files, in small pages, so that looking up some
+keys reads about as much from a large table as from a small one.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from pitwall.operators.rows import empty_table, latest_per_key, union_all
 _VERSION = "_version"
 _REMOVED = "_removed"
 _MAX_LAYERS = 16
+_LOOKUP_LAYOUT = {"parquet.block.size": str(32 << 20), "parquet.page.row.count.limit": "2000"}
 
 
 class _Layer(NamedTuple):
@@ -34,12 +38,15 @@ class _Layer(NamedTuple):
 
 
 class AppendLog:
-    """A table to which each version adds rows."""
+    """A table to which each version adds rows, stored for lookups by the leading ``key`` columns."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: T.StructType | str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: T.StructType | str, key: Sequence[str] = ()
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.key = list(key)
 
     @property
     def next_version(self) -> int:
@@ -91,34 +98,44 @@ class AppendLog:
                 live.append(layer)
         return live
 
+    def _folder(self, name: str) -> str:
+        return f"{self.path}/data/{name}"
+
     def _scan(self, layers: Sequence[_Layer]) -> DataFrame:
+        schema = T.StructType([*self._stored_schema, T.StructField(_VERSION, T.LongType())])
         if not layers:
-            return empty_table(self.spark, self._stored_schema).withColumn(_VERSION, F.lit(0))
-        reader = self.spark.read.schema(self._stored_schema)
-        folder = filesystem.literal_glob(f"{self.path}/data")
-        return union_all(
-            reader.parquet(f"{folder}/{layer.name}").withColumn(_VERSION, F.lit(layer.last))
-            for layer in layers
-        )
+            return empty_table(self.spark, schema)
+        folders = (filesystem.literal_glob(self._folder(layer.name)) for layer in layers)
+        return self.spark.read.schema(schema).parquet(*folders)
 
     def _write_layer(self, first: int, last: int, rows: DataFrame) -> None:
         name = f"{first:010}-{last:010}-{uuid.uuid4().hex}"
         casts = (f"CAST(`{f.name}` AS {f.dataType.simpleString()})" for f in self._stored_schema)
-        rows.selectExpr(*casts).write.parquet(f"{self.path}/data/{name}")
+        rows = rows.selectExpr(*casts)
+        if self.key:
+            # Hashing the whole row lets the rows of one hot key fill several files.
+            rows = rows.repartitionByRange(*self.key, F.xxhash64(*rows.columns))
+            rows = rows.sortWithinPartitions(*self.key)
+        stamped = rows.withColumn(_VERSION, F.lit(last).cast("long"))
+        stamped.write.options(**_LOOKUP_LAYOUT).parquet(self._folder(name))
         filesystem.create_marker(self.spark, f"{self.path}/commits/{name}")
 
     def _fold_small_layers(self) -> None:
-        """Keep reads short by rewriting the newest layers as one, sparing larger and older ones."""
+        """Keep reads short by rewriting the newest layers as one.
+
+        An older layer joins in if it is no larger than the newer ones together. So a row is
+        rewritten a logarithmic number of times, and the oldest layer sheds its replaced rows too.
+        """
         layers = self._live_layers()
         if len(layers) < _MAX_LAYERS:
             return
-        last = layers[-1].last
-        folded = layers[-2:]
-        for layer in reversed(layers[1:-2]):
-            if layer.last - layer.first > last - layer.last:
-                break
-            folded.insert(0, layer)
-        self._write_layer(folded[0].first, last, self._standing(self._scan(folded), folded))
+        sizes = [filesystem.size_bytes(self.spark, self._folder(layer.name)) for layer in layers]
+        first = len(layers) - 2
+        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        folded = layers[first:]
+        standing = self._standing(self._scan(folded), folded)
+        self._write_layer(folded[0].first, folded[-1].last, standing)
 
 
 class KeyedTable(AppendLog):
@@ -128,12 +145,6 @@ class KeyedTable(AppendLog):
     key are never replaced. Lookups must be by key columns.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: T.StructType | str, key: Sequence[str]
-    ) -> None:
-        super().__init__(spark, path, schema)
-        self.key = list(key)
-
     def commit(self, version: int, rows: DataFrame, clear: DataFrame | None = None) -> None:
         """Replace the keys of ``rows``. The keys in ``clear`` lose their old rows as well."""
         changes = rows.select(*self.schema.names).withColumn(_REMOVED, F.lit(False))

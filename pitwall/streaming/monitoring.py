@@ -43,7 +43,7 @@ class LapChanges(LiveTable):
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
         schema = f"{LAP_TIMES.schema.toDDL()}, delivery_id bigint, record_index int"
-        self.history = AppendLog(spark, f"{location}/history", schema)
+        self.history = AppendLog(spark, f"{location}/history", schema, LAP_KEY)
 
     def prepare(self, laps: DataFrame) -> DataFrame:
         return laps.select(*self.history.schema.names)

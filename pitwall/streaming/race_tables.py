@@ -24,13 +24,15 @@ class Leaderboard(LiveTable):
     """Each race's drivers, ordered by laps covered and position, with corrections applied.
 
     A correction can take a best lap away again, so the latest record of every lap is kept as well.
+    One lap can move every other car by a place, so places are counted when the board is read and a
+    batch writes only its own cars.
     """
 
     SCHEMA = (
-        "race_id bigint, driver_id bigint, board_place int, last_lap int, position int, "
-        "laps_seen bigint, best_ms int, total_ms bigint"
+        "race_id bigint, driver_id bigint, last_lap int, position int, laps_seen bigint, "
+        "best_ms int, total_ms bigint"
     )
-    KEY = ("race_id",)
+    KEY = ENTRY_KEY
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location)
@@ -54,11 +56,14 @@ class Leaderboard(LiveTable):
                 F.sum(time).alias("total_ms"),
             )
         )
-        board = self.table.lookup(batch.select("race_id"), before=batch_id).drop("board_place")
-        field = recounted.unionByName(board.join(moved, list(ENTRY_KEY), "left_anti"))
+        self.table.commit(batch_id, recounted)
+
+    def read(self) -> DataFrame:
+        cars = self.table.read()
         order = [-F.col("last_lap"), F.col("position").isNull(), "position", "driver_id"]
-        ranked = with_running(field, self.KEY, order, {"ahead": count_before()})
-        self.table.commit(batch_id, ranked.withColumn("board_place", F.col("ahead") + 1))
+        ranked = with_running(cars, ["race_id"], order, {"ahead": count_before()}, census=cars)
+        place = (F.col("ahead") + 1).cast("int").alias("board_place")
+        return ranked.select(*ENTRY_KEY, place, *cars.drop(*ENTRY_KEY).columns)
 
 
 class PersonalBests(LiveTable):

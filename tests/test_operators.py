@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import statistics
 from random import Random
 
@@ -13,7 +14,7 @@ from pitwall.operators import ordered
 from pitwall.operators.fixed_point import solve_fixed_point
 from pitwall.operators.graph import connected_components
 from pitwall.operators.joins import join_skewed, matching
-from pitwall.operators.rows import constant_table, rename, with_column_once
+from pitwall.operators.rows import constant_table, rename, repeated, with_column_once
 from pitwall.operators.runs import consecutive_runs, merge_intervals
 from pitwall.scratch import materialize
 from tests.support import assert_rows, final_plan, session_settings
@@ -100,11 +101,23 @@ def test_a_hot_key_is_cut_up_even_between_aggregates_on_it(spark):
         assert "skew=true" in plan(join_skewed(facts, labels, ["key"]))
 
 
-def test_matching_pushes_the_key_range_into_the_scan(spark):
-    stored = materialize(spark.range(100), "ids")
-    found = matching(stored, spark.createDataFrame([(7,), (7,), (9,), (None,)], "id bigint"))
-    assert_rows(found, [(7,), (9,)])
-    assert "GreaterThanOrEqual(id,7), LessThanOrEqual(id,9)" in final_plan(found)
+@pytest.mark.parametrize("other_type", ["int", "double", "decimal(5, 1)"])
+def test_keys_of_different_types_match_as_in_a_plain_join(spark, other_type):
+    other = spark.range(3, 9).select(F.col("id").cast(other_type))
+    assert_rows(join_skewed(spark.range(5), other, ["id"]), [(3,), (4,)])
+
+
+@pytest.mark.parametrize("wanted", [[], [7, 7, 90], range(0, 300, 2)], ids=["none", "few", "many"])
+def test_matching_pushes_the_keys_into_the_scan(spark, wanted):
+    stored = materialize(spark.range(200), "ids")
+    found = matching(stored, spark.createDataFrame([(key,) for key in [*wanted, None]], "id bigint"))
+    assert_rows(found, [(key,) for key in set(wanted) if key < 200])
+    assert not wanted or re.search(r"PushedFilters: \[.*(Or|In)\(", final_plan(found))
+
+
+def test_rows_are_repeated_any_number_of_times(spark):
+    times = spark.createDataFrame([(0,), (1,), (250_001,), (None,)], "times bigint")
+    assert_rows(repeated(times, F.col("times")).groupBy("times").count(), [(1, 1), (250_001,) * 2])
 
 
 def test_renames_do_not_cascade(spark):
