@@ -1,14 +1,15 @@
 """Strict JSON parsing.
 
 ``from_json`` stops reading after the first value, so it accepts text with anything behind it.
-Here the text is parsed as the first element of ``[<text>,null]``, which has that shape only if the
-text is one complete value.
+Here the text is parsed as the first element of ``[<text>,<seal>]``. The seal holds a random token
+that no text can know, so it is the second element only if the text is one complete value.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,14 +24,23 @@ _OPTIONS = {
 }
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
 _SOUND_STRINGS = rf'\A(?:[^"]++|{_STRING})*+\z'
+_TOKEN = f"seal_{uuid.uuid4().hex[-15:]}"
+_OBJECT_SEAL, _ARRAY_SEAL = f'{{"{_TOKEN}":"{_TOKEN}"}}', f'["{_TOKEN}"]'
 
 
-def _whole_value(text: Column, data_type: T.DataType) -> Column:
-    framed = F.concat(F.lit("["), text, F.lit(",null]"))
-    return let(
-        F.from_json(framed, T.ArrayType(data_type), _OPTIONS),
-        lambda values: F.when((F.size(values) == 2) & F.get(values, 1).isNull(), F.get(values, 0)),
-    )
+def _whole_value(
+    text: Column, data_type: T.DataType, finish: Callable[[Column], Column]
+) -> Column:
+    """``finish`` of the parsed text, or null if that is not exactly one value of the type."""
+    is_array = isinstance(data_type, T.ArrayType)
+
+    def unseal(values: Column) -> Column:
+        seal = F.get(values, 1)
+        token = F.get(seal, 0) if is_array else seal[_TOKEN]
+        return F.when(token == _TOKEN, finish(F.get(values, 0)))
+
+    framed = F.concat(F.lit("["), text, F.lit(f",{_ARRAY_SEAL if is_array else _OBJECT_SEAL}]"))
+    return let(F.from_json(framed, T.ArrayType(data_type), _OPTIONS), unseal)
 
 
 def _quote_fractions(text: Column, fields: Iterable[T.StructField]) -> Column:
@@ -49,16 +59,28 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
     Keys match case-sensitively. A missing key or a value of the wrong kind nulls that field only.
     A bare number in a text field keeps its spelling.
     """
+    sealed = T.StructType([*schema, T.StructField(_TOKEN, T.StringType())])
+    value = _whole_value(_quote_fractions(text, schema), sealed, lambda row: row.dropFields(_TOKEN))
     # Spark takes a malformed string for one more bad field and reads on, so rule those out first.
-    return F.when(text.rlike(_SOUND_STRINGS), _whole_value(_quote_fractions(text, schema), schema))
+    return F.when(text.rlike(_SOUND_STRINGS), value)
 
 
 def array_elements(text: Column, fields: Iterable[T.StructField]) -> Column:
-    """Each element as text for :func:`parse_object`, or null if ``text`` is no JSON array."""
-    return _whole_value(_quote_fractions(text, fields), T.ArrayType(T.StringType()))
+    """Each element as text for :func:`parse_object`, or null if ``text`` is no JSON array.
+
+    Spark strips the quotes of an element that is a string. Strings that might then pass for objects
+    are marked beforehand, and get their quotes back.
+    """
+
+    def unmark(element: Column) -> Column:
+        quote = F.when(element.startswith(_TOKEN), '"').otherwise("")
+        return F.concat(quote, F.replace(element, F.lit(_TOKEN)), quote)
+
+    marked = F.regexp_replace(_quote_fractions(text, fields), r'"(?= *+[{\\])', f'"{_TOKEN}')
+    return _whole_value(marked, T.ArrayType(T.StringType()), lambda found: F.transform(found, unmark))
 
 
 def top_level_keys(text: Column) -> Column:
     """The distinct top-level keys, or null if ``text`` is not exactly one JSON object."""
-    pairs = _whole_value(text, T.MapType(T.StringType(), T.StringType()))
-    return F.array_distinct(F.map_keys(pairs))
+    keys = _whole_value(text, T.MapType(T.StringType(), T.StringType()), F.map_keys)
+    return F.array_distinct(keys)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 NULL_MARKER = "\\N"
 
 _DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+# Spark's own cast also takes Java's spellings, such as 12d, 0x1p3 and NaN.
+NUMBER_PATTERN = rf"\A{_DECIMAL}([eE][+-]?[0-9]+)?\z"
 _LAP_TIME = r"\A[0-9]{1,2}(:[0-5][0-9]){1,2}\.[0-9]{3}\z"
 
 
@@ -22,6 +24,11 @@ def plain_digits(text: Column, data_type: str) -> Column:
     return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast(data_type))
 
 
+def lenient_float(text: Column) -> Column:
+    """``text`` as a float if it is a number, outer spaces ignored; else null."""
+    return F.when(F.trim(text).rlike(NUMBER_PATTERN), text.try_cast("float"))
+
+
 def positive_decimal(text: Column) -> Column:
     """``text`` as a double if it is a decimal number above zero, else null."""
     trimmed = F.trim(text)
@@ -38,8 +45,7 @@ def strict_double(text: Column, what: str) -> Column:
     """``text`` as a double. Anything but a number or null fails the job, in or out of ANSI mode."""
     trimmed = F.trim(text)
     failure = F.raise_error(F.concat(F.lit(f"{what} is not a number: '"), text, F.lit("'")))
-    is_number = trimmed.rlike(rf"\A{_DECIMAL}([eE][+-]?[0-9]+)?\z")
-    return F.when(~is_number, failure).otherwise(trimmed.cast("double"))
+    return F.when(~trimmed.rlike(NUMBER_PATTERN), failure).otherwise(trimmed.cast("double"))
 
 
 def lap_time_ms(text: Column) -> Column:

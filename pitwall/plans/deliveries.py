@@ -20,7 +20,7 @@ _ORIGIN = T.StructType(
     [
         T.StructField("modified_at", T.TimestampType()),
         T.StructField("object_key", T.StringType()),
-        T.StructField("record_no", T.IntegerType()),
+        T.StructField("record_no", T.LongType()),
     ]
 )
 

@@ -9,15 +9,16 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitwall import filesystem
-from pitwall.functions.object_keys import is_folder_marker, is_hidden
+from pitwall.functions.object_keys import dataset_name, is_folder_marker, is_hidden
 from pitwall.operators.rows import spread, union_all
 from pitwall.scratch import materialize
 from pitwall.sources import object_tasks
-from pitwall.sources.records import data_files
+from pitwall.sources.records import LINES_BEFORE, data_files
+from pitwall.specs import SPECS, Layout
 
 cloudpickle.register_pickle_by_value(object_tasks)
 
@@ -42,15 +43,33 @@ def list_objects(spark: SparkSession, root: str, include_hidden: bool = True) ->
         folders = spread(subfolders.select(key), "object_key")
 
 
-def read_objects(spark: SparkSession, root: str, *datasets: str) -> DataFrame:
+def read_objects(
+    spark: SparkSession, root: str, *datasets: str, piece_bytes: int = 8 << 20
+) -> DataFrame:
     """The data files of the given datasets with their ``content``, read once into a scratch table.
 
-    Jobs that audit or merge a delivery take this form, since they need each record's place.
+    Jobs that audit or merge a delivery take this form, since they need each record's place. A large
+    file of lines comes as several rows, read by different tasks, each with whole lines of about
+    ``piece_bytes`` and the number of ``lines_before`` them.
     """
-    read = partial(object_tasks.read_objects, filesystem.qualified_uri(spark, root))
+    key, size, start = F.col("object_key"), F.col("size_bytes"), F.col("start")
+    in_lines = [spec.name for spec in SPECS.values() if spec.layout is not Layout.JSON_ARRAY]
+    step = F.when(dataset_name(key).isin(in_lines), piece_bytes).otherwise(size + 1)
     listing = list_objects(spark, root, include_hidden=False).drop("source_root")
-    files = spread(data_files(listing, *datasets), "object_key")
-    return materialize(files.mapInArrow(read, f"{_LISTING}, content binary"), "objects")
+    pieces = (
+        data_files(listing, *datasets)
+        .withColumn("start", F.explode(F.sequence(F.lit(0), F.greatest(size - 1, F.lit(0)), step)))
+        .withColumn("end", F.least(start + step, size))
+        .repartition(spark.sparkContext.defaultParallelism, key, start)
+    )
+    read = partial(object_tasks.read_pieces, filesystem.qualified_uri(spark, root))
+    schema = f"{_LISTING}, start bigint, end bigint, content binary, lines bigint"
+    pieces = materialize(pieces.mapInArrow(read, schema), "objects")
+
+    so_far = F.sum("lines").over(Window.partitionBy(key).orderBy(start))
+    later = pieces.select(key, start, (so_far - F.col("lines")).alias(LINES_BEFORE)).where(start > 0)
+    numbered = pieces.join(later, ["object_key", "start"], "left").fillna({LINES_BEFORE: 0})
+    return numbered.drop("start", "end", "lines")
 
 
 def write_objects(objects: DataFrame, root: str) -> DataFrame:
@@ -59,10 +78,8 @@ def write_objects(objects: DataFrame, root: str) -> DataFrame:
     Existing objects of the same key are replaced and others are left alone. An object appears
     whole or not at all, so retried tasks and repeated runs are harmless.
     """
-    if "content" in objects.columns:
-        work = objects.select("object_key", "content")
-    else:
-        work = spread(objects.select("object_key", "source_root"), "object_key")
+    origin = "content" if "content" in objects.columns else "source_root"
+    work = spread(objects.select("object_key", origin), "object_key")
     filesystem.make_folder(objects.sparkSession, root)
     copy = partial(object_tasks.copy_objects, filesystem.qualified_uri(objects.sparkSession, root))
     return materialize(work.mapInArrow(copy, _RECEIPT), "receipts")

@@ -16,6 +16,7 @@ from functools import cache
 from urllib.parse import quote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 
 Batches = Iterator[pa.RecordBatch]
@@ -52,14 +53,28 @@ def list_folders(root_uri: str, folders: Batches) -> Batches:
             yield pa.RecordBatch.from_pylist(children, LISTING)
 
 
-def read_objects(root_uri: str, listing: Batches) -> Batches:
-    """Each listed file with its ``content``, holding one file in memory at a time."""
+def read_pieces(root_uri: str, pieces: Batches) -> Batches:
+    """Add the ``content`` and number of the ``lines`` that begin in each ``start`` to ``end``."""
     store, root = open_store(root_uri)
-    for batch in listing:
-        for index, key in enumerate(batch["object_key"].to_pylist()):
-            with store.open_input_stream(f"{root}/{key}", compression=None) as stream:
-                content = stream.read()
-            yield batch.slice(index, 1).append_column("content", pa.array([content], pa.binary()))
+    for batch in pieces:
+        for index, piece in enumerate(batch.select(["object_key", "start", "end"]).to_pylist()):
+            with store.open_input_file(f"{root}/{piece['object_key']}") as file:
+                start = _line_start(file, piece["start"], piece["end"])
+                end = _line_start(file, piece["end"], file.size()) if start < piece["end"] else start
+                content = file.read_at(end - start, start)
+            lines = content.count(b"\n") + content.count(b"\r") - content.count(b"\r\n")
+            row = batch.slice(index, 1).append_column("content", pa.array([content], pa.binary()))
+            yield row.append_column("lines", pa.array([lines]))
+
+
+def drop_first_lines(lines: Batches) -> Batches:
+    """Leave out each file's first line. ``head_of`` names the file in its first split, else is ''."""
+    previous = pa.array([""])
+    for batch in filter(len, lines):
+        files = batch["head_of"]
+        before = pa.concat_arrays([previous.cast(files.type), files[:-1]])
+        yield batch.filter(pc.or_(pc.equal(files, before), pc.equal(files, "")))
+        previous = files[-1:]
 
 
 def copy_objects(target_uri: str, objects: Batches) -> Batches:
@@ -89,6 +104,16 @@ def copy_objects(target_uri: str, objects: Batches) -> Batches:
         yield pa.RecordBatch.from_pylist(receipts, RECEIPT)
 
 
+def _line_start(file: pa.NativeFile, offset: int, limit: int) -> int:
+    """The first place from ``offset`` on at which a line begins, or else ``limit``."""
+    while 0 < offset < limit:
+        found = file.read_at(min(_CHUNK_BYTES, limit - offset), offset - 1).find(b"\n")
+        if found >= 0:
+            return offset + found
+        offset += _CHUNK_BYTES
+    return min(offset, limit)
+
+
 def _path_under(root: str, key: str) -> str:
     """Keys come from outside, so refuse those that would escape the root or alias another key."""
     relative = key.removesuffix("/")

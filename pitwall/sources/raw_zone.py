@@ -3,6 +3,10 @@
 A dataset is every file or folder directly under the raw root whose name, up to the first dot, is
 the dataset's name. CSV and JSON Lines files are split across tasks. An array file is one JSON
 document and is read by one task.
+
+All files are read as text and parsed record by record. Spark's JSON source would give up a whole
+array file for one stray element and accept a line with junk behind its object, and its CSV source
+would take the second line for the header if the first is blank.
 """
 
 from __future__ import annotations
@@ -15,11 +19,14 @@ from pitwall import filesystem
 from pitwall.functions.object_keys import is_hidden
 from pitwall.functions.text import is_blank
 from pitwall.operators.rows import empty_table, rename
-from pitwall.sources import records
+from pitwall.sources import object_tasks, records
+from pitwall.sources.object_store import read_objects
 from pitwall.specs import Layout, TableSpec
 
 SOURCE_KEY = "source_key"
 
+# Spark's file sources pass over files with this ending, although they are not hidden.
+_UNLISTED = "._COPYING_"
 _FILE_PATH = "_metadata.file_path"
 _FILE_OPTIONS = {
     "recursiveFileLookup": "true",
@@ -31,11 +38,16 @@ _FILE_OPTIONS = {
 
 def scan_dataset(spark: SparkSession, raw_root: str, spec: TableSpec) -> DataFrame:
     """The dataset's typed rows under their source names, each with its file's ``source_key``."""
-    names = filesystem.visible_children(spark, raw_root)
-    if all(name.partition(".")[0] != spec.name for name in names):
+    root = filesystem.qualified(spark, raw_root)
+    entries = _entries(spark, root, spec.name)
+    if not entries:
         no_records = empty_table(spark, f"{SOURCE_KEY} string, record string")
         return records.parse_records(no_records, spec, [SOURCE_KEY])
-    return _scan(spark.read, filesystem.qualified(spark, raw_root), spec)
+    if _unlisted_files(spark, entries):
+        found = records.split_records(read_objects(spark, root, spec.name), spec)
+        keyed = found.withColumnRenamed("object_key", SOURCE_KEY)
+        return records.parse_records(keyed, spec, [SOURCE_KEY])
+    return _scan(spark.read, root, spec)
 
 
 def read_dataset(spark: SparkSession, raw_root: str, spec: TableSpec) -> DataFrame:
@@ -47,11 +59,45 @@ def stream_dataset(
     spark: SparkSession, raw_root: str, spec: TableSpec, max_files_per_batch: int | None = None
 ) -> DataFrame:
     """The clean rows of files as they land, each with the ``source_key`` of its file."""
+    root = filesystem.qualified(spark, raw_root)
+    reader = _stream_reader(spark, _entries(spark, root, spec.name), max_files_per_batch)
+    return rename(_scan(reader, root, spec), spec.renames)
+
+
+def stream_lines(
+    spark: SparkSession, folder: str, max_files_per_batch: int | None = None
+) -> DataFrame:
+    """Each ``line`` of the files that land under ``folder``, blank ones too, in file order.
+
+    A line has the ``source_key`` of its file, and the ``split_start`` of the part it was read in.
+    """
+    root = filesystem.qualified(spark, folder)
+    reader = _stream_reader(spark, [root], max_files_per_batch)
+    return _texts(reader, root, filesystem.literal_glob(root)).withColumnRenamed("text", "line")
+
+
+def _stream_reader(
+    spark: SparkSession, paths: list[str], max_files_per_batch: int | None
+) -> DataStreamReader:
+    if unlisted := _unlisted_files(spark, paths):
+        raise ValueError(
+            f"A file stream cannot see {len(unlisted)} file(s), such as {unlisted[0]}. "
+            "Wait until their copying has ended, or rename them."
+        )
     # By default Spark ignores a new file whose timestamp is a week behind the newest one.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return rename(_scan(reader, filesystem.qualified(spark, raw_root), spec), spec.renames)
+    return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
+
+
+def _entries(spark: SparkSession, root: str, dataset: str) -> list[str]:
+    """The paths of the dataset's top-level files and folders."""
+    names = filesystem.visible_children(spark, root)
+    return [f"{root}/{name}" for name in names if name.partition(".")[0] == dataset]
+
+
+def _unlisted_files(spark: SparkSession, paths: list[str]) -> list[str]:
+    """The data files that Spark's file sources would skip without a word."""
+    return [file for path in paths for file in filesystem.files_ending_in(spark, path, _UNLISTED)]
 
 
 def _source_key(root: str) -> Column:
@@ -61,26 +107,31 @@ def _source_key(root: str) -> Column:
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
-def _scan(reader: DataFrameReader | DataStreamReader, root: str, spec: TableSpec) -> DataFrame:
-    pattern = filesystem.literal_glob(f"{root}/{spec.name}") + "{,.*}"
-    reader = reader.options(**_FILE_OPTIONS)
+def _texts(
+    reader: DataFrameReader | DataStreamReader, root: str, pattern: str, whole: bool = False
+) -> DataFrame:
+    """The ``text`` of each line, or of each whole file."""
     key = _source_key(root)
     # Spark skips hidden files by itself, except for some of those that start with an underscore.
     is_visible = ~F.col(_FILE_PATH).contains("/_") | ~is_hidden(key)
+    chunks = reader.options(**_FILE_OPTIONS).text(pattern, wholetext=whole).where(is_visible)
+    return chunks.select(
+        key.alias(SOURCE_KEY),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        records.without_byte_order_mark(F.col("value")).alias("text"),
+    )
 
-    if spec.layout.is_csv:
-        reader = reader.schema(spec.source_schema).options(**records.CSV_OPTIONS)
-        rows = reader.csv(pattern, header=spec.layout is Layout.CSV_WITH_HEADER)
-        return rows.where(is_visible).select(key.alias(SOURCE_KEY), "*")
 
-    # JSON is read as text and parsed record by record. Spark's JSON source would give up a whole
-    # array file for one stray element, and would accept a line with junk behind its object.
+def _scan(reader: DataFrameReader | DataStreamReader, root: str, spec: TableSpec) -> DataFrame:
     is_array = spec.layout is Layout.JSON_ARRAY
-    text = records.without_byte_order_mark(F.col("value"))
-    chunks = reader.text(pattern, wholetext=is_array).where(is_visible)
+    pattern = filesystem.literal_glob(f"{root}/{spec.name}") + "{,.*}"
+    texts = _texts(reader, root, pattern, whole=is_array)
+    if spec.layout is Layout.CSV_WITH_HEADER:
+        head_of = F.when(F.col("split_start") == 0, F.col(SOURCE_KEY)).otherwise("")
+        texts = texts.withColumn("head_of", head_of)
+        texts = texts.mapInArrow(object_tasks.drop_first_lines, texts.schema.toNullable())
     if is_array:
-        files = chunks.select(key.alias(SOURCE_KEY), text.alias("text"))
-        found = records.split_texts(files, F.lit(spec.layout.value), [spec])
+        found = records.split_texts(texts, F.lit(spec.layout.value), [spec])
     else:
-        found = chunks.where(~is_blank(text)).select(key.alias(SOURCE_KEY), text.alias("record"))
+        found = texts.where(~is_blank(F.col("text"))).withColumnRenamed("text", "record")
     return records.parse_records(found, spec, [SOURCE_KEY])

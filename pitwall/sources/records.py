@@ -11,15 +11,19 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitwall.functions.json_text import array_elements, parse_object
 from pitwall.functions.object_keys import dataset_name, is_data_file
-from pitwall.functions.text import is_blank
+from pitwall.functions.text import is_blank, lenient_float
 from pitwall.operators.rows import rename, with_column_once
-from pitwall.specs import Layout, TableSpec
+from pitwall.specs import Field, Layout, TableSpec
 
 # A quote is escaped by doubling it, which leaves the backslash of \N alone.
-CSV_OPTIONS = {"mode": "PERMISSIVE", "escape": '"', "dateFormat": "yyyy-MM-dd"}
+_CSV_OPTIONS = {"mode": "PERMISSIVE", "escape": '"', "dateFormat": "yyyy-MM-dd"}
+
+# Objects have this column if a row is only a piece of a file: the lines of the pieces before it.
+LINES_BEFORE = "lines_before"
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
@@ -52,10 +56,12 @@ def split_texts(texts: DataFrame, layout: Column, specs: Sequence[TableSpec]) ->
     lines = F.split(text, r"\r\n?|\n")
     pieces = F.when(is_array, F.coalesce(elements, F.array(text))).otherwise(lines)
     is_header = (layout == Layout.CSV_WITH_HEADER.value) & (F.col("record_no") == 0)
+    earlier = F.col(LINES_BEFORE) if LINES_BEFORE in texts.columns else F.lit(0).cast("long")
     return (
         files.withColumn("is_whole_file", is_array & elements.isNull())
         .select("*", F.posexplode(pieces).alias("record_no", "record"))
-        .drop("text", "elements")
+        .withColumn("record_no", earlier + F.col("record_no"))
+        .drop("text", "elements", LINES_BEFORE)
         .where(is_array | ~(is_header | is_blank(record)))
         .fillna({"record": "null"})
     )
@@ -80,15 +86,21 @@ def split_records(objects: DataFrame, *specs: TableSpec) -> DataFrame:
 def parse_records(records: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
     """The ``keep`` columns and the spec's typed source fields, one row per ``record``."""
     record, values = F.col("record"), F.col("_values")
+    # Spark's CSV parser takes text like 12d for a float, so those cells are read as text first.
+    floats = [f.source for f in spec.fields if spec.layout.is_csv and f.data_type == T.FloatType()]
+
+    def value(field: Field) -> Column:
+        found = F.coalesce(*(values[key] for key in field.spellings))
+        return (lenient_float(found) if field.source in floats else found).alias(field.source)
+
     if spec.layout.is_csv:
-        parsed = F.from_csv(record, spec.source_schema.toDDL(), CSV_OPTIONS)
+        cells = T.StructType()
+        for field in spec.fields:
+            cells.add(field.source, T.StringType() if field.source in floats else field.data_type)
+        parsed = F.from_csv(record, cells.toDDL(), _CSV_OPTIONS)
     else:
         parsed = parse_object(record, spec.source_schema)
-    fields = (
-        F.coalesce(*(values[key] for key in field.spellings)).alias(field.source)
-        for field in spec.fields
-    )
-    return with_column_once(records, "_values", parsed).select(*keep, *fields)
+    return with_column_once(records, "_values", parsed).select(*keep, *map(value, spec.fields))
 
 
 def parse_objects(objects: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
