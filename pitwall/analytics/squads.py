@@ -42,19 +42,23 @@ def teammate_pairs(members: DataFrame) -> DataFrame:
     """Each ordered pair of different members of a squad, as the structs ``a`` and ``b``.
 
     A squad's square of pairs is cut into tiles of about a thousand members a side, and each tile
-    is a join key of its own.
+    is a join key of its own. Spark's size estimates see neither the tiling nor the pairs, so the
+    kind of join and its number of tasks are fixed here.
     """
     blocks = F.ceil(F.col("squad_size") / _TILE_SIDE)
     own_block = F.pmod(F.xxhash64("driver_id"), blocks)
     every_block = F.explode(F.sequence(F.lit(0), blocks - 1))
+    tile = [*SQUAD_KEY, "a_block", "b_block"]
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def side(name: str, other: str) -> DataFrame:
-        return members.select(
+        tiled = members.select(
             *SQUAD_KEY,
             F.struct(*members.columns).alias(name),
             own_block.alias(f"{name}_block"),
             every_block.alias(f"{other}_block"),
         )
+        return tiled.repartition(tasks, *tile).hint("merge")
 
-    pairs = side("a", "b").join(side("b", "a"), [*SQUAD_KEY, "a_block", "b_block"])
+    pairs = side("a", "b").join(side("b", "a"), tile)
     return pairs.where(F.col("a.driver_id") != F.col("b.driver_id")).select("a", "b")

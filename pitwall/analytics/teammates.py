@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from pitwall.analytics.squads import SQUAD_KEY, in_small_squad, teammate_pairs, with_squad_size
 from pitwall.entities import entries
-from pitwall.functions.expressions import sorted_values
 from pitwall.operators.graph import connected_components, hops_through_groups
 from pitwall.operators.joins import join_skewed
+from pitwall.operators.ordered import count_before, with_running
 from pitwall.operators.rows import all_present, least_per_key, union_all
 from pitwall.scratch import materialize
 from pitwall.specs import ENTRY_KEY
@@ -95,28 +95,69 @@ def _squad_members(results: DataFrame) -> DataFrame:
 def _teammate_counts(members: DataFrame) -> DataFrame:
     """Each driver's number of distinct teammates, without pairing the members of large squads.
 
-    All drivers who were in the same set of large squads met the same people there, so those are
-    counted once per set. Teammates from small squads are added unless a large squad has them too.
+    Teammates from small squads are added to those from large ones, unless they are both.
     """
-    is_small = in_small_squad()
-    in_large = members.where(~is_small).select("driver_id", F.struct(*SQUAD_KEY).alias("squad"))
+    in_large = members.where(~in_small_squad()).select("driver_id", *SQUAD_KEY)
     pairs = (
-        teammate_pairs(members.where(is_small))
+        teammate_pairs(members.where(in_small_squad()))
         .select("a.driver_id", F.col("b.driver_id").alias("other_id"))
         .distinct()
     )
     counts = []
     if not in_large.isEmpty():
-        sets = in_large.groupBy("driver_id").agg(sorted_values("squad").alias("squads"))
-        squads_of_set = sets.select("squads").distinct().withColumn("squad", F.explode("squads"))
-        met = (
-            join_skewed(in_large, squads_of_set, ["squad"])
-            .groupBy("squads")
-            .agg((F.count_distinct("driver_id") - 1).alias("teammates"))
-        )
-        counts.append(join_skewed(sets, met, ["squads"]).drop("squads"))
-        pairs = join_skewed(pairs, sets, ["driver_id"], "left")
-        pairs = join_skewed(pairs, sets.toDF("other_id", "other_squads"), ["other_id"], "left")
-        pairs = pairs.where(~F.arrays_overlap("squads", "other_squads").eqNullSafe(True))
+        drivers = _squad_sets(in_large)
+        counts.append(_met_in_large_squads(in_large, drivers))
+        known = _sharing_a_large_squad(pairs, in_large, drivers)
+        pairs = pairs.join(known, ["driver_id", "other_id"], "left_anti")
     counts.append(pairs.select("driver_id", F.lit(1).alias("teammates")))
     return union_all(counts).groupBy("driver_id").agg(F.sum("teammates").alias("teammates"))
+
+
+def _squad_sets(in_large: DataFrame) -> DataFrame:
+    """Per driver: the number of large ``squads``, a 128-bit ``set_id`` of them, and a ``seat``.
+
+    Seats number the drivers without gaps, which keeps bitmaps of them dense.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), *SQUAD_KEY)) for half in range(2))
+    sets = in_large.groupBy("driver_id").agg(
+        F.count("*").alias("squads"), F.struct(*halves).alias("set_id"), F.lit(0).alias("everyone")
+    )
+    seated = with_running(sets, ["everyone"], ["driver_id"], {"seat": count_before()})
+    return materialize(seated, "squad-sets")
+
+
+def _met_in_large_squads(in_large: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Drivers with the same set of squads met the same people, so each set is counted once.
+
+    It is counted as the union of its squads' bitmaps, of which one row holds 32,768 drivers.
+    """
+    members = join_skewed(in_large, drivers, ["driver_id"])
+    seat = F.col("seat") + 1
+    bitmaps = members.groupBy(*SQUAD_KEY, F.bitmap_bucket_number(seat).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(seat)).alias("seats")
+    )
+    met = (
+        join_skewed(members.select("set_id", *SQUAD_KEY).distinct(), bitmaps, SQUAD_KEY)
+        .groupBy("set_id", "bucket")
+        .agg(F.bitmap_count(F.bitmap_or_agg("seats")).alias("drivers"))
+        .groupBy("set_id")
+        .agg((F.sum("drivers") - 1).alias("teammates"))
+    )
+    return join_skewed(drivers, met, ["set_id"]).select("driver_id", "teammates")
+
+
+def _sharing_a_large_squad(pairs: DataFrame, in_large: DataFrame, drivers: DataFrame) -> DataFrame:
+    """Those ``pairs`` that do. The squads of whichever driver has fewer are tried on the other."""
+    sizes = drivers.select("driver_id", "squads")
+    sized = join_skewed(pairs, sizes, ["driver_id"])
+    sized = join_skewed(sized, sizes.toDF("other_id", "other_squads"), ["other_id"])
+    has_fewer, one, other = F.col("squads") <= F.col("other_squads"), "driver_id", "other_id"
+    ordered = sized.select(
+        one,
+        other,
+        F.when(has_fewer, F.col(one)).otherwise(F.col(other)).alias("rarer_id"),
+        F.when(has_fewer, F.col(other)).otherwise(F.col(one)).alias("busier_id"),
+    )
+    tried = join_skewed(ordered, in_large.toDF("rarer_id", *SQUAD_KEY), ["rarer_id"])
+    place = ["busier_id", *SQUAD_KEY]
+    return tried.join(in_large.toDF(*place), place, "left_semi").select(one, other)
