@@ -8,14 +8,15 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.commands.arguments import DATABASE, Commands
-from pitwall.plans.batch import run_batch
+from pitwall.plans.batch import run_batch, run_through_database
 from pitwall.plans.catalogue import CATALOGUE, describe_tables, materialize_queries
 from pitwall.plans.cleaning import clean_raw_zone
 from pitwall.plans.deliveries import DeliveredTable
 from pitwall.plans.facts import FACT_SOURCES
 from pitwall.plans.incremental_fact import IncrementalFact
 from pitwall.plans.landing import land_files
-from pitwall.plans.warehouse import DatabaseQuery, extract_query, load_warehouse
+from pitwall.plans.warehouse import WAREHOUSE_QUERIES, DatabaseQuery, extract_query, load_warehouse
+from pitwall.quality.keys import enforce_keys
 from pitwall.quality.raw_files import schema_drift, validate_files
 from pitwall.registry import all_queries
 from pitwall.sources.lake import Lake
@@ -24,6 +25,18 @@ from pitwall.sources.raw_zone import read_dataset
 from pitwall.specs import SPECS, TableSpec
 
 
+def _specs(args: Namespace) -> dict[str, TableSpec]:
+    return {**SPECS, **{spec.name: spec for spec in args.spec}}
+
+
+def _database_query(argument: str) -> tuple[str, DatabaseQuery]:
+    """``FILE.sql``, or ``FILE.sql:COLUMN`` to read the result in parallel by an integer column."""
+    path, _, column = argument.partition(".sql:")
+    file = Path(f"{path}.sql" if column else path)
+    sql = file.read_text(encoding="utf-8").strip().removesuffix(";")
+    return file.stem, DatabaseQuery(sql, column or None)
+
+
 def _land(spark: SparkSession, args: Namespace) -> DataFrame:
     """Copy a source folder to TARGET/raw."""
     return land_files(spark, args.source, args.target)
@@ -39,18 +52,30 @@ def _audit(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _clean(spark: SparkSession, args: Namespace) -> DataFrame:
     """Clean all raw datasets into Parquet tables and, optionally, a database."""
-    specs = {**SPECS, **{spec.name: spec for spec in args.spec}}
+    specs = _specs(args)
     return clean_raw_zone(spark, args.raw, args.processed, args.database, specs, args.skip_unknown)
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> None:
-    """Compute the results fact in one database and replace it in another."""
-    load_warehouse(spark, args.source, args.warehouse)
+    """Have one database evaluate SQL files, or else the results fact, into tables of another."""
+    load_warehouse(spark, args.source, args.warehouse, dict(args.sql) or WAREHOUSE_QUERIES)
+
+
+def _batch(spark: SparkSession, args: Namespace) -> DataFrame | None:
+    """Land, clean and publish the results fact, optionally by way of a database."""
+    folders = (args.source, args.raw, args.processed)
+    if not args.database:
+        return run_batch(spark, *folders, args.warehouse, _specs(args))
+    if isinstance(args.warehouse, str):
+        raise SystemExit("--database needs --warehouse, not --warehouse-folder")
+    tables = run_through_database(spark, *folders, args.database, args.warehouse, _specs(args))
+    return describe_tables(tables) if tables else None
 
 
-def _batch(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Land, clean and publish the results fact."""
-    return run_batch(spark, args.source, args.raw, args.processed, args.warehouse)
+def _enforce_keys(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish tables with unique keys and sound references, and quarantine their other rows."""
+    folders = (args.tables, args.published, args.quarantine)
+    return enforce_keys(*(Lake(spark, folder) for folder in folders))
 
 
 def _apply(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -94,11 +119,10 @@ def register(commands: Commands) -> None:
     commands.add("audit", _audit, "raw", "reports")
 
     clean = commands.add("clean", _clean, "raw", "processed")
-    clean.add_argument("--database", **DATABASE)
-    clean.add_argument("--spec", type=TableSpec.from_file, action="append", default=[])
     clean.add_argument("--skip-unknown", action="store_true", help="skip datasets without a spec")
 
     warehouse = commands.add("warehouse", _warehouse)
+    warehouse.add_argument("sql", type=_database_query, nargs="*", metavar="FILE.sql[:SPLIT_BY]")
     warehouse.add_argument("--source", required=True, **DATABASE)
     warehouse.add_argument("--warehouse", required=True, **DATABASE)
 
@@ -106,6 +130,10 @@ def register(commands: Commands) -> None:
     target = batch.add_mutually_exclusive_group(required=True)
     target.add_argument("--warehouse", **DATABASE)
     target.add_argument("--warehouse-folder", dest="warehouse", metavar="FOLDER")
+    for command in (clean, batch):
+        command.add_argument("--database", **DATABASE)
+        command.add_argument("--spec", type=TableSpec.from_file, action="append", default=[])
+    commands.add("enforce-keys", _enforce_keys, "tables", "published", "quarantine")
 
     apply = commands.add("apply", _apply, "history", "delivery", "location")
     apply.add_argument("table", choices=SPECS)

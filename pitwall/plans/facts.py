@@ -7,14 +7,15 @@ multiply. There are no join hints, since all tables but ``circuits`` grow with t
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.entities import entries, lap_timeline, with_race
 from pitwall.functions import outcomes
 from pitwall.functions.text import strict_double, zero_for_marker
+from pitwall.operators.rows import empty_table
 from pitwall.sources.lake import Tables
-from pitwall.specs import ENTRY_KEY, LAP_KEY
+from pitwall.specs import ENTRY_KEY, LAP_KEY, SPECS
 
 RESULTS_FACT = "fact_races_results"
 LAP_FACT = "fact_laps"
@@ -61,12 +62,15 @@ def join_qualifying(results: DataFrame, qualifying: DataFrame) -> DataFrame:
     return results.join(positions, list(ENTRY_KEY))
 
 
+def join_dimensions(results: DataFrame, tables: Tables) -> DataFrame:
+    """One row per match of a result to its race, circuit, driver and team."""
+    rows = join_races(results, join_circuits(tables["races"], tables["circuits"]))
+    return join_constructors(join_drivers(rows, tables["drivers"]), tables["constructors"])
+
+
 def matched_results(tables: Tables) -> DataFrame:
-    """One row per match of a result to its race, circuit, driver, team and qualifying row."""
-    rows = join_races(tables["results"], join_circuits(tables["races"], tables["circuits"]))
-    rows = join_drivers(rows, tables["drivers"])
-    rows = join_constructors(rows, tables["constructors"])
-    return join_qualifying(rows, tables["qualifying"])
+    """One row per match of a result to its dimensions and its qualifying row."""
+    return join_qualifying(join_dimensions(tables["results"], tables), tables["qualifying"])
 
 
 def fastest_lap_speed() -> Column:
@@ -91,10 +95,15 @@ def to_fact_rows(matches: DataFrame) -> DataFrame:
 
 
 def results_fact(tables: Tables) -> DataFrame:
-    """The race results fact. ``results`` and ``qualifying`` may be streams."""
+    """The race results fact."""
     return to_fact_rows(matched_results(tables))
 
 
+def empty_results_fact(spark: SparkSession) -> DataFrame:
+    """The fact's columns without any row."""
+    return results_fact({name: empty_table(spark, SPECS[name].schema) for name in FACT_SOURCES})
+
+
 def lap_fact(tables: Tables) -> DataFrame:
     """Every timed lap with its season, circuit, team and stint. Lookups never drop or add a lap."""
     laps = lap_timeline(tables["lap_times"], tables["pit_stops"], "position")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from pitwall.concurrency import run_for_each
 from pitwall.operators.joins import join_skewed
-from pitwall.operators.rows import all_present, empty_table, least_per_key, union_all
-from pitwall.plans.facts import FACT_SOURCES, RESULTS_FACT, results_fact
+from pitwall.operators.rows import all_present, least_per_key, union_all
+from pitwall.plans.facts import FACT_SOURCES, RESULTS_FACT, empty_results_fact, results_fact
 from pitwall.scratch import materialize
 from pitwall.sources.lake import Tables
 from pitwall.sources.versioned import KeyedTable
@@ -41,7 +41,7 @@ class IncrementalFact:
             spec.name: KeyedTable(spark, f"{location}/{spec.name}", spec.schema, spec.columns[:1])
             for spec in specs
         }
-        schema = results_fact({spec.name: empty_table(spark, spec.schema) for spec in specs}).schema
+        schema = empty_results_fact(spark).schema
         self.fact = KeyedTable(spark, f"{location}/{RESULTS_FACT}", schema, ENTRY_KEY)
 
     def create(self, history: Tables) -> None:

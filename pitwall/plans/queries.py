@@ -10,15 +10,18 @@ import json
 from importlib import resources
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitwall.concurrency import run_for_each
+from pitwall.operators.rows import union_all
 from pitwall.plans import catalogue, facts, landing, warehouse
-from pitwall.plans.batch import run_batch
+from pitwall.plans.batch import run_batch, run_through_database
 from pitwall.plans.cleaning import clean_raw_zone, clean_table
 from pitwall.plans.deliveries import DeliveredTable, diff_delivery
 from pitwall.plans.facts import FACT_SOURCES, LAP_FACT, RESULTS_FACT
 from pitwall.plans.incremental_fact import IncrementalFact
 from pitwall.plans.inputs import landed_dataset, source_database, source_objects
+from pitwall.quality.tables import column_ranges
 from pitwall.scratch import new_folder
 from pitwall.sources import jdbc
 from pitwall.sources.lake import Lake
@@ -29,6 +32,10 @@ from pitwall.specs import SPECS, TableSpec
 WEATHER_SPEC_FILE = resources.files("pitwall.plans") / "weather_spec.json"
 
 
+def _weather_spec() -> TableSpec:
+    return TableSpec.from_dict(json.loads(WEATHER_SPEC_FILE.read_text(encoding="utf-8")))
+
+
 def _ingest(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     raw_root = landed_dataset(spark, data_dir, spec.name)
     return clean_table(spark, spec, raw_root, new_folder(spark, "processed"))
@@ -86,8 +93,7 @@ def ingest_qualifying(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_with_new_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the weather files, a dataset that is described by nothing but a spec file."""
-    spec = TableSpec.from_dict(json.loads(WEATHER_SPEC_FILE.read_text(encoding="utf-8")))
-    return _ingest(spark, data_dir, spec)
+    return _ingest(spark, data_dir, _weather_spec())
 
 
 def clean_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +127,7 @@ def materialize_named_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each derived table of the catalogue; one row per table, describing it as stored."""
     marts = Lake(spark, new_folder(spark, "marts"))
     stored = catalogue.materialize_queries(catalogue.CATALOGUE, Lake(spark, data_dir), marts)
-    return catalogue.describe_tables(stored)
+    return catalogue.describe_tables(stored).drop("null_cells")
 
 
 def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,6 +138,16 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return jdbc.read_table(spark, target, RESULTS_FACT, split_by="result_id")
 
 
+def load_warehouse_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a warehouse from named queries that a database evaluates; one row per stored column."""
+    source = source_database(spark, data_dir, "pit_stops", *FACT_SOURCES)
+    target, queries = scratch_database(spark, "warehouse"), warehouse.STAR_QUERIES
+    warehouse.load_warehouse(spark, source, target, queries)
+    return column_ranges(
+        {name: jdbc.read_table(spark, target, name, queries[name].split_by) for name in queries}
+    )
+
+
 def load_warehouse_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bulk-load all lap times into a warehouse database by way of a staging folder."""
     target = scratch_database(spark, "warehouse")
@@ -154,6 +170,27 @@ def source_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_batch(spark, source, f"{zones}/raw", f"{zones}/processed", f"{zones}/warehouse")
 
 
+def batch_through_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land, clean into lake and database, and load the warehouse; one row per stored table."""
+    zones, specs = new_folder(spark, "zones"), {**SPECS, "weather": _weather_spec()}
+    database, target = (scratch_database(spark, schema) for schema in ("racing", "warehouse"))
+    source, folders = source_objects(spark, data_dir), (f"{zones}/raw", f"{zones}/processed")
+    tables = run_through_database(spark, source, *folders, database, target, specs)
+    stores = {
+        "lake": tables,
+        "database": {
+            name: jdbc.read_table(spark, database, name, split_by=table.columns[0])
+            for name, table in tables.items()
+        },
+        "warehouse": {RESULTS_FACT: jdbc.read_table(spark, target, RESULTS_FACT, "result_id")},
+    }
+    return union_all(
+        catalogue.describe_tables(stored).select(F.lit(store).alias("store"), "*")
+        for store, stored in stores.items()
+        if stored
+    )
+
+
 def merge_delivered_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the delivered results into the stored ones, telling what happened to each row."""
     table = DeliveredTable(spark, new_folder(spark, "results"), SPECS["results"], ["result_id"])

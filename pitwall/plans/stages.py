@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from pitwall.functions import object_keys, outcomes
 from pitwall.functions.text import zero_for_marker
-from pitwall.operators.rows import union_all
+from pitwall.operators.rows import empty_table, union_all
 from pitwall.plans import facts, landing
 from pitwall.plans.cleaning import clean_table
 from pitwall.plans.inputs import landed_dataset, source_database, source_objects
 from pitwall.plans.warehouse import RACE_PIT_STOPS, load_warehouse
 from pitwall.scratch import new_folder
 from pitwall.sources import jdbc, records
-from pitwall.sources.lake import Lake, read_tables, register_views
+from pitwall.sources.lake import Lake, read_tables
 from pitwall.sources.raw_zone import SOURCE_KEY, scan_dataset
 from pitwall.sources.scratch_database import scratch_database
 from pitwall.specs import SPECS
@@ -142,9 +142,11 @@ def scan_jdbc_query(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_parquet_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expose the folder's clean tables as views, and count each one's rows through SQL."""
     lake = Lake(spark, data_dir)
-    names = register_views({name: lake[name] for name in lake if name in SPECS})
+    names = [name for name in lake if name in SPECS]
+    session = lake.sql_session(names)
     count = "SELECT :name AS view_name, count(*) AS row_count FROM IDENTIFIER(:name)"
-    return union_all(spark.sql(count, args={"name": name}) for name in names)
+    counts = (session.sql(count, args={"name": name}) for name in names)
+    return union_all([empty_table(spark, "view_name string, row_count bigint"), *counts])
 
 
 def join_results_races(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.quality import consistency, raw_files, tables
+from pitwall.quality import consistency, keys, raw_files, tables
 from pitwall.scratch import new_folder
 from pitwall.sources.lake import Lake, read_tables
 
@@ -35,6 +35,12 @@ def orphan_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.orphan_keys(Lake(spark, data_dir))
 
 
+def enforce_table_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the tables with unique keys and sound references, and quarantine all other rows."""
+    published, quarantine = (Lake(spark, new_folder(spark, name)) for name in ("sound", "aside"))
+    return keys.enforce_keys(Lake(spark, data_dir), published, quarantine)
+
+
 def fact_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the results fact drops, keeps or multiplies each result."""
     return consistency.fact_join_audit(Lake(spark, data_dir))

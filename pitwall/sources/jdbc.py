@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from contextlib import closing
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, closing, nullcontext
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import pairwise
+from threading import RLock
+from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -16,6 +21,9 @@ from pitwall.scratch import scratch_root
 
 _ROWS_PER_REQUEST = "10000"
 _INSERT_ATTEMPTS = 3
+_HISTOGRAM_BINS = 64
+
+_load_locks: dict[str, RLock] = {}
 
 
 @dataclass(frozen=True)
@@ -34,6 +42,7 @@ class Database:
             ``{file}``, or just once if it names the whole ``{folder}`` instead.
         rename: A statement that gives ``{schema}.{table}`` its ``{new_name}``.
         finite_floats_only: The database has no NaN or infinity, so these are stored as null.
+        concurrent_loads: Several tables, and several staged files of one, may be loaded at once.
     """
 
     url: str = field(repr=False)
@@ -45,6 +54,7 @@ class Database:
     bulk_load: str | None = field(default=None, repr=False)
     rename: str = "ALTER TABLE {schema}.{table} RENAME TO {new_name}"
     finite_floats_only: bool = False
+    concurrent_loads: bool = True
 
     def table(self, name: str) -> str:
         """The table's name in SQL."""
@@ -53,20 +63,33 @@ class Database:
         return f"{self.schema}.{name}"
 
 
+class _Bin(NamedTuple):
+    """The least and greatest value of some rows, and their number."""
+
+    low: int
+    high: int
+    rows: int
+
+
 def read_query(
-    spark: SparkSession, database: Database, query: str, split_by: str | None = None
+    spark: SparkSession,
+    database: Database,
+    query: str,
+    split_by: str | None = None,
+    split_table: str | None = None,
 ) -> DataFrame:
     """Have the database evaluate ``query``, in which ``{schema}`` stands for its schema.
 
-    With ``split_by``, an integer column of the result, each connection fetches the rows that leave
-    one remainder. Together they fetch every row once, nulls included, and unlike ranges they stay
-    even when ids cluster or have outliers.
+    With ``split_by``, an integer column of the result, each connection fetches one range of it,
+    which an index can serve, and one more fetches the nulls. The ranges hold about equally many
+    rows even when ids cluster or have outliers. Naming the ``split_table`` that the column comes
+    from spares evaluating the query just to find them.
     """
-    subquery = f"({query.replace('{schema}', database.schema)}) AS query_result"
+    subquery = f"({query.replace('{schema}', database.schema)}\n) AS query_result"
     slices = None
     if split_by:
-        remainder = f"ABS(MOD(COALESCE({_quoted(split_by)}, 0), {database.connections}))"
-        slices = [f"{remainder} = {index}" for index in range(database.connections)]
+        source = database.table(split_table) if split_table else subquery
+        slices = _range_slices(spark, database, source, _quoted(split_by))
     properties = {"fetchsize": _ROWS_PER_REQUEST, **database.options}
     return spark.read.jdbc(database.url, subquery, predicates=slices, properties=properties)
 
@@ -80,16 +103,21 @@ def read_table(
 
 def count_rows(spark: SparkSession, database: Database, name: str) -> int:
     """The number of rows in a table, counted by the database."""
-    query = f"SELECT COUNT(*) AS row_count FROM {database.table(name)}"
-    return int(read_query(spark, database, query).first()[0])
+    with _turn_to_load(database), _connect(spark, database) as connection:
+        return _integers(connection, f"SELECT COUNT(*) FROM {database.table(name)}")[0][0]
 
 
 def replace_table(rows: DataFrame, database: Database, name: str) -> None:
-    """Replace ``<schema>.<name>`` with ``rows``, by way of the database's staging folder if any."""
+    """Replace ``<schema>.<name>`` with ``rows``, by way of the database's staging folder if any.
+
+    The rows are loaded into a table of their own, which then takes the old one's place in a single
+    transaction, so a failure at any point leaves the old table.
+    """
     if database.staging_dir:
         replace_table_staged(rows, database, name)
     else:
-        _insert_table(rows, database, name)
+        _insert_table(rows, database, _incoming(name))
+        _swap_tables(rows.sparkSession, database, name)
 
 
 def replace_table_staged(
@@ -97,12 +125,11 @@ def replace_table_staged(
 ) -> None:
     """Write all rows to a staging folder, then replace ``<schema>.<name>`` from there.
 
-    The rows are loaded into a table of their own, which then takes the old one's place in a single
-    transaction, so a failure at any point leaves the old table. Each load stages in a new folder,
+    As with :func:`replace_table`, a failure leaves the old table. Each load stages in a new folder,
     so nothing that a stopped load left behind can get in. ``staging_dir`` defaults to that of the
     database, and else to scratch space.
     """
-    spark, incoming = rows.sparkSession, f"{name}_incoming"
+    spark, incoming = rows.sparkSession, _incoming(name)
     staging_dir = staging_dir or database.staging_dir or scratch_root(spark)
     with filesystem.TemporaryFolder(spark, staging_dir, database.table(name)) as folder:
         if database.bulk_load:
@@ -111,20 +138,83 @@ def replace_table_staged(
             rows.write.mode("append").parquet(folder)
             staged = spark.read.schema(rows.schema).parquet(filesystem.literal_glob(folder))
             _insert_table(staged, database, incoming)
-    _swap_tables(spark, database, incoming, name)
+    _swap_tables(spark, database, name)
 
 
 def create_index(
     spark: SparkSession, database: Database, name: str, columns: Sequence[str]
 ) -> None:
-    """Index a table on the columns that the database will join it by."""
+    """Index a table on the columns that it will be joined or sliced by."""
     index = "_".join([name, "by", *columns])
     quoted = ", ".join(map(_quoted, columns))
     statement = f"CREATE INDEX {index} ON {database.table(name)} ({quoted})"
+    with _turn_to_load(database):
+        _execute(spark, database, statement)
+
+
+def _range_slices(spark: SparkSession, database: Database, source: str, column: str) -> list[str]:
+    """Conditions of which every value of ``column`` meets exactly one."""
+    with _connect(spark, database) as connection:
+        bins = _histogram(connection, source, column, 4 * database.connections)
+    total, before, starts = sum(part.rows for part in bins), 0, {}
+    for part in bins:
+        starts.setdefault((before + part.rows // 2) * database.connections // total, part.low)
+        before += part.rows
+    cuts = list(starts.values())[1:]
+    ranges = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
+    ends = [f"{column} < {cuts[0]}", f"{column} >= {cuts[-1]}"] if cuts else [f"{column} IS NOT NULL"]
+    return [*ranges, *ends, f"{column} IS NULL"]
+
+
+def _histogram(connection: JavaObject, source: str, column: str, parts: int) -> list[_Bin]:
+    """Bins in ascending order, each of a single value or of at most one of ``parts`` of the rows.
+
+    The database counts the values in bins of equal width, and again within any that is too full.
+    """
+
+    def bins(condition: str, number: str) -> list[_Bin]:
+        binned = f"SELECT {column} AS v, {number} AS bin_no FROM {source} WHERE {condition}"
+        query = f"SELECT MIN(v), MAX(v), COUNT(*) FROM ({binned}) AS binned GROUP BY bin_no"
+        return [_Bin(*row) for row in _integers(connection, query)]
+
+    pending, settled = bins(f"{column} IS NOT NULL", "0"), []
+    limit = sum(part.rows for part in pending) / parts
+    for part in pending:
+        if part.rows <= limit or part.low == part.high:
+            settled.append(part)
+        else:
+            width = (part.high - part.low) // _HISTOGRAM_BINS + 1
+            number = f"FLOOR({column} / {width} - ({part.low // width}))"
+            pending += bins(f"{column} BETWEEN {part.low} AND {part.high}", number)
+    return sorted(settled)
+
+
+def _integers(connection: JavaObject, query: str) -> list[list[int]]:
+    """The few rows of a query whose columns are all integers."""
+    with closing(connection.createStatement()) as statement:
+        found, rows = statement.executeQuery(query), []
+        columns = range(1, found.getMetaData().getColumnCount() + 1)
+        while found.next():
+            rows.append([found.getLong(column) for column in columns])
+    return rows
+
+
+def _execute(spark: SparkSession, database: Database, statement: str) -> None:
     with _connect(spark, database) as connection:
         connection.createStatement().execute(statement)
 
 
+def _incoming(name: str) -> str:
+    return f"{name}_incoming"
+
+
+def _turn_to_load(database: Database) -> AbstractContextManager:
+    """Makes threads take turns in a database that cannot have several loads at once."""
+    if database.concurrent_loads:
+        return nullcontext()
+    return _load_locks.setdefault(database.url, RLock())
+
+
 def _insert_table(rows: DataFrame, database: Database, name: str) -> None:
     """Have the executors insert the rows into a new table, and check that each arrived once.
 
@@ -149,14 +239,15 @@ def _bulk_load_table(rows: DataFrame, database: Database, name: str, folder: str
     names = {"schema": database.schema, "table": name, "folder": location}
     files = filesystem.visible_children(rows.sparkSession, folder)
     statements = {database.bulk_load.format(**names, file=f"{location}/{file}") for file in files}
-    with _connect(rows.sparkSession, database) as connection:
-        for statement in sorted(statements):
-            connection.createStatement().execute(statement)
+    connections = database.connections if database.concurrent_loads else 1
+    with _turn_to_load(database), ThreadPoolExecutor(connections) as pool:
+        list(pool.map(partial(_execute, rows.sparkSession, database), sorted(statements)))
 
 
-def _swap_tables(spark: SparkSession, database: Database, incoming: str, name: str) -> None:
-    statements = [database.rename.format(schema=database.schema, table=incoming, new_name=name)]
-    with _connect(spark, database) as connection:
+def _swap_tables(spark: SparkSession, database: Database, name: str) -> None:
+    names = {"schema": database.schema, "table": _incoming(name), "new_name": name}
+    statements = [database.rename.format(**names)]
+    with _turn_to_load(database), _connect(spark, database) as connection:
         if _table_exists(connection, database.table(name)):
             statements.insert(0, f"DROP TABLE {database.table(name)}")
         connection.setAutoCommit(False)
@@ -187,7 +278,8 @@ def _overwrite(rows: DataFrame, database: Database, name: str) -> None:
         "dbtable": database.table(name),
     }
     writer = _storable(rows, database).write.format(database.connector)
-    writer.options(**options).mode("overwrite").save()
+    with _turn_to_load(database):
+        writer.options(**options).mode("overwrite").save()
 
 
 def _quoted(column: str) -> str:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -14,6 +15,7 @@ from pitwall.specs import TABLE_SCHEMAS
 Tables = Mapping[str, DataFrame]
 
 _SUFFIX = ".parquet"
+_OUTGOING, _REPLACED = "_outgoing", "_replaced"
 
 
 class Lake(Mapping[str, DataFrame]):
@@ -40,8 +42,9 @@ class Lake(Mapping[str, DataFrame]):
         return path + _SUFFIX if filesystem.exists(self.spark, path + _SUFFIX) else path
 
     def __getitem__(self, name: str) -> DataFrame:
-        path = self.path(name)
-        if not filesystem.exists(self.spark, path):
+        places = (self.path(name), f"{self.root}/{_OUTGOING}/{name}")
+        path = next((place for place in places if filesystem.exists(self.spark, place)), None)
+        if path is None:
             raise KeyError(f"No table {name} in {self.root}")
         reader = self.spark.read
         if name in self.schemas:
@@ -51,30 +54,59 @@ class Lake(Mapping[str, DataFrame]):
     def __iter__(self) -> Iterator[str]:
         children = filesystem.visible_children(self.spark, self.root)
         names = {child.removesuffix(_SUFFIX) for child in children if self._is_table(child)}
+        names.update(filesystem.visible_children(self.spark, f"{self.root}/{_OUTGOING}"))
         return iter(sorted(names))
 
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the table with ``rows`` and return it as stored. Other tables are untouched."""
-        path = self.path(name)
-        rows.write.mode("overwrite").parquet(path)
+        """Replace the table with ``rows`` and return it as stored. Other tables are untouched.
+
+        The rows are written beside the table, which they may therefore read, and take its place by
+        renaming. A stop at any point leaves the old table readable. Afterwards it is listed by
+        :meth:`superseded_paths`.
+        """
+        path, outgoing = self.path(name), f"{self.root}/{_OUTGOING}/{name}"
+        with filesystem.TemporaryFolder(self.spark, self.root, "_incoming") as incoming:
+            rows.write.parquet(f"{incoming}/table")
+            if filesystem.exists(self.spark, path):
+                self._retire(name)
+                filesystem.move(self.spark, path, outgoing)
+            filesystem.move(self.spark, f"{incoming}/table", path)
+            self._retire(name)
+        self.spark.catalog.refreshByPath(path)
         return self.spark.read.schema(rows.schema).parquet(filesystem.literal_glob(path))
 
+    def superseded_paths(self) -> list[str]:
+        """The earlier versions of replaced tables, for a retention policy to expire."""
+        folder = f"{self.root}/{_REPLACED}"
+        return [f"{folder}/{name}" for name in filesystem.visible_children(self.spark, folder)]
+
+    def sql_session(self, names: Iterable[str] | None = None) -> SparkSession:
+        """A session with the same settings, whose only views are the named tables, or all of them.
+
+        Being its own, it neither sees nor disturbs the views of another lake or of the caller.
+        """
+        session, settings = self.spark.newSession(), self.spark.conf.getAll
+        for key, value in settings.items() - session.conf.getAll.items():
+            session.conf.set(key, value)
+        tables = Lake(session, self.root, self.schemas)
+        for name in self if names is None else names:
+            tables[name].createTempView(f"`{name}`")
+        return session
+
+    def _retire(self, name: str) -> None:
+        outgoing = f"{self.root}/{_OUTGOING}/{name}"
+        if filesystem.exists(self.spark, outgoing):
+            version = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+            filesystem.move(self.spark, outgoing, f"{self.root}/{_REPLACED}/{version}")
+
     def _is_table(self, child: str) -> bool:
         path = f"{self.root}/{child}"
         return child.endswith(_SUFFIX) or filesystem.holds_file(self.spark, path, _SUFFIX)
 
 
-def register_views(tables: Tables) -> list[str]:
-    """Expose each table to ``spark.sql`` under its own name, and return the names."""
-    names = list(tables)
-    for name in names:
-        tables[name].createOrReplaceTempView(f"`{name}`")
-    return names
-
-
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """The named tables of a lake folder, in the order given."""
     lake = Lake(spark, data_dir)

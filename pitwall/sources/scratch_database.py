@@ -38,6 +38,7 @@ def embedded_database(path: str, schema: str) -> Database:
         bulk_load=_DERBY_IMPORT,
         rename="RENAME TABLE {schema}.{table} TO {new_name}",
         finite_floats_only=True,
+        concurrent_loads=False,
     )
 
 

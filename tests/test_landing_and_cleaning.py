@@ -8,14 +8,14 @@ from datetime import date
 import pytest
 from pyspark.errors import PythonException
 
-from pitwall.plans.batch import run_batch
+from pitwall.plans.batch import run_batch, run_through_database
 from pitwall.plans.cleaning import UnknownDatasetError, clean_raw_zone, clean_table
 from pitwall.plans.landing import discover_datasets, land_files, land_objects
 from pitwall.quality.raw_files import QUARANTINE_TABLE, validate_files
 from pitwall.sources import jdbc
 from pitwall.sources.lake import Lake
 from pitwall.sources.object_store import list_objects, read_objects
-from pitwall.sources.raw_zone import read_dataset
+from pitwall.sources.raw_zone import read_dataset, stream_dataset
 from pitwall.sources.records import parse_objects
 from pitwall.sources.scratch_database import embedded_database
 from pitwall.specs import SPECS, Field, Layout, TableSpec
@@ -83,6 +83,7 @@ LEAP_DAY = date(2024, 2, 29)
 FILE_CASES = {
     "header of any names": (Layout.CSV_WITH_HEADER, "x,y\n1,a,2024-02-29", [(1, "a", LEAP_DAY)]),
     "header repeated": (Layout.CSV_WITH_HEADER, "n,t\nn,t\n", [(None, "t", None)]),
+    "blank header": (Layout.CSV_WITH_HEADER, "\n1\n2", [(1, None, None), (2, None, None)]),
     "header as data": (Layout.CSV, "n,t,d\r\n\r\n2\r\n", [(None, "t", None), (2, None, None)]),
     "bad cells": (
         Layout.CSV,
@@ -101,6 +102,17 @@ FILE_CASES = {
         '\N{BYTE ORDER MARK}[\n{"n": "\\\\N", "t": 1.50},\n5, null, {"n": 2}\n]',
         [(None, "1.50", None), NOTHING, NOTHING, (2, None, None)],
     ),
+    "lines that close a frame": (
+        Layout.JSON_LINES,
+        '{"n": 1},null] junk\n{"n": 1},{"n": 2}\n{"n": 1}]',
+        [NOTHING] * 3,
+    ),
+    "array that closes a frame": (Layout.JSON_ARRAY, '[{"n": 1}],null] junk', [NOTHING]),
+    "objects in strings": (
+        Layout.JSON_ARRAY,
+        r'''["{\"n\": 5}", " \u007b\"n\": 5}", {"t": "{\"n\": \"{\"}"}, {"t": ["{"]}]''',
+        [NOTHING, NOTHING, (None, '{"n": "{"}', None), (None, '["{"]', None)],
+    ),
     "array cut off": (Layout.JSON_ARRAY, '[{"n": 1}, {"n": 2}', [NOTHING]),
     "empty array": (Layout.JSON_ARRAY, "[]\n", []),
 }
@@ -122,6 +134,49 @@ def test_a_large_file_is_split_and_loses_only_its_header(spark, tmp_path):
         assert_rows(things.select("number"), [(n,) for n in range(1, 5_001)])
 
 
+def test_only_plain_numbers_are_floats(spark, tmp_path):
+    spec = TableSpec("things", Layout.CSV, (Field("x", "x", "float"),))
+    text = "12d\n68F\n0x1p3\nNaN\nInf\n-1.5\n 2e1 \n.5"
+    expected = [(None,)] * 5 + [(-1.5,), (20.0,), (0.5,)]
+    assert_rows(read_dataset(spark, write_files(tmp_path, {"things": text}), spec), expected)
+    objects = frame(spark, "source_objects", [source_object("things", text)])
+    assert_rows(parse_objects(objects, spec), expected)
+
+
+@pytest.mark.parametrize("key", ["things/deep/a.csv._COPYING_", "things._COPYING_"])
+def test_a_file_that_spark_would_pass_over_is_read_or_refused(spark, tmp_path, key):
+    root = write_files(tmp_path, {key: "1", "things/b.csv": "2", "things/.c._COPYING_": "3"})
+    assert_rows(read_dataset(spark, root, spec_of(Layout.CSV)).select("number"), [(1,), (2,)])
+    with pytest.raises(ValueError, match=f"cannot see 1 file.* such as .*/{key}"):
+        stream_dataset(spark, root, spec_of(Layout.CSV))
+
+
+def test_a_large_delivered_file_is_read_in_pieces_that_keep_their_place(spark, tmp_path):
+    lines = ["header", *(f"{n},é" if n % 7 else "" for n in range(1, 300)), "300," + "x" * 900, "301"]
+    text = "".join(line + ("\n", "\r\n")[n % 2] for n, line in enumerate(lines)).rstrip()
+    objects = read_objects(spark, write_files(tmp_path, {"races.csv": text}), "races", piece_bytes=64)
+    assert objects.count() > 30
+    placed = parse_objects(objects, SPECS["races"], ["record_no"]).select("record_no", "race_id")
+    assert_rows(placed, [(n, n) for n, line in enumerate(lines) if n and line])
+    report = validate_files(objects, Lake(spark, str(tmp_path / "reports")))
+    assert_rows(report.select("object_key", "records"), [("races.csv", placed.count())])
+
+
+def test_the_error_counts_the_unknown_datasets_that_it_does_not_name(spark, tmp_path):
+    raw = write_files(tmp_path, {f"other{n:02}": "" for n in range(23)})
+    with pytest.raises(UnknownDatasetError, match="23 dataset.*other19 and 3 more"):
+        clean_raw_zone(spark, raw, str(tmp_path / "processed"))
+
+
+def test_a_missing_dataset_empties_the_fact_instead_of_using_an_old_copy(spark, tmp_path):
+    databases = [embedded_database(str(tmp_path / name), name) for name in ("racing", "marts")]
+    without_drivers = {key: text for key, text in ONE_RACE.items() if key != "drivers.json"}
+    for run, (files, expected) in enumerate([(ONE_RACE, [ONE_WIN]), (without_drivers, [])]):
+        source, zones = write_files(tmp_path / f"source{run}", files), f"{tmp_path}/zones{run}"
+        run_through_database(spark, source, f"{zones}/raw", f"{zones}/processed", *databases)
+        assert_rows(jdbc.read_table(spark, databases[1], "fact_races_results"), expected)
+
+
 def test_both_spellings_of_the_fastest_lap_are_read(spark, tmp_path):
     lines = '{"fastesLap":1,"fastestLap":9}\n{"fastestLap":2}\n{"fastesLap":"x","fastestLap":3}'
     results = read_dataset(spark, write_files(tmp_path, {"results.json": lines}), SPECS["results"])

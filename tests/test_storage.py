@@ -8,12 +8,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall import scratch
+from pitwall import filesystem, scratch
 from pitwall.concurrency import run_for_each
 from pitwall.filesystem import exists
-from pitwall.sources.lake import Lake, register_views
+from pitwall.sources.lake import Lake
 from pitwall.sources.versioned import AppendLog, KeyedTable
-from tests.support import assert_rows, write_files
+from tests.support import assert_rows, rows_scanned, session_settings, write_files
 
 SCHEMA = "key int, value int"
 
@@ -51,12 +51,40 @@ def test_replacing_a_table_leaves_the_others(spark, tmp_path):
     assert {name: table.count() for name, table in lake.items()} == {"a": 1, "b": 2}
 
 
-def test_only_parquet_tables_become_views(spark, tmp_path):
-    assert register_views(Lake(spark, str(tmp_path / "missing"))) == []
+def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    lake.replace("a", spark.range(2))
+    with pytest.raises(Exception, match="lost the disk"):
+        lake.replace("a", spark.range(8).selectExpr("if(id = 7, raise_error('lost the disk'), id) id"))
+    assert_rows(lake["a"], [(0,), (1,)])
+    assert_rows(lake.replace("a", lake["a"].where("id > 0")), [(1,)])
+    assert [spark.read.parquet(path).count() for path in lake.superseded_paths()] == [2]
+
+
+@pytest.mark.parametrize("moves_before_the_stop", [0, 1, 2])
+def test_a_table_stays_readable_wherever_a_swap_stops(
+    spark, tmp_path, monkeypatch, moves_before_the_stop
+):
+    lake = Lake(spark, str(tmp_path))
+    lake.replace("a", spark.range(1))
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        moves = iter([filesystem.move] * moves_before_the_stop)
+        patch.setattr(filesystem, "move", lambda *arguments: next(moves)(*arguments))
+        lake.replace("a", spark.range(2))
+    assert [table.count() for table in lake.values()] == [2 if moves_before_the_stop == 2 else 1]
+    assert lake.replace("a", spark.range(3)).count() == lake["a"].count() == 3
+
+
+def test_a_sql_session_sees_its_lakes_parquet_tables_and_nothing_else(spark, tmp_path):
     lake = Lake(spark, write_files(tmp_path, {"notes.txt": "", "logs/a.txt": "", ".index": ""}))
     lake.replace("lap counts", spark.range(4))
-    assert register_views(lake) == ["lap counts"]
-    assert spark.sql("SELECT * FROM `lap counts`").count() == 4
+    with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        session = lake.sql_session()
+    counted = session.sql("SELECT count(*), current_timezone() FROM `lap counts`")
+    assert_rows(counted, [(4, "Asia/Tokyo")])
+    assert [view.viewName for view in session.sql("SHOW VIEWS").collect()] == ["lap counts"]
+    for other in (spark, Lake(spark, str(tmp_path / "missing")).sql_session()):
+        assert other.sql("SHOW VIEWS").isEmpty()
 
 
 @pytest.mark.parametrize("name", ["", ".", "..", "../other", "a/b", "_hidden"])
@@ -114,4 +142,19 @@ def test_many_commits_are_folded_without_changing_the_table(spark, tmp_path):
     assert_rows(table.read(), expected.items())
     layers_read = {Path(file).parent.name for file in table.read().inputFiles()}
     superseded = {Path(path).name for path in table.superseded_paths()}
-    assert len(layers_read) == 5 and len(superseded) == 15 and not layers_read & superseded
+    assert len(layers_read) == 4 and len(superseded) == 16 and not layers_read & superseded
+
+
+def test_a_lookup_reads_no_more_when_other_keys_have_ten_times_the_history(spark, tmp_path):
+    schema, key = "race_id string, driver_id string, lap string", ["race_id", "driver_id", "lap"]
+    wanted = spark.createDataFrame([("1", "3", "7"), ("new", "1", "1"), ("95", "2", "2")], schema)
+
+    def scanned(races):
+        table = KeyedTable(spark, str(tmp_path / str(races)), schema, key)
+        laps = (f"id % {races} race_id", f"id div {races} % 20 driver_id", f"id div {20 * races} lap")
+        table.commit(0, spark.range(races * 1_000).selectExpr(*laps))
+        assert table.lookup(wanted).count() == 2
+        return rows_scanned(table.lookup(wanted))
+
+    small, large = scanned(100), scanned(1_000)
+    assert 0 < small <= 10_000 and large <= 10_000

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
 
-from pitwall.plans.catalogue import QueryFailed, materialize_queries
+from pitwall.plans.catalogue import RESULTS_FACT_SQL, QueryFailed, materialize_queries
 from pitwall.plans.deliveries import DeliveredTable
 from pitwall.plans.facts import results_fact
 from pitwall.plans.incremental_fact import IncrementalFact
+from pitwall.plans.stages import scan_parquet_views
 from pitwall.plans.warehouse import DatabaseQuery, load_warehouse
 from pitwall.sources import jdbc
 from pitwall.sources.lake import Lake
@@ -28,6 +30,7 @@ from tests.support import (
     session_settings,
     source_object,
     table,
+    write_lake,
 )
 
 TEXTS = [None, "", "\\N", " padded ", 'a "b", c', '"', "two\r\nlines", "é😀", "long " * 20_000]
@@ -76,6 +79,32 @@ def test_a_failure_while_staging_leaves_the_old_table(spark, database, tmp_path)
     assert_rows(jdbc.read_table(spark, database, "numbers"), [(5,)])
 
 
+def test_a_failing_direct_load_leaves_the_old_table(spark, database):
+    direct = replace(database, staging_dir=None)
+    jdbc.replace_table(spark.range(2), direct, "numbers")
+    failing = spark.range(8).select(F.expr("if(id = 7, raise_error('no space'), id) AS id"))
+    with pytest.raises(Exception, match="no space"):
+        jdbc.replace_table(failing, direct, "numbers")
+    assert_rows(jdbc.read_table(spark, direct, "numbers"), [(0,), (1,)])
+
+
+def test_range_slices_are_even_despite_clusters_and_outliers(spark, database):
+    ids = [None, -(2**63), 2**63 - 1, *range(3_000), *range(2**62, 2**62 + 1_000)]
+    jdbc.replace_table(spark.createDataFrame([(n,) for n in ids], "id bigint"), database, "ids")
+    read = jdbc.read_table(spark, database, "ids", split_by="id")
+    assert_rows(read, [(n,) for n in ids])
+    sizes = sorted(row["count"] for row in read.groupBy(F.spark_partition_id()).count().collect())
+    assert sizes[0] == 1 and sizes[1:] == pytest.approx([1_000] * 4, abs=100)
+
+
+def test_staged_files_are_loaded_side_by_side_where_the_database_allows(spark, database, monkeypatch):
+    together = Barrier(database.connections, timeout=60)
+    monkeypatch.setattr(jdbc, "_execute", lambda *statement: together.wait())
+    rows = spark.range(0, 80, 1, 2 * database.connections)
+    jdbc.replace_table(rows, replace(database, concurrent_loads=True), "numbers")
+    assert not together.broken
+
+
 def test_rows_inserted_twice_by_a_repeated_task_are_noticed(spark, database, monkeypatch):
     overwrite, attempts = jdbc._overwrite, []
 
@@ -100,7 +129,7 @@ def test_rows_inserted_twice_by_a_repeated_task_are_noticed(spark, database, mon
 def test_an_error_is_raised_and_leaves_the_old_table(spark, database, sql, changes):
     jdbc.replace_table(spark.range(2), database, "numbers")
     target = replace(database, **changes)
-    with pytest.raises(Exception, match="(?i)absent"):
+    with pytest.raises(QueryFailed, match="(?is)Query numbers failed.*absent"):
         load_warehouse(spark, database, target, {"numbers": DatabaseQuery(sql)})
     assert_rows(jdbc.read_table(spark, database, "numbers"), [(0,), (1,)])
 
@@ -134,6 +163,26 @@ def test_a_failing_query_is_named_and_stops_the_catalogue(spark, database, sampl
     assert_rows(jdbc.read_table(spark, database, "seasons"), rows_of(target["seasons"]))
 
 
+@pytest.mark.parametrize("query", [RESULTS_FACT_SQL, results_fact], ids=["SQL", "DataFrame"])
+@pytest.mark.parametrize("speed", ["12d", "0x1p3", "NaN", "inf"])
+def test_a_junk_speed_fails_the_fact_and_leaves_the_stored_one(spark, tmp_path, query, speed):
+    results = [row | {"fastest_lap_speed": speed} for row in HISTORY["results"]]
+    lake = Lake(spark, write_lake(tmp_path, **HISTORY | {"results": results}))
+    marts = Lake(spark, str(tmp_path / "_marts"))
+    marts.replace("fact", spark.range(1))
+    with pytest.raises(QueryFailed, match="is not a number"):
+        materialize_queries({"fact": query}, lake, marts)
+    assert_rows(marts["fact"], [(0,)])
+
+
+def test_a_missing_lake_has_no_views_even_after_another_lake(spark, sample_dir, tmp_path):
+    catalogue, marts = {"seasons": "SELECT year FROM races"}, Lake(spark, str(tmp_path))
+    materialize_queries(catalogue, Lake(spark, sample_dir), marts)
+    with pytest.raises(QueryFailed, match="TABLE_OR_VIEW_NOT_FOUND"):
+        materialize_queries(catalogue, Lake(spark, str(tmp_path / "missing")), marts)
+    assert_rows(scan_parquet_views(spark, str(tmp_path / "missing")), [])
+
+
 def test_the_last_delivered_row_wins_and_merging_again_changes_nothing(spark, tmp_path):
     files = [
         source_object("results/z.json", '{"resultId": 1, "laps": 1}', minutes=0),
