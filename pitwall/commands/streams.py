@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from argparse import Namespace
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -10,14 +12,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pitwall.commands.arguments import Commands
 from pitwall.sources.lake import Lake
 from pitwall.sources.raw_zone import stream_dataset
-from pitwall.specs import DELIVERY_SCHEMA, ENTRY_KEY, LAP_KEY, SPECS
+from pitwall.specs import DELIVERY_SCHEMA, ENTRY_KEY, FEED_SCHEMA, LAP_KEY, SPECS
 from pitwall.streaming import runtime
 from pitwall.streaming.archive import RecordArchive
+from pitwall.streaming.broker import FolderTopic, KafkaTopic, Topic, TopicConsumer, publish_to_topic
 from pitwall.streaming.consumer import LapStore
-from pitwall.streaming.live_fact import results_fact_stream
+from pitwall.streaming.live_fact import LiveFact
 from pitwall.streaming.live_table import LiveTable
 from pitwall.streaming.monitoring import DriverSessions, LapChanges, MissingLaps, WindowTraffic
-from pitwall.streaming.producer import MessageStream, append_files_to_feed
+from pitwall.streaming.producer import MessageStream
 from pitwall.streaming.race_tables import EnrichedLaps, Leaderboard, PersonalBests
 
 _JOBS = {
@@ -42,9 +45,16 @@ def _job(spark: SparkSession, args: Namespace) -> LiveTable | LapStore | RecordA
     return job_type(spark, args.location)
 
 
-def _feed(spark: SparkSession, args: Namespace) -> None:
-    """Append the lines of lap CSV files to a feed table."""
-    append_files_to_feed(spark, args.files, args.feed)
+def _topic(args: Namespace) -> Topic:
+    if args.broker.endswith(".json"):
+        return KafkaTopic(args.topic, json.loads(Path(args.broker).read_text(encoding="utf-8")))
+    return FolderTopic(args.topic, args.broker)
+
+
+def _publish_files(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Publish the lap CSV files that land in a folder to a named stream."""
+    stream = MessageStream(spark, args.streams, args.name)
+    return stream.publish_files(args.folder, args.partition_by, args.cap, args.every)
 
 
 def _publish(spark: SparkSession, args: Namespace) -> StreamingQuery:
@@ -59,6 +69,22 @@ def _consume(spark: SparkSession, args: Namespace) -> StreamingQuery:
     return LapStore(spark, args.location, args.key).start_from_messages(messages, args.every)
 
 
+def _publish_topic(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Publish a feed table to a topic. BROKER is a folder, or a JSON file of Kafka options."""
+    feed = runtime.read_stream(spark, args.feed, FEED_SCHEMA)
+    return publish_to_topic(feed, _topic(args), args.location, args.partition_by, args.every)
+
+
+def _consume_topic(spark: SparkSession, args: Namespace) -> StreamingQuery:
+    """Keep the latest message of each key from a topic; see publish-topic for BROKER."""
+    return TopicConsumer(spark, args.location, args.key).start(_topic(args), args.every)
+
+
+def _replay(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store the good records that failed deliveries kept out of the latest-laps table."""
+    return LapStore(spark, args.location, args.key).replay().groupBy("outcome").count()
+
+
 def _follow(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Maintain a live table from a folder of deliveries."""
     deliveries = runtime.read_stream(spark, args.deliveries, DELIVERY_SCHEMA)
@@ -78,27 +104,31 @@ def _watch(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 def _grow_fact(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Append fact rows to LOCATION/table as files of results and qualifying rows arrive."""
-    rows = results_fact_stream(Lake(spark, args.tables))
-    return runtime.append_to_table(rows, args.location, args.every)
+    return LiveFact(Lake(spark, args.tables), args.location).start(args.every)
 
 
 def register(commands: Commands) -> None:
     """Declare the commands and their arguments."""
-    commands.add("feed", _feed, "files", "feed")
     publish = commands.add("publish", _publish, "feed", "streams", "name")
-    publish.add_argument("--partition-by", nargs="+", default=ENTRY_KEY)
-    publish.add_argument("--cap", type=int, help="publish only the first so many lines")
+    files = commands.add("publish-files", _publish_files, "folder", "streams", "name")
     consume = commands.add("consume", _consume, "streams", "name", "location")
+    to_topic = commands.add("publish-topic", _publish_topic, "feed", "broker", "topic", "location")
+    from_topic = commands.add("consume-topic", _consume_topic, "broker", "topic", "location")
+    replay = commands.add("replay", _replay, "location")
     follow = commands.add("follow", _follow, "deliveries", "location")
     show = commands.add("show", _show, "location")
     watch = commands.add("watch", _watch, "raw", "location")
     watch.add_argument("dataset", choices=SPECS)
     grow_fact = commands.add("grow-fact", _grow_fact, "tables", "location")
 
+    for command in (publish, files):
+        command.add_argument("--cap", type=int, help="publish only the first so many lines")
+    for command in (publish, files, to_topic):
+        command.add_argument("--partition-by", nargs="+", default=ENTRY_KEY)
     for command in (follow, show):
         command.add_argument("job", choices=_JOBS)
         command.add_argument("--tables", default=".", help="the clean tables, for enriched-laps")
-    for command in (consume, follow, show):
+    for command in (consume, from_topic, replay, follow, show):
         command.add_argument("--key", nargs="+", default=LAP_KEY, help="the key of latest-laps")
-    for command in (publish, consume, follow, watch, grow_fact):
+    for command in (publish, files, consume, to_topic, from_topic, follow, watch, grow_fact):
         command.add_argument("--every", help="keep running at this interval, such as '30 seconds'")

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.functions.messages import MESSAGE_FIELDS, to_base64
-from pitwall.sources.versioned import AppendLog, KeyedTable
+from pitwall.sources.versioned import KeyedTable
 from pitwall.specs import LAP_KEY
 from pitwall.streaming import runtime
-from pitwall.streaming.deliveries import STREAM_ORDER, decode_records
+from pitwall.streaming.deliveries import STREAM_ORDER, decode_data, decode_records
 from pitwall.streaming.producer import to_deliveries
 
+_AFTER_FAILURE = "after_failure"
+
 
 class LapStore:
     """A keyed table of messages, in which a later message replaces an earlier one whole.
@@ -34,15 +36,15 @@ class LapStore:
         place = "delivery_id bigint, record_index int"
         texts = ", ".join(f"`{name}` string" for name in [*self.fields, "message"])
         self.table = KeyedTable(spark, f"{location}/laps", f"{texts}, {place}", key)
-        self.unstored = AppendLog(
-            spark, f"{location}/unstored", f"{place}, reason string, data string"
+        self.unstored = KeyedTable(
+            spark, f"{location}/unstored", f"{place}, reason string, data string", STREAM_ORDER
         )
 
     def start(self, deliveries: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Store a stream of deliveries. A delivery fails from its first bad record on."""
 
         def update(records: DataFrame, batch_id: int) -> None:
-            self._store(_fail_rest_of_delivery(records), batch_id)
+            self._store(_fail_rest_of_delivery(records))
 
         return runtime.for_each_batch(self._decode(deliveries), update, self.location, interval)
 
@@ -56,7 +58,7 @@ class LapStore:
             # Unlike a record's place in its list, this offset does not depend on the batching.
             offset = F.col("line_no") - F.col("delivery_id")
             with runtime.cached(records.withColumn("record_index", offset)) as placed:
-                self._store(placed, batch_id)
+                self._store(placed)
 
         return runtime.checkpointed(messages, self.location, interval).foreachBatch(update).start()
 
@@ -64,6 +66,31 @@ class LapStore:
         """The fields of the latest message of each key."""
         return self.table.read().select(*self.fields)
 
+    def replay(self) -> DataFrame:
+        """Store the good records that failed deliveries left behind. Stop the consumer first.
+
+        Each keeps its place in the stream, so it never replaces a later one. Bad records stay in
+        ``unstored``, and the others leave it only once they are stored, so a stopped replay can be
+        repeated. Returns the table with each row's place and ``outcome``: ``added``, ``replaced``
+        or ``kept``.
+        """
+        version, key = self.table.next_version, self.table.key
+        waiting = self.unstored.read().where(F.col("reason") == _AFTER_FAILURE)
+        with runtime.cached(decode_data(waiting, self.fields)) as recovered:
+            self.table.upsert(version, recovered, STREAM_ORDER)
+        self.unstored.commit(self.unstored.next_version, waiting.limit(0), clear=waiting)
+
+        place, touched = F.struct(*STREAM_ORDER), self.table.keys_written(since=version)
+        old = self.table.lookup(touched, before=version).select(*key, place.alias("_old_place"))
+        changes = touched.join(old, key, "left").withColumn("_touched", F.lit(True))
+        outcome = (
+            F.when(F.isnull("_touched") | (F.col("_old_place") == place), "kept")
+            .when(F.isnull("_old_place"), "added")
+            .otherwise("replaced")
+        )
+        replayed = self.table.read().join(changes, key, "left")
+        return replayed.select(*self.fields, *STREAM_ORDER, outcome.alias("outcome"))
+
     def failed_deliveries(self) -> DataFrame:
         """Where and why each delivery first failed, and how many of its records are unstored."""
         return (
@@ -88,11 +115,13 @@ class LapStore:
             fault = fault.when(F.col(name).isNull() | (F.col(name) == ""), "missing_key")
         return fault
 
-    def _store(self, records: DataFrame, batch_id: int) -> None:
+    def _store(self, records: DataFrame) -> None:
+        """Both writes can be repeated, so they need no batch id and can alternate with replays."""
         is_good = F.col("reason").isNull()
         data = F.coalesce("data", to_base64(F.col("message")))
-        self.unstored.commit(batch_id, records.where(~is_good).withColumn("data", data))
-        self.table.upsert(batch_id, records.where(is_good), STREAM_ORDER)
+        aside = records.where(~is_good).withColumn("data", data)
+        self.unstored.commit(self.unstored.next_version, aside)
+        self.table.upsert(self.table.next_version, records.where(is_good), STREAM_ORDER)
 
 
 def _fail_rest_of_delivery(records: DataFrame) -> DataFrame:
@@ -104,5 +133,5 @@ def _fail_rest_of_delivery(records: DataFrame) -> DataFrame:
     )
     is_behind = F.col("record_index") > F.col("failed_at")
     return records.join(failures, "delivery_id", "left").withColumn(
-        "reason", F.coalesce(reason, F.when(is_behind, "after_failure"))
+        "reason", F.coalesce(reason, F.when(is_behind, _AFTER_FAILURE))
     )

@@ -31,10 +31,14 @@ def decode_records(deliveries: DataFrame, fields: Sequence[str] = MESSAGE_FIELDS
     The status is ``ok`` or names the layer at which decoding failed: ``no_data``, ``bad_base64``,
     ``bad_utf8`` or ``bad_json``. Only a record that is ``ok`` has fields.
     """
+    return decode_data(explode_records(deliveries), fields)
+
+
+def decode_data(records: DataFrame, fields: Sequence[str] = MESSAGE_FIELDS) -> DataFrame:
+    """Like :func:`decode_records`, for rows that each hold one record's ``data``."""
     data, payload, parsed = F.col("data"), F.col("_payload"), F.col("_parsed")
-    records = with_column_once(
-        explode_records(deliveries), "_payload", from_base64(data).cast("string")
-    ).withColumn("message", F.try_validate_utf8(payload))
+    records = with_column_once(records, "_payload", from_base64(data).cast("string"))
+    records = records.withColumn("message", F.try_validate_utf8(payload))
     records = with_column_once(records, "_parsed", parse_message(F.col("message"), fields))
     status = (
         F.when(parsed.isNotNull(), "ok")

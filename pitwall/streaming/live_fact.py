@@ -1,24 +1,65 @@
-"""The results fact as a stream, to be stored with ``runtime.append_to_table``."""
+"""The results fact, grown while results and qualifying rows arrive as streams."""
 
 from __future__ import annotations
 
-from collections import ChainMap
-
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from pitwall.plans.facts import results_fact
+from pitwall.operators.joins import matching
+from pitwall.plans import facts
+from pitwall.scratch import new_folder, scratch_scope
 from pitwall.sources.lake import Lake
+from pitwall.specs import ENTRY_KEY
 from pitwall.streaming import runtime
+from pitwall.streaming.file_log import FileLog
+
+_RESULT_COLUMNS = ("result_id", "constructor_id", "position", "laps", "fastest_lap_speed")
+_GROWING_DIMENSIONS = {"races": "race_id", "drivers": "driver_id", "constructors": "constructor_id"}
 
 
-def results_fact_stream(lake: Lake, max_files_per_batch: int | None = None) -> DataFrame:
-    """Fact rows as the files of ``results`` and ``qualifying`` arrive; other tables are fixed.
+class LiveFact:
+    """Appends fact rows to the table of ``location``; the lake's other tables are taken as fixed.
 
-    The two meet in a stream-stream join. It has no watermark, since either side may come first by
-    any length of time, and it emits each pair exactly once.
+    Results and qualifying rows meet in a stream-stream join on the entry, which no race or driver
+    dominates. It has no watermark, since either side may come first by any length of time, and it
+    emits each pair exactly once. The dimensions are joined to each batch of pairs afterwards.
     """
-    streams = {
-        name: runtime.stream_table(lake, name, max_files_per_batch)
-        for name in ("results", "qualifying")
-    }
-    return results_fact(ChainMap(streams, lake))
+
+    def __init__(self, lake: Lake, location: str) -> None:
+        self.lake = lake
+        self.location = location
+        self._log = FileLog(lake.spark, location)
+
+    def start(
+        self, interval: str | None = None, max_files_per_batch: int | None = None
+    ) -> StreamingQuery:
+        """Follow the files of both tables, from where the last run stopped."""
+        results, qualifying = (
+            runtime.stream_table(self.lake, name, max_files_per_batch)
+            for name in ("results", "qualifying")
+        )
+        pairs = facts.join_qualifying(results.select(*ENTRY_KEY, *_RESULT_COLUMNS), qualifying)
+        writer = runtime.checkpointed(pairs, self.location, interval)
+        return writer.foreachBatch(self._append).start()
+
+    def read(self) -> DataFrame:
+        """The fact so far."""
+        return self._log.read(facts.empty_results_fact(self.lake.spark).schema)
+
+    def with_dimensions(self, pairs: DataFrame) -> DataFrame:
+        """The fact rows of some pairs. Only the dimension rows that they name are shuffled."""
+        named = {
+            name: matching(self.lake[name], pairs.select(key))
+            for name, key in _GROWING_DIMENSIONS.items()
+        }
+        matches = facts.join_dimensions(pairs, named | {"circuits": self.lake["circuits"]})
+        return facts.to_fact_rows(matches)
+
+    def _append(self, pairs: DataFrame, batch_id: int) -> None:
+        # A stateful query runs without adaptive execution. Read back in the lake's own session, the
+        # pairs are joined with it, which cuts up the partitions of a hot race or driver.
+        with scratch_scope():
+            folder = new_folder(self.lake.spark, "pairs")
+            pairs.write.mode("append").parquet(folder)
+            stored = self.lake.spark.read.schema(pairs.schema).parquet(folder)
+            self._log.append(self.with_dimensions(stored), batch_id)

@@ -2,61 +2,48 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pitwall import filesystem
 from pitwall.functions.messages import MESSAGE_FIELDS, parse_line, to_base64, to_message
 from pitwall.functions.text import is_blank
-from pitwall.operators.ordered import count_before, with_running
 from pitwall.operators.rows import spread, with_column_once
+from pitwall.scratch import materialize, scratch_scope
+from pitwall.sources.raw_zone import SOURCE_KEY, stream_lines
 from pitwall.specs import ENTRY_KEY, FEED_SCHEMA
 from pitwall.streaming import runtime
+from pitwall.streaming.file_log import FileLog
 
 MESSAGE_SCHEMA = "line_no bigint, partition_key string, message string"
+ORIGIN_SCHEMA = f"{SOURCE_KEY} string, source_line bigint"
 
-
-def append_files_to_feed(spark: SparkSession, files_path: str, feed_path: str) -> None:
-    """Append the lines of CSV files to a feed table, numbered on from its last line.
-
-    Files follow each other in order of name, and lines keep their order within a file.
-    """
-    last_line_no = 0
-    if filesystem.exists(spark, feed_path):
-        feed = spark.read.schema(FEED_SCHEMA).parquet(feed_path)
-        last_line_no = feed.agg(F.max("line_no")).first()[0] or 0
-    # A task reads its piece of a file from front to back, so row ids rise in line order within it.
-    place = F.struct(
-        "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
-    )
-    lines = spark.read.text(files_path).select(
-        F.lit(0).alias("feed"), place.alias("place"), F.col("value").alias("line")
-    )
-    numbered = with_running(lines, ["feed"], ["place"], {"earlier": count_before()})
-    line_no = (F.col("earlier") + last_line_no + 1).alias("line_no")
-    numbered.select(line_no, "line").write.mode("append").parquet(feed_path)
+# Lines from files are numbered on from their batch's id times two to the power of this.
+_BATCH_BITS = 38
+_ALL_FILES = 2**31 - 1
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
-    """The ``line_no`` and the six text fields of each non-blank line."""
+    """The non-blank lines, with six text fields in place of ``line``."""
     line = F.col("line")
     parsed = with_column_once(feed.where(~is_blank(line)), "cells", parse_line(line))
-    return parsed.select("line_no", "cells.*")
+    return parsed.select(*feed.drop("line").columns, "cells.*")
 
 
-def to_messages(feed: DataFrame, partition_by: Sequence[str] = ENTRY_KEY) -> DataFrame:
+def to_messages(
+    feed: DataFrame, partition_by: Sequence[str] = ENTRY_KEY, fields: Sequence[str] = MESSAGE_FIELDS
+) -> DataFrame:
     """One JSON ``message`` per non-blank line, with a ``partition_key`` that is never null.
 
     The default key keeps one car's laps in order and still spreads a large race over all shards.
     """
     key_parts = (F.coalesce(name, F.lit("")) for name in partition_by)
     return parse_feed(feed).select(
-        "line_no",
+        *feed.drop("line").columns,
         F.concat_ws("/", *key_parts).alias("partition_key"),
-        to_message(F.struct(*MESSAGE_FIELDS)).alias("message"),
+        to_message(F.struct(*fields)).alias("message"),
     )
 
 
@@ -73,11 +60,17 @@ def to_deliveries(messages: DataFrame, batch_size: int = 500) -> DataFrame:
 
 
 class MessageStream:
-    """A named stream of messages, kept as an append-only Parquet table under ``root``."""
+    """A named stream of messages, kept as an append-only Parquet table under ``root``.
+
+    A stream has one producer, which reads either a feed table or a folder of files, and publishes
+    each line exactly once across restarts. With a ``cap`` it publishes only the first so many lines
+    of those that have arrived, for a trial run. ``line_no`` gives the order of the messages.
+    """
 
     def __init__(self, spark: SparkSession, root: str, name: str) -> None:
         self.spark = spark
         self.location = f"{root}/{name}"
+        self._log = FileLog(spark, self.location)
 
     def publish(
         self,
@@ -86,44 +79,78 @@ class MessageStream:
         cap: int | None = None,
         interval: str | None = None,
     ) -> StreamingQuery:
-        """Publish the lines of the feed table, each exactly once across restarts.
+        """Publish the lines of a feed table."""
+
+        def publish(lines: DataFrame, batch_id: int) -> None:
+            self._append(lines, batch_id, partition_by, cap)
+
+        # The first lines may be in any file, so a capped run takes all that are waiting at once.
+        files = None if cap is None else _ALL_FILES
+        feed = runtime.read_stream(self.spark, feed_path, FEED_SCHEMA, files)
+        return runtime.checkpointed(feed, self.location, interval).foreachBatch(publish).start()
+
+    def publish_files(
+        self,
+        folder: str,
+        partition_by: Sequence[str] = ENTRY_KEY,
+        cap: int | None = None,
+        interval: str | None = None,
+    ) -> StreamingQuery:
+        """Publish the CSV files that land under ``folder``, in the order of their lines.
 
-        With a ``cap``, the stream gets only the feed's first so many lines, for a trial run.
+        A file comes after all that were published before it landed, and files that are found
+        together go by name. Hidden files are skipped, and a file must be complete when it appears.
         """
-        feed = runtime.read_stream(self.spark, feed_path, FEED_SCHEMA)
-        feed = spread(feed, "line_no") if cap is None else self._first_lines(feed, feed_path, cap)
-        return runtime.append_to_table(to_messages(feed, partition_by), self.location, interval)
+
+        def publish(lines: DataFrame, batch_id: int) -> None:
+            with scratch_scope():
+                self._append(_numbered(lines, batch_id), batch_id, partition_by, cap)
+
+        files = stream_lines(self.spark, folder)
+        return runtime.checkpointed(files, self.location, interval).foreachBatch(publish).start()
 
     def read(self) -> DataFrame:
         """All messages published so far."""
-        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(runtime.table_path(self.location))
+        return self._log.read(MESSAGE_SCHEMA)
+
+    def read_with_origin(self) -> DataFrame:
+        """The messages, and for those from files the file's key and the line's place from 1."""
+        return self._log.read(f"{ORIGIN_SCHEMA}, {MESSAGE_SCHEMA}")
 
     def subscribe(self) -> DataFrame:
         """The messages as a stream, from the first one on."""
-        return runtime.read_stream(self.spark, runtime.table_path(self.location), MESSAGE_SCHEMA)
-
-    def _first_lines(self, feed: DataFrame, feed_path: str, cap: int) -> DataFrame:
-        """A streaming limit counts across restarts but takes any rows, so say which come first."""
-        has_text = ~is_blank(F.col("line"))
-        so_far = self.spark.read.schema(FEED_SCHEMA).parquet(filesystem.literal_glob(feed_path))
-        first = so_far.where(has_text).orderBy("line_no").limit(cap)
-        lines, last_line_no = first.agg(F.count("*"), F.max("line_no")).first()
-        if lines == cap:
-            feed = feed.where(F.col("line_no") <= last_line_no)
-        return feed.where(has_text).limit(cap)
-
-
-def publish_to_broker(
-    feed: DataFrame,
-    sink_format: str,
-    sink_options: Mapping[str, str],
-    location: str,
-    partition_by: Sequence[str] = ENTRY_KEY,
-    interval: str | None = None,
-) -> StreamingQuery:
-    """Publish through a Spark sink that takes ``key`` and ``value`` columns, such as Kafka's."""
-    messages = to_messages(feed, partition_by).withColumnsRenamed(
-        {"partition_key": "key", "message": "value"}
+        return self._log.subscribe(MESSAGE_SCHEMA)
+
+    def _append(
+        self, lines: DataFrame, batch_id: int, partition_by: Sequence[str], cap: int | None
+    ) -> None:
+        if cap is None:
+            lines = spread(lines, "line_no")
+        else:
+            room = max(cap - self.read().count(), 0)
+            lines = lines.where(~is_blank(F.col("line"))).orderBy("line_no").limit(room)
+        self._log.append(to_messages(lines, partition_by), batch_id)
+
+
+def _numbered(lines: DataFrame, batch_id: int) -> DataFrame:
+    """Give a batch of lines from files their ``source_line`` and their ``line_no`` in the stream.
+
+    A task reads a split from front to back, so row ids rise in line order within it. Only the
+    splits, of which Spark holds the list anyway, have to be put in order.
+    """
+    split = [SOURCE_KEY, "split_start"]
+    lines = materialize(lines.withColumn("row", F.monotonically_increasing_id()), "lines")
+    splits = lines.groupBy(*split).agg(F.max("row").alias("last_row"), F.count("*").alias("rows"))
+    splits = splits.withColumns(
+        {
+            "through_file": F.sum("rows").over(Window.partitionBy(SOURCE_KEY).orderBy(*split)),
+            "through_batch": F.sum("rows").over(Window.orderBy(*split)),
+        }
+    )
+    after = F.col("last_row") - F.col("row")
+    return lines.join(splits, split).select(
+        SOURCE_KEY,
+        (F.col("through_file") - after).alias("source_line"),
+        (F.col("through_batch") - after + (batch_id << _BATCH_BITS)).alias("line_no"),
+        "line",
     )
-    writer = runtime.checkpointed(messages, location, interval)
-    return writer.format(sink_format).options(**sink_options).start()

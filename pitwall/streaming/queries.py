@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.messages import MESSAGE_FIELDS, parse_message
-from pitwall.operators.rows import with_column_once
+from pitwall.operators.rows import rename, with_column_once
 from pitwall.plans.queries import landed_dataset
 from pitwall.scratch import new_folder
 from pitwall.sources.lake import Lake
@@ -20,8 +20,9 @@ from pitwall.sources.raw_zone import stream_dataset
 from pitwall.specs import LAP_KEY, LAP_TIMES
 from pitwall.streaming import runtime
 from pitwall.streaming.archive import RecordArchive
+from pitwall.streaming.broker import FolderTopic, TopicConsumer, publish_to_topic
 from pitwall.streaming.consumer import LapStore
-from pitwall.streaming.live_fact import results_fact_stream
+from pitwall.streaming.live_fact import LiveFact
 from pitwall.streaming.live_table import LiveTable
 from pitwall.streaming.monitoring import DriverSessions, LapChanges, MissingLaps, WindowTraffic
 from pitwall.streaming.producer import MessageStream
@@ -70,6 +71,29 @@ def stream_publish_capped(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_fields(published).select("line_no", *MESSAGE_FIELDS)
 
 
+def stream_publish_lap_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the delivered lap files straight from their folder, each line once and in order."""
+    stream = MessageStream(spark, new_folder(spark, "streams"), LAP_TIMES.name)
+    stream.publish_files(landed_dataset(spark, data_dir, LAP_TIMES.name)).awaitTermination()
+    names = {"source_line": "line_no", "line_no": "sequence_no"}
+    return _with_fields(rename(stream.read_with_origin(), names))
+
+
+def stream_consume_broker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the timing feed through a partitioned topic into a table of each lap's last message."""
+    topic = FolderTopic(LAP_TIMES.name, new_folder(spark, "broker"))
+    feed = runtime.stream_table(Lake(spark, data_dir), "lap_feed")
+    publish_to_topic(feed, topic, new_folder(spark, "producer")).awaitTermination()
+    consumer = TopicConsumer(spark, new_folder(spark, "lap-store"))
+    consumer.start(topic).awaitTermination()
+    return consumer.read()
+
+
+def replay_failed_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lap table after the good records that failed deliveries left behind are recovered."""
+    return consume_deliveries(Lake(spark, data_dir)).replay()
+
+
 def stream_store_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consume the deliveries into a table that holds the latest message of each lap."""
     return consume_deliveries(Lake(spark, data_dir)).read()
@@ -139,5 +163,6 @@ def stream_ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fact_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow the results fact while results and qualifying rows arrive in any order."""
-    fact = results_fact_stream(Lake(spark, data_dir))
-    return runtime.drain_to_table(fact, new_folder(spark, "fact"))
+    fact = LiveFact(Lake(spark, data_dir), new_folder(spark, "fact"))
+    fact.start().awaitTermination()
+    return fact.read()

@@ -16,10 +16,11 @@ from pitwall.sources import jdbc
 from pitwall.sources.lake import Lake
 from pitwall.sources.scratch_database import embedded_database
 from pitwall.specs import LAP_TIMES
+from pitwall.streaming.broker import TopicConsumer
 from pitwall.streaming.consumer import LapStore
 from pitwall.streaming.race_tables import EnrichedLaps
 from tests.one_race import ONE_RACE, ONE_WIN
-from tests.support import assert_as_defined, assert_rows, write_files
+from tests.support import append_rows, assert_as_defined, assert_rows, delivery, record, write_files
 
 
 @pytest.fixture
@@ -37,11 +38,25 @@ def test_from_source_files_through_a_database_to_the_warehouse(spark, tmp_path,
     run("land @/source @")
     run(f"clean @/raw @/processed --database @/racing.json --spec {WEATHER_SPEC_FILE}")
     run("warehouse --source @/racing.json --warehouse @/marts.json")
+    run("warehouse @/seasons.sql:year --source @/racing.json --warehouse @/marts.json")
+    assert_rows(jdbc.read_table(spark, databases["marts"], "seasons"), [(2025,)])
     run("extract @/extracts @/seasons.sql --database @/racing.json --split-by year")
     assert_rows(jdbc.read_table(spark, databases["marts"], "fact_races_results"), [ONE_WIN])
     assert_rows(Lake(spark, str(tmp_path / "extracts"))["seasons"], [(2025,)])
 
 
+def test_one_batch_feeds_database_and_warehouse(spark, tmp_path, run):
+    databases = {n: embedded_database(str(tmp_path / n), n) for n in ("racing", "marts")}
+    write_files(tmp_path, {f"{name}.json": json.dumps(asdict(d)) for name, d in databases.items()})
+    write_files(tmp_path / "source", ONE_RACE | {"weather.csv": "header\n1"})
+    run(
+        "batch @/source @/raw @/processed --database @/racing.json --warehouse @/marts.json "
+        f"--spec {WEATHER_SPEC_FILE}"
+    )
+    assert jdbc.count_rows(spark, databases["racing"], "weather") == 1
+    assert_rows(jdbc.read_table(spark, databases["marts"], "fact_races_results"), [ONE_WIN])
+
+
 def test_reports_run_on_the_output_of_a_batch(spark, tmp_path, run):
     write_files(tmp_path / "source", ONE_RACE)
     write_files(tmp_path, {"teams.sql": "SELECT name FROM constructors"})
@@ -58,14 +73,29 @@ def test_reports_run_on_the_output_of_a_batch(spark, tmp_path, run):
 
 
 def test_from_a_lap_file_to_the_keyed_table(spark, tmp_path, run):
-    write_files(tmp_path, {"laps.csv": "1,2,3,4,first,5\n1,2,3,4,second,\n1,2,4,4,beyond,6\n"})
-    run("feed @/laps.csv @/feed")
-    run("publish @/feed @/streams laps --cap 2")
+    write_files(tmp_path, {"in/a.csv": "1,2,3,4,first,5\n1,2,3,4,second,\n1,2,4,4,beyond,6\n"})
+    run("publish-files @/in @/streams laps --cap 2")
     run("consume @/streams laps @/store")
     stored = LapStore(spark, str(tmp_path / "store")).read()
     assert_rows(stored, [("1", "2", "3", "4", "second", None)])
 
 
+def test_from_a_feed_through_a_topic_to_the_keyed_table(spark, tmp_path, run):
+    append_rows(tmp_path, "lap_feed", [{"line_no": 7, "line": "1,2,3"}])
+    run("publish-topic @/lap_feed @/broker laps @/producer")
+    run("consume-topic @/broker laps @/store")
+    stored = TopicConsumer(spark, str(tmp_path / "store")).read()
+    assert_rows(stored, [("1", "2", "3", None, None, None, 7)])
+
+
+def test_failed_deliveries_are_replayed(spark, tmp_path, run):
+    records = [record(b"made-up junk"), record({"race_id": "1", "driver_id": "2", "lap": "3"})]
+    append_rows(tmp_path, "lap_deliveries", [delivery(1, records)])
+    run("follow @/lap_deliveries @/store latest-laps")
+    run("replay @/store")
+    assert LapStore(spark, str(tmp_path / "store")).read().count() == 1
+
+
 def test_a_delivery_is_applied_to_stored_tables(spark, empty_dir, tmp_path, run):
     write_files(tmp_path / "delivery", ONE_RACE | {"lap_times.csv": "1,2,3\n1,2,3\n1,2,4"})
     run(f"apply {empty_dir} @/delivery @/laps lap_times --replace race_id")

@@ -5,6 +5,7 @@ The damaged records are made up for the tests.
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 from functools import partial
@@ -12,16 +13,19 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pitwall.operators.ordered import MAX_GROUP_ROWS
+from pitwall import filesystem
 from pitwall.sources.lake import Lake
 from pitwall.sources.raw_zone import stream_dataset
 from pitwall.specs import LAP_TIMES
 from pitwall.streaming import runtime
 from pitwall.streaming.archive import RecordArchive
+from pitwall.streaming.broker import RECORD_SCHEMA, FolderTopic, TopicConsumer, publish_to_topic
 from pitwall.streaming.consumer import LapStore
-from pitwall.streaming.live_fact import results_fact_stream
+from pitwall.streaming.file_log import FileLog
+from pitwall.streaming.live_fact import LiveFact
 from pitwall.streaming.monitoring import DriverSessions, LapChanges, MissingLaps, WindowTraffic
-from pitwall.streaming.producer import MessageStream, append_files_to_feed, publish_to_broker
+from pitwall.streaming.producer import MessageStream
+from pitwall.streaming.queries import stream_publish_lap_files
 from pitwall.streaming.race_tables import EnrichedLaps, Leaderboard, PersonalBests
 from tests.support import (
     NOON,
@@ -177,28 +181,95 @@ def test_the_cap_holds_across_batches_and_restarts(spark, tmp_path):
     assert_rows(stream.read().drop("message"), [(1, "a"), (3, "c"), (7, "y")])
 
 
-def test_publishing_to_another_sink_gives_it_keys_and_values(spark, tmp_path):
-    append_rows(tmp_path, "lap_feed", table("line_no line", (1, "7,08")))
-    feed = runtime.stream_table(Lake(spark, str(tmp_path)), "lap_feed")
-    topic = str(tmp_path / "topic")
-    publish_to_broker(feed, "json", {"path": topic}, str(tmp_path / "job")).awaitTermination()
-    message = (
-        '{"race_id":"7","driver_id":"08",'
-        '"lap":null,"position":null,"time":null,"milliseconds":null}'
-    )
-    assert_rows(spark.read.json(topic).select("key", "value"), [("7/08", message)])
+def test_a_running_capped_query_takes_the_first_lines_of_a_new_file(spark, tmp_path):
+    stream, feed = MessageStream(spark, str(tmp_path), "trial"), str(tmp_path / "lap_feed")
+    append_rows(tmp_path, "lap_feed", table("line_no line", (1, "a"), (2, "b")))
+    query = stream.publish(feed, cap=3, interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        append_rows(tmp_path, "lap_feed", table("line_no line", (9, "z"), (7, "y"), (8, "x")))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    stream.publish(feed, cap=3).awaitTermination()
+    assert_rows(stream.read().select("line_no"), [(1,), (2,), (7,)])
 
 
-def test_csv_files_join_the_feed_in_order(spark, tmp_path):
-    def lines(first, last):
-        return "\n".join(map(str, range(first, last + 1)))
+@pytest.mark.parametrize("moves_before_the_stop", [0, 2])
+def test_a_batch_that_stopped_halfway_is_appended_once(
+    spark, tmp_path, monkeypatch, moves_before_the_stop
+):
+    log, rows = FileLog(spark, str(tmp_path)), spark.range(0, 8, 1, 4)
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        moves = iter([filesystem.move] * moves_before_the_stop)
+        patch.setattr(filesystem, "move", lambda *arguments: next(moves)(*arguments))
+        log.append(rows, 0)
+    for _ in range(2):
+        log.append(rows.repartition(3), 0)
+    assert_rows(log.read("id bigint"), [(n,) for n in range(8)])
+
+
+def test_a_topic_carries_the_feed_order_through_restarts_and_redelivery(spark, awkward_dir, tmp_path):
+    topic, shuffled = FolderTopic("laps", str(tmp_path), 3), stored_rows(awkward_dir, "lap_feed")
+    consumer = TopicConsumer(spark, str(tmp_path / "store"))
+    for half in range(2):
+        append_rows(tmp_path, "lap_feed", shuffled[half::2])
+        feed = runtime.stream_table(Lake(spark, str(tmp_path)), "lap_feed")
+        publish_to_topic(feed, topic, str(tmp_path / "producer")).awaitTermination()
+        consumer.start(topic).awaitTermination()
+    log = FileLog(spark, str(tmp_path / "laps"))
+    records = log.read(RECORD_SCHEMA).collect()
+    assert len({(row.partition, row.offset) for row in records}) == len(records)
+    assert len({(bytes(row.key), row.partition) for row in records}) == len({bytes(row.key) for row in records})
+
+    damaged = [(b"", value, 9, n) for n, value in enumerate([b"\xff", b"{", b'{"lap": "1"}'])]
+    log.append(spark.createDataFrame(records[::2] + damaged * 2, RECORD_SCHEMA), 99)
+    consumer.start(topic).awaitTermination()
+    assert_as_defined(consumer.read(), awkward_dir, "stream_consume_broker")
+    reasons = consumer.rejected.read().where("reason <> 'missing_key'").select("offset", "reason")
+    assert_rows(reasons, [(0, "bad_utf8"), (1, "bad_json"), (2, "no_line_no")])
+
+
+def test_csv_files_are_published_once_and_in_order(spark, tmp_path):
+    long = "\r\n".join("" if n % 100 == 0 else str(n) for n in range(1, 3_001))
+    arrivals = [{"m/b.csv": long, "m/a é.csv": "x", "m/_c": "x", "_d/e": "x"}, {"a.csv": "\ny\n"}, {}]
+    stream = MessageStream(spark, str(tmp_path), "laps")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        for files in arrivals:
+            stream.publish_files(write_files(tmp_path / "in", files), ["race_id"]).awaitTermination()
+    published = stream.read_with_origin().orderBy("line_no").collect()
+    assert len({row.line_no for row in published}) == len(published)
+    assert [(row.source_key, row.source_line, row.partition_key) for row in published] == [
+        ("m/a é.csv", 1, "x"),
+        *(("m/b.csv", n, str(n)) for n in range(1, 3_001) if n % 100),
+        ("a.csv", 2, "y"),
+    ]
 
-    files = {"monday/a.csv": lines(1, 10), "monday/b.csv": lines(11, 3000), "tuesday.csv": "3001"}
-    write_files(tmp_path, files)
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k", MAX_GROUP_ROWS: "99"}):
-        for day in ("monday", "tuesday.csv"):
-            append_files_to_feed(spark, str(tmp_path / day), str(tmp_path / "lap_feed"))
-    assert_rows(Lake(spark, str(tmp_path))["lap_feed"], [(n, str(n)) for n in range(1, 3002)])
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+def test_delivered_lap_files_give_their_defined_messages(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    published = stream_publish_lap_files(spark, folder)
+    assert_as_defined(published.drop("sequence_no"), folder, "lap_file_messages")
+    numbers = [row.sequence_no for row in published.orderBy("source_key", "line_no").collect()]
+    assert numbers == sorted(set(numbers))
+
+
+def test_a_replay_recovers_good_records_and_the_consumer_goes_on(spark, tmp_path):
+    behind = [lap(2, time="new"), lap(""), lap(3), lap(4, time="stale")]
+    batches = [delivery(1, [lap(1), lap(2), record(b"{"), *behind]), delivery(2, [lap(4)])]
+    append_rows(tmp_path, "lap_deliveries", batches)
+    store = LapStore(spark, str(tmp_path / "store"))
+    store.start(deliveries_in(spark, tmp_path)).awaitTermination()
+    laps = [("1", None), ("2", "new"), ("3", None), ("4", None)]
+    for outcomes in (["kept", "replaced", "added", "kept"], ["kept"] * 4):
+        expected = [(*row, outcome) for row, outcome in zip(laps, outcomes, strict=True)]
+        assert_rows(store.replay().select("lap", "time", "outcome"), expected)
+    assert_rows(store.unstored.read().select("reason"), [("bad_json",), ("missing_key",)])
+
+    append_rows(tmp_path, "lap_deliveries", [delivery(3, [lap(5)])])
+    store.start(deliveries_in(spark, tmp_path)).awaitTermination()
+    assert_rows(store.read().select("lap", "time"), [*laps, ("5", None)])
 
 
 def test_each_landed_file_is_loaded_once(spark, tmp_path):
@@ -216,5 +287,10 @@ def test_results_and_qualifying_may_arrive_in_any_order(spark, awkward_dir, tmp_
     for half in range(2):
         for name in ("results", "qualifying"):
             append_rows(folder, name, stored_rows(awkward_dir, name)[half::2])
-        fact = runtime.drain_to_table(results_fact_stream(Lake(spark, folder)), f"{folder}/job")
-    assert_as_defined(fact, awkward_dir, "fact_races_results")
+        fact = LiveFact(Lake(spark, folder), f"{folder}/job")
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            query = fact.start()
+            query.awaitTermination()
+    assert_as_defined(fact.read(), awkward_dir, "fact_races_results")
+    plan = re.sub(r"#\w+", "", query._jsq.explainInternal(False))
+    assert set(re.findall(r"hashpartitioning\((.*?), \d", plan)) == {"race_id, driver_id"}
