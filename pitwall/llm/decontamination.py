@@ -58,7 +58,8 @@ def find_overlaps(
     item_seeds = materialize(item_seeds, "seeds")
 
     texts = documents.select("doc_id", _digest(documents), text_of("text").alias("text"))
-    hits = _seeds(texts, seeds, _DOCUMENT_FILLER, _bloom_filter(item_seeds)).join(item_seeds, "seed")
+    candidates = _seeds(texts, seeds, _DOCUMENT_FILLER, _bloom_filter(item_seeds))
+    hits = candidates.join(item_seeds, "seed")
     compared = with_column_once(hits, "equal", _equal_places(seeds))
     verified = with_column_once(compared, "matched", _in_overlaps(seeds)).where("matched != 0")
     return _count_matched_words(verified)
@@ -83,8 +84,9 @@ def flag_contaminated(
     best = F.struct(-F.col("matched_words"), "item_id", "matched_words", "item_words")
     found = overlaps.groupBy(F.col("doc_id").alias("found_id"), F.col("digest").alias("found_in"))
     found = found.agg(F.count("*").alias("n_items"), F.min(best).alias("best"))
-    same_row = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.col("digest") == F.col("found_in"))
-    judged = documents.select("doc_id", _digest(documents)).join(found, same_row, "left")
+    same_id = F.col("doc_id").eqNullSafe(F.col("found_id"))
+    same_text = F.col("digest") == F.col("found_in")
+    judged = documents.select("doc_id", _digest(documents)).join(found, same_id & same_text, "left")
     matched = F.col("best.matched_words")
     return judged.select(
         "doc_id",

@@ -38,7 +38,9 @@ def _content(prose: Prose) -> str:
     words = prose.paragraph().split()
     if prose.chance(0.25):
         number = prose.randint(1, 10**6)
-        detail = prose.choice((f"{number}", f"{number}%", f"({number})", f"x = {number}", "A&B", "EU"))
+        detail = prose.choice(
+            (f"{number}", f"{number}%", f"({number})", f"x = {number}", "A&B", "EU")
+        )
         words.insert(prose.randrange(len(words)), detail)
     text = " ".join(words)
     if prose.chance(0.04):
@@ -71,7 +73,9 @@ def _shouted(prose: Prose) -> str:
 
 
 def _stuffed(prose: Prose) -> str:
-    return " ".join(word for word in prose.sentence(1, 4).split() for _ in range(prose.randint(3, 20)))
+    return " ".join(
+        word for word in prose.sentence(1, 4).split() for _ in range(prose.randint(3, 20))
+    )
 
 
 def _figures(prose: Prose) -> str:
@@ -79,7 +83,9 @@ def _figures(prose: Prose) -> str:
 
 
 def _addresses(prose: Prose) -> str:
-    return " ".join(f"https://{word}.example/{prose.getrandbits(40):x}" for word in prose.words(1, 6))
+    return " ".join(
+        f"https://{word}.example/{prose.getrandbits(40):x}" for word in prose.words(1, 6)
+    )
 
 
 _BOILERPLATE = (

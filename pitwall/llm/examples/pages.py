@@ -65,7 +65,9 @@ class _PageWriter:
         if self._style != "bare" and prose.chance(0.2):
             body += f"<div>{self._passage()}</div>"
         if self._style != "bare" and prose.chance(0.4):
-            body += self._some(self._sidebar, self._form, self._advert, self._comments, self._footer)
+            body += self._some(
+                self._sidebar, self._form, self._advert, self._comments, self._footer
+            )
         if prose.chance(0.25):
             return title + self._part("article", body)
         return self._part(prose.choice(("article", "article", "main")), title + body)
@@ -75,7 +77,8 @@ class _PageWriter:
 
     def _part(self, name: str, inner: str) -> str:
         tag, usual_class = _PARTS[name]
-        opening = {"semantic": tag, "named": f'div class="{usual_class}"', "bare": "div"}[self._style]
+        openings = {"semantic": tag, "named": f'div class="{usual_class}"', "bare": "div"}
+        opening = openings[self._style]
         return f"<{opening}>{inner}</{opening.split()[0]}>"
 
     def _content(self, tag: str, text: str, linked: str = "") -> str:
@@ -102,7 +105,9 @@ class _PageWriter:
 
     def _links(self, most_words: int) -> str:
         prose = self._prose
-        links = [f'<a href="/">{prose.title(1, most_words)}</a>' for _ in range(prose.randint(2, 7))]
+        links = [
+            f'<a href="/">{prose.title(1, most_words)}</a>' for _ in range(prose.randint(2, 7))
+        ]
         if prose.chance(0.3):
             return f"<p>{' | '.join(links)}</p>"
         return f"<ul><li>{'<li>'.join(links)}</ul>"
@@ -123,7 +128,9 @@ class _PageWriter:
     def _advert(self) -> str:
         prose = self._prose
         text = prose.choice(("Advertisement: ", "Sponsored: ", "")) + prose.sentence(2, 16)
-        return self._part("advert", text + f' <a href="/">{prose.title(1, 3)}</a>' * prose.chance(0.5))
+        return self._part(
+            "advert", text + f' <a href="/">{prose.title(1, 3)}</a>' * prose.chance(0.5)
+        )
 
     def _sidebar(self) -> str:
         about = f"<p>{self._prose.paragraph()}</p>" * self._prose.chance(0.4)

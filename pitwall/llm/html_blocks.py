@@ -162,7 +162,9 @@ class Page:
             return
         outer = self._open[-1]
         element = Element(tag, self._open_blocks[-1], len(self.blocks), rank=outer.rank)
-        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+        values = {
+            name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)
+        }
         element.is_hidden = outer.is_hidden or _is_hidden(tag, values)
         element.in_link = outer.in_link or (tag == "a" and "href" in values)
         self._open.append(element)

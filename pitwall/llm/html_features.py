@@ -47,7 +47,9 @@ def block_features(page: Page) -> list[tuple[float, ...]]:
     blocks = page.blocks
     plain_words = [block.words * (1 - block.link_density) for block in blocks]
     in_furniture = _with_comments(page, _in_furniture(page, plain_words))
-    prose = [0 if marked else words for words, marked in zip(plain_words, in_furniture, strict=True)]
+    prose = [
+        0 if marked else words for words, marked in zip(plain_words, in_furniture, strict=True)
+    ]
     in_article, core = _in_article(page, prose), _core(page, prose)
 
     def depth_in_core(index: int) -> int:

@@ -24,12 +24,18 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pitwall.llm.tasks import per_text
 
 # These are reported wherever they stand, whatever the rules make of the place.
-BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+BASE_PHRASES = {
+    "cc by": "cc-by",
+    "general public license": "gpl",
+    "all rights reserved": "reserved",
+}
 
 _NO_LABEL = "-"
 _BASE_CONFIDENCE = 0.3
 _SHORTHANDS = {"LICENSE": "licen[cs]e", "V": "(?:version |v ?)?"}
-_TO_WORDS = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
+_TO_WORDS = bytes(
+    byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)
+).lower()
 _MATCHES = pa.list_(
     pa.struct({"label": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64()})
 )
@@ -94,7 +100,9 @@ def labels_of(matches: Column) -> Column:
 @cache
 def default_rules() -> tuple[Rule, ...]:
     """The built-in rules."""
-    return parse_rules(resources.files(__package__).joinpath("license_rules.txt").read_text("utf-8"))
+    return parse_rules(
+        resources.files(__package__).joinpath("license_rules.txt").read_text("utf-8")
+    )
 
 
 def parse_rules(text: str) -> tuple[Rule, ...]:

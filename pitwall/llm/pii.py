@@ -70,7 +70,9 @@ def find_personal_data(
 def label_candidates(documents: DataFrame) -> DataFrame:
     """``doc_id`` and the ``candidates`` of each row, with the labelers' votes as feature bits."""
     returns = f"array<{from_arrow_type(CANDIDATE).simpleString()}>"
-    return documents.select("doc_id", per_text(find_candidates, "text", returns).alias("candidates"))
+    return documents.select(
+        "doc_id", per_text(find_candidates, "text", returns).alias("candidates")
+    )
 
 
 def fit_span_model(candidates: DataFrame) -> SpanModel:

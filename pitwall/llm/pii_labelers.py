@@ -94,7 +94,9 @@ def context_other_number(span: Span) -> int:
 
 def context_embedded(span: Span) -> int:
     """It is only a part of a longer word or number."""
-    return AGAINST * (_found(r"(?:\w|\d[ .-])\Z", span.before) or _found(r"^\w|^[.-]\d", span.after))
+    return AGAINST * (
+        _found(r"(?:\w|\d[ .-])\Z", span.before) or _found(r"^\w|^[.-]\d", span.after)
+    )
 
 
 LABELERS = (

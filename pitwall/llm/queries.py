@@ -82,7 +82,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(parts, ",")
 
     def count(kind: str) -> Column:
-        return F.size(F.filter(base, lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+        own = F.filter(base, lambda span: span.kind == kind)
+        return F.size(own).cast("long").alias(f"n_{kind}")
 
     base = F.filter("spans", lambda span: span.is_base)
     return pii.find_personal_data(read_table(spark, data_dir, "documents")).select(
@@ -136,8 +137,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a passage of the benchmark, and of which item."""
-    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return decontamination.flag_contaminated(documents, benchmark)
+    documents = read_table(spark, data_dir, "documents")
+    return decontamination.flag_contaminated(documents, read_table(spark, data_dir, "benchmark"))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ class ContextMixer:
     def advance(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Return the start and size of each id's interval, then learn from the ids.
 
-        Shifting a difference by 31 gives all ones if it is negative, which selects without a branch.
+        A negative difference shifted by 31 is all ones, which selects without a branch.
         """
         index = ids.astype(np.int64)
         below, through = self._below.take(index), self._below[1:].take(index)

@@ -82,7 +82,9 @@ def drop_near_duplicates(
         return single
     copies = rows_of(repeated).select(F.struct("*").alias("row"))
     one = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
-    return single.union(copies.groupBy("row.doc_id", F.xxhash64("row.text")).agg(one).select("row.*"))
+    return single.union(
+        copies.groupBy("row.doc_id", F.xxhash64("row.text")).agg(one).select("row.*")
+    )
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:

@@ -38,7 +38,9 @@ RECORD = pa.schema(
 )
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 _BATCH_BYTES, _BATCH_RECORDS = 8 << 20, 2048
 
 
@@ -67,8 +69,8 @@ def write_archives(
     def write_file(batches: Batches) -> Batches:
         if (first := next(batches, None)) is None:
             return
-        written = 0
-        with create_file(folder_uri, f"pages-{TaskContext.get().partitionId():06d}.warc.gz") as file:
+        name, written = f"pages-{TaskContext.get().partitionId():06d}.warc.gz", 0
+        with create_file(folder_uri, name) as file:
             for batch in chain([first], batches):
                 for start in range(0, len(batch), _BATCH_RECORDS):
                     for page in batch.slice(start, _BATCH_RECORDS).to_pylist():
@@ -124,7 +126,10 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     repeated = (
         records.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("content")
-        .agg(F.max(F.struct("page_id", "url", "record_id")).alias("original"), F.count("*").alias("n"))
+        .agg(
+            F.max(F.struct("page_id", "url", "record_id")).alias("original"),
+            F.count("*").alias("n"),
+        )
         .where("n > 1")
         .drop("n")
     )
@@ -137,7 +142,9 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
 def _record_id() -> Column:
     """A name-based UUID, so that a revisit can name its original without waiting for it."""
     name = F.md5(F.to_json(F.struct("page_id", "url", "content")))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    return F.regexp_replace(
+        name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>"
+    )
 
 
 def _record_of(page: dict, date: str) -> tuple[dict[str, object], bytes]:
@@ -177,7 +184,8 @@ def _in_batches(file: str, members: Iterator[Member]) -> Batches:
 
 
 def _row_of(member: Member) -> dict[str, object]:
-    place, fields = {"offset": member.start, "stored_bytes": member.end - member.start}, member.fields
+    place = {"offset": member.start, "stored_bytes": member.end - member.start}
+    fields = member.fields
     if fields is None:
         return place | {"record_type": "damaged"}
     is_http = fields.get("content-type", "").startswith("application/http")

@@ -43,7 +43,7 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def fit_logistic(
     features: np.ndarray, soft_labels: np.ndarray, counts: np.ndarray, prior: np.ndarray
 ) -> np.ndarray:
-    """Logistic regression by Newton's method. Weights that the data leave open stay at ``prior``."""
+    """Logistic regression by Newton's method. Weights the data leave open stay at ``prior``."""
     weights = prior.astype(float)
     for _ in range(_NEWTON_STEPS):
         predicted = sigmoid(features @ weights)

@@ -62,7 +62,7 @@ class WordCache:
         return mixed >> (64 - self._slot_bits) & (len(self._slots) - 1)
 
     def _add_to_pool(self, words: pa.Array) -> np.ndarray:
-        """Encode the words. Returns for each the start and the number of its ids, in one integer."""
+        """Encode the words; return each one's start and number of ids, packed in one integer."""
         coded = words.dictionary_encode()
         ids, offsets = self._encode(coded.dictionary)
         places = (self._used + offsets[:-1]) << 32 | np.diff(offsets)

@@ -20,8 +20,8 @@ SCHEMAS = {
 # Every table also gets these columns, whose names the operators use for their own purposes.
 CLASHING_COLUMNS = (
     "row prediction lang_pred score size taken times offset weight fingerprint component_id digest "
-    "seed words position contaminated spans candidates measures kept n_words labels base scan start "
-    "tie n_chars content payload original count"
+    "seed words position contaminated spans candidates measures kept n_words labels base scan "
+    "start tie n_chars content payload original count"
 ).split()
 
 _SYLLABLES = {
@@ -36,7 +36,9 @@ def prose(seed: int, words: int = 60, language: str = "north") -> str:
     """Words of an invented language."""
     random = Random(seed)
     syllables = _SYLLABLES[language]
-    return " ".join("".join(random.choices(syllables, k=random.randint(2, 4))) for _ in range(words))
+    return " ".join(
+        "".join(random.choices(syllables, k=random.randint(2, 4))) for _ in range(words)
+    )
 
 
 ODD_TEXTS = [

@@ -21,7 +21,9 @@ BENCHMARK = [(1, QUESTION), (1, QUESTION), (2, "Two words"), (3, None), (None, "
 def matched_words(text, item):
     matched = set()
     for shift in range(-len(item), len(text)) if len(item) >= 8 else ():
-        equal = [n for n, word in enumerate(item) if n + shift >= 0 and text[n + shift :][:1] == [word]]
+        equal = [
+            n for n, word in enumerate(item) if n + shift >= 0 and text[n + shift :][:1] == [word]
+        ]
         for first in equal:
             window = [place for place in equal if first <= place < first + 14]
             matched.update(window if len(window) >= min(11, len(item)) else ())
@@ -40,7 +42,9 @@ def test_overlaps_equal_those_from_every_alignment(spark, monkeypatch, filter_bi
     items = [random.choices(vocabulary, k=length) for length in (7, 8, 10, 11, 14, 30, 90)]
     texts = []
     for _ in range(120):
-        passage, rate = random.choice(items)[random.choice((0, 0, 3)) :], random.choice((0, 0.15, 0.3))
+        passage, rate = random.choice(items)[
+            random.choice((0, 0, 3)) :
+        ], random.choice((0, 0.15, 0.3))
         passage = ["other" if random.random() < rate else word for word in passage]
         before, after = (random.choices(vocabulary, k=random.choice((0, 9))) for _ in range(2))
         texts.append(before + passage + after)
@@ -64,7 +68,9 @@ def test_disguised_passages_go_and_odd_rows_stay(spark):
         (101, every_fourth),
         (202, f"かな{IDEOGRAPHS}かな"),
     ]
-    documents, benchmark = make(spark, "documents", ODD_ROWS + leaks), make(spark, "benchmark", BENCHMARK)
+    documents, benchmark = make(
+        spark, "documents", ODD_ROWS + leaks
+    ), make(spark, "benchmark", BENCHMARK)
     left = matched_words(every_fourth.split(), QUESTION.split())
     found = [(200, 30, 1.0, 1), (None, 30, 1.0, 1), (101, left, left / 30, 1), (202, 20, 1.0, 4)]
     assert_rows(

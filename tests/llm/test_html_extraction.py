@@ -25,7 +25,7 @@ from tests.llm.corpus import make, prose, sample_rows
 from tests.support import assert_rows, final_plan
 
 FIRST, SECOND, COMMENT, BLURB = (f"{prose(n, 45).capitalize()}." for n in range(4))
-STORY = f"<h1>The title</h1><p>{FIRST}<h2>More</h2><p>Yes.</p><ul><li>One<li>Two</ul><p>{SECOND}</p>"
+STORY = f"<h1>The title</h1><p>{FIRST}<h2>More</h2><p>Yes.<ul><li>One<li>Two</ul><p>{SECOND}</p>"
 MAIN_TEXT = "\n\n".join(["The title", FIRST, "More", "Yes.", "One", "Two", SECOND])
 LINKS = "<ul><li><a href=/a>Home</a><li><a href=/b>World news</a><li><a href=/c>Sport</a></ul>"
 LAYOUTS = {
@@ -42,7 +42,8 @@ LAYOUTS = {
     ),
     "furniture inside the article": (
         f'<article><div class="share">Pass it on</div>{STORY}<div class="ad">{BLURB}</div>'
-        f"<form><p>{BLURB}</p><input></form><section id=comments><p>{COMMENT}</p></section></article>"
+        f"<form><p>{BLURB}</p><input></form><section id=comments><p>{COMMENT}</p></section>"
+        "</article>"
     ),
     "a header inside the article": "<article>{}</article>".format(
         STORY.replace("<h1>", "<header><h1>").replace("</h1>", "</h1></header>")
@@ -85,18 +86,24 @@ def test_the_story_is_found_in_each_layout(page):
 
 def test_held_out_blocks_are_classified_well():
     pages, truths = zip(*labelled_pages(150, seed=1), strict=True)
-    pairs = [(set(a.split("\n\n")), set(b.split("\n\n"))) for a, b in zip(extracted(*pages), truths)]
+    pairs = [
+        (set(a.split("\n\n")), set(b.split("\n\n"))) for a, b in zip(extracted(*pages), truths)
+    ]
     assert np.mean([len(got & wanted) / len(got | wanted) for got, wanted in pairs]) > 0.95
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("< </ > /> p li a h1 nav br script !-- = ' \" &# x".split() + [" "])))
+@given(
+    st.lists(st.sampled_from("< </ > /> p li a h1 nav br script !-- = ' \" &# x".split() + [" "]))
+)
 def test_any_tag_soup_gives_trimmed_blocks(fragments):
     (text,) = extracted("".join(fragments))
     assert all(block == " ".join(block.split()) for block in text.split("\n\n"))
 
 
-@pytest.mark.parametrize("unit", ["<", "<a ", '<a b="', "<div>x", "<b></p>", "<!--", "<li><b>", "&"])
+@pytest.mark.parametrize(
+    "unit", ["<", "<a ", '<a b="', "<div>x", "<b></p>", "<!--", "<li><b>", "&"]
+)
 def test_hostile_markup_takes_linear_time(unit):
     default_block_classifier()
     started = time.process_time()
@@ -111,7 +118,12 @@ def test_odd_rows_pass_through_without_a_shuffle(spark):
     assert "Exchange" not in final_plan(texts)
     assert_rows(
         texts,
-        [(1, None, "", 0), (None, "u", "", 0), (2, None, "", 0), (3, None, f"{long} 😀", len(long) + 2)]
+        [
+            (1, None, "", 0),
+            (None, "u", "", 0),
+            (2, None, "", 0),
+            (3, None, f"{long} 😀", len(long) + 2),
+        ]
         + [(4, None, MAIN_TEXT, len(MAIN_TEXT))] * 2,
     )
 
@@ -128,5 +140,7 @@ def test_the_sample_pages_give_their_articles(spark, sample_dir):
         blocks = (" ".join(html.unescape(re.sub("<.*?>", "", part)).split()) for part in parts)
         return "\n\n".join(filter(None, blocks))
 
-    expected = [(n, article(page)) for n, page in sample_rows(sample_dir, "pages", "page_id", "html")]
+    expected = [
+        (n, article(page)) for n, page in sample_rows(sample_dir, "pages", "page_id", "html")
+    ]
     assert_rows(page_texts(spark, sample_dir).select("page_id", "text"), expected)

@@ -23,7 +23,9 @@ def segmentations(word: bytes) -> list[list[int]]:
     if not word:
         return [[]]
     fitting = [number for number, piece in enumerate(PIECES) if word.startswith(piece)]
-    return [[first, *rest] for first in fitting for rest in segmentations(word[len(PIECES[first]) :])]
+    return [
+        [first, *rest] for first in fitting for rest in segmentations(word[len(PIECES[first]) :])
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +46,9 @@ def test_the_lattice_sums_over_every_segmentation():
     for times, (own, total) in enumerate(zip(ways, totals[:, 0], strict=True)):
         for way in own:
             np.add.at(uses, way, times * probs[way, 0].prod() / total)
-    assert lattice.expected_counts(np.log(probs[:, 0]), np.arange(len(WORDS))) == pytest.approx(uses)
+    assert lattice.expected_counts(
+        np.log(probs[:, 0]), np.arange(len(WORDS))
+    ) == pytest.approx(uses)
 
 
 def test_a_very_long_word_does_not_underflow():
@@ -76,7 +80,9 @@ def test_texts_without_a_letter_are_undetermined_and_rejected(spark, model):
 
 
 def test_only_the_wanted_languages_are_kept(spark, model):
-    documents = make(spark, "documents", [(n, prose(70, 5, name)) for n, name in enumerate(LANGUAGES)])
+    documents = make(
+        spark, "documents", [(n, prose(70, 5, name)) for n, name in enumerate(LANGUAGES)]
+    )
     assert_rows(keep_identified(documents, model, languages=["east"]).select("doc_id"), [(2,)])
 
 

@@ -45,7 +45,9 @@ def plain_base(text):
         for place in range(len(words))
         if words[place : place + len(phrase.split())] == phrase.split()
     ]
-    starts, labels = [place for place, _ in places], ",".join(sorted({label for _, label in places}))
+    starts, labels = [place for place, _ in places], ",".join(
+        sorted({label for _, label in places})
+    )
     return len(words), len(places), min(starts, default=None), max(starts, default=None), labels
 
 
@@ -56,12 +58,15 @@ def test_the_most_telling_rule_stands(text, labels):
 
 def test_priority_containment_and_order_resolve_overlaps():
     rules = parse_rules(
-        "[high 0.9]\nhigh d d e\n[low 0.5]\nshort a a\nfirst a a b\nsecond b a b\nnext c b c\nlong c c d e f"
+        "[high 0.9]\nhigh d d e\n"
+        "[low 0.5]\nshort a a\nfirst a a b\nsecond b a b\nnext c b c\nlong c c d e f"
     )
     assert detected("a b c d e f a", rules) == ["first", "next", "high", "short"]
 
 
-@settings(max_examples=4_000, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
+@settings(
+    max_examples=4_000, deadline=None, database=None, derandomize=True, phases=[Phase.generate]
+)
 @given(st.data())
 def test_no_keyword_gate_hides_a_match(data):
     rule = data.draw(st.sampled_from(default_rules()))
@@ -71,7 +76,17 @@ def test_no_keyword_gate_hides_a_match(data):
 
 def test_base_phrases_equal_those_of_a_plain_loop(spark, tmp_path, sample_dir):
     random = Random(1)
-    parts = ["CC", "by", "cc-BY", "General Public", "license", "all_rights\nreserved", "é", "K", *"  ,"]
+    parts = [
+        "CC",
+        "by",
+        "cc-BY",
+        "General Public",
+        "license",
+        "all_rights\nreserved",
+        "é",
+        "K",
+        *"  ,",
+    ]
     rows = [(n, "".join(random.choices(parts, k=30))) for n in range(1_000, 1_300)]
     rows += [*ODD_ROWS, *sample_rows(sample_dir, "documents", "doc_id", "text")]
     scanned = document_licenses(spark, write_corpus(tmp_path, documents=rows))

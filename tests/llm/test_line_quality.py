@@ -35,7 +35,9 @@ def plain_counts(text):
 @pytest.mark.parametrize("seed", range(5))
 def test_decoding_and_marginals_equal_enumeration(seed):
     random, offsets = np.random.default_rng(seed), np.array([0, 1, 1, 8, 12])
-    model, features = ChainCrf(random.normal(size=3), random.normal(size=(2, 2))), random.normal(size=(12, 3))
+    model, features = ChainCrf(
+        random.normal(size=3), random.normal(size=(2, 2))
+    ), random.normal(size=(12, 3))
     best, marginals = [], []
     for first, end in pairwise(offsets):
         paths = np.array(list(product((0, 1), repeat=end - first)), int)
@@ -53,7 +55,9 @@ def test_counts_equal_those_of_plain_loops(spark, tmp_path, sample_dir):
     rows += sample_rows(sample_dir, "documents", "doc_id", "text")
     assessed = document_quality(spark, write_corpus(tmp_path, documents=rows))
     assert "Exchange" not in final_plan(assessed)
-    assert_rows(assessed.drop("kept", "content_share"), [(n, *plain_counts(t or "")) for n, t in rows])
+    assert_rows(
+        assessed.drop("kept", "content_share"), [(n, *plain_counts(t or "")) for n, t in rows]
+    )
     assert assessed.where("kept AND base_failed").isEmpty()
 
 
@@ -68,15 +72,21 @@ def test_the_share_of_content_decides(spark):
 
 
 def test_a_fitted_model_labels_held_out_lines(spark):
-    labelled = spark.createDataFrame([*labelled_texts(150, seed=1), (None, None)], ["text", "is_content"])
+    labelled = spark.createDataFrame(
+        [*labelled_texts(150, seed=1), (None, None)], ["text", "is_content"]
+    )
     texts, truths = zip(*labelled_texts(100, seed=2), strict=True)
     model = fit_line_model(labelled, max_texts=120)
     rows = assess_quality(make(spark, "documents", list(enumerate(texts))), model).collect()
-    assert np.concatenate([np.equal(row.is_content, truths[row.doc_id]) for row in rows]).mean() > 0.97
+    assert np.concatenate(
+        [np.equal(row.is_content, truths[row.doc_id]) for row in rows]
+    ).mean() > 0.97
 
 
 def test_verdicts_agree_with_the_samples_labels(spark, samples):
     folder = str(samples / "sf0.01")
     is_good = dict(sample_rows(folder, "labels", "doc_id", "quality"))
     judged = document_quality(spark, folder).where("NOT base_failed").collect()
-    assert np.mean([row.kept == is_good[row.doc_id] for row in judged if row.doc_id in is_good]) > 0.98
+    assert np.mean(
+        [row.kept == is_good[row.doc_id] for row in judged if row.doc_id in is_good]
+    ) > 0.98

@@ -51,7 +51,9 @@ def test_each_source_gives_its_target_to_the_nearest_word(mix):
     usage, taken = mix.usage().collect(), Counter()
     assert Counter((row.doc_id, row.size, row.source) for row in usage) == Counter(counted)
     for row in usage:
-        assert (row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source]))
+        assert (row.source_size, row.target) == pytest.approx(
+            (sizes[row.source], targets[row.source])
+        )
         assert 0 <= row.taken <= 2 * row.size
         taken[row.source] += row.taken
     assert dict(taken) == pytest.approx(targets, abs=0.5)
@@ -76,7 +78,9 @@ def test_whole_documents_are_repeated_as_often_as_they_are_taken(documents, mix)
 
 def test_slots_are_full_and_every_stretch_is_in_proportion(spark):
     rows = [(n, prose(n, 20 + n % 41), None, "abcd"[n % 4]) for n in range(400)]
-    weights = spark.createDataFrame([("a", 6), ("b", 2), ("b", 1), ("c", 1)], "source string, weight int")
+    weights = spark.createDataFrame(
+        [("a", 6), ("b", 2), ("b", 1), ("c", 1)], "source string, weight int"
+    )
     mix = plan_mix(make(spark, "documents", rows), weights, max_epochs=3, block_words=16)
     slots, owner, words = defaultdict(list), {}, Counter()
     for part in mix.segments.collect():

@@ -14,7 +14,10 @@ from tests.llm.corpus import LANGUAGES, prose, write_corpus
 from tests.support import session_settings
 
 QUESTION = prose(99, 25)
-CLEAN = [(n, prose(n, 80, LANGUAGES[n % 3]), LANGUAGES[n % 3], ("a", "b", None)[n % 3]) for n in range(30)]
+CLEAN = [
+    (n, prose(n, 80, LANGUAGES[n % 3]), LANGUAGES[n % 3], ("a", "b", None)[n % 3])
+    for n in range(30)
+]
 PLANTED = [
     (40, None, "north", "a"),
     (41, "1234 ...", None, "b"),

@@ -107,7 +107,9 @@ def test_any_damage_to_a_block_is_noticed():
     packed = pack_block(Block(pa.array([7, None]), np.array([1, 3]), np.arange(4)), VOCABULARY)
     assert unpack_block(packed).doc_ids.to_pylist() == [7, None]
     for place in range(len(packed)):
-        for damaged in (packed[:place], packed[:place] + bytes([packed[place] ^ 1]) + packed[place + 1 :]):
+        for damaged in (
+            packed[:place], packed[:place] + bytes([packed[place] ^ 1]) + packed[place + 1 :]
+        ):
             with pytest.raises(ValueError, match="damaged"):
                 unpack_block(damaged)
 
@@ -121,7 +123,9 @@ def test_odd_rows_come_back_in_order_from_many_shards(spark, tokenizer, tmp_path
     assert len(list(folder.glob("*.tok"))) > 4
     assert [row.doc_id for row in stored] == [None, *sorted(n for n, _ in rows if n is not None)]
     assert [row.start for row in stored] == [0, *accumulate(row.n_tokens for row in stored[:-1])]
-    assert Counter((row.doc_id, *np.frombuffer(row.ids, "<u4").tolist()) for row in stored) == Counter(
+    assert Counter(
+        (row.doc_id, *np.frombuffer(row.ids, "<u4").tolist()) for row in stored
+    ) == Counter(
         (doc_id, *ids_of(tokenizer, text), 9) for doc_id, text in rows
     )
     with pytest.raises(FileExistsError):

@@ -40,7 +40,13 @@ def members_by_splits(content, split):
 def test_every_record_has_one_owner_even_if_payloads_hold_archives(split):
     random = Random(1)
     nested = b"".join(record(random.randbytes(3_000)) for _ in range(50))
-    blocks = [b"", b"\x1f\x8b\x08" * 300, nested, *map(random.randbytes, range(0, 9_000, 500)), record(b"x")]
+    blocks = [
+        b"",
+        b"\x1f\x8b\x08" * 300,
+        nested,
+        *map(random.randbytes, range(0, 9_000, 500)),
+        record(b"x"),
+    ]
     records = [record(block, level=0) for block in blocks]
     found = members_by_splits(b"".join(records), split)
     assert [member.block for member in found] == blocks
@@ -52,7 +58,9 @@ def test_damage_is_reported_and_costs_no_other_record(split):
     parts = [b"junk", record(b"a"), record(b"lost")[:-3], record(b"b"), gzip.compress(b"no record")]
     content = b"".join([*parts, record(b"c"), record(b"cut off")[:30]])
     found = members_by_splits(content, split)
-    assert [member.fields and member.block for member in found] == [None, b"a", None, b"b", None, b"c", None]
+    assert [
+        member.fields and member.block for member in found
+    ] == [None, b"a", None, b"b", None, b"c", None]
     assert all(one.end == other.start for one, other in pairwise(found))
     assert (found[0].start, found[-1].end) == (0, len(content))
 
@@ -68,16 +76,21 @@ def test_payloads_and_references_come_back_from_small_splits(spark, tmp_path):
         for row in records
     ]
     assert archives.rdd.getNumPartitions() > len({row.file for row in records})
-    assert sorted(restored, key=str) == sorted(((r[0], (r[1] or "").encode()) for r in rows), key=str)
+    assert sorted(restored, key=str) == sorted(
+        ((r[0], (r[1] or "").encode()) for r in rows), key=str
+    )
 
 
 def test_an_archive_from_another_writer_is_read(spark, tmp_path):
     http = b"HTTP/1.0 404 Not Found\nServer: made-up\n\ngone"
-    head = b"WARC/1.0\r\nwarc-type: response\r\nContent-Type: application/http;\r\n msgtype=response"
+    folded = b"Content-Type: application/http;\r\n msgtype=response"
+    head = b"WARC/1.0\r\nwarc-type: response\r\n" + folded
     content = b"%s\r\nContent-Length: %d\r\n\r\n%s\r\n\r\n" % (head, len(http), http)
     (tmp_path / "other.warc.gz").write_bytes(gzip.compress(content))
     (tmp_path / "empty.warc.gz").touch()
-    found = read_archives(spark, str(tmp_path)).select("page_id", "payload_digest", "http_fields.server")
+    found = read_archives(spark, str(tmp_path)).select(
+        "page_id", "payload_digest", "http_fields.server"
+    )
     assert_rows(found, [(None, hashlib.sha1(b"gone").hexdigest(), "made-up")])
 
 
