@@ -7,10 +7,13 @@ never costs more than one stage's tasks.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.llm import decontamination, language_id, queries, simhash
 from pitwall.scratch import materialize, new_folder
+from pitwall.session import build_session
 
 # The empty folder that gets the token files. Without it they last as long as the application.
 TOKEN_FOLDER = "spark.pitwall.tokenFolder"
@@ -57,3 +60,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and show how much it wrote."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="an empty folder for the token files")
+    args = parser.parse_args()
+    written = run(build_session(settings={TOKEN_FOLDER: args.output}), args.tables)
+    written.selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
