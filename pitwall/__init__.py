@@ -1,3 +1,3 @@
 """Motor-racing data platform on PySpark: ingestion, warehouse, lap streams and analytics."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

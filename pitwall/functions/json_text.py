@@ -77,7 +77,9 @@ def array_elements(text: Column, fields: Iterable[T.StructField]) -> Column:
         return F.concat(quote, F.replace(element, F.lit(_TOKEN)), quote)
 
     marked = F.regexp_replace(_quote_fractions(text, fields), r'"(?= *+[{\\])', f'"{_TOKEN}')
-    return _whole_value(marked, T.ArrayType(T.StringType()), lambda found: F.transform(found, unmark))
+    return _whole_value(
+        marked, T.ArrayType(T.StringType()), lambda found: F.transform(found, unmark)
+    )
 
 
 def top_level_keys(text: Column) -> Column:

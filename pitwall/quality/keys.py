@@ -33,14 +33,18 @@ def enforce_keys(tables: Tables, published: Lake, quarantine: Lake) -> DataFrame
 
     def enforce(name: str) -> DataFrame:
         table, fault = tables[name], F.col("_fault")
-        parents = {column: published[PARENT_TABLES[column]] for column in FOREIGN_KEYS.get(name, ())}
+        parents = {
+            column: published[PARENT_TABLES[column]] for column in FOREIGN_KEYS.get(name, ())
+        }
         with scratch_scope():
             versions = _judged_versions(table, NATURAL_KEYS[name][-1], parents)
             kept = published.replace(name, versions.where(fault.isNull()).select(*table.columns))
             of_copies = F.when(fault.isin("null_key", "orphan"), fault).otherwise("copy")
             copies = repeated(versions, F.col("_rows") - 1).withColumn("_fault", of_copies)
             aside = versions.where(fault.isNotNull()).unionByName(copies)
-            aside = aside.select(*table.columns, F.lit(name).alias("table_name"), fault.alias("reason"))
+            aside = aside.select(
+                *table.columns, F.lit(name).alias("table_name"), fault.alias("reason")
+            )
             return _summary(name, kept, quarantine.replace(name, aside))
 
     reports = [run_for_each(published.spark, names, enforce) for names in _GENERATIONS]
@@ -48,7 +52,7 @@ def enforce_keys(tables: Tables, published: Lake, quarantine: Lake) -> DataFrame
 
 
 def _judged_versions(table: DataFrame, key: tuple[str, ...], parents: Tables) -> DataFrame:
-    """Each distinct row with its number of ``_rows`` and its ``_fault``, null if it is to be kept."""
+    """Each distinct row with its number of ``_rows`` and its ``_fault``, null if it is kept."""
     # Grouping turns -0.0 into 0.0, so floats are taken from the rows themselves.
     floats = [name for name, kind in table.dtypes if kind in ("float", "double")]
     grouping = (F.col(name).alias(f"_{name}") if name in floats else name for name in table.columns)
@@ -67,7 +71,8 @@ def _judged_versions(table: DataFrame, key: tuple[str, ...], parents: Tables) ->
     rank = F.struct(nulls, *table.columns)
     sound = versions.where(F.isnull("_fault"))
     contested = sound.groupBy(*key).count().where("count > 1")
-    best = join_skewed(sound, contested, key, "left_semi").groupBy(*key).agg(F.min(rank).alias("_best"))
+    rivals = join_skewed(sound, contested, key, "left_semi")
+    best = rivals.groupBy(*key).agg(F.min(rank).alias("_best"))
     lost = F.when(rank > F.col("_best"), "conflict")
     ranked = join_skewed(versions, materialize(best, "winners"), key, "left")
     return ranked.withColumn("_fault", F.coalesce("_fault", lost)).drop("_best")

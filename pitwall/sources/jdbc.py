@@ -161,9 +161,10 @@ def _range_slices(spark: SparkSession, database: Database, source: str, column:
         starts.setdefault((before + part.rows // 2) * database.connections // total, part.low)
         before += part.rows
     cuts = list(starts.values())[1:]
-    ranges = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
-    ends = [f"{column} < {cuts[0]}", f"{column} >= {cuts[-1]}"] if cuts else [f"{column} IS NOT NULL"]
-    return [*ranges, *ends, f"{column} IS NULL"]
+    if not cuts:
+        return ["1 = 1"]
+    inner = (f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts))
+    return [f"{column} < {cuts[0]}", *inner, f"{column} >= {cuts[-1]}", f"{column} IS NULL"]
 
 
 def _histogram(connection: JavaObject, source: str, column: str, parts: int) -> list[_Bin]:

@@ -67,9 +67,9 @@ def read_objects(
     pieces = materialize(pieces.mapInArrow(read, schema), "objects")
 
     so_far = F.sum("lines").over(Window.partitionBy(key).orderBy(start))
-    later = pieces.select(key, start, (so_far - F.col("lines")).alias(LINES_BEFORE)).where(start > 0)
-    numbered = pieces.join(later, ["object_key", "start"], "left").fillna({LINES_BEFORE: 0})
-    return numbered.drop("start", "end", "lines")
+    counts = pieces.select(key, start, (so_far - F.col("lines")).alias(LINES_BEFORE))
+    numbered = pieces.join(counts.where(start > 0), ["object_key", "start"], "left")
+    return numbered.fillna({LINES_BEFORE: 0}).drop("start", "end", "lines")
 
 
 def write_objects(objects: DataFrame, root: str) -> DataFrame:

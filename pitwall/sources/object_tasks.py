@@ -58,9 +58,11 @@ def read_pieces(root_uri: str, pieces: Batches) -> Batches:
     store, root = open_store(root_uri)
     for batch in pieces:
         for index, piece in enumerate(batch.select(["object_key", "start", "end"]).to_pylist()):
-            with store.open_input_file(f"{root}/{piece['object_key']}") as file:
-                start = _line_start(file, piece["start"], piece["end"])
-                end = _line_start(file, piece["end"], file.size()) if start < piece["end"] else start
+            key, start, end = piece.values()
+            with store.open_input_file(f"{root}/{key}") as file:
+                start = _line_start(file, start, end)
+                if start < end:
+                    end = _line_start(file, end, file.size())
                 content = file.read_at(end - start, start)
             lines = content.count(b"\n") + content.count(b"\r") - content.count(b"\r\n")
             row = batch.slice(index, 1).append_column("content", pa.array([content], pa.binary()))
@@ -68,7 +70,7 @@ def read_pieces(root_uri: str, pieces: Batches) -> Batches:
 
 
 def drop_first_lines(lines: Batches) -> Batches:
-    """Leave out each file's first line. ``head_of`` names the file in its first split, else is ''."""
+    """Drop each file's first line. ``head_of`` names the file in its first split, else is ''."""
     previous = pa.array([""])
     for batch in filter(len, lines):
         files = batch["head_of"]

@@ -86,7 +86,9 @@ def _stream_reader(
         )
     # By default Spark ignores a new file whose timestamp is a week behind the newest one.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    return reader
 
 
 def _entries(spark: SparkSession, root: str, dataset: str) -> list[str]:

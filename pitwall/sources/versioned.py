@@ -38,7 +38,7 @@ class _Layer(NamedTuple):
 
 
 class AppendLog:
-    """A table to which each version adds rows, stored for lookups by the leading ``key`` columns."""
+    """A table to which each version adds rows, stored for lookups by ``key``."""
 
     def __init__(
         self, spark: SparkSession, path: str, schema: T.StructType | str, key: Sequence[str] = ()

@@ -114,9 +114,8 @@ class TopicConsumer:
         self.location = location
         texts = ", ".join(f"{name} string" for name in MESSAGE_FIELDS)
         self.table = KeyedTable(spark, f"{location}/laps", f"{texts}, line_no bigint", key)
-        self.rejected = KeyedTable(
-            spark, f"{location}/rejected", f"{RECORD_SCHEMA}, reason string", ["partition", "offset"]
-        )
+        schema, place = f"{RECORD_SCHEMA}, reason string", ("partition", "offset")
+        self.rejected = KeyedTable(spark, f"{location}/rejected", schema, place)
 
     def start(self, topic: Topic, interval: str | None = None) -> StreamingQuery:
         """Follow the topic, from where the last run stopped."""

@@ -152,9 +152,16 @@ def test_a_file_that_spark_would_pass_over_is_read_or_refused(spark, tmp_path, k
 
 
 def test_a_large_delivered_file_is_read_in_pieces_that_keep_their_place(spark, tmp_path):
-    lines = ["header", *(f"{n},é" if n % 7 else "" for n in range(1, 300)), "300," + "x" * 900, "301"]
+    lines = [
+        "header",
+        *(f"{n},é" if n % 7 else "" for n in range(1, 300)),
+        "300," + "x" * 900,
+        "301",
+    ]
     text = "".join(line + ("\n", "\r\n")[n % 2] for n, line in enumerate(lines)).rstrip()
-    objects = read_objects(spark, write_files(tmp_path, {"races.csv": text}), "races", piece_bytes=64)
+    objects = read_objects(
+        spark, write_files(tmp_path, {"races.csv": text}), "races", piece_bytes=64
+    )
     assert objects.count() > 30
     placed = parse_objects(objects, SPECS["races"], ["record_no"]).select("record_no", "race_id")
     assert_rows(placed, [(n, n) for n, line in enumerate(lines) if n and line])

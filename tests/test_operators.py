@@ -110,7 +110,9 @@ def test_keys_of_different_types_match_as_in_a_plain_join(spark, other_type):
 @pytest.mark.parametrize("wanted", [[], [7, 7, 90], range(0, 300, 2)], ids=["none", "few", "many"])
 def test_matching_pushes_the_keys_into_the_scan(spark, wanted):
     stored = materialize(spark.range(200), "ids")
-    found = matching(stored, spark.createDataFrame([(key,) for key in [*wanted, None]], "id bigint"))
+    found = matching(
+        stored, spark.createDataFrame([(key,) for key in [*wanted, None]], "id bigint")
+    )
     assert_rows(found, [(key,) for key in set(wanted) if key < 200])
     assert not wanted or re.search(r"PushedFilters: \[.*(Or|In)\(", final_plan(found))
 

@@ -55,7 +55,9 @@ def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
     lake = Lake(spark, str(tmp_path))
     lake.replace("a", spark.range(2))
     with pytest.raises(Exception, match="lost the disk"):
-        lake.replace("a", spark.range(8).selectExpr("if(id = 7, raise_error('lost the disk'), id) id"))
+        lake.replace(
+            "a", spark.range(8).selectExpr("if(id = 7, raise_error('lost the disk'), id) id")
+        )
     assert_rows(lake["a"], [(0,), (1,)])
     assert_rows(lake.replace("a", lake["a"].where("id > 0")), [(1,)])
     assert [spark.read.parquet(path).count() for path in lake.superseded_paths()] == [2]
@@ -151,7 +153,9 @@ def test_a_lookup_reads_no_more_when_other_keys_have_ten_times_the_history(spark
 
     def scanned(races):
         table = KeyedTable(spark, str(tmp_path / str(races)), schema, key)
-        laps = (f"id % {races} race_id", f"id div {races} % 20 driver_id", f"id div {20 * races} lap")
+        laps = (
+            f"id % {races} race_id", f"id div {races} % 20 driver_id", f"id div {20 * races} lap"
+        )
         table.commit(0, spark.range(races * 1_000).selectExpr(*laps))
         assert table.lookup(wanted).count() == 2
         return rows_scanned(table.lookup(wanted))

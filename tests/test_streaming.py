@@ -209,7 +209,9 @@ def test_a_batch_that_stopped_halfway_is_appended_once(
     assert_rows(log.read("id bigint"), [(n,) for n in range(8)])
 
 
-def test_a_topic_carries_the_feed_order_through_restarts_and_redelivery(spark, awkward_dir, tmp_path):
+def test_a_topic_carries_the_feed_order_through_restarts_and_redelivery(
+    spark, awkward_dir, tmp_path
+):
     topic, shuffled = FolderTopic("laps", str(tmp_path), 3), stored_rows(awkward_dir, "lap_feed")
     consumer = TopicConsumer(spark, str(tmp_path / "store"))
     for half in range(2):
@@ -220,7 +222,9 @@ def test_a_topic_carries_the_feed_order_through_restarts_and_redelivery(spark, a
     log = FileLog(spark, str(tmp_path / "laps"))
     records = log.read(RECORD_SCHEMA).collect()
     assert len({(row.partition, row.offset) for row in records}) == len(records)
-    assert len({(bytes(row.key), row.partition) for row in records}) == len({bytes(row.key) for row in records})
+    assert len(
+        {(bytes(row.key), row.partition) for row in records}
+    ) == len({bytes(row.key) for row in records})
 
     damaged = [(b"", value, 9, n) for n, value in enumerate([b"\xff", b"{", b'{"lap": "1"}'])]
     log.append(spark.createDataFrame(records[::2] + damaged * 2, RECORD_SCHEMA), 99)
@@ -232,11 +236,17 @@ def test_a_topic_carries_the_feed_order_through_restarts_and_redelivery(spark, a
 
 def test_csv_files_are_published_once_and_in_order(spark, tmp_path):
     long = "\r\n".join("" if n % 100 == 0 else str(n) for n in range(1, 3_001))
-    arrivals = [{"m/b.csv": long, "m/a é.csv": "x", "m/_c": "x", "_d/e": "x"}, {"a.csv": "\ny\n"}, {}]
+    arrivals = [
+        {"m/b.csv": long, "m/a é.csv": "x", "m/_c": "x", "_d/e": "x"},
+        {"a.csv": "\ny\n"},
+        {},
+    ]
     stream = MessageStream(spark, str(tmp_path), "laps")
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
         for files in arrivals:
-            stream.publish_files(write_files(tmp_path / "in", files), ["race_id"]).awaitTermination()
+            stream.publish_files(
+                write_files(tmp_path / "in", files), ["race_id"]
+            ).awaitTermination()
     published = stream.read_with_origin().orderBy("line_no").collect()
     assert len({row.line_no for row in published}) == len(published)
     assert [(row.source_key, row.source_line, row.partition_key) for row in published] == [

@@ -9,7 +9,12 @@ from tests.support import assert_rows, table, write_lake
 
 
 def test_losses_cascade_and_every_row_is_published_or_quarantined(spark, tmp_path):
-    laps = [(1, 1, 1, 90, "a"), *[(1, 1, 1, 80, None)] * 2, (1, 1, None, 70, "b"), *[(2, 1, 1, 60, "c")] * 2]
+    laps = [
+        (1, 1, 1, 90, "a"),
+        *[(1, 1, 1, 80, None)] * 2,
+        (1, 1, None, 70, "b"),
+        *[(2, 1, 1, 60, "c")] * 2,
+    ]
     folder = write_lake(
         tmp_path / "tables",
         circuits=table("circuit_id latitud", (1, -0.0)),

@@ -97,7 +97,9 @@ def test_range_slices_are_even_despite_clusters_and_outliers(spark, database):
     assert sizes[0] == 1 and sizes[1:] == pytest.approx([1_000] * 4, abs=100)
 
 
-def test_staged_files_are_loaded_side_by_side_where_the_database_allows(spark, database, monkeypatch):
+def test_staged_files_are_loaded_side_by_side_where_the_database_allows(
+    spark, database, monkeypatch
+):
     together = Barrier(database.connections, timeout=60)
     monkeypatch.setattr(jdbc, "_execute", lambda *statement: together.wait())
     rows = spark.range(0, 80, 1, 2 * database.connections)
