@@ -44,13 +44,10 @@ class _PageWriter:
         self._main_text: list[str] = []
 
     def page(self) -> tuple[str, str]:
-        prose, is_marked = self._prose, self._style != "bare"
+        prose = self._prose
         title = self._content("h1", prose.title(1, 12)) if prose.chance(0.85) else ""
         body = "".join(self._passage() for _ in range(prose.choice((1, 1, 2, 3, 5, 8))))
-        if is_marked and prose.chance(0.25):
-            article = title + body
-        else:
-            article = self._article(title, body)
+        article = title + body if prose.chance(0.2) else self._article(title, body)
         top = self._some(self._notice, self._header, self._menu, self._advert, self._sidebar)
         bottom = self._some(
             self._advert, self._teasers, self._comments, self._sidebar, self._form, self._footer
@@ -62,12 +59,11 @@ class _PageWriter:
         prose = self._prose
         if prose.chance(0.4):
             body = f"<div>{body}</div>"
-        if self._style != "bare" and prose.chance(0.2):
-            body += f"<div>{self._passage()}</div>"
+        if self._style != "bare" and prose.chance(0.5):
+            body += "".join(f"<div>{self._passage()}{self._passage()}</div>" for _ in range(2))
         if self._style != "bare" and prose.chance(0.4):
-            body += self._some(
-                self._sidebar, self._form, self._advert, self._comments, self._footer
-            )
+            body += self._some(self._teasers, self._sidebar, self._form, self._advert)
+            body += self._some(self._comments, self._footer)
         if prose.chance(0.25):
             return title + self._part("article", body)
         return self._part(prose.choice(("article", "article", "main")), title + body)

@@ -38,6 +38,8 @@ _BLOCKS = _PARAGRAPHS | _names(
     "html head body main article section div center header footer nav aside address form fieldset "
     "dialog menu details blockquote figure hgroup hr ul ol dl table thead tbody tfoot tr td th"
 )
+# The document itself and the elements that lay out unrelated parts side by side.
+_SURFACES = _names("html body tr") | {""}
 _INVISIBLE = _names("template svg canvas object audio video select datalist button")
 # The open elements that a start tag ends, and the containers that shield them from it.
 _ENDED_BY = {
@@ -105,8 +107,14 @@ class Block:
 
     @property
     def container(self) -> Element:
-        """The element that holds this block together with its sibling paragraphs."""
-        return self.element.parent if self.element.tag in _PARAGRAPHS else self.element
+        """The element that holds this block together with its sibling paragraphs.
+
+        Wrappers around just this block are passed over, but not up to the whole page.
+        """
+        element = self.element.parent if self.element.tag in _PARAGRAPHS else self.element
+        while len(element.blocks) == 1 and element.parent and element.parent.tag not in _SURFACES:
+            element = element.parent
+        return element
 
 
 class Page:

@@ -15,7 +15,7 @@ FEATURES = (
     "previous_link_density",
     "next_words",
     "next_link_density",
-    "heading",
+    "is_heading",
     "in_furniture",
     "is_title",
     "in_article",
@@ -35,6 +35,7 @@ _COMMENTS = re.compile(
 )
 _ARTICLE_SHARE = 0.3
 _TITLE_BONUS = 4
+_SHORTEST_LEAD = 12
 
 
 def block_features(page: Page) -> list[tuple[float, ...]]:
@@ -42,7 +43,7 @@ def block_features(page: Page) -> list[tuple[float, ...]]:
 
     Furniture is what the markup calls a menu, advert or the like, and all that follows a heading
     such as "3 comments". It is no part of the article or the core. ``in_core`` is 2 for the core's
-    own paragraphs and for what it shares with the article, and 1 for the rest of it.
+    own paragraphs and 1 for what lies deeper in it.
     """
     blocks = page.blocks
     plain_words = [block.words * (1 - block.link_density) for block in blocks]
@@ -52,9 +53,11 @@ def block_features(page: Page) -> list[tuple[float, ...]]:
     ]
     in_article, core = _in_article(page, prose), _core(page, prose)
 
-    def depth_in_core(index: int) -> int:
-        is_central = blocks[index].container.blocks == core or in_article[index] == 1
-        return (index in core) * (1 + is_central)
+    def depth_in_core(index: int, container: Element) -> int:
+        if container.blocks == core:
+            return 2
+        # Where the text lies loose on the page, the page's divisions are something else.
+        return int(index in core and not (len(core) == len(blocks) and container.tag == "div"))
 
     shapes = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
     return [
@@ -62,11 +65,11 @@ def block_features(page: Page) -> list[tuple[float, ...]]:
             *shapes[index + 1],
             *shapes[index],
             *shapes[index + 2],
-            block.heading,
+            block.heading > 0,
             marked,
             block.heading == 1 and prose[index] > 0,
             -1 if marked else in_article[index],
-            0 if marked else depth_in_core(index),
+            0 if marked else depth_in_core(index, block.container),
             block.words <= _LONGEST_NOTICE and bool(_NOTICE.search(block.text.lower())),
         )
         for index, (block, marked) in enumerate(zip(blocks, in_furniture, strict=True))
@@ -74,12 +77,19 @@ def block_features(page: Page) -> list[tuple[float, ...]]:
 
 
 def _with_comments(page: Page, marked: list[bool]) -> list[bool]:
-    """Also mark everything from a comments heading on, if that stands below some running text."""
-    has_text = False
+    """Also mark everything from a comments heading on, if that stands below some running text.
+
+    Amid that text's own paragraphs, a heading of one word is taken for a section about comments.
+    """
+    text_container = None
     for index, block in enumerate(page.blocks):
-        if has_text and block.heading and not marked[index] and _COMMENTS.fullmatch(block.text):
+        if marked[index] or block.link_density == 1 or block.element.tag in ("td", "th", "li"):
+            continue
+        is_apart = block.words > 1 or block.container is not text_container
+        if text_container and is_apart and _COMMENTS.fullmatch(block.text):
             return marked[:index] + [True] * (len(marked) - index)
-        has_text |= not (marked[index] or block.heading or block.link_density == 1)
+        if not block.heading:
+            text_container = block.container
     return marked
 
 
@@ -120,18 +130,28 @@ def _in_article(page: Page, prose: list[float]) -> list[int]:
 
 
 def _core(page: Page, prose: list[float]) -> range:
-    """The blocks of the element whose own paragraphs hold the most prose; a title counts extra."""
-    scores: Counter[range] = Counter()
-    paragraphs: Counter[range] = Counter()
-    titled = set()
+    """The blocks of the element that holds the most prose.
+
+    An element's own paragraphs count in full, and several times if the first paragraph after a
+    title is among them. Those one level down count half, or in full if they are in a section.
+    """
+    own: Counter[range] = Counter()
+    nested: Counter[range] = Counter()
+    titled, after_title = set(), False
     for block, words in zip(page.blocks, prose, strict=True):
-        own = block.container.blocks
-        scores[own] += words
-        if not block.heading:
-            paragraphs[own] += words
-        elif block.heading == 1 and words:
-            titled.add(own)
-        if outer := block.container.parent:
-            scores[outer.blocks] += words / 2
-    scores.update({own: _TITLE_BONUS * paragraphs[own] for own in titled})
-    return max(scores, key=scores.get, default=range(0))
+        container = block.container
+        if block.heading == 1 and words:
+            titled.add(container.blocks)
+            after_title = True
+        elif not block.heading:
+            own[container.blocks] += words
+            if container.parent and container.parent.blocks != container.blocks:
+                nested[container.parent.blocks] += words / (1 if container.tag == "section" else 2)
+            if after_title and words >= _SHORTEST_LEAD:
+                titled.add(container.blocks)
+                after_title = False
+
+    def score(blocks: range) -> float:
+        return (own[blocks] + nested[blocks]) * (_TITLE_BONUS if blocks in titled else 1)
+
+    return max([*own, *nested], key=score, default=range(0))

@@ -54,6 +54,14 @@ LAYOUTS = {
         f"<div><h3>2 Comments</h3><p>{COMMENT}</p></div><div>{LINKS}<p>© Somebody</p></div>"
     ),
     "a table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>© Somebody</table>",
+    "unmarked comments that outweigh it": (
+        f"<div><div>{LINKS}</div><div>{STORY}</div><div>"
+        + f"<div><b>Somebody</b> <a href=#>reply</a><p>{COMMENT}</p></div>" * 6
+    ),
+    "unmarked links inside it": f"<article>{STORY}<div><h3>Also</h3>{LINKS}</div></article>",
+    "paragraphs as divisions": "<div>{}</div><div>{}</div>".format(
+        LINKS, STORY.replace(f"<p>{FIRST}", f"<div>{FIRST}</div>")
+    ),
     "nothing but the story": STORY,
     "a flat body": f"<body><nav>{LINKS}</nav>{STORY}<footer>{LINKS}</footer></body>",
 }
