@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pitwall.operators.joins import join_skewed
 from pitwall.operators.rows import union_all
-from pitwall.scratch import materialize
+from pitwall.scratch import LoopState, materialize
 
 _STEPS_PER_CYCLE = 8
 _MAX_CYCLES = 500
@@ -42,10 +42,11 @@ def solve_fixed_point(
     links = materialize(union_all([edges, own_edges]).fillna({"weight": 0.0}), "links")
     state = constants.selectExpr(*node, "0D AS value", "constant AS r0")
 
+    cycles = LoopState("cycle")
     for _ in range(_MAX_CYCLES):
         for step in range(_STEPS_PER_CYCLE):
             state = _push(state, links, node, step)
-        state = materialize(state, "cycle")
+        state = cycles.store(state)
         weights = _best_combination(state)
         move = " + ".join(f"{w!r}D * r{i}" for i, w in enumerate(weights))
         gain = " + ".join(f"{w!r}D * (r{i} - r{i + 1})" for i, w in enumerate(weights))

@@ -31,9 +31,7 @@ def scratch_root(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An empty shared folder that lasts as long as the application or a :func:`scratch_scope`."""
-    folder = TemporaryFolder(spark, scratch_root(spark), f"pitwall-{label}")
-    scope = _current_scope.get()
-    return scope.enter_context(folder) if scope else folder.path
+    return _temporary_folder(spark, label).path
 
 
 @contextmanager
@@ -50,7 +48,30 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     The result survives the loss of any executor. Unlike ``checkpoint()`` it also has real size
     statistics, so joins in the next step of a loop are planned on sizes and not on estimates.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, label)
+    return _stored(rows, new_folder(rows.sparkSession, label))
+
+
+class LoopState:
+    """Like :func:`materialize`, for a loop that needs only its latest pass on disk."""
+
+    def __init__(self, label: str) -> None:
+        self._label = label
+        self._latest = ExitStack()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write this pass, which may read the one before it, and then remove that one."""
+        with self._latest.pop_all():
+            folder = _temporary_folder(rows.sparkSession, self._label)
+            return _stored(rows, self._latest.enter_context(folder))
+
+
+def _temporary_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, scratch_root(spark), f"pitwall-{label}")
+    if scope := _current_scope.get():
+        scope.push(folder)
+    return folder
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

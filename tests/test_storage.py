@@ -37,6 +37,14 @@ def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
     assert [exists(spark, folder) for folder in (before, inside, after)] == [True, False, True]
 
 
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    passes = scratch.LoopState("numbers")
+    first = passes.store(spark.range(2))
+    files = first.inputFiles()
+    assert_rows(passes.store(first.selectExpr("id + 1 AS id")), [(1,), (2,)])
+    assert not any(exists(spark, file) for file in files)
+
+
 def test_an_error_in_one_of_several_jobs_is_raised(spark):
     assert run_for_each(spark, ["1", "2"], int) == {"1": 1, "2": 2}
     with pytest.raises(ValueError, match="three"):
