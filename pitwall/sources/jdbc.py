@@ -181,12 +181,15 @@ def _histogram(connection: JavaObject, source: str, column: str, parts: int) ->
     pending, settled = bins(f"{column} IS NOT NULL", "0"), []
     limit = sum(part.rows for part in pending) / parts
     for part in pending:
-        if part.rows <= limit or part.low == part.high:
-            settled.append(part)
-        else:
+        finer = []
+        if part.rows > limit and part.low < part.high:
             width = (part.high - part.low) // _HISTOGRAM_BINS + 1
             number = f"FLOOR({column} / {width} - ({part.low // width}))"
-            pending += bins(f"{column} BETWEEN {part.low} AND {part.high}", number)
+            finer = bins(f"{column} BETWEEN {part.low} AND {part.high}", number)
+        if len(finer) > 1:
+            pending += finer
+        else:
+            settled.append(part)
     return sorted(settled)
 
 
