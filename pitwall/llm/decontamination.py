@@ -130,19 +130,22 @@ def _seeds(
     """
     keys = texts.drop("text").schema
 
+    def rows_of(batch: pa.RecordBatch) -> Batches:
+        seeded = SeededTexts(batch["text"], family, filler)
+        for places, values in seeded.seeds():
+            chosen = wanted(values) if wanted else np.arange(len(values))
+            # In text order, contexts overlap and so compress well.
+            chosen = chosen[np.argsort(places[chosen], kind="stable")]
+            row, *details = seeded.describe(places[chosen])
+            yield pa.record_batch(
+                [*batch.select(keys.names).take(row).columns, values[chosen], *details],
+                [*keys.names, "seed", "position", "words", "context"],
+            )
+
     def extract(batches: Batches) -> Batches:
         for batch in batches:
             for part in slices(batch["text"], _SLICE_BYTES):
-                seeded = SeededTexts(batch["text"][part], family, filler)
-                places, values = map(np.concatenate, zip(*map(seeded.seeds, family.masks)))
-                chosen = wanted(values) if wanted else np.arange(len(values))
-                # In text order, contexts overlap and so compress well.
-                chosen = chosen[np.argsort(places[chosen], kind="stable")]
-                row, *details = seeded.describe(places[chosen])
-                yield pa.record_batch(
-                    [*batch[part].select(keys.names).take(row).columns, values[chosen], *details],
-                    [*keys.names, "seed", "position", "words", "context"],
-                )
+                yield from rows_of(batch[part])
 
     added = "seed long, position long, words long, context array<int>"
     return map_batches(texts, extract, f"{keys.toNullable().toDDL()}, {added}")

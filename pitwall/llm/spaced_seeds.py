@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pitwall.llm.arrays import lists_of, offsets_of, owners
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _SEPARATOR, _WORD_PART, _WORD_BY_ITSELF = range(3)
+_WORDS_AT_ONCE = 1 << 16
 MAX_CONTEXT = 32
 
 
@@ -66,16 +68,23 @@ class SeededTexts:
         self._words = np.full(len(hashes) + family.window * (len(texts) + 1), filler, np.uint64)
         self._words[np.arange(len(hashes)) + family.window * (owners(offsets) + 1)] = hashes
 
-    def seeds(self, mask: str) -> tuple[np.ndarray, np.ndarray]:
-        """The places at which ``mask`` lies within a text, and its hash at each."""
-        count = len(self._words) - len(mask) + 1
+    def seeds(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The places at which a mask lies within a text and its hashes there, in stretches."""
+        for first in range(0, len(self._words), _WORDS_AT_ONCE):
+            found = [self._masked(mask, first) for mask in self._family.masks]
+            places, values = map(np.concatenate, zip(*found, strict=True))
+            yield places, values
+
+    def _masked(self, mask: str, first: int) -> tuple[np.ndarray, np.ndarray]:
+        words = self._words[first : first + _WORDS_AT_ONCE + len(mask) - 1]
+        count = max(len(words) - len(mask) + 1, 0)
         value = np.full(count, int(mask, 2), np.uint64) * np.uint64(_MULTIPLIER)
         for place in (place for place, read in enumerate(mask) if read == "1"):
-            value ^= self._words[place : place + count]
+            value ^= words[place : place + count]
             value *= np.uint64(_MULTIPLIER)
-        real = self._words != self._filler
+        real = words != self._filler
         places = np.flatnonzero(real[:count] & real[len(mask) - 1 :])
-        return places, _scrambled(value[places]).view(np.int64)
+        return first + places, _scrambled(value[places]).view(np.int64)
 
     def describe(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
         """For each place: its text, its position there, that text's length, the words around it."""
@@ -93,12 +102,20 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     kind = _character_kinds().take(points)
     continues = (kind[1:] == _WORD_PART) & (kind[:-1] == _WORD_PART)
     starts = np.flatnonzero((kind[1:] != _SEPARATOR) & ~continues) + 1
-    # A polynomial over all the text, with each word's part shifted back to the first power.
-    powers = np.cumprod(np.full(len(points), _MULTIPLIER, np.uint64))
-    inverses = np.cumprod(np.full(len(points), pow(_MULTIPLIER, -1, 1 << 64), np.uint64))
-    hashes = np.add.reduceat(powers * (points * (kind != _SEPARATOR)), starts) * inverses[starts]
-    offsets = np.searchsorted(starts, offsets_of(list(map(len, folded))))
-    return _scrambled(hashes) >> 32 | 1, offsets
+    bounds = [*starts[::_WORDS_AT_ONCE], len(points)]
+    hashes = np.empty(len(starts), np.uint64)
+    for index, (low, high) in enumerate(pairwise(bounds)):
+        own = slice(index * _WORDS_AT_ONCE, (index + 1) * _WORDS_AT_ONCE)
+        letters = points[low:high] * (kind[low:high] != _SEPARATOR)
+        hashes[own] = _scrambled(_polynomials(letters, starts[own] - low)) >> 32 | 1
+    return hashes, np.searchsorted(starts, offsets_of(list(map(len, folded))))
+
+
+def _polynomials(letters: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A polynomial over all the letters, with each word's part shifted back to the first power."""
+    powers = np.cumprod(np.full(len(letters), _MULTIPLIER, np.uint64))
+    inverses = np.cumprod(np.full(len(letters), pow(_MULTIPLIER, -1, 1 << 64), np.uint64))
+    return np.add.reduceat(powers * letters, starts) * inverses[starts]
 
 
 def _scrambled(values: np.ndarray) -> np.ndarray:

@@ -21,7 +21,7 @@ _SPACE, _NEWLINE = b" \n"
 _LETTER, _OTHER_ASCII, _VISIBLE = 1, 2, 4
 # The first bytes of all white space outside ASCII, in UTF-8.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_WORDS_PER_CALL = 128
+_WORDS_PER_LOOKUP, _WORDS_PER_CALL = 1 << 16, 128
 _BYTES_PER_BATCH = 1 << 17
 
 
@@ -78,8 +78,14 @@ class TextEncoder:
             return self._encode_whole(texts)
         data, offsets = utf8_of(texts)
         cuts = self._cuts(data, offsets)
-        ids, word_offsets = self._word_ids(data, cuts)
-        return ids, word_offsets[np.searchsorted(cuts, offsets)]
+        ids, counts = [], []
+        for first in range(0, len(cuts), _WORDS_PER_LOOKUP):
+            bounds = cuts[first : first + _WORDS_PER_LOOKUP + 1]
+            found, id_offsets = self._word_ids(data[bounds[0] : bounds[-1]], bounds - bounds[0])
+            ids.append(found)
+            counts.append(np.diff(id_offsets))
+        word_offsets = offsets_of(np.concatenate(counts))
+        return np.concatenate(ids), word_offsets[np.searchsorted(cuts, offsets)]
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Places at which the tokenizer is sure to split: where a run of ASCII letters ends, before

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from random import Random
 
+import pyarrow as pa
 import pytest
 
-from pitwall.llm import decontamination
+from pitwall.llm import decontamination, spaced_seeds
 from pitwall.llm.decontamination import drop_contaminated, find_overlaps, flag_contaminated
 from pitwall.llm.queries import benchmark_contamination
-from pitwall.llm.spaced_seeds import SeedFamily
+from pitwall.llm.spaced_seeds import SeededTexts, SeedFamily
 from tests.llm.corpus import ODD_ROWS, make, prose, sample_rows
 from tests.support import assert_rows
 
@@ -60,6 +61,16 @@ def test_overlaps_equal_those_from_every_alignment(spark, monkeypatch, filter_bi
     assert_rows(find_overlaps(documents, benchmark).drop("digest"), expected)
 
 
+def test_seeds_do_not_depend_on_where_a_long_text_is_cut(monkeypatch):
+    def seeds():
+        found = SeededTexts(pa.array([QUESTION, "", prose(1, 200)]), SeedFamily(), 0).seeds()
+        return sorted(pair for places, values in found for pair in zip(places, values, strict=True))
+
+    whole = seeds()
+    monkeypatch.setattr(spaced_seeds, "_WORDS_AT_ONCE", 7)
+    assert seeds() == whole
+
+
 def test_disguised_passages_go_and_odd_rows_stay(spark):
     every_fourth = " ".join(word if n % 4 else "other" for n, word in enumerate(QUESTION.split()))
     leaks = [
