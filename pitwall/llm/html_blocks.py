@@ -109,11 +109,13 @@ class Block:
     def container(self) -> Element:
         """The element that holds this block together with its sibling paragraphs.
 
-        Wrappers around just this block are passed over, but not up to the whole page.
+        Wrappers of just this block are skipped, but not out of the article or up to the page.
         """
         element = self.element.parent if self.element.tag in _PARAGRAPHS else self.element
-        while len(element.blocks) == 1 and element.parent and element.parent.tag not in _SURFACES:
-            element = element.parent
+        while len(element.blocks) == 1 and (outer := element.parent):
+            if outer.tag in _SURFACES or outer.rank < element.rank:
+                break
+            element = outer
         return element
 
 

@@ -51,7 +51,8 @@ def block_features(page: Page) -> list[tuple[float, ...]]:
     prose = [
         0 if marked else words for words, marked in zip(plain_words, in_furniture, strict=True)
     ]
-    in_article, core = _in_article(page, prose), _core(page, prose)
+    in_article = _in_article(page, prose)
+    core = _core(page, [words * (side >= 0) for words, side in zip(prose, in_article, strict=True)])
 
     def depth_in_core(index: int, container: Element) -> int:
         if container.blocks == core:
@@ -106,7 +107,7 @@ def _in_furniture(page: Page, plain_words: list[float]) -> list[bool]:
         return (
             element.tag in ("div", "form", "section", "table")
             and 2 * own_words > words[-1]
-            and own_ranked == ranked[-1]
+            and 2 * own_ranked >= ranked[-1]
             and (own_titles > 0 or (titles[-1] == 0 and own_ranked > 0))
         )
 
