@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _KEY_HASH = "_key_hash"
-_MAX_RANGES = 64
+_MAX_RANGES, _MAX_LISTED_KEYS = 64, 1_000
 
 
 def join_skewed(
@@ -50,9 +51,12 @@ def _key_ranges(keys: DataFrame) -> list[Column]:
     lead, second = (F.col(name) for name in (keys.columns * 2)[:2])
     present = keys.where(lead.isNotNull() & second.isNotNull())
     spans = present.groupBy(lead).agg(F.min(second), F.max(second))
-    listed = spans.take(_MAX_RANGES + 1)
+    listed = spans.orderBy(lead).take(_MAX_LISTED_KEYS + 1)
     if len(listed) <= _MAX_RANGES:
         return [(lead == value) & second.between(low, high) for value, low, high in listed]
+    if len(listed) <= _MAX_LISTED_KEYS:
+        cuts = (len(listed) * part // _MAX_RANGES for part in range(_MAX_RANGES + 1))
+        return [lead.between(listed[low][0], listed[high - 1][0]) for low, high in pairwise(cuts)]
     dealt = spans.repartitionByRange(_MAX_RANGES, lead).withColumn("_range", F.spark_partition_id())
     ranges = dealt.groupBy("_range").agg(F.min(lead), F.max(lead)).collect()
     return [lead.between(low, high) for _, low, high in ranges]

@@ -107,7 +107,7 @@ def test_keys_of_different_types_match_as_in_a_plain_join(spark, other_type):
     assert_rows(join_skewed(spark.range(5), other, ["id"]), [(3,), (4,)])
 
 
-@pytest.mark.parametrize("wanted", [[], [7, 7, 90], range(0, 300, 2)], ids=["none", "few", "many"])
+@pytest.mark.parametrize("wanted", [[], [7, 7, 90], range(0, 300, 2), range(0, 4_000, 3)], ids=len)
 def test_matching_pushes_the_keys_into_the_scan(spark, wanted):
     stored = materialize(spark.range(200), "ids")
     found = matching(
