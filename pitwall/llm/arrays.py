@@ -72,20 +72,20 @@ def slices(texts: pa.Array, size: int) -> Iterator[slice]:
 
 
 class Memo:
-    """Calls ``compute`` once per distinct word and remembers the first ``capacity`` bytes of words.
+    """Remembers a function's values for the first ``capacity`` bytes of distinct words.
 
     Frequent words tend to come early, so this needs no eviction to spare most of the work.
     """
 
-    def __init__(self, compute: Callable[[pa.Array], pa.Array], capacity: int) -> None:
-        self._compute, self._capacity = compute, capacity
-        self._words = pa.array([], pa.large_string())
-        self._values = compute(self._words)
+    def __init__(self, value_type: pa.DataType, capacity: int) -> None:
+        self._capacity = capacity
+        self._words, self._values = pa.array([], pa.large_string()), pa.array([], value_type)
 
-    def __call__(self, words: pa.Array) -> pa.Array:
+    def get(self, words: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The value of each word. ``compute`` gets the distinct words that are not remembered."""
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words.cast(pa.large_string())]).dictionary_encode()
-        values = pa.concat_arrays([self._values, self._compute(coded.dictionary[known:])])
+        values = pa.concat_arrays([self._values, compute(coded.dictionary[known:])])
         fitting = np.searchsorted(utf8_of(coded.dictionary)[1], self._capacity, "right") - 1
         self._words, self._values = coded.dictionary[:fitting], values[:fitting]
         return values.take(coded.indices[known:])

@@ -36,7 +36,7 @@ MAX_LANGUAGES = 500
 _POOLED_SHARE, _UNIFORM_SHARE = 0.02, 0.001
 _LATTICE_BYTES = 1 << 16
 # Bytes of text times languages that a task scores at once.
-_SCORED_CELLS = 16 << 20
+_SCORED_CELLS = 8 << 20
 
 
 @dataclass
@@ -56,8 +56,8 @@ class LanguageModel:
     def classify(self, texts: pa.Array) -> pa.Array:
         """The likeliest language of each text and its posterior probability."""
         tokens, offsets = split_words(texts)
-        scores = self._token_scores(tokens).flatten().to_numpy().reshape(-1, len(self.languages))
-        evidence = sums(scores, offsets)
+        scores = self._memo.get(tokens, self._score_tokens).flatten().to_numpy()
+        evidence = sums(scores.reshape(-1, len(self.languages)), offsets)
         has_letter, joint = evidence.any(axis=1), evidence + self.log_priors
         best = np.where(has_letter, joint.argmax(axis=1), len(self.languages))
         posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
@@ -65,8 +65,8 @@ class LanguageModel:
         return pa.StructArray.from_arrays([names, posterior * has_letter], ["lang_pred", "score"])
 
     @cached_property
-    def _token_scores(self) -> Memo:
-        return Memo(self._score_tokens, self.slice_bytes)
+    def _memo(self) -> Memo:
+        return Memo(pa.list_(pa.float64(), len(self.languages)), self.slice_bytes)
 
     def _score_tokens(self, tokens: pa.Array) -> pa.Array:
         words, offsets = _letter_words(tokens)

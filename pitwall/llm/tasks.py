@@ -44,7 +44,8 @@ def per_text(
     _ship_library(SparkSession.active())
 
     def in_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in slices(texts, slice_bytes)])
+        with _releasing_memory():
+            return pa.concat_arrays([compute(texts[part]) for part in slices(texts, slice_bytes)])
 
     return F.arrow_udf(in_slices, returns)(text_of(column))
 
@@ -52,7 +53,12 @@ def per_text(
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for a task that uses this library."""
     _ship_library(rows.sparkSession)
-    return rows.mapInArrow(task, schema)
+
+    def run(batches: Batches) -> Batches:
+        with _releasing_memory():
+            yield from task(batches)
+
+    return rows.mapInArrow(run, schema)
 
 
 def claim_folder(spark: SparkSession, folder: str) -> str:
@@ -79,6 +85,13 @@ def open_file(uri: str) -> pa.NativeFile:
     return store.open_input_file(path)
 
 
+@contextmanager
+def _releasing_memory() -> Iterator[None]:
+    """Python workers are reused, and would otherwise sit on their peak memory while idle."""
+    yield
+    pa.default_memory_pool().release_unused()
+
+
 def _ship_library(spark: SparkSession) -> None:
     """Send the library's source to the executors, once. As an archive, it was submitted already."""
     context = spark.sparkContext

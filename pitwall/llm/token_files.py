@@ -18,7 +18,6 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
@@ -71,13 +70,14 @@ def write_token_files(
     """
     spark = documents.sparkSession
     source = Path(tokenizer or tokenizer_file(TOKENIZER)).read_text(encoding="utf-8")
-    definition = spark.sparkContext.broadcast(source)
+    # A worker keeps a broadcast value, and so the encoder's cache, while its tasks go on using it.
+    shared = spark.sparkContext.broadcast(TextEncoder(source))
     folder_uri = claim_folder(spark, folder)
 
     def write_shard(batches: Batches) -> Batches:
         if (first := next(batches, None)) is None:
             return
-        encoder, shard = _encoder(definition.value), TaskContext.get().partitionId()
+        encoder, shard = shared.value, TaskContext.get().partitionId()
         vocabulary = max(encoder.vocabulary_size, end_id + 1)
         sizes, tokens = [], []
         with create_file(folder_uri, _shard_name(shard)) as file:
@@ -156,12 +156,6 @@ def _shard_name(shard: int) -> str:
     return f"shard-{shard:06d}.tok"
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> TextEncoder:
-    """One encoder per Python worker, so that the words it remembers outlast a task."""
-    return TextEncoder(definition)
-
-
 def _encoded(batches: Batches, encoder: TextEncoder, end_id: int) -> Iterator[Block]:
     for batch in batches:
         for part in slices(batch["text"], _ENCODED_BYTES):

@@ -51,6 +51,7 @@ class TextEncoder:
     def __init__(self, definition: str) -> None:
         # Spark runs one task per core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._definition = definition
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -70,7 +71,11 @@ class TextEncoder:
         # No cut may fall inside a special token.
         kinds[list(b"".join(specials))] &= _LETTER | _VISIBLE
         self._byte_kinds = kinds.tobytes()
-        self._word_ids = WordCache(self._encode_words)
+        self._word_ids = WordCache()
+
+    def __reduce__(self) -> tuple:
+        """Only the definition is broadcast; each Python worker builds its own cache."""
+        return TextEncoder, (self._definition,)
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of non-null ``texts`` as a ragged array."""
@@ -81,7 +86,8 @@ class TextEncoder:
         ids, counts = [], []
         for first in range(0, len(cuts), _WORDS_PER_LOOKUP):
             bounds = cuts[first : first + _WORDS_PER_LOOKUP + 1]
-            found, id_offsets = self._word_ids(data[bounds[0] : bounds[-1]], bounds - bounds[0])
+            words = data[bounds[0] : bounds[-1]], bounds - bounds[0]
+            found, id_offsets = self._word_ids.get(*words, self._encode_words)
             ids.append(found)
             counts.append(np.diff(id_offsets))
         word_offsets = offsets_of(np.concatenate(counts))

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pitwall.llm.arrays import offsets_of, strings_of
 
 Ragged = tuple[np.ndarray, np.ndarray]
+Encode = Callable[[pa.Array], Ragged]
 
 _KEY_BYTES = 24
 # By a word's length, what fills the rest of its key: a byte that UTF-8 never uses.
@@ -18,22 +19,20 @@ _MULTIPLIER = 0x2545F4914F6CDD1D
 
 
 class WordCache:
-    """Calls ``encode`` only for words that it has not seen lately.
+    """The ids of the words seen lately.
 
     A word's hash picks one slot, which holds the word itself and where its ids lie in a pool. A
     newcomer takes over the slot, and words too long for a key are never kept. When the pool is full
-    the cache starts afresh, so its memory is fixed: by default about 100 MB.
+    the cache starts afresh, so its memory is fixed: by default about 50 MB.
     """
 
-    def __init__(
-        self, encode: Callable[[pa.Array], Ragged], slot_bits: int = 21, pool_ids: int = 1 << 23
-    ) -> None:
-        self._encode, self._slot_bits = encode, slot_bits
+    def __init__(self, slot_bits: int = 20, pool_ids: int = 1 << 22) -> None:
+        self._slot_bits = slot_bits
         self._slots = np.zeros((1 << slot_bits, 4), np.int64)
         self._pool, self._used = np.empty(pool_ids, np.int32), 0
 
-    def __call__(self, data: np.ndarray, offsets: np.ndarray) -> Ragged:
-        """The ids of the non-empty words that ``offsets`` cut out of UTF-8 ``data``."""
+    def get(self, data: np.ndarray, offsets: np.ndarray, encode: Encode) -> Ragged:
+        """The ids of the non-empty words in ragged UTF-8 ``data``; ``encode`` gets the new ones."""
         if self._used + len(data) > len(self._pool):
             self._slots[:], self._used = 0, 0
             self._pool = np.empty(max(len(self._pool), len(data)), np.int32)
@@ -45,7 +44,7 @@ class WordCache:
         differs = held[:, 0] ^ keys[:, 0] | held[:, 1] ^ keys[:, 1] | held[:, 2] ^ keys[:, 2]
 
         missed = np.flatnonzero((differs != 0) | (places == 0))
-        places[missed] = self._add_to_pool(strings_of(data, offsets).take(missed))
+        places[missed] = self._add_to_pool(strings_of(data, offsets).take(missed), encode)
         kept = missed[lengths[missed] < _KEY_BYTES]
         kept = kept[np.unique(slots[kept], return_index=True)[1]]
         self._slots[slots[kept]] = np.column_stack([keys[kept], places[kept]])
@@ -61,10 +60,10 @@ class WordCache:
             mixed = (mixed ^ mixed >> 32 ^ part) * _MULTIPLIER
         return mixed >> (64 - self._slot_bits) & (len(self._slots) - 1)
 
-    def _add_to_pool(self, words: pa.Array) -> np.ndarray:
+    def _add_to_pool(self, words: pa.Array, encode: Encode) -> np.ndarray:
         """Encode the words; return each one's start and number of ids, packed in one integer."""
         coded = words.dictionary_encode()
-        ids, offsets = self._encode(coded.dictionary)
+        ids, offsets = encode(coded.dictionary)
         places = (self._used + offsets[:-1]) << 32 | np.diff(offsets)
         self._pool[self._used : self._used + len(ids)] = ids
         self._used += len(ids)

@@ -73,11 +73,11 @@ def test_another_kind_of_tokenizer_gets_whole_texts():
 
 
 def test_a_tiny_cache_is_still_right():
-    cache = WordCache(utf8_of, slot_bits=3, pool_ids=2_000)
+    cache = WordCache(slot_bits=3, pool_ids=2_000)
     for seed in range(20):
         words = [*prose(seed % 7, 50 * (seed % 5)).split(), "\0" * 24, "x" * 24, "x" * 25, "x\0"]
         data, offsets = utf8_of(pa.array(words))
-        assert as_lists(*cache(data, offsets)) == as_lists(data, offsets)
+        assert as_lists(*cache.get(data, offsets, utf8_of)) == as_lists(data, offsets)
 
 
 @pytest.mark.parametrize("ids", SEQUENCES.values(), ids=SEQUENCES)
