@@ -26,6 +26,7 @@ Smith Taylor Thompson Wagner Walker Weber Williams Wilson
 _MONTHS = "January February March April May June July August September October November December"
 _MONTH = f"(?:{_MONTHS.replace(' ', '|')})"
 _STREET = "Street|St|Avenue|Ave|Road|Rd|Boulevard|Blvd|Lane|Drive|Court|Way"
+_MANY_DIGITS = r"[0-9](?:[ )./-]{0,2}[0-9]){7}"
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _AT, _DOT = (rf"(?: ?[\[(]{word}[\])] ?| {word} )" for word in ("(?i:at)", "(?i:dot)"))
 _KEY_NAME = "(?i:password|passwd|passwort|pwd|secret|token|api[_ -]?key|access[_ -]?key)"
@@ -114,7 +115,7 @@ KINDS = (
     ),
     Kind(
         "ip",
-        "[0-9]",
+        r"[0-9](\.[0-9]+){3}",
         r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
         is_base=True,
         check=_is_ip,
@@ -123,7 +124,7 @@ KINDS = (
     ),
     Kind(
         "card",
-        "[0-9]",
+        _MANY_DIGITS,
         r"[0-9](?:[ -]?[0-9]){12,}+",
         is_base=True,
         check=_is_card,
@@ -133,7 +134,7 @@ KINDS = (
     ),
     Kind(
         "phone",
-        "[0-9]",
+        r"\+[0-9]",
         r"\+[0-9][ ().0-9-]+[0-9]",
         is_base=True,
         check=_is_phone,
@@ -158,7 +159,7 @@ KINDS = (
     ),
     Kind(
         "local_phone",
-        "[0-9]",
+        _MANY_DIGITS,
         r"(?<![\w+])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-]?)[0-9](?:[ .-]?[0-9]){5,8}(?![0-9])",
         strict=r"\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}([.-])\d{3}\1\d{4}|0\d(?:[ .]\d\d){4}",
         public=r"^\(?8(?:00|88|77|66)\b",
@@ -166,7 +167,7 @@ KINDS = (
     ),
     Kind(
         "social_security",
-        "[0-9]",
+        _MANY_DIGITS,
         r"\b[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}\b",
         check=_may_be_social_security,
         strict=r"\d{3}-\d\d-\d{4}",
@@ -174,14 +175,14 @@ KINDS = (
     ),
     Kind(
         "iban",
-        "[0-9]",
+        "[A-Z]{2}[0-9]{2}",
         r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
         check=_is_iban,
         cue=r"(?i)\b(?:iban|account|konto|compte|cuenta)\b",
     ),
     Kind(
         "secret",
-        "[0-9:=_]|AKIA",
+        rf"""{_KEY_NAME}["']? ?[:=]|[0-9_][\w-]{9}|[\w-]{9}[0-9_]|AKIA""",
         rf"""{_KEY_NAME}["']? ?[:=] ?["']?(?P<value>[^\s"',;]{{6,}}+)"""
         r"|(?<![\w-])(?=[A-Za-z-]*+[0-9_]|AKIA)(?P<value>[A-Za-z0-9_-]{20,}+)",
         check=_may_be_secret,
@@ -190,14 +191,14 @@ KINDS = (
     ),
     Kind(
         "birth_date",
-        "[0-9]",
+        f"[0-9][./-][0-9]+[./-][0-9]|{_MONTH} [0-9]",
         r"\b(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4}"
         rf"|(?:[0-9]{{1,2}} {_MONTH}|{_MONTH} [0-9]{{1,2}},) [0-9]{{4}})\b",
         cue=r"(?i)\b(?:born|birth|birthday|dob|geboren|née? le|nacid[oa])\b\D{0,12}$",
     ),
     Kind(
         "address",
-        "[0-9]",
+        rf" (?:{_STREET})\b|(?:straße|strasse|weg|platz|gasse) [0-9]",
         rf"\b[0-9]{{1,5}} (?:\p{{Lu}}\p{{Ll}}++ ){{1,3}}(?:{_STREET})\b"
         r"|\b\p{Lu}\p{Ll}{2,30}(?:straße|strasse|weg|platz|gasse) [0-9]{1,4}\b",
         listed=r"(?:Street|Avenue|Road|Boulevard|Lane)$|stra(?:ß|ss)e",
