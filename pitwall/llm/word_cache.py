@@ -23,10 +23,10 @@ class WordCache:
 
     A word's hash picks one slot, which holds the word itself and where its ids lie in a pool. A
     newcomer takes over the slot, and words too long for a key are never kept. When the pool is full
-    the cache starts afresh, so its memory is fixed: by default about 50 MB.
+    the cache starts afresh, so its memory is fixed: by default about 100 MB.
     """
 
-    def __init__(self, slot_bits: int = 20, pool_ids: int = 1 << 22) -> None:
+    def __init__(self, slot_bits: int = 21, pool_ids: int = 1 << 23) -> None:
         self._slot_bits = slot_bits
         self._slots = np.zeros((1 << slot_bits, 4), np.int64)
         self._pool, self._used = np.empty(pool_ids, np.int32), 0
