@@ -4,6 +4,11 @@ Both tables are hashed under the same spaced-seed masks and joined on the hashes
 the words around its seed, so a hit is verified in the joined row. A Bloom filter of the benchmark's
 seeds, of bounded size, spares the shuffle nearly all seeds of the corpus. It lets every true hit
 through, so the size of the benchmark affects only the speed.
+
+A phrase that many items and many documents share does not pair them all. Items with the same words
+around a seed share one *passage*, which is compared once. A seed that is *crowded* with different
+passages is compared with none: both sides hash its surroundings again, under masks that read a
+whole overlap, and these hashes are the passages. So a hit costs a bounded number of rows.
 """
 
 from __future__ import annotations
@@ -19,6 +24,7 @@ from pyspark.sql import functions as F
 from pitwall.llm.arrays import slices
 from pitwall.llm.spaced_seeds import MAX_CONTEXT, SeededTexts, SeedFamily
 from pitwall.llm.tasks import Batches, map_batches, text_of
+from pitwall.operators.joins import join_skewed
 from pitwall.operators.rows import with_column_once
 from pitwall.scratch import materialize
 
@@ -27,74 +33,46 @@ MIN_WORDS = 8
 
 _DOCUMENT_FILLER, _ITEM_FILLER = 0, 2
 _SLICE_BYTES = 1 << 18
+# With more passages than this a seed is crowded. The limit does not affect any result.
+_MAX_COMPARED = 256
 # Each probe of the filter reads its own stretch of a seed's 64 bits.
 _PROBE_SHIFTS = (0, 12, 24, 36)
 _BITS_PER_SEED = 128
 _MAX_FILTER_BITS = 1 << 28
 
 
-def find_overlaps(
+def flag_contaminated(
     documents: DataFrame,
     benchmark: DataFrame,
     *,
     seeds: SeedFamily = SEEDS,
     min_words: int = MIN_WORDS,
 ) -> DataFrame:
-    """One row per document and benchmark item that overlap.
+    """For each row, whether it is ``contaminated`` by an overlap with an item of ``benchmark``.
 
     Words are case-folded runs of letters and digits. Two texts overlap if they can be laid side by
     side so that at most ``seeds.substitutions`` of ``seeds.window`` consecutive places do not hold
     the same word: by default 11 of 14 agree. An item too short for that must appear whole, and one
     of fewer than ``min_words`` words is too common a phrase to be evidence.
 
-    Returns ``doc_id``, the ``digest`` of its text, ``item_id``, ``item_words``, and how many of
-    those are ``matched_words``. Rows of ``benchmark`` that share an ``item_id`` count as one item.
+    Returns ``doc_id``, ``contaminated``, how many of the text's words are ``matched_words`` of some
+    overlap, their share of the text (``coverage``) and the least ``item_id`` that it overlaps. Null
+    and empty texts are clean, as is everything if the benchmark is empty. Texts of any length are
+    read whole. Each row is judged by its own text, even if its id is null or repeated, and other
+    columns are ignored.
     """
-    if min_words < min(map(len, seeds.masks)):
-        raise ValueError("min_words must be at least the length of the shortest mask")
-    items = benchmark.select("item_id", text_of("text").alias("text")).distinct()
-    item_seeds = _seeds(items, seeds, _ITEM_FILLER).where(F.col("words") >= min_words)
-    item_seeds = item_seeds.toDF("item_id", "seed", "item_position", "item_words", "item_context")
-    item_seeds = materialize(item_seeds, "seeds")
-
-    texts = documents.select("doc_id", _digest(documents), text_of("text").alias("text"))
-    candidates = _seeds(texts, seeds, _DOCUMENT_FILLER, _bloom_filter(item_seeds))
-    hits = candidates.join(item_seeds, "seed")
-    compared = with_column_once(hits, "equal", _equal_places(seeds))
-    verified = with_column_once(compared, "matched", _in_overlaps(seeds)).where("matched != 0")
-    return _count_matched_words(verified)
-
-
-def flag_contaminated(
-    documents: DataFrame,
-    benchmark: DataFrame,
-    *,
-    seeds: SeedFamily = SEEDS,
-    min_words: int = MIN_WORDS,
-) -> DataFrame:
-    """For each row, whether it is ``contaminated`` by an overlap as in :func:`find_overlaps`.
-
-    Returns ``doc_id``, ``contaminated``, ``n_items``, and for the item with the most
-    ``matched_words`` (of tied ones, the least ``item_id``) that number, the share of the item that
-    it is (``coverage``) and its ``item_id``. Null and empty texts are clean, as is everything if
-    the benchmark is empty. Texts of any length are read whole. Each row is judged by its own text,
-    even if its id is null or repeated, and other columns are ignored.
-    """
-    overlaps = find_overlaps(documents, benchmark, seeds=seeds, min_words=min_words)
-    best = F.struct(-F.col("matched_words"), "item_id", "matched_words", "item_words")
-    found = overlaps.groupBy(F.col("doc_id").alias("found_id"), F.col("digest").alias("found_in"))
-    found = found.agg(F.count("*").alias("n_items"), F.min(best).alias("best"))
+    hits, members = _passages(documents, benchmark, seeds, min_words)
+    matched = _matched_words(_held_by_an_item(hits, members), ["doc_id", "digest"])
+    found = matched.withColumnsRenamed({"doc_id": "found_id", "digest": "found_in"})
     same_id = F.col("doc_id").eqNullSafe(F.col("found_id"))
     same_text = F.col("digest") == F.col("found_in")
     judged = documents.select("doc_id", _digest(documents)).join(found, same_id & same_text, "left")
-    matched = F.col("best.matched_words")
     return judged.select(
         "doc_id",
-        F.col("n_items").isNotNull().alias("contaminated"),
-        F.coalesce("n_items", F.lit(0)).alias("n_items"),
-        F.coalesce(matched, F.lit(0)).alias("matched_words"),
-        F.coalesce(matched / F.col("best.item_words"), F.lit(0.0)).alias("coverage"),
-        "best.item_id",
+        F.col("matched_words").isNotNull().alias("contaminated"),
+        F.coalesce("matched_words", F.lit(0)).alias("matched_words"),
+        F.coalesce(F.col("matched_words") / F.col("words"), F.lit(0.0)).alias("coverage"),
+        F.col("least_item").alias("item_id"),
     )
 
 
@@ -106,13 +84,83 @@ def drop_contaminated(
     min_words: int = MIN_WORDS,
 ) -> DataFrame:
     """The unchanged rows that :func:`flag_contaminated` finds clean."""
-    overlaps = find_overlaps(documents, benchmark, seeds=seeds, min_words=min_words)
+    overlaps = _held_by_an_item(*_passages(documents, benchmark, seeds, min_words))
     # Written down, the list has a known size, and a short one spares the texts a shuffle.
     found = materialize(overlaps.select("doc_id", "digest").distinct(), "contaminated")
     same_id = documents["doc_id"].eqNullSafe(found["doc_id"])
     return documents.join(found, same_id & (_digest(documents) == found["digest"]), "left_anti")
 
 
+def find_overlaps(
+    documents: DataFrame,
+    benchmark: DataFrame,
+    *,
+    seeds: SeedFamily = SEEDS,
+    min_words: int = MIN_WORDS,
+) -> DataFrame:
+    """One row per document and benchmark item that overlap as in :func:`flag_contaminated`.
+
+    Returns ``doc_id``, the ``digest`` of its text, ``item_id``, ``item_words``, and how many of
+    those are ``matched_words``. Rows of ``benchmark`` that share an ``item_id`` count as one item.
+    This is for looking into flagged documents: it costs as much as there are overlapping pairs.
+    """
+    hits, members = _passages(documents, benchmark, seeds, min_words)
+    pairs = join_skewed(hits.drop("position", "words"), members, ["passage"])
+    matched = _matched_words(pairs, ["doc_id", "digest", "item_id"])
+    return matched.withColumnRenamed("words", "item_words").drop("least_item")
+
+
+def _passages(
+    documents: DataFrame, benchmark: DataFrame, seeds: SeedFamily, min_words: int
+) -> tuple[DataFrame, DataFrame]:
+    """The passages of the documents and those of the items. Texts that share one overlap.
+
+    Both tables give the ``passage``, its ``position`` and the text's ``words``. That of the
+    documents also has a bit for each ``matched`` word around the position.
+    """
+    if min_words < min(map(len, seeds.masks)):
+        raise ValueError("min_words must be at least the length of the shortest mask")
+    items = benchmark.select("item_id", text_of("text").alias("text")).distinct()
+    item_seeds = _seeds(items, seeds, _ITEM_FILLER).where(F.col("words") >= min_words)
+    item_seeds = item_seeds.withColumn("needed", F.least("words", F.lit(seeds.agreeing)))
+    item_seeds = item_seeds.withColumn("passage", F.xxhash64("seed", "needed", "context"))
+    item_seeds = materialize(item_seeds, "seeds")
+    compared = materialize(_compared_passages(item_seeds), "passages")
+    full_masks = _full_masks(seeds, min_words)
+
+    crowded = compared.where("is_crowded").select("seed", "is_crowded")
+    own_masks = F.filter(full_masks, lambda bits: F.bit_count(bits) == F.col("needed"))
+    members = join_skewed(item_seeds, crowded, ["seed"], "left")
+    members = members.withColumn("matched", F.explode_outer(F.when(F.col("is_crowded"), own_masks)))
+
+    texts = documents.select("doc_id", _digest(documents), text_of("text").alias("text"))
+    candidates = _seeds(texts, seeds, _DOCUMENT_FILLER, _bloom_filter(item_seeds))
+    hits = with_column_once(candidates.join(compared, "seed"), "equal", _equal_places(seeds))
+    ways = F.when(F.col("is_crowded"), full_masks).otherwise(F.array(_in_overlaps(seeds)))
+    hits = hits.withColumn("matched", F.explode(ways)).where("matched != 0")
+
+    passage = F.when(F.col("is_crowded"), _full_seed(seeds)).otherwise(F.col("passage"))
+    place = [passage.alias("passage"), "position", "words"]
+    return hits.select("doc_id", "digest", "matched", *place), members.select("item_id", *place)
+
+
+def _compared_passages(item_seeds: DataFrame) -> DataFrame:
+    """For each ``seed`` its different passages, or one row that says that it ``is_crowded``."""
+    sizes = item_seeds.groupBy("seed").agg(F.count_distinct("passage").alias("passages"))
+    crowded = sizes.where(F.col("passages") > _MAX_COMPARED).select("seed")
+    others = join_skewed(item_seeds, crowded, ["seed"], "left_anti")
+    passages = others.select("seed", "passage", "needed", F.col("context").alias("item_context"))
+    marks = crowded.withColumn("is_crowded", F.lit(True))
+    return passages.distinct().unionByName(marks, allowMissingColumns=True)
+
+
+def _held_by_an_item(hits: DataFrame, members: DataFrame) -> DataFrame:
+    """The hits whose passage some item has, each once, with the least such ``item_id``."""
+    least = members.groupBy("passage").agg(F.min("item_id").alias("item_id"))
+    # Written down, the list has a known size, and a short one spares the hits a shuffle.
+    return hits.join(materialize(least, "least-items"), "passage")
+
+
 def _digest(documents: DataFrame) -> Column:
     """Tells apart the texts of rows that share an id."""
     return F.xxhash64(documents["text"]).alias("digest")
@@ -126,20 +174,21 @@ def _seeds(
 ) -> DataFrame:
     """One row per ``seed`` of each ``text``, or per seed whose index ``wanted`` returns.
 
-    Beside the other columns stand its ``position``, the text's ``words`` and its ``context``.
+    It has the other columns, its ``mask``, ``position`` and ``context``, and the text's ``words``.
     """
     keys = texts.drop("text").schema
 
     def rows_of(batch: pa.RecordBatch) -> Batches:
         seeded = SeededTexts(batch["text"], family, filler)
-        for places, values in seeded.seeds():
+        for places, values, masks in seeded.seeds():
             chosen = wanted(values) if wanted else np.arange(len(values))
             # In text order, contexts overlap and so compress well.
             chosen = chosen[np.argsort(places[chosen], kind="stable")]
             row, *details = seeded.describe(places[chosen])
+            owner = batch.select(keys.names).take(row)
             yield pa.record_batch(
-                [*batch.select(keys.names).take(row).columns, values[chosen], *details],
-                [*keys.names, "seed", "position", "words", "context"],
+                [*owner.columns, values[chosen], masks[chosen], *details],
+                [*keys.names, "seed", "mask", "position", "words", "context"],
             )
 
     def extract(batches: Batches) -> Batches:
@@ -147,7 +196,7 @@ def _seeds(
             for part in slices(batch["text"], _SLICE_BYTES):
                 yield from rows_of(batch[part])
 
-    added = "seed long, position long, words long, context array<int>"
+    added = "seed long, mask short, position long, words long, context array<int>"
     return map_batches(texts, extract, f"{keys.toNullable().toDDL()}, {added}")
 
 
@@ -183,24 +232,41 @@ def _equal_places(seeds: SeedFamily) -> Column:
 
 
 def _in_overlaps(seeds: SeedFamily) -> Column:
-    """Those bits of ``equal`` that lie in a window with enough of them."""
-    needed = F.least(F.lit(seeds.window - seeds.substitutions), F.col("item_words"))
-    whole = (1 << seeds.window) - 1
+    """Those bits of ``equal`` that lie in a window with the ``needed`` number of them."""
+    needed, whole = F.col("needed"), (1 << seeds.window) - 1
     windows = [F.col("equal").bitwiseAND(whole << shift) for shift in range(seeds.lead + 1)]
     passed = [F.when(F.bit_count(bits) >= needed, bits).otherwise(0) for bits in windows]
     return reduce(lambda left, right: left.bitwiseOR(right), passed)
 
 
-def _count_matched_words(verified: DataFrame) -> DataFrame:
-    """Merge the hits of each pair in a bitmap over the item's words, which is cut into cells."""
-    position, pair = F.col("item_position"), ["doc_id", "digest", "item_id"]
+def _full_masks(seeds: SeedFamily, min_words: int) -> Column:
+    """The masks that read a whole overlap around a seed of the row's ``mask``."""
+    lists = (", ".join(map(str, masks)) for masks in seeds.full_masks(min_words))
+    arrays = (F.expr(f"array({listed})").cast("array<long>") for listed in lists)
+    return F.array(*arrays)[F.col("mask")]
+
+
+def _full_seed(seeds: SeedFamily) -> Column:
+    """A hash of those words of the ``context`` whose bits are set in ``matched``."""
+    places = range(seeds.context)
+    read = (F.col("context")[place] * F.getbit("matched", F.lit(place)) for place in places)
+    return F.xxhash64("seed", "matched", *read)
+
+
+def _matched_words(hits: DataFrame, key: list[str]) -> DataFrame:
+    """Per ``key``: the text's ``words``, its ``matched_words`` and the ``least_item`` of its hits.
+
+    The hits are merged in a bitmap over the text's words, which is cut into cells.
+    """
+    position = F.col("position")
     cell = F.floor(position / MAX_CONTEXT)
     bits = F.call_function("shiftleft", F.col("matched"), (position % MAX_CONTEXT).cast("int"))
     halves = F.array(
         F.struct(cell.alias("cell"), bits.bitwiseAND((1 << MAX_CONTEXT) - 1).alias("bits")),
         F.struct((cell + 1).alias("cell"), F.shiftrightunsigned(bits, MAX_CONTEXT).alias("bits")),
     )
-    length = F.max("item_words").alias("item_words")
-    cells = verified.select(*pair, "item_words", F.inline(halves)).groupBy(*pair, "cell")
-    merged = cells.agg(length, F.bit_count(F.bit_or("bits")).alias("words"))
-    return merged.groupBy(*pair).agg(length, F.sum("words").alias("matched_words"))
+    length, least = F.max("words").alias("words"), F.min("least_item").alias("least_item")
+    cells = hits.select(*key, "words", F.col("item_id").alias("least_item"), F.inline(halves))
+    merged = cells.groupBy(*key, "cell").agg(length, least, F.bit_or("bits").alias("bits"))
+    count = F.sum(F.bit_count("bits")).alias("matched_words")
+    return merged.groupBy(*key).agg(length, count, least)

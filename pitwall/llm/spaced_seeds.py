@@ -37,13 +37,9 @@ class SeedFamily:
             raise ValueError("A mask consists of 0 and 1, and begins and ends with 1")
         if max(map(len, self.masks)) > self.window or self.context > MAX_CONTEXT:
             raise ValueError("The masks are too long or too short for this window")
-        placements = [
-            {shift + place for place, read in enumerate(mask) if read == "1"}
-            for mask in self.masks
-            for shift in range(self.window - len(mask) + 1)
-        ]
+        placements = self._placements()
         for changed in combinations(range(self.window), self.substitutions):
-            if not any(read.isdisjoint(changed) for read in placements):
+            if not any(read.isdisjoint(changed) for _, read in placements):
                 raise ValueError(f"No mask tolerates substitutions at {changed}")
 
     @property
@@ -56,6 +52,33 @@ class SeedFamily:
         """How many words all the windows around a seed cover."""
         return self.lead + self.window
 
+    @property
+    def agreeing(self) -> int:
+        """How many words of a window must agree."""
+        return self.window - self.substitutions
+
+    def full_masks(self, min_words: int) -> list[list[int]]:
+        """For each mask, longer ones that read a whole overlap, as bits of the seed's context.
+
+        Every way to agree in just enough places of a window, and every shorter run of at least
+        ``min_words``, is listed once: under the first mask that fits into it.
+        """
+        ways = [{0, *rest} for rest in combinations(range(1, self.window), self.agreeing - 1)]
+        ways += [set(range(length)) for length in range(min_words, self.agreeing)]
+        placements, listed = self._placements(), [[] for _ in self.masks]
+        for way in ways:
+            number, read = next(placed for placed in placements if placed[1] <= way)
+            listed[number].append(sum(1 << self.lead + place - min(read) for place in way))
+        return listed
+
+    def _placements(self) -> list[tuple[int, set[int]]]:
+        """Each mask's number with the places that it reads, for each of its shifts in a window."""
+        return [
+            (number, {shift + place for place, read in enumerate(mask) if read == "1"})
+            for number, mask in enumerate(self.masks)
+            for shift in range(self.window - len(mask) + 1)
+        ]
+
 
 class SeededTexts:
     """The words of some texts as odd 32-bit hashes, with the even ``filler`` around each text."""
@@ -68,14 +91,14 @@ class SeededTexts:
         self._words = np.full(len(hashes) + family.window * (len(texts) + 1), filler, np.uint64)
         self._words[np.arange(len(hashes)) + family.window * (owners(offsets) + 1)] = hashes
 
-    def seeds(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The places at which a mask lies within a text and its hashes there, in stretches."""
+    def seeds(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Wherever a mask lies within a text: the place, the hash and the mask's number."""
         for first in range(0, len(self._words), _WORDS_AT_ONCE):
-            found = [self._masked(mask, first) for mask in self._family.masks]
-            places, values = map(np.concatenate, zip(*found, strict=True))
-            yield places, values
+            found = [self._masked(number, first) for number in range(len(self._family.masks))]
+            yield tuple(map(np.concatenate, zip(*found, strict=True)))
 
-    def _masked(self, mask: str, first: int) -> tuple[np.ndarray, np.ndarray]:
+    def _masked(self, number: int, first: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        mask = self._family.masks[number]
         words = self._words[first : first + _WORDS_AT_ONCE + len(mask) - 1]
         count = max(len(words) - len(mask) + 1, 0)
         value = np.full(count, int(mask, 2), np.uint64) * np.uint64(_MULTIPLIER)
@@ -84,7 +107,8 @@ class SeededTexts:
             value *= np.uint64(_MULTIPLIER)
         real = words != self._filler
         places = np.flatnonzero(real[:count] & real[len(mask) - 1 :])
-        return first + places, _scrambled(value[places]).view(np.int64)
+        hashes = _scrambled(value[places]).view(np.int64)
+        return first + places, hashes, np.full(len(places), number, np.int16)
 
     def describe(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
         """For each place: its text, its position there, that text's length, the words around it."""

@@ -19,16 +19,23 @@ IDEOGRAPHS = "".join(map(chr, range(0x4E00, 0x4E14)))
 BENCHMARK = [(1, QUESTION), (1, QUESTION), (2, "Two words"), (3, None), (None, ""), (4, IDEOGRAPHS)]
 
 
-def matched_words(text, item):
+def matched_places(text, item):
+    """The place in the text and in the item of each word that is part of an overlap."""
     matched = set()
     for shift in range(-len(item), len(text)) if len(item) >= 8 else ():
         equal = [
             n for n, word in enumerate(item) if n + shift >= 0 and text[n + shift :][:1] == [word]
         ]
         for first in equal:
-            window = [place for place in equal if first <= place < first + 14]
+            window = [(place + shift, place) for place in equal if first <= place < first + 14]
             matched.update(window if len(window) >= min(11, len(item)) else ())
-    return len(matched)
+    return matched
+
+
+def flag_of(text, items):
+    found = {n: places for n, item in enumerate(items) if (places := matched_places(text, item))}
+    words = len({place for places in found.values() for place, _ in places})
+    return bool(found), words, words / len(text), min(found, default=None)
 
 
 def test_masks_that_could_miss_an_overlap_are_refused():
@@ -36,21 +43,26 @@ def test_masks_that_could_miss_an_overlap_are_refused():
         SeedFamily(masks=SeedFamily().masks[:-1])
 
 
-@pytest.mark.parametrize("filter_bits", [1 << 28, 64], ids=["roomy filter", "overfull filter"])
-def test_overlaps_equal_those_from_every_alignment(spark, monkeypatch, filter_bits):
+@pytest.mark.parametrize(
+    ("filter_bits", "max_compared"),
+    [(1 << 28, 256), (64, 256), (1 << 28, 1), (1 << 28, 0)],
+    ids=["roomy filter", "overfull filter", "some seeds crowded", "all seeds crowded"],
+)
+def test_overlaps_equal_those_from_every_alignment(spark, monkeypatch, filter_bits, max_compared):
     monkeypatch.setattr(decontamination, "_MAX_FILTER_BITS", filter_bits)
+    monkeypatch.setattr(decontamination, "_MAX_COMPARED", max_compared)
     random, vocabulary = Random(4), prose(1, 12).split()
     items = [random.choices(vocabulary, k=length) for length in (7, 8, 10, 11, 14, 30, 90)]
     texts = []
     for _ in range(120):
-        passage, rate = random.choice(items)[
-            random.choice((0, 0, 3)) :
-        ], random.choice((0, 0.15, 0.3))
+        passage = random.choice(items)[random.choice((0, 0, 3)) :]
+        rate = random.choice((0, 0.15, 0.3))
         passage = ["other" if random.random() < rate else word for word in passage]
         before, after = (random.choices(vocabulary, k=random.choice((0, 9))) for _ in range(2))
         texts.append(before + passage + after)
+    items += [items[-1][:shared] + random.choices(vocabulary, k=3) for shared in (6, 9, 25)]
     pairs = [
-        (doc_id, item_id, len(item), matched_words(text, item))
+        (doc_id, item_id, len(item), len({place for _, place in matched_places(text, item)}))
         for doc_id, text in enumerate(texts)
         for item_id, item in enumerate(items)
     ]
@@ -59,12 +71,25 @@ def test_overlaps_equal_those_from_every_alignment(spark, monkeypatch, filter_bi
     benchmark = make(spark, "benchmark", list(enumerate(map(" ".join, items))))
     assert 30 < len(expected) < 100
     assert_rows(find_overlaps(documents, benchmark).drop("digest"), expected)
+    flags = [(doc_id, *flag_of(text, items)) for doc_id, text in enumerate(texts)]
+    assert_rows(flag_contaminated(documents, benchmark), flags)
+
+
+def test_a_phrase_that_all_items_share_costs_no_more_when_there_are_more_of_them(spark):
+    documents = make(spark, "documents", [(n, f"{QUESTION} {prose(n)}") for n in range(10)])
+
+    def hits_among(items):
+        rows = [(n, f"{QUESTION} {prose(n, 20, 'east')}") for n in range(items)]
+        benchmark = make(spark, "benchmark", rows)
+        return decontamination._passages(documents, benchmark, SeedFamily(), 8)[0].count()
+
+    assert 0 < hits_among(2_000) <= hits_among(500)
 
 
 def test_seeds_do_not_depend_on_where_a_long_text_is_cut(monkeypatch):
     def seeds():
         found = SeededTexts(pa.array([QUESTION, "", prose(1, 200)]), SeedFamily(), 0).seeds()
-        return sorted(pair for places, values in found for pair in zip(places, values, strict=True))
+        return sorted(seed for stretch in found for seed in zip(*stretch, strict=True))
 
     whole = seeds()
     monkeypatch.setattr(spaced_seeds, "_WORDS_AT_ONCE", 7)
@@ -79,15 +104,19 @@ def test_disguised_passages_go_and_odd_rows_stay(spark):
         (101, every_fourth),
         (202, f"かな{IDEOGRAPHS}かな"),
     ]
-    documents, benchmark = make(
-        spark, "documents", ODD_ROWS + leaks
-    ), make(spark, "benchmark", BENCHMARK)
-    left = matched_words(every_fourth.split(), QUESTION.split())
-    found = [(200, 30, 1.0, 1), (None, 30, 1.0, 1), (101, left, left / 30, 1), (202, 20, 1.0, 4)]
+    documents = make(spark, "documents", ODD_ROWS + leaks)
+    benchmark = make(spark, "benchmark", BENCHMARK)
+    left = len(matched_places(every_fourth.split(), QUESTION.split()))
+    found = [
+        (200, 30, 30 / 150_030, 1),
+        (None, 30, 1.0, 1),
+        (101, left, left / 30, 1),
+        (202, 20, 20 / 24, 4),
+    ]
     assert_rows(
         flag_contaminated(documents, benchmark),
-        [(doc_id, False, 0, 0, 0.0, None) for doc_id, _ in ODD_ROWS]
-        + [(doc_id, True, 1, *best) for doc_id, *best in found],
+        [(doc_id, False, 0, 0.0, None) for doc_id, _ in ODD_ROWS]
+        + [(doc_id, True, *overlap) for doc_id, *overlap in found],
     )
     clean = drop_contaminated(documents, benchmark)
     assert clean.columns == documents.columns
@@ -96,8 +125,12 @@ def test_disguised_passages_go_and_odd_rows_stay(spark):
 
 @pytest.mark.parametrize(
     ("items", "expected"),
-    [([], (False, 0, 0, 0.0, None)), ([(9, QUESTION), (8, QUESTION)], (True, 2, 30, 1.0, 8))],
-    ids=["no items", "tied items"],
+    [
+        ([], (False, 0, 0.0, None)),
+        ([(9, QUESTION), (8, QUESTION), (None, QUESTION)], (True, 30, 1.0, 8)),
+        ([(None, QUESTION)], (True, 30, 1.0, None)),
+    ],
+    ids=["no items", "tied items", "no id"],
 )
 def test_the_reported_item(spark, items, expected):
     documents = make(spark, "documents", [(1, QUESTION)])
