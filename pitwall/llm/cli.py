@@ -7,13 +7,12 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from pitwall.commands.arguments import Commands
 from pitwall.llm import queries
 from pitwall.llm.html_extraction import extract_main_text
 from pitwall.llm.token_files import write_token_files
-from pitwall.llm.warc import read_archives, write_archives
+from pitwall.llm.warc import read_pages, write_archives
 from pitwall.registry import Query
 from pitwall.session import build_session
 
@@ -56,11 +55,8 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
 
 
 def _extract(spark: SparkSession, args: Namespace) -> None:
-    """Store the main text of every HTML response in a folder of WARC archives, read as UTF-8."""
-    is_html = F.lower(F.col("http_fields")["content-type"]).contains("html")
-    responses = read_archives(spark, args.archives).where(F.col("record_type") == "response")
-    pages = responses.where(is_html).withColumnRenamed("payload", "html")
-    extract_main_text(pages).write.parquet(args.output)
+    """Store the main text of every HTML response in a folder of WARC archives."""
+    extract_main_text(read_pages(spark, args.archives)).write.parquet(args.output)
 
 
 def _tokenize(spark: SparkSession, args: Namespace) -> None:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from pitwall.filesystem import literal_glob
+from pitwall.llm.http_payloads import response_text
 from pitwall.llm.tasks import Batches, claim_folder, create_file, map_batches, open_file
 from pitwall.llm.warc_members import Archive, Member, pack_record, split_message
 from pitwall.scratch import materialize, scratch_scope
@@ -42,6 +43,8 @@ _HTTP_HEAD = (
     b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 )
 _BATCH_BYTES, _BATCH_RECORDS = 8 << 20, 2048
+_SPLIT_BYTES = 16 << 20
+_DECODED_AT_ONCE = 64
 
 
 def write_archives(
@@ -83,7 +86,7 @@ def write_archives(
         return files.agg(F.sum("records")).first()[0] or 0
 
 
-def read_archives(spark: SparkSession, path: str, *, split_bytes: int = 16 << 20) -> DataFrame:
+def read_archives(spark: SparkSession, path: str, *, split_bytes: int = _SPLIT_BYTES) -> DataFrame:
     """One row per record of the ``.warc.gz`` files at or under ``path``; see :data:`RECORD`.
 
     Each task gets about ``split_bytes`` of a file, finds the first record in that range by itself
@@ -113,6 +116,30 @@ def read_archives(spark: SparkSession, path: str, *, split_bytes: int = 16 << 20
     return map_batches(dealt, read_ranges, from_arrow_schema(RECORD).toDDL())
 
 
+def read_pages(spark: SparkSession, path: str, *, split_bytes: int = _SPLIT_BYTES) -> DataFrame:
+    """``page_id``, ``url`` and ``html`` of each HTML response that :func:`read_archives` finds.
+
+    Chunking, compression and the character set are undone by
+    :func:`~pitwall.llm.http_payloads.response_text`; where that fails, ``html`` is null. Revisits
+    repeat a response and give no row. Other writers' records have a null ``page_id``.
+    """
+
+    def decode(batches: Batches) -> Batches:
+        for batch in batches:
+            for start in range(0, len(batch), _DECODED_AT_ONCE):
+                part = batch.slice(start, _DECODED_AT_ONCE)
+                fields = map(dict, part["http_fields"].to_pylist())
+                texts = map(response_text, fields, part["payload"].to_pylist())
+                html = pa.array(texts, pa.string())
+                yield part.select(["page_id", "url"]).append_column("html", html)
+
+    records = read_archives(spark, path, split_bytes=split_bytes)
+    is_html = F.lower(F.col("http_fields")["content-type"]).contains("html")
+    responses = records.where((F.col("record_type") == "response") & is_html)
+    stored = responses.select("page_id", "url", "http_fields", "payload")
+    return map_batches(stored, decode, "page_id long, url string, html string")
+
+
 def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Each page's record, with the ``original`` that it revisits, if any."""
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
