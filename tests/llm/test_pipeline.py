@@ -10,7 +10,7 @@ import corpus_pipeline
 from pitwall.llm import queries
 from pitwall.llm.token_files import read_token_files
 from pitwall.scratch import materialize
-from tests.llm.corpus import LANGUAGES, prose, write_corpus
+from tests.llm.corpus import LANGUAGES, ODD_ROWS, prose, write_corpus
 from tests.support import session_settings
 
 QUESTION = prose(99, 25)
@@ -60,6 +60,25 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     assert read_token_files(spark, f"{folder}/tokens").count() == 45
 
 
+def test_every_stage_gives_its_stated_result_on_odd_rows(spark, tmp_path):
+    rows = [(*row, ("north", None)[n % 2], None) for n, row in enumerate(ODD_ROWS)]
+    folder = write_corpus(tmp_path, documents=rows, benchmark=[(None, prose(5)), (1, None)])
+    docs = queries.read_table(spark, folder, "documents")
+    *filters, written = (stage(spark, docs, folder) for _, stage in corpus_pipeline.STAGES)
+    kept = [result.collect() for result in filters]
+    assert all(result.dtypes == docs.dtypes for result in filters)
+    assert set().union(*kept) <= set(docs.collect())
+
+    identified, distinct, clean, mixed = (Counter(row[:2] for row in found) for found in kept)
+    given = Counter(ODD_ROWS)
+    assert sorted(doc_id for doc_id, _ in given - identified) == [0, 1, 2, 5]
+    assert sorted(doc_id for doc_id, _ in given - distinct) == [1, 2, 100]
+    assert given - clean == {(101, prose(5)): 1}
+    assert sorted(doc_id for doc_id, _ in given - mixed) == [0, 1, 2] and mixed <= given + given
+    in_order = sorted((doc_id for doc_id, _ in ODD_ROWS), key=lambda n: (n is not None, n))
+    assert [row.doc_id for row in written.orderBy("start").collect()] == in_order
+
+
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_corpus(tmp_path)).collect() == []
