@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the
 folder of tables. Its result is stored as Parquet before the next stage reads it, so a lost executor
 never costs more than one stage's tasks.
+
+Every stage reads texts of any length whole and turns an empty table into an empty one. All but the
+last return their rows unchanged, with any further columns, whatever these are called.
 """
 
 from __future__ import annotations
@@ -20,27 +23,48 @@ TOKEN_FOLDER = "spark.pitwall.tokenFolder"
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter, and those for which no language is the likely one."""
+    """Drop the documents without a letter, and those for which no language is the likely one.
+
+    So null and empty texts go. Only the text is judged: nulls elsewhere do not matter, and repeated
+    rows stay or go together. A tie between two languages alone stays. If no row has a ``lang`` to
+    learn from, every text with a letter stays.
+    """
     return language_id.keep_identified(docs, queries.corpus_language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies."""
+    """Keep the document with the least id of each group of near copies.
+
+    Null and empty texts form one group. A null id is kept only if its group has no other. Of
+    repeated rows, and of rows of a group that tie for the least id, a hash picks one.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
 def drop_benchmark_overlaps(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Null and empty texts stay. Each row is judged by its own text, even if its id is null or shared,
+    so repeated rows stay or go together. With an empty benchmark everything stays.
+    """
     return decontamination.drop_contaminated(docs, queries.read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out whole documents until each source has its target share of the words."""
+    """Repeat or leave out whole documents until each source has its target share of the words.
+
+    A null source is a source of its own. Null and empty texts have no words and go. Rows that share
+    an id, a null one included, each count for their source and get their mean number of copies.
+    """
     return queries.corpus_mix(docs).whole_documents(docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files, and list the documents that they hold."""
+    """Write the token files, and list the documents that they hold.
+
+    Every row is written, repeats included: null ids first, and equal ids by a hash of the text. A
+    null or empty text is the end id alone. Columns other than the id and the text are ignored.
+    """
     folder = spark.conf.get(TOKEN_FOLDER, None) or new_folder(spark, "tokens")
     return queries.write_and_verify_tokens(docs, folder)
 
