@@ -70,34 +70,38 @@ class PersonalBests(LiveTable):
     """An alert for each record that beats all earlier ones of its driver in the race.
 
     The alerts are all the state there is: a record that did not raise one cannot decide whether
-    any other does. While deliveries come in order, alerts are only ever added. A delivery that
-    comes out of order revises them to what they would have been.
+    any other does. Those that also beat the whole race are kept apart as well, so a batch never
+    reads the alerts of other cars. While deliveries come in order, alerts are only ever added. A
+    delivery that comes out of order revises them to what they would have been.
     """
 
     SCHEMA = (
         "delivery_id bigint, record_index int, race_id bigint, driver_id bigint, lap int, "
-        "milliseconds int, previous_best_ms int, is_race_best boolean"
+        "milliseconds int, previous_best_ms int"
     )
     KEY = ENTRY_KEY
 
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        super().__init__(spark, location)
+        self.race_bests = KeyedTable(spark, f"{location}/race_bests", self.SCHEMA, ["race_id"])
+
     def prepare(self, laps: DataFrame) -> DataFrame:
         return laps.where(F.col("milliseconds") > 0).select(*STREAM_ORDER, *LAP_KEY, "milliseconds")
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.table.lookup(batch.select("race_id"), before=batch_id)
-        # Besides the batch's own drivers, those who held the race's best lap are needed.
-        concerned = batch.select(*ENTRY_KEY).union(stored.where("is_race_best").select(*ENTRY_KEY))
-        earlier = stored.join(concerned.distinct(), list(ENTRY_KEY), "left_semi")
-        records = batch.unionByName(earlier.select(*batch.columns))
-
         time = F.col("milliseconds")
-        own_best = {"previous_best_ms": min_before(time)}
-        alerts = with_running(records, ENTRY_KEY, STREAM_ORDER, own_best, census=records).where(
-            F.coalesce(time < F.col("previous_best_ms"), F.lit(True))
-        )
-        alerts = with_running(alerts, ["race_id"], STREAM_ORDER, {"race_best_ms": min_before(time)})
-        is_race_best = F.coalesce(time < F.col("race_best_ms"), F.lit(True))
-        self.table.commit(batch_id, alerts.withColumn("is_race_best", is_race_best))
+        best = {"previous_best_ms": min_before(time)}
+        is_faster = F.coalesce(time < F.col("previous_best_ms"), F.lit(True))
+        for table in (self.race_bests, self.table):
+            earlier = table.lookup(batch.select(*table.key), before=batch_id)
+            records = batch.unionByName(earlier.select(*batch.columns))
+            timed = with_running(records, table.key, STREAM_ORDER, best, census=records)
+            table.commit(batch_id, timed.where(is_faster))
+
+    def read(self) -> DataFrame:
+        version, record = self.table.next_version, [*STREAM_ORDER, *LAP_KEY, "milliseconds"]
+        fastest = self.race_bests.read(version).select(*record, F.lit(True).alias("is_race_best"))
+        return self.table.read(version).join(fastest, record, "left").fillna(False, "is_race_best")
 
 
 class EnrichedLaps(LiveTable):

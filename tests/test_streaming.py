@@ -124,6 +124,17 @@ def test_a_late_lap_splits_a_hole_while_the_query_keeps_running(spark, tmp_path)
         query.stop()
 
 
+def test_a_late_lap_takes_the_race_best_without_touching_other_cars(spark, tmp_path):
+    bests = PersonalBests(spark, str(tmp_path / "job"))
+    field = [lap(1, driver_id=str(car), milliseconds=str(900 - 100 * car)) for car in (1, 2, 3)]
+    for arrival in (delivery(2, field), delivery(1, [lap(1, driver_id="4", milliseconds="700")])):
+        append_rows(tmp_path, "lap_deliveries", [arrival])
+        bests.start(deliveries_in(spark, tmp_path)).awaitTermination()
+    marked = bests.read().select("driver_id", "is_race_best")
+    assert_rows(marked, [(1, False), (2, False), (3, True), (4, True)])
+    assert_rows(bests.table.keys_written(since=1), [(1, 4)])
+
+
 def test_a_change_of_clocks_in_the_session_zone_does_not_end_a_spell(spark, tmp_path):
     before_change = (datetime(2025, 3, 30, 0, 59, tzinfo=UTC) - NOON).total_seconds()
     batches = [delivery(n, [lap(n)], sent=before_change + 120 * n) for n in range(2)]
@@ -222,9 +233,8 @@ def test_a_topic_carries_the_feed_order_through_restarts_and_redelivery(
     log = FileLog(spark, str(tmp_path / "laps"))
     records = log.read(RECORD_SCHEMA).collect()
     assert len({(row.partition, row.offset) for row in records}) == len(records)
-    assert len(
-        {(bytes(row.key), row.partition) for row in records}
-    ) == len({bytes(row.key) for row in records})
+    placed = {(bytes(row.key), row.partition) for row in records}
+    assert len(placed) == len({key for key, _ in placed})
 
     damaged = [(b"", value, 9, n) for n, value in enumerate([b"\xff", b"{", b'{"lap": "1"}'])]
     log.append(spark.createDataFrame(records[::2] + damaged * 2, RECORD_SCHEMA), 99)
