@@ -7,14 +7,15 @@ routes give the same rows.
 
 Every operator takes an optional ``census``: a DataFrame that is cheap to scan and has at least as
 many rows in each group as the input, typically the stored table that the input derives from.
-Without one, the input is materialized and counted itself. Group columns must not be null, and all
-orderings are ascending.
+It is counted once per grouping, however many operators get it. Without one, the input is
+materialized and counted itself. Group columns must not be null, and all orderings are ascending.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ _RANGE = "_range"
 Transform = Callable[[DataFrame], DataFrame]
 Ordering = Sequence[Column | str]
 
+_counted: WeakKeyDictionary[DataFrame, dict[tuple, list]] = WeakKeyDictionary()
+
 
 @dataclass(frozen=True)
 class Running:
@@ -152,11 +155,7 @@ def _by_group_size(
     """Route rows by their first group column, a filter that Catalyst pushes down to the scans."""
     if census is None:
         rows = census = materialize(rows, "groups")
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
-    lead = F.col(group[0])
-    sizes = census.where(lead.isNotNull()).groupBy(*group).count()
-    oversized = sizes.where(F.col("count") > limit).select(lead).distinct()
-    keys = [row[0] for row in oversized.take(_MAX_LISTED_KEYS + 1)]
+    lead, keys = F.col(group[0]), _oversized_keys(census, group)
     if not keys:
         return direct(rows)
     if len(keys) > _MAX_LISTED_KEYS:
@@ -164,6 +163,18 @@ def _by_group_size(
     return direct(rows.where(~lead.isin(keys))).unionByName(in_ranges(rows.where(lead.isin(keys))))
 
 
+def _oversized_keys(census: DataFrame, group: Sequence[str]) -> list:
+    """The first column's values in oversized groups, or one more of them than can be listed."""
+    limit = int(census.sparkSession.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
+    known, question = _counted.setdefault(census, {}), (limit, *group)
+    if question not in known:
+        lead = F.col(group[0])
+        sizes = census.where(lead.isNotNull()).groupBy(*group).count()
+        oversized = sizes.where(F.col("count") > limit).select(lead).distinct()
+        known[question] = [row[0] for row in oversized.take(_MAX_LISTED_KEYS + 1)]
+    return known[question]
+
+
 def _running_in_ranges(
     rows: DataFrame, group: Sequence[str], order: Ordering, totals: Mapping[str, Running]
 ) -> DataFrame:

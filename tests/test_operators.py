@@ -71,6 +71,15 @@ def test_medians_are_exact(rows, column, place):
     assert_rows(ordered.medians(rows, ["team"], column, "median"), expected)
 
 
+def test_a_census_is_counted_once_per_grouping(spark, monkeypatch):
+    rows, counted = spark.range(9).withColumn("team", F.col("id") % 2), []
+    take = type(rows).take
+    monkeypatch.setattr(type(rows), "take", lambda *given: counted.append(given) or take(*given))
+    for group in ("team", "team", "id"):
+        ordered.with_rank(rows, [group], ["id"], "rank", census=rows)
+    assert len(counted) == 2
+
+
 def test_an_oversized_group_is_spread_over_tasks(spark):
     settings = {
         ordered.MAX_GROUP_ROWS: "1000",
