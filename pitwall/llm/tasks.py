@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import ctypes
 import io
+import sys
 import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import chain
 from pathlib import Path
 from threading import Lock
 
@@ -61,6 +64,12 @@ def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str
     return rows.mapInArrow(run, schema)
 
 
+def unless_empty(batches: Batches) -> Batches | None:
+    """The same batches, or None if there are none. The first is not held on to after its turn."""
+    first = next(batches, None)
+    return None if first is None else chain(iter([first]), batches)
+
+
 def claim_folder(spark: SparkSession, folder: str) -> str:
     """The URI of ``folder`` for tasks to write into. Fails if it holds anything already."""
     if filesystem.visible_children(spark, folder):
@@ -90,6 +99,8 @@ def _releasing_memory() -> Iterator[None]:
     """Python workers are reused, and would otherwise sit on their peak memory while idle."""
     yield
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def _ship_library(spark: SparkSession) -> None:

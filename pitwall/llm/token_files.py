@@ -31,7 +31,15 @@ from pyspark.sql import functions as F
 from pitwall import filesystem
 from pitwall.llm import range_coder
 from pitwall.llm.arrays import offsets_of, slices
-from pitwall.llm.tasks import Batches, claim_folder, create_file, map_batches, open_file, text_of
+from pitwall.llm.tasks import (
+    Batches,
+    claim_folder,
+    create_file,
+    map_batches,
+    open_file,
+    text_of,
+    unless_empty,
+)
 from pitwall.llm.vocabularies import TextEncoder, tokenizer_file
 from pitwall.scratch import materialize, scratch_scope
 
@@ -75,13 +83,13 @@ def write_token_files(
     folder_uri = claim_folder(spark, folder)
 
     def write_shard(batches: Batches) -> Batches:
-        if (first := next(batches, None)) is None:
+        if (batches := unless_empty(batches)) is None:
             return
         encoder, shard = shared.value, TaskContext.get().partitionId()
         vocabulary = max(encoder.vocabulary_size, end_id + 1)
         sizes, tokens = [], []
         with create_file(folder_uri, _shard_name(shard)) as file:
-            for block in _regroup(_encoded(chain([first], batches), encoder, end_id), block_tokens):
+            for block in _regroup(_encoded(batches, encoder, end_id), block_tokens):
                 sizes.append(file.write(pack_block(block, vocabulary)))
                 tokens.append(len(block.ids))
         yield pa.record_batch(

@@ -52,17 +52,20 @@ class TextEncoder:
         # Spark runs one task per core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._definition = definition
+        settings = json.loads(definition)
+        self._by_word = _is_plain_byte_bpe(settings)
+        specials = [token["content"].encode() for token in settings["added_tokens"]]
+        # Parsed, the definition is as large as the tokenizer, which can now have its memory.
+        del settings
+
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         vocabulary = self._tokenizer.get_vocab()
         self.vocabulary_size = max(vocabulary.values()) + 1
-
-        settings = json.loads(definition)
-        self._by_word = _is_plain_byte_bpe(settings)
         self._token_bytes = np.zeros(self.vocabulary_size, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        specials = [token["content"].encode() for token in settings["added_tokens"]]
+
         kinds = np.zeros(256, np.uint8)
         kinds[_SPACE + 1 :] = _VISIBLE
         kinds[[*_WIDE_SPACE_LEADS, *(content[0] for content in specials)]] = 0
