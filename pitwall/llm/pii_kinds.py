@@ -143,7 +143,7 @@ KINDS = (
     ),
     Kind(
         "spelled_email",
-        r"(?i)[\[( ]dot[\]) ]|[\[(]at[\])]",
+        r"(?i)[\[( ]dot[\]) ]|[\[(]at[\])]| at \S+\.",
         rf"(?<![\w.+-])[\w.+-]{{1,64}}+{_AT}[\w-]++(?:(?:{_DOT}|\.)[\w-]++){{1,4}}",
         strict=r".+[\[(](?i:at)[\])].+",
         listed=r"(?i)\bdot\W+(?:com|org|net|edu)$",
@@ -182,7 +182,7 @@ KINDS = (
     ),
     Kind(
         "secret",
-        rf"""{_KEY_NAME}["']? ?[:=]|[0-9_][\w-]{9}|[\w-]{9}[0-9_]|AKIA""",
+        rf"""(?:{_KEY_NAME}|(?i:key))["']? ?[:=]|[0-9_][\w-]{{9}}|[\w-]{{9}}[0-9_]|AKIA""",
         rf"""{_KEY_NAME}["']? ?[:=] ?["']?(?P<value>[^\s"',;]{{6,}}+)"""
         r"|(?<![\w-])(?=[A-Za-z-]*+[0-9_]|AKIA)(?P<value>[A-Za-z0-9_-]{20,}+)",
         check=_may_be_secret,
