@@ -78,6 +78,9 @@ def label_candidates(documents: DataFrame) -> DataFrame:
 def fit_span_model(candidates: DataFrame) -> SpanModel:
     """Learn from all rows of :func:`label_candidates`. With none, all labelers count the same.
 
+    A candidate without a vote has the soft label one half. The classifier therefore accepts such a
+    span only where nearly all others of its kind and surroundings were voted for.
+
     One row per combination of features is collected, of which there are fewer than 80,000.
     """
     combinations = candidates.select(F.explode("candidates.features").alias("bits")).groupBy("bits")

@@ -116,7 +116,7 @@ FEATURE_COUNT = 2 * len(LABELERS) + len(KINDS) + len(_SURROUNDINGS)
 
 
 def find_candidates(texts: pa.Array) -> pa.Array:
-    """Per text, the base spans and all candidates that got a vote, by kind and then by start."""
+    """Per text, all candidates, with or without a vote, by kind and then by start."""
     found: list[list[Candidate]] = [[] for _ in range(len(texts))]
     triggered = {
         trigger: pc.indices_nonzero(pc.match_substring_regex(texts, trigger)).to_pylist()
@@ -146,12 +146,11 @@ def _candidates(kind: Kind, text: str) -> list[Candidate]:
         span = Span(kind, text[start:end], before, after)
         votes = [labeler(span) for labeler in LABELERS]
         is_base = kind.is_base and regex_well_formed(span) != AGAINST
-        if is_base or any(votes):
-            bits = [
-                *(vote == side for side in (FOR, AGAINST) for vote in votes),
-                *(other is kind for other in KINDS),
-                *(_found(surrounding, before) for surrounding in _SURROUNDINGS),
-            ]
-            features = sum(bit << place for place, bit in enumerate(bits))
-            found.append(Candidate(kind.name, start, end, is_base, features))
+        bits = [
+            *(vote == side for side in (FOR, AGAINST) for vote in votes),
+            *(other is kind for other in KINDS),
+            *(_found(surrounding, before) for surrounding in _SURROUNDINGS),
+        ]
+        features = sum(bit << place for place, bit in enumerate(bits))
+        found.append(Candidate(kind.name, start, end, is_base, features))
     return found
