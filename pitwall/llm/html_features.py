@@ -6,7 +6,7 @@ import re
 from collections import Counter
 from itertools import accumulate
 
-from pitwall.llm.html_blocks import ARTICLE, MAIN, Element, Page
+from pitwall.llm.html_blocks import ARTICLE, MAIN, Block, Element, Page
 
 FEATURES = (
     "words",
@@ -28,7 +28,9 @@ _NOTICE = re.compile(
     r"|subscribe|sign (?:in|up)|log in|advertisement|sponsored|share this|read more|powered by)\b"
 )
 _LONGEST_NOTICE = 40
+# Without a count, "Responses" and "Replies" are ordinary names for a section.
 _COMMENTS = re.compile(
+    r"(?!(?:responses|replies):?$)"
     r"(?:\d+ )?(?:(?:reader |user )?comments?|responses|replies|kommentare|commentaires"
     r"|comentarios|leave a (?:reply|comment))(?: \(\d+\))?:?",
     re.IGNORECASE,
@@ -36,18 +38,19 @@ _COMMENTS = re.compile(
 _ARTICLE_SHARE = 0.3
 _TITLE_BONUS = 4
 _SHORTEST_LEAD = 12
+_SHORTEST_BODY = 30
 
 
 def block_features(page: Page) -> list[tuple[float, ...]]:
     """The :data:`FEATURES` of each block.
 
-    Furniture is what the markup calls a menu, advert or the like, and all that follows a heading
+    Furniture is what the markup calls a menu, advert or the like, and the thread under a heading
     such as "3 comments". It is no part of the article or the core. ``in_core`` is 2 for the core's
     own paragraphs and 1 for what lies deeper in it.
     """
     blocks = page.blocks
     plain_words = [block.words * (1 - block.link_density) for block in blocks]
-    in_furniture = _with_comments(page, _in_furniture(page, plain_words))
+    in_furniture = _with_comments(page, plain_words, _in_furniture(page, plain_words))
     prose = [
         0 if marked else words for words, marked in zip(plain_words, in_furniture, strict=True)
     ]
@@ -77,23 +80,57 @@ def block_features(page: Page) -> list[tuple[float, ...]]:
     ]
 
 
-def _with_comments(page: Page, marked: list[bool]) -> list[bool]:
-    """Also mark everything from a comments heading on, if that stands below some running text.
+def _with_comments(page: Page, plain_words: list[float], marked: list[bool]) -> list[bool]:
+    """Also mark counters such as "3 comments", and the threads that headings open below the text.
 
-    Amid that text's own paragraphs, a heading of one word is taken for a section about comments.
+    The body may still follow a byline or a lead, so the longest paragraph above does not count.
+    Only above a thread that stands apart is a single sentence text enough.
     """
-    text_container = None
-    for index, block in enumerate(page.blocks):
-        if marked[index] or block.link_density == 1 or block.element.tag in ("td", "th", "li"):
+    totals = [0, *accumulate(0 if mark else n for n, mark in zip(plain_words, marked, strict=True))]
+    marked = marked.copy()
+    above, longest, has_sentence, text_container = 0.0, 0.0, False, None
+    for index, (block, words) in enumerate(zip(page.blocks, plain_words, strict=True)):
+        if marked[index] or not words or block.element.tag in ("td", "th", "li"):
             continue
-        is_apart = block.words > 1 or block.container is not text_container
-        if text_container and is_apart and _COMMENTS.fullmatch(block.text):
-            return marked[:index] + [True] * (len(marked) - index)
-        if not block.heading:
-            text_container = block.container
+        if _COMMENTS.fullmatch(block.text):
+            marked[index] = is_counter = any(map(str.isdigit, block.text))
+            has_body = above - longest >= _SHORTEST_BODY
+            if block.heading and (has_body or (has_sentence and _stands_apart(page, index))):
+                end = _section_end(page, index)
+                if is_counter or not _text_goes_on(block, text_container, end, totals):
+                    marked[index:end] = [True] * (end - index)
+        elif block.heading == 1:
+            above, longest, has_sentence = 0.0, 0.0, False
+        elif not block.heading:
+            above, longest, text_container = above + words, max(longest, words), block.container
+            has_sentence |= block.text.endswith((".", "!", "?"))
     return marked
 
 
+def _stands_apart(page: Page, index: int) -> bool:
+    """Whether a heading opens a box that is not marked as text, and its first entry has one too."""
+    box = page.blocks[index].container
+    opens = (box.is_furniture or box.rank < MAIN) and box.first == index and len(box.blocks) > 1
+    return opens and page.blocks[index + 1].container is not box
+
+
+def _section_end(page: Page, index: int) -> int:
+    """Where a heading's container ends, or the next heading of its level or a higher one stands."""
+    level, last = page.blocks[index].heading, page.blocks[index].container.last
+    return next((at for at in range(index + 1, last) if 0 < page.blocks[at].heading <= level), last)
+
+
+def _text_goes_on(heading: Block, text_container: Element, end: int, totals: list[float]) -> bool:
+    """Whether more of the text follows a section, or its heading is one word amid the text."""
+    section = heading.container
+    is_amid = section is text_container
+    if is_amid and heading.words == 1:
+        return True
+    outer = section if is_amid else section.parent or section
+    is_part = is_amid or outer.rank >= MAIN or section.tag == "section"
+    return is_part and totals[outer.last] - totals[end] >= _SHORTEST_LEAD
+
+
 def _in_furniture(page: Page, plain_words: list[float]) -> list[bool]:
     """Whether each block is in a marked element, other than one that wraps the whole page."""
     words = [0, *accumulate(plain_words)]

@@ -92,6 +92,43 @@ def test_the_story_is_found_in_each_layout(page):
     assert extracted(page) == [MAIN_TEXT]
 
 
+@pytest.mark.parametrize("above", ["By Jane", BLURB], ids=["a byline", "a lead"])
+@pytest.mark.parametrize("tag", ["div", "p", "h4"])
+def test_a_comment_counter_above_the_body_costs_no_text(tag, above):
+    head, body = f"<h1>T</h1><p>{above}</p>", f"<{tag}>12 comments</{tag}><p>{FIRST}<p>{SECOND}"
+    layouts = [head + body, f"<header>{head}</header>{body}", f"{head}<div>{body}</div>"]
+    pages = (f"<article>{layout}</article>" for layout in layouts)
+    assert extracted(*pages) == ["\n\n".join(["T", above, FIRST, SECOND])] * len(layouts)
+
+
+@pytest.mark.parametrize("name", ["Responses", "Replies", "Comments", "User comments"])
+@pytest.mark.parametrize("tag", ["section", "div"])
+def test_a_section_in_mid_article_stays_whatever_it_is_called(tag, name):
+    parts = {"Events": FIRST, name: SECOND, "Aftermath": BLURB}
+    body = "".join(f"<{tag}><h2>{head}</h2><p>{text}</p></{tag}>" for head, text in parts.items())
+    blocks = ["T", "Events", FIRST, name, SECOND, "Aftermath", BLURB]
+    assert extracted(f"<article><h1>T</h1>{body}</article>") == ["\n\n".join(blocks)]
+
+
+def test_an_article_may_end_with_a_section_of_responses():
+    page = f"<article>{STORY}<section><h2>Responses</h2><p>{BLURB}</p></section></article>"
+    assert extracted(page) == [f"{MAIN_TEXT}\n\nResponses\n\n{BLURB}"]
+
+
+@pytest.mark.parametrize(
+    ("rest", "kept"),
+    [
+        (f"<div><h2>2 comments</h2><p>{COMMENT}</p></div><p>{BLURB}", [BLURB]),
+        (f"<h2>2 replies</h2><h3>Kim</h3><p>{COMMENT}<h2>Update</h2><p>{BLURB}", ["Update", BLURB]),
+        (f"<div><h2>Comments</h2><p>{COMMENT}</p></div>", []),
+        (f"<h2>Leave a reply</h2><p>{COMMENT}</p>", []),
+    ],
+    ids=["its container", "the next heading", "the article", "a flat article"],
+)
+def test_a_thread_of_comments_ends_with(rest, kept):
+    assert extracted(f"<article>{STORY}{rest}</article>") == ["\n\n".join([MAIN_TEXT, *kept])]
+
+
 def test_held_out_blocks_are_classified_well():
     pages, truths = zip(*labelled_pages(150, seed=1), strict=True)
     pairs = [
