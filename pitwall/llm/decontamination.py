@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -52,8 +53,9 @@ def flag_contaminated(
 
     Words are case-folded runs of letters and digits. Two texts overlap if they can be laid side by
     side so that at most ``seeds.substitutions`` of ``seeds.window`` consecutive places do not hold
-    the same word: by default 11 of 14 agree. An item too short for that must appear whole, and one
-    of fewer than ``min_words`` words is too common a phrase to be evidence.
+    the same word: by default 11 of 14 agree. An item of 8 to 11 words may differ in one place. One
+    of fewer than ``min_words`` words is a common phrase within a sentence, so it counts where its
+    words are exactly those of one or more whole lines, or of the whole text.
 
     Returns ``doc_id``, ``contaminated``, how many of the text's words are ``matched_words`` of some
     overlap, their share of the text (``coverage``) and the least ``item_id`` that it overlaps. Null
@@ -118,11 +120,10 @@ def _passages(
     Both tables give the ``passage``, its ``position`` and the text's ``words``. That of the
     documents also has a bit for each ``matched`` word around the position.
     """
-    if min_words < min(map(len, seeds.masks)):
-        raise ValueError("min_words must be at least the length of the shortest mask")
+    if not min(map(len, seeds.masks)) <= min_words <= seeds.window:
+        raise ValueError("min_words must lie between the shortest mask's length and the window")
     items = benchmark.select("item_id", text_of("text").alias("text")).distinct()
-    item_seeds = _seeds(items, seeds, _ITEM_FILLER).where(F.col("words") >= min_words)
-    item_seeds = item_seeds.withColumn("needed", F.least("words", F.lit(seeds.agreeing)))
+    item_seeds = _item_seeds(items, seeds, min_words)
     item_seeds = item_seeds.withColumn("passage", F.xxhash64("seed", "needed", "context"))
     item_seeds = materialize(item_seeds, "seeds")
     compared = materialize(_compared_passages(item_seeds), "passages")
@@ -134,7 +135,7 @@ def _passages(
     members = members.withColumn("matched", F.explode_outer(F.when(F.col("is_crowded"), own_masks)))
 
     texts = documents.select("doc_id", _digest(documents), text_of("text").alias("text"))
-    candidates = _seeds(texts, seeds, _DOCUMENT_FILLER, _bloom_filter(item_seeds))
+    candidates = _seeds(texts, seeds, min_words, _DOCUMENT_FILLER, _bloom_filter(item_seeds))
     hits = with_column_once(candidates.join(compared, "seed"), "equal", _equal_places(seeds))
     ways = F.when(F.col("is_crowded"), full_masks).otherwise(F.array(_in_overlaps(seeds)))
     hits = hits.withColumn("matched", F.explode(ways)).where("matched != 0")
@@ -144,6 +145,15 @@ def _passages(
     return hits.select("doc_id", "digest", "matched", *place), members.select("item_id", *place)
 
 
+def _item_seeds(items: DataFrame, seeds: SeedFamily, min_words: int) -> DataFrame:
+    """The items' seeds, with the number of equal words ``needed``. A short item is one seed."""
+    words, line_words = F.col("words"), F.col("mask") - len(seeds.masks) + 1
+    is_own = F.when(words < min_words, line_words == words).otherwise(line_words < 1)
+    by_length = [n if n < min_words else seeds.needed(n) for n in range(seeds.window + 1)]
+    needed = F.lit(by_length)[F.least(words, F.lit(seeds.window))]
+    return _seeds(items, seeds, min_words, _ITEM_FILLER).where(is_own).withColumn("needed", needed)
+
+
 def _compared_passages(item_seeds: DataFrame) -> DataFrame:
     """For each ``seed`` its different passages, or one row that says that it ``is_crowded``."""
     sizes = item_seeds.groupBy("seed").agg(F.count_distinct("passage").alias("passages"))
@@ -169,6 +179,7 @@ def _digest(documents: DataFrame) -> Column:
 def _seeds(
     texts: DataFrame,
     family: SeedFamily,
+    min_words: int,
     filler: int,
     wanted: Callable[[np.ndarray], np.ndarray] | None = None,
 ) -> DataFrame:
@@ -180,7 +191,7 @@ def _seeds(
 
     def rows_of(batch: pa.RecordBatch) -> Batches:
         seeded = SeededTexts(batch["text"], family, filler)
-        for places, values, masks in seeded.seeds():
+        for places, values, masks in chain(seeded.seeds(), seeded.line_seeds(min_words - 1)):
             chosen = wanted(values) if wanted else np.arange(len(values))
             # In text order, contexts overlap and so compress well.
             chosen = chosen[np.argsort(places[chosen], kind="stable")]

@@ -25,12 +25,13 @@ class SeedFamily:
     """Masks, in which 0 skips a word, that cannot miss an overlap.
 
     Wherever ``substitutions`` words of a ``window`` are changed, some mask fits into the window
-    without reading any of them. This is checked on construction.
+    without reading any of them. This is checked on construction. The default masks also avoid any
+    one word of a text of eight.
     """
 
     window: int = 14
     substitutions: int = 3
-    masks: tuple[str, ...] = ("111111", "11101011", "111001011", "11001000111")
+    masks: tuple[str, ...] = ("111111", "11101011", "11010111", "111001011", "11001000111")
 
     def __post_init__(self) -> None:
         if not all(regex.fullmatch("1([01]*1)?", mask) for mask in self.masks):
@@ -57,19 +58,31 @@ class SeedFamily:
         """How many words of a window must agree."""
         return self.window - self.substitutions
 
+    def needed(self, words: int) -> int:
+        """How many words of a text this long must agree. One may differ if the masks allow it."""
+        if words > self.window:
+            return self.agreeing
+        reads = [read for _, read in self._placements() if max(read) < words]
+        one_may_differ = bool(reads) and not set.intersection(*reads) and self.substitutions > 0
+        return min(words - one_may_differ, self.agreeing)
+
     def full_masks(self, min_words: int) -> list[list[int]]:
         """For each mask, longer ones that read a whole overlap, as bits of the seed's context.
 
-        Every way to agree in just enough places of a window, and every shorter run of at least
-        ``min_words``, is listed once: under the first mask that fits into it.
+        Every way to agree in just enough places of a window, or of a shorter text of at least
+        ``min_words``, is listed once: under the first mask that fits into it. The seeds of lines
+        of fewer words come after the masks, and read their whole overlap themselves.
         """
-        ways = [{0, *rest} for rest in combinations(range(1, self.window), self.agreeing - 1)]
-        ways += [set(range(length)) for length in range(min_words, self.agreeing)]
+        ways = {
+            (0, *rest)
+            for length in range(min_words, self.window + 1)
+            for rest in combinations(range(1, length), self.needed(length) - 1)
+        }
         placements, listed = self._placements(), [[] for _ in self.masks]
-        for way in ways:
+        for way in map(set, sorted(ways)):
             number, read = next(placed for placed in placements if placed[1] <= way)
             listed[number].append(sum(1 << self.lead + place - min(read) for place in way))
-        return listed
+        return listed + [[(1 << length) - 1 << self.lead] for length in range(1, min_words)]
 
     def _placements(self) -> list[tuple[int, set[int]]]:
         """Each mask's number with the places that it reads, for each of its shifts in a window."""
@@ -84,12 +97,15 @@ class SeededTexts:
     """The words of some texts as odd 32-bit hashes, with the even ``filler`` around each text."""
 
     def __init__(self, texts: pa.Array, family: SeedFamily, filler: int) -> None:
-        hashes, offsets = _word_hashes(texts)
+        hashes, offsets, opens_line = _word_hashes(texts)
         self._family, self._filler = family, filler
         self._lengths = np.diff(offsets)
         self._starts = offsets[:-1] + family.window * np.arange(1, len(texts) + 1)
         self._words = np.full(len(hashes) + family.window * (len(texts) + 1), filler, np.uint64)
-        self._words[np.arange(len(hashes)) + family.window * (owners(offsets) + 1)] = hashes
+        places = np.arange(len(hashes)) + family.window * (owners(offsets) + 1)
+        self._words[places] = hashes
+        self._opens_line = np.zeros(len(self._words), bool)
+        self._opens_line[places] = opens_line
 
     def seeds(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Wherever a mask lies within a text: the place, the hash and the mask's number."""
@@ -97,6 +113,24 @@ class SeededTexts:
             found = [self._masked(number, first) for number in range(len(self._family.masks))]
             yield tuple(map(np.concatenate, zip(*found, strict=True)))
 
+    def line_seeds(self, most_words: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """As :meth:`seeds`, for each run of whole lines that has at most ``most_words`` words.
+
+        The numbers go on from those of the masks, one for each length.
+        """
+        for first in range(0, len(self._words), _WORDS_AT_ONCE):
+            places = first + np.flatnonzero(self._opens_line[first : first + _WORDS_AT_ONCE])
+            value, found = np.zeros(len(places), np.uint64), []
+            for last in range(most_words):
+                word, after = self._words[places + last], places + last + 1
+                value = (value ^ word) * np.uint64(_MULTIPLIER)
+                ends_line = self._opens_line[after] | (self._words[after] == self._filler)
+                whole = ends_line & (word != self._filler)
+                numbers = np.full(whole.sum(), len(self._family.masks) + last, np.int16)
+                found.append((places[whole], _scrambled(value[whole]).view(np.int64), numbers))
+            if found:
+                yield tuple(map(np.concatenate, zip(*found, strict=True)))
+
     def _masked(self, number: int, first: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         mask = self._family.masks[number]
         words = self._words[first : first + _WORDS_AT_ONCE + len(mask) - 1]
@@ -119,9 +153,12 @@ class SeededTexts:
         return text, places - self._starts[text], self._lengths[text], contexts
 
 
-def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of each case-folded run of letters and digits, as a ragged array."""
-    folded = [f" {text.casefold()}" for text in texts.to_pylist()]
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash of each case-folded run of letters and digits, as a ragged array.
+
+    The third array tells which of these words are the first of their line.
+    """
+    folded = [f"\n{text.casefold()}" for text in texts.to_pylist()]
     points = np.frombuffer("".join(folded).encode("utf-32-le"), np.uint32)
     kind = _character_kinds().take(points)
     continues = (kind[1:] == _WORD_PART) & (kind[:-1] == _WORD_PART)
@@ -132,7 +169,10 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         own = slice(index * _WORDS_AT_ONCE, (index + 1) * _WORDS_AT_ONCE)
         letters = points[low:high] * (kind[low:high] != _SEPARATOR)
         hashes[own] = _scrambled(_polynomials(letters, starts[own] - low)) >> 32 | 1
-    return hashes, np.searchsorted(starts, offsets_of(list(map(len, folded))))
+    breaks = np.flatnonzero((points == ord("\n")) | (points == ord("\r")))
+    opens_line = np.zeros(len(starts) + 1, bool)
+    opens_line[np.searchsorted(starts, breaks)] = True
+    return hashes, np.searchsorted(starts, offsets_of(list(map(len, folded)))), opens_line[:-1]
 
 
 def _polynomials(letters: np.ndarray, starts: np.ndarray) -> np.ndarray:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import combinations
 from random import Random
 
 import pyarrow as pa
@@ -21,14 +22,16 @@ BENCHMARK = [(1, QUESTION), (1, QUESTION), (2, "Two words"), (3, None), (None, "
 
 def matched_places(text, item):
     """The place in the text and in the item of each word that is part of an overlap."""
+    if len(item) < 8:
+        return {(place, place) for place in range(len(item)) if text == item}
     matched = set()
-    for shift in range(-len(item), len(text)) if len(item) >= 8 else ():
+    for shift in range(-len(item), len(text)):
         equal = [
             n for n, word in enumerate(item) if n + shift >= 0 and text[n + shift :][:1] == [word]
         ]
         for first in equal:
             window = [(place + shift, place) for place in equal if first <= place < first + 14]
-            matched.update(window if len(window) >= min(11, len(item)) else ())
+            matched.update(window if len(window) >= min(11, len(item) - 1) else ())
     return matched
 
 
@@ -75,6 +78,31 @@ def test_overlaps_equal_those_from_every_alignment(spark, monkeypatch, filter_bi
     assert_rows(flag_contaminated(documents, benchmark), flags)
 
 
+@pytest.mark.parametrize("max_compared", [256, 0], ids=["compared", "crowded"])
+def test_short_items_are_found(spark, monkeypatch, max_compared):
+    # The questions and their corrupted copies are made up for the test.
+    monkeypatch.setattr(decontamination, "_MAX_COMPARED", max_compared)
+    items = {1: "Why?", 3: "Who won here?", 7: "a b c d e f g"}
+    cases = [
+        ("why", 1, 1),
+        ("Who won here?", 3, 3),
+        ("Quiz\r\n- WHO won\nhere\n\nNobody", 3, 3),
+        ("x\na b c d e f g\n", 7, 7),
+        *((text, 0, None) for text in ("So who won here", "Who won here then", "Who won", "here")),
+        ("a b c d e f x", 0, None),
+    ]
+    for length in range(8, 12):
+        words = [f"w{length}n{n}" for n in range(length)]
+        items[length] = " ".join(words)
+        for changed in [*combinations(words, 1), *combinations(words, 2)]:
+            text = " ".join("other" if word in changed else word for word in ["so", *words, "on"])
+            cases.append((text, length - 1, length) if len(changed) == 1 else (text, 0, None))
+    documents = make(spark, "documents", [(n, case[0]) for n, case in enumerate(cases)])
+    flags = flag_contaminated(documents, make(spark, "benchmark", list(items.items())))
+    expected = [(n, words > 0, words, item) for n, (_, words, item) in enumerate(cases)]
+    assert_rows(flags.drop("coverage"), expected)
+
+
 def test_a_phrase_that_all_items_share_costs_no_more_when_there_are_more_of_them(spark):
     documents = make(spark, "documents", [(n, f"{QUESTION} {prose(n)}") for n in range(10)])
 
@@ -107,7 +135,10 @@ def test_disguised_passages_go_and_odd_rows_stay(spark):
     documents = make(spark, "documents", ODD_ROWS + leaks)
     benchmark = make(spark, "benchmark", BENCHMARK)
     left = len(matched_places(every_fourth.split(), QUESTION.split()))
+    # The whole text of row 4 is the short item 2.
+    staying = [row for row in ODD_ROWS if row[0] != 4]
     found = [
+        (4, 2, 1.0, 2),
         (200, 30, 30 / 150_030, 1),
         (None, 30, 1.0, 1),
         (101, left, left / 30, 1),
@@ -115,12 +146,12 @@ def test_disguised_passages_go_and_odd_rows_stay(spark):
     ]
     assert_rows(
         flag_contaminated(documents, benchmark),
-        [(doc_id, False, 0, 0.0, None) for doc_id, _ in ODD_ROWS]
+        [(doc_id, False, 0, 0.0, None) for doc_id, _ in staying]
         + [(doc_id, True, *overlap) for doc_id, *overlap in found],
     )
     clean = drop_contaminated(documents, benchmark)
     assert clean.columns == documents.columns
-    assert_rows(clean.select("doc_id", "text"), ODD_ROWS)
+    assert_rows(clean.select("doc_id", "text"), staying)
 
 
 @pytest.mark.parametrize(
