@@ -6,10 +6,11 @@ import base64
 import json
 import math
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -144,6 +145,36 @@ def rows_scanned(rows: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+class Usage(NamedTuple):
+    """What some Spark jobs took: the most memory and shuffled rows in a task, and in all."""
+
+    task_bytes: int
+    task_rows: int
+    shuffled_bytes: int
+
+
+def usage_of(spark: SparkSession, work: Callable[[], object]) -> Usage:
+    """Run ``work`` and sum up the metrics of its tasks."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        work()
+    finally:
+        context.removeJobTag(tag)
+    jvm_context, tracker, tasks = context._jsc.sc(), context.statusTracker(), []
+    jvm_context.listenerBus().waitUntilEmpty()
+    jobs = jvm_context.statusTracker().getJobIdsForTag(tag)
+    for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        listed = jvm_context.statusStore().taskList(stage, 0, 10_000)
+        metrics = (listed.apply(index).taskMetrics() for index in range(listed.size()))
+        tasks += [task.get() for task in metrics if task.isDefined()]
+    return Usage(
+        max(task.peakExecutionMemory() for task in tasks),
+        max(task.shuffleReadMetrics().recordsRead() for task in tasks),
+        sum(task.shuffleWriteMetrics().bytesWritten() for task in tasks),
+    )
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block."""
