@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pitwall.operators.joins import join_skewed
+from pitwall.operators.partitions import place_by
 from pitwall.operators.rows import all_present, least_per_key, union_all
 from pitwall.specs import ENTRY_KEY, LAP_KEY
 
@@ -43,6 +44,7 @@ def least_per_lap(rows: DataFrame, *columns: str) -> DataFrame:
 
     Laps cross two shuffles: one to merge their copies and one to bring each entry together. They
     make both trips in small blocks of consecutive laps, so the shuffles carry far fewer rows.
+    Unpacked, they take many times that room, so they are counted to choose the number of tasks.
     """
     size = _VALUES_PER_BLOCK // len(columns)
     slot = F.pmod("lap", F.lit(size))
@@ -53,10 +55,9 @@ def least_per_lap(rows: DataFrame, *columns: str) -> DataFrame:
         F.struct(*(F.expr(f"min(if(slot = {index}, {name}, NULL)) AS {name}") for name in columns))
         for index in range(size)
     )
+    blocks = slotted.groupBy(*ENTRY_KEY, "first_lap").agg(F.array(*least_in_slot).alias("block"))
     return (
-        slotted.groupBy(*ENTRY_KEY, "first_lap")
-        .agg(F.array(*least_in_slot).alias("block"))
-        .repartition(*ENTRY_KEY)
+        place_by(blocks, ENTRY_KEY, slotted.count())
         .select(*ENTRY_KEY, "first_lap", F.posexplode("block").alias("slot", "values"))
         .selectExpr(*ENTRY_KEY, "int(first_lap + slot) AS lap", "values.*")
         .where(F.coalesce(*columns).isNotNull())

@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from pitwall.analytics.pit_lane import undercuts
+from pitwall.entities import lap_timeline
+from pitwall.operators.ordered import MAX_GROUP_ROWS
 from pitwall.operators.partitions import ROWS_PER_TASK
 from pitwall.plans.catalogue import describe_tables
 from tests.support import assert_rows, session_settings, usage_of
@@ -14,6 +18,22 @@ def cores(spark):
     return spark.sparkContext.defaultParallelism
 
 
+def season(spark, races, cars=10, laps=20):
+    """The lap times and stops of races in which every car stops once, on one of five laps."""
+    lap_times = spark.range(races * cars * laps).selectExpr(
+        f"id DIV {cars * laps} AS race_id",
+        f"id DIV {laps} AS driver_id",
+        f"int(id % {laps} + 1) AS lap",
+        "string(NULL) AS time",
+        "int(90000 + pmod(xxhash64(id), 2000)) AS milliseconds",
+    )
+    return lap_times, lap_times.where("lap = 8 + driver_id % 5")
+
+
+def run(rows):
+    rows.write.format("noop").mode("append").save()
+
+
 def test_describing_a_longer_table_takes_no_more_memory_per_task(spark, cores):
     def memory(size):
         rows = spark.range(size, numPartitions=1).selectExpr("id", "string(id) AS text")
@@ -32,3 +52,24 @@ def test_the_copies_of_one_row_are_counted_without_meeting_in_one_task(spark):
         described = describe_tables({"laps": rows})
         usage = usage_of(spark, lambda: assert_rows(described, [("laps", 2, 50000, 3001, 46000)]))
     assert usage.task_rows <= 2_000
+
+
+@pytest.mark.parametrize("cars", [10, 1000], ids=["small fields", "oversized fields"])
+def test_more_laps_are_searched_for_undercuts_in_more_tasks(spark, cars):
+    lap_times, pit_stops = season(spark, races=2000 // cars, cars=cars)
+    settings = {
+        ROWS_PER_TASK: "1000",
+        MAX_GROUP_ROWS: "500",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, settings):
+        usage = usage_of(spark, lambda: run(undercuts(pit_stops, lap_times)))
+    assert usage.task_rows <= 2_000
+
+
+def test_unpacked_laps_are_shared_out_by_their_number(spark):
+    with session_settings(spark, {ROWS_PER_TASK: "1000"}):
+        laps = lap_timeline(*season(spark, races=200))
+        per_task = [row[1] for row in laps.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 40_000
+    assert max(per_task) <= 2_000
