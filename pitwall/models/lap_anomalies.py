@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pitwall.entities import lap_timeline, on_adjacent_lap, with_race
 from pitwall.functions.expressions import clip
 from pitwall.operators.joins import join_skewed
-from pitwall.operators.ordered import medians
+from pitwall.operators.ordered import with_median
+from pitwall.operators.rows import union_all
 from pitwall.quality.consistency import lap_time_issues
 from pitwall.scratch import materialize
 from pitwall.specs import ENTRY_KEY, LAP_KEY
@@ -37,17 +38,11 @@ def score_laps(lap_times: DataFrame, pit_stops: DataFrame, races: DataFrame) ->
     ``start`` or ``slowed_field``, or are ``normal``.
     """
     laps = with_race(_against_field(lap_times, pit_stops), races, "circuit_id", required=False)
+    laps = _with_baseline(materialize(laps, "laps"))
     # A struct is never null, so races of unknown circuit form a profile of their own.
     laps = laps.withColumn("profile", F.struct("circuit_id", "kind"))
-    scored = join_skewed(laps, _learn_profiles(laps), ["profile"])
-
-    contradicted = (
-        lap_time_issues(lap_times)
-        .where(F.col("issue") == "mismatch")
-        .select(*LAP_KEY, "milliseconds", F.lit(True).alias("is_contradicted"))
-        .distinct()
-    )
-    scored = scored.join(contradicted, [*LAP_KEY, "milliseconds"], "left")
+    # Once stored, the profiles are known to be small, so no lap is shuffled to meet them.
+    scored = join_skewed(laps, materialize(_learn_profiles(laps), "profiles"), ["profile"])
 
     sigmas = (F.col("deviation") - F.col("centre")) / F.col("spread")
     cause = (
@@ -66,52 +61,57 @@ def score_laps(lap_times: DataFrame, pit_stops: DataFrame, races: DataFrame) ->
 
 
 def _against_field(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
-    """Each lap's ``kind``, its ``baseline_ms`` and its ``deviation`` from that."""
-    time, usual = F.col("milliseconds"), F.col("usual_ms")
-    in_pit_lane = F.col("is_pit_lap") | F.col("is_out_lap")
+    """Each timed lap with its car's ``usual_ms`` and the ``field_ratio`` of the cars on track."""
+    time = F.col("milliseconds")
+    mismatches = lap_time_issues(lap_times).where(F.col("issue") == "mismatch")
+    contradicted = mismatches.select(*LAP_KEY, time, time.alias("contradicted_ms"))
+    # As further copies of their laps, these are merged into them without a join.
+    marked = union_all([lap_times, materialize(contradicted, "contradicted")])
     laps = (
-        lap_timeline(lap_times, pit_stops)
+        lap_timeline(marked, pit_stops, "contradicted_ms")
         .select(
             *LAP_KEY,
             time,
             "is_pit_lap",
             "is_out_lap",
+            time.eqNullSafe(F.col("contradicted_ms")).alias("is_contradicted"),
             F.median(time).over(Window.partitionBy(*ENTRY_KEY)).alias("usual_ms"),
             on_adjacent_lap("stop_ms", -1).alias("stopped_ms"),
         )
         .where(time.isNotNull())
     )
-    laps = materialize(laps, "laps")
-
-    field_lap = ["race_id", "lap"]
-    on_track = laps.where(~in_pit_lane).withColumn("ratio", time / usual)
+    ratio = F.when(~_in_pit_lane(), time / F.col("usual_ms"))
     # With too few cars on a lap, one car's trouble would pass for the field's.
-    crowded = on_track.groupBy(*field_lap).count().where(F.col("count") >= _MIN_FIELD_CARS)
-    field = medians(on_track, field_lap, "ratio", "field_ratio", census=lap_times)
-    field = materialize(field.join(crowded, field_lap, "left_semi"), "field")
+    return with_median(
+        laps, ["race_id", "lap"], ratio, "field_ratio", _MIN_FIELD_CARS, census=lap_times
+    ).fillna({"field_ratio": 1.0})
+
 
+def _with_baseline(laps: DataFrame) -> DataFrame:
+    """Each lap's ``kind``, its ``baseline_ms`` and its ``deviation`` from that."""
+    time, usual = F.col("milliseconds"), F.col("usual_ms")
     is_slowed = F.col("field_ratio") > _SLOWED_FIELD
     explanation = (
-        F.when(in_pit_lane, "pit_stop")
+        F.when(_in_pit_lane(), "pit_stop")
         .when(F.col("lap") == 1, "start")
         .when(is_slowed, "slowed_field")
         .otherwise("normal")
     )
     baseline = usual * F.col("field_ratio") + F.zeroifnull("stopped_ms")
-    return (
-        join_skewed(laps, field, field_lap, "left")
-        .fillna({"field_ratio": 1.0})
-        .withColumns(
-            {
-                "explanation": explanation,
-                "kind": _lap_kind(explanation),
-                "baseline_ms": baseline,
-                "deviation": (time - baseline) / usual * _STEPS,
-            }
-        )
+    return laps.withColumns(
+        {
+            "explanation": explanation,
+            "kind": _lap_kind(explanation),
+            "baseline_ms": baseline,
+            "deviation": (time - baseline) / usual * _STEPS,
+        }
     )
 
 
+def _in_pit_lane() -> Column:
+    return F.col("is_pit_lap") | F.col("is_out_lap")
+
+
 def _lap_kind(explanation: Column) -> Column:
     return (
         F.when(F.col("is_out_lap") & F.isnull("stopped_ms"), "out_lap_of_untimed_stop")

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from pitwall.analytics.pit_lane import undercuts
 from pitwall.entities import lap_timeline
+from pitwall.models.lap_anomalies import score_laps
 from pitwall.operators.ordered import MAX_GROUP_ROWS
 from pitwall.operators.partitions import ROWS_PER_TASK
 from pitwall.plans.catalogue import describe_tables
+from pitwall.scratch import materialize
 from tests.support import assert_rows, session_settings, usage_of
 
 
@@ -73,3 +75,13 @@ def test_unpacked_laps_are_shared_out_by_their_number(spark):
         per_task = [row[1] for row in laps.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 40_000
     assert max(per_task) <= 2_000
+
+
+def test_scoring_laps_shuffles_little_more_than_putting_them_in_order(spark):
+    lap_times, pit_stops = (materialize(rows, "season") for rows in season(spark, races=2000))
+    races = spark.range(2000).selectExpr("id AS race_id", "id % 3 AS circuit_id")
+    # Races are few enough to be broadcast, but their laps are not.
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        ordering = usage_of(spark, lambda: run(lap_timeline(lap_times, pit_stops)))
+        scoring = usage_of(spark, lambda: run(score_laps(lap_times, pit_stops, races)))
+    assert scoring.shuffled_bytes < 3 * ordering.shuffled_bytes

@@ -174,6 +174,22 @@ def test_planted_anomalies_get_their_cause(spark):
     assert_rows(scored.select("driver_id", "lap", "cause", is_anomalous), expected)
 
 
+def test_only_the_text_of_a_laps_quickest_copies_can_contradict_it(spark):
+    laps = [(1, 1, lap, None, 90_000) for lap in range(1, 21)] + [
+        (1, 1, 21, "2:00.000", 120_000),
+        (1, 1, 21, "1:30.000", 120_000),
+        (1, 1, 22, "2:00.000", 120_000),
+        (1, 1, 22, "1:30.000", 125_000),
+    ]
+    scored = lap_anomalies.score_laps(
+        frame(spark, "lap_times", table("race_id driver_id lap time milliseconds", *laps)),
+        frame(spark, "pit_stops", []),
+        frame(spark, "races", []),
+    )
+    slow = scored.where("lap > 20").select("lap", "milliseconds", "cause")
+    assert_rows(slow, [(21, 120_000, "timing_fault"), (22, 120_000, "incident")])
+
+
 @pytest.mark.parametrize(
     ("name", "definition", "columns"),
     [

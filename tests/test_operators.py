@@ -71,6 +71,18 @@ def test_medians_are_exact(rows, column, place):
     assert_rows(ordered.medians(rows, ["team"], column, "median"), expected)
 
 
+def test_each_row_gets_the_median_of_its_group_if_that_has_enough_values(rows):
+    def median(group, parity):
+        values = [index for _, index in GROUPS[group] if index % 2 == parity and index % 5]
+        return float(statistics.median(values)) if len(values) >= 2 else None
+
+    medians = {(group, parity): median(group, parity) for group in GROUPS for parity in (0, 1)}
+    expected = [(group, index, index % 2, medians[group, index % 2]) for group, index, _ in ROWS]
+    halves = rows.selectExpr("team", "id", "id % 2 AS parity")
+    value = F.when(F.col("id") % 5 != 0, F.col("id"))
+    assert_rows(ordered.with_median(halves, ["team", "parity"], value, "median", 2), expected)
+
+
 def test_a_census_is_counted_once_per_grouping(spark, monkeypatch):
     rows, counted = spark.range(9).withColumn("team", F.col("id") % 2), []
     take = type(rows).take
