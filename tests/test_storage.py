@@ -97,6 +97,14 @@ def test_a_sql_session_sees_its_lakes_parquet_tables_and_nothing_else(spark, tmp
         assert other.sql("SHOW VIEWS").isEmpty()
 
 
+def test_a_sql_session_does_without_settings_that_only_apply_at_start(spark, tmp_path):
+    # Asking a builder for a running session writes even such settings into that session.
+    caller = spark.newSession()
+    caller._jsparkSession.sessionState().conf().setConfString("spark.driver.memory", "7g")
+    caller.conf.set("spark.pitwall.rowsPerTask", "7")
+    assert Lake(caller, str(tmp_path)).sql_session().conf.get("spark.pitwall.rowsPerTask") == "7"
+
+
 @pytest.mark.parametrize("name", ["", ".", "..", "../other", "a/b", "_hidden"])
 def test_a_table_name_cannot_point_elsewhere(spark, tmp_path, name):
     with pytest.raises(ValueError, match="Not a table name"):
