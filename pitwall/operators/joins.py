@@ -28,6 +28,18 @@ def join_skewed(
     return left.join(right, [*key, _KEY_HASH], how).drop(_KEY_HASH)
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Inner equi-join ``rows`` with a narrow and much shorter table, without sorting them.
+
+    If ``lookup`` is too large to broadcast, Spark sorts both sides, and one task holds the rows of
+    a hot key. In a hash join they stream past, and a task holds only its share of ``lookup``. That
+    hint also rules out a broadcast, so it is given only where Spark would sort.
+    """
+    joined = rows.join(lookup, list(key))
+    plan = joined.sparkSession.sql("EXPLAIN SELECT * FROM {joined}", joined=joined).first().plan
+    return rows.join(lookup.hint("shuffle_hash"), list(key)) if "SortMergeJoin" in plan else joined
+
+
 def matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of a large stored table that match ``keys`` on all of its columns.
 

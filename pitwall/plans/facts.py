@@ -2,7 +2,7 @@
 
 All joins of the results fact are inner joins: a null or unmatched key drops a result, and a
 repeated key multiplies it. Joining drivers and circuits adds no column, but a semi join would not
-multiply. There are no join hints, since all tables but ``circuits`` grow with the data.
+multiply. No broadcast is forced, since all tables but ``circuits`` grow with the data.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pitwall.entities import entries, lap_timeline, with_race
 from pitwall.functions import outcomes
 from pitwall.functions.text import strict_double, zero_for_marker
+from pitwall.operators.joins import join_lookup
 from pitwall.operators.rows import empty_table
 from pitwall.sources.lake import Tables
 from pitwall.specs import ENTRY_KEY, LAP_KEY, SPECS
@@ -42,7 +43,7 @@ def join_circuits(races: DataFrame, circuits: DataFrame) -> DataFrame:
 
 def join_races(rows: DataFrame, races: DataFrame) -> DataFrame:
     """Add the race's ``year`` and ``circuit_id``."""
-    return rows.join(races.select("race_id", "year", "circuit_id"), "race_id")
+    return join_lookup(rows, races.select("race_id", "year", "circuit_id"), ["race_id"])
 
 
 def join_drivers(results: DataFrame, drivers: DataFrame) -> DataFrame:

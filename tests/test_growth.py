@@ -10,8 +10,10 @@ from pitwall.entities import lap_timeline
 from pitwall.models.lap_anomalies import score_laps
 from pitwall.operators.ordered import MAX_GROUP_ROWS
 from pitwall.operators.partitions import ROWS_PER_TASK
-from pitwall.plans.catalogue import describe_tables
-from pitwall.scratch import materialize
+from pitwall.plans.catalogue import CATALOGUE, describe_tables, materialize_queries
+from pitwall.plans.facts import join_races
+from pitwall.scratch import materialize, new_folder
+from pitwall.sources.lake import Lake
 from tests.support import assert_rows, session_settings, usage_of
 
 
@@ -32,6 +34,10 @@ def season(spark, races, cars=10, laps=20):
     return lap_times, lap_times.where("lap = 8 + driver_id % 5")
 
 
+def calendar(spark, races):
+    return spark.range(races).selectExpr("id AS race_id", "2024 AS year", "id % 3 AS circuit_id")
+
+
 def run(rows):
     rows.write.format("noop").mode("append").save()
 
@@ -56,6 +62,34 @@ def test_the_copies_of_one_row_are_counted_without_meeting_in_one_task(spark):
     assert usage.task_rows <= 2_000
 
 
+def test_the_laps_of_a_large_race_are_stored_without_being_sorted_in_memory(spark):
+    lake, entry = Lake(spark, new_folder(spark, "season")), {"race_laps": CATALOGUE["race_laps"]}
+    laps = lake.replace("lap_times", season(spark, races=1, cars=50_000)[0]).count()
+    lake.replace("races", calendar(spark, 100))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        usage = usage_of(spark, lambda: materialize_queries(entry, lake, lake))
+    assert lake["race_laps"].count() == laps
+    assert usage.task_bytes / laps < 1
+
+
+def test_laps_are_not_shuffled_to_meet_a_few_races(spark):
+    lap_times, _ = season(spark, races=2000)
+    usage = usage_of(spark, lambda: run(join_races(lap_times, calendar(spark, 2000))))
+    assert usage.shuffled_bytes == 0
+
+
+@pytest.mark.parametrize("threshold", ["10m", "-1"], ids=["broadcast", "shuffled"])
+def test_repeated_races_multiply_laps_and_unknown_ones_drop_them(spark, threshold):
+    laps = spark.sql("FROM VALUES (1, 1), (2, 1), (2, 1), (3, 1), (NULL, 1) AS laps(race_id, lap)")
+    races = spark.createDataFrame(
+        [(1, 2023, 7), (1, 2024, 7), (2, None, None), (4, 2024, 8), (None, 2024, 9)],
+        "race_id bigint, year int, circuit_id bigint",
+    )
+    expected = [(1, 1, 2023, 7), (1, 1, 2024, 7), (2, 1, None, None), (2, 1, None, None)]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert_rows(join_races(laps, races), expected)
+
+
 @pytest.mark.parametrize("cars", [10, 1000], ids=["small fields", "oversized fields"])
 def test_more_laps_are_searched_for_undercuts_in_more_tasks(spark, cars):
     lap_times, pit_stops = season(spark, races=2000 // cars, cars=cars)
