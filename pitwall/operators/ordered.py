enforce_table_keys: judge rows in one sort sized by row count

Symptom: Tasks held more as splits and tables grew, so large tables spill to disk.
Evidence: Scan tasks kept every distinct row in a hash table, and lap_times was shuffled and sorted again for each output. On 9.6 million laps: 153 MB in one task, 1,402 MB shuffled, 1.10 GB of disk, 72.6 million rows read.
Fix: Join rows with the dangling ids instead of the parents, shuffle once into tasks sized by row count, and mark copies and conflicts in one window. Oversized keys still merge before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2551 -> 1126 s, shuffle 8.23 -> 2.38 GB, spill 0.22 -> 0.00 GB, read 8.56 -> 3.22 GB, longest task 28 -> 13 s, peak JVM execution memory of a task 839 -> 134 MB; at 6 GB of input CPU 15253 -> 6228 s, shuffle 91.78 -> 14.38 GB, spill 6.63 -> 0.00 GB, read 52.86 -> 19.25 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 872 -> 705 MB; with hot keys, at 1 GB of input CPU 3592 -> 1827 s, shuffle 15.97 -> 2.42 GB, spill 0.11 -> 0.00 GB, read 8.26 -> 4.05 GB, longest task 33 -> 14 s, peak JVM execution memory of a task 839 -> 235 MB.

@@ -184,6 +184,18 @@ def with_median(
     return _by_group_size(rows, lead, direct, in_ranges, census)
 
 
+def find_oversized(census: DataFrame, group: Column) -> tuple[Column | None, int]:
+    """The condition for rows of oversized groups, None if there are none, and the number of rows.
+
+    This is for jobs with two routes of their own. If the oversized groups are too many to list,
+    the condition holds for every row.
+    """
+    row_count, keys = _tally(census.select(group.alias("_group")), ["_group"])
+    if len(keys) > _MAX_LISTED_KEYS:
+        return F.lit(True), row_count
+    return group.isin(keys) if keys else None, row_count
+
+
 def _earlier_rows(group: Sequence[str], order: Ordering) -> WindowSpec:
     return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.concurrency import run_for_each
 from pitwall.operators.joins import join_skewed
+from pitwall.operators.ordered import find_oversized
+from pitwall.operators.partitions import place_by
 from pitwall.operators.rows import all_present, repeated, union_all
 from pitwall.quality.tables import FOREIGN_KEYS, NATURAL_KEYS, PARENT_TABLES
 from pitwall.scratch import materialize, scratch_scope
@@ -40,7 +42,8 @@ def enforce_keys(tables: Tables, published: Lake, quarantine: Lake) -> DataFrame
             versions = _judged_versions(table, NATURAL_KEYS[name][-1], parents)
             kept = published.replace(name, versions.where(fault.isNull()).select(*table.columns))
             of_copies = F.when(fault.isin("null_key", "orphan"), fault).otherwise("copy")
-            copies = repeated(versions, F.col("_rows") - 1).withColumn("_fault", of_copies)
+            merged = versions.where(F.col("_rows") > 1)
+            copies = repeated(merged, F.col("_rows") - 1).withColumn("_fault", of_copies)
             aside = versions.where(fault.isNotNull()).unionByName(copies)
             aside = aside.select(
                 *table.columns, F.lit(name).alias("table_name"), fault.alias("reason")
@@ -52,23 +55,73 @@ def enforce_keys(tables: Tables, published: Lake, quarantine: Lake) -> DataFrame
 
 
 def _judged_versions(table: DataFrame, key: tuple[str, ...], parents: Tables) -> DataFrame:
-    """Each distinct row with its number of ``_rows`` and its ``_fault``, null if it is kept."""
+    """Rows that each stand for so many equal ``_rows``, with a ``_fault`` that is null if kept."""
+    rows = _with_faults(table, key, parents)
+    # An entry's laps and stops stay together, since they compress far better than if scattered.
+    group = key[:2]
+    is_oversized, row_count = find_oversized(table, F.xxhash64(*group))
+    ordinary = rows if is_oversized is None else rows.where(~is_oversized)
+    versions = _judged_by_sorting(place_by(ordinary, group, row_count), key, table.columns)
+    if is_oversized is not None:
+        oversized = _judged_by_merging(rows.where(is_oversized), key, table.columns)
+        versions = versions.unionByName(oversized)
+    return materialize(versions, "versions")
+
+
+def _with_faults(table: DataFrame, key: tuple[str, ...], parents: Tables) -> DataFrame:
+    """Add the ``_fault`` that a row has by itself, if any: ``null_key`` or ``orphan``.
+
+    Rows are joined with the ids that have no parent. Unlike the parents, those are usually few
+    enough for Spark to broadcast, which spares a shuffle and a sort of the table per reference.
+    """
+    rows, fault = table, F.when(~all_present(*key), "null_key")
+    for column, ids in _dangling_ids(table, parents).items():
+        rows = join_skewed(rows, ids.withColumn(f"_lacks_{column}", F.lit(True)), [column], "left")
+        fault = fault.when(F.col(f"_lacks_{column}"), "orphan")
+    return rows.select(*table.columns, fault.alias("_fault"))
+
+
+def _dangling_ids(table: DataFrame, parents: Tables) -> Tables:
+    """For each referring column, the distinct ids that its parent lacks. This takes one scan."""
+    if not parents:
+        return {}
+    used = table.unpivot([], list(parents), "column", "id").where(all_present("id")).distinct()
+    known = union_all(parents[column].unpivot([], column, "column", "id") for column in parents)
+    dangling = materialize(used.join(known, ["column", "id"], "left_anti"), "dangling")
+    return {
+        column: dangling.where(F.col("column") == column).select(F.col("id").alias(column))
+        for column in parents
+    }
+
+
+def _preference(columns: list[str]) -> list[Column | str]:
+    """The order among the rows of one key. The first is kept."""
+    return [sum(F.isnull(name).cast("int") for name in columns), *columns]
+
+
+def _judged_by_sorting(rows: DataFrame, key: tuple[str, ...], columns: list[str]) -> DataFrame:
+    """Mark copies and conflicts in one sort, for keys whose rows fit into a task."""
+    others = [name for name in columns if name not in key]
+    rivals = Window.partitionBy(*key, "_fault").orderBy(*_preference(others))
+    ranked = rows.withColumns({"_row": F.row_number().over(rivals), "_rank": F.rank().over(rivals)})
+    # Only equal rows share a rank.
+    lost = F.when(F.col("_row") > F.col("_rank"), "copy").when(F.col("_rank") > 1, "conflict")
+    return ranked.select(
+        *columns, F.coalesce("_fault", lost).alias("_fault"), F.lit(1).cast("long").alias("_rows")
+    )
+
+
+def _judged_by_merging(rows: DataFrame, key: tuple[str, ...], columns: list[str]) -> DataFrame:
+    """Count copies and mark conflicts without bringing all rows of a key into one task."""
     # Grouping turns -0.0 into 0.0, so floats are taken from the rows themselves.
-    floats = [name for name, kind in table.dtypes if kind in ("float", "double")]
-    grouping = (F.col(name).alias(f"_{name}") if name in floats else name for name in table.columns)
-    versions = table.groupBy(*grouping).agg(
+    floats = [name for name, kind in rows.dtypes if kind in ("float", "double")]
+    grouping = (F.col(name).alias(f"_{name}") if name in floats else name for name in rows.columns)
+    versions = rows.groupBy(*grouping).agg(
         F.count("*").alias("_rows"), *(F.min(name).alias(name) for name in floats)
     )
-    fault = F.when(~all_present(*key), "null_key")
-    for column, parent in parents.items():
-        known = parent.select(column, F.lit(True).alias(f"_has_{column}"))
-        versions = join_skewed(versions, known, [column], "left")
-        fault = fault.when(F.isnotnull(column) & F.isnull(f"_has_{column}"), "orphan")
-    versions = versions.select(*table.columns, "_rows", fault.alias("_fault"))
-    versions = materialize(versions, "versions")
-
-    nulls = sum(F.isnull(name).cast("int") for name in table.columns).alias("_nulls")
-    rank = F.struct(nulls, *table.columns)
+    versions = materialize(versions.select(*rows.columns, "_rows"), "merged")
+
+    rank = F.struct(*_preference(columns))
     sound = versions.where(F.isnull("_fault"))
     contested = sound.groupBy(*key).count().where("count > 1")
     rivals = join_skewed(sound, contested, key, "left_semi")

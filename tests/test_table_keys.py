@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import pytest
+
 from pitwall.cli import main
+from pitwall.operators import ordered
+from pitwall.operators.partitions import ROWS_PER_TASK
 from pitwall.quality.keys import enforce_keys
+from pitwall.scratch import materialize
 from pitwall.sources.lake import Lake
-from tests.support import assert_rows, table, write_lake
+from tests.support import assert_rows, session_settings, table, usage_of, write_lake
 
 
 def test_losses_cascade_and_every_row_is_published_or_quarantined(spark, tmp_path):
@@ -34,3 +39,70 @@ def test_losses_cascade_and_every_row_is_published_or_quarantined(spark, tmp_pat
     )
     again = enforce_keys(published, published, quarantine).collect()
     assert len(again) == 8 and all(row.input_rows == row.kept_rows for row in again)
+
+
+@pytest.mark.parametrize(
+    ("max_group_rows", "max_listed"),
+    [(1000, 1000), (3, 1000), (3, 0)],
+    ids=["no hot keys", "hot keys", "too many hot keys to list"],
+)
+def test_odd_rows_are_judged_alike_in_groups_of_any_size(
+    spark, tmp_path, monkeypatch, max_group_rows, max_listed
+):
+    nan = float("nan")
+    kept = [(1, 1, 1, 2.0, "a"), (1, 2, None, nan, None), (2, 1, 1, None, "")]
+    aside = [
+        (1, 1, 1, 2.0, "a", "copy"),
+        (1, 1, 1, 2.0, "a ", "conflict"),
+        (1, 1, 1, 2.0, "a ", "copy"),
+        (1, 1, 1, 1.0, None, "conflict"),
+        *[(1, 1, 0, 1.0, "a", "orphan")] * 2,
+        (1, 2, None, nan, None, "copy"),
+        (2, 1, 1, 0.5, None, "conflict"),
+        (9, 1, 1, 1.0, "a", "orphan"),
+        (9, None, 1, 1.0, "a", "null_key"),
+        *[(None, None, None, None, None, "null_key")] * 4,
+    ]
+    columns = "race_id driver_id constructor_id points time"
+    folder = write_lake(
+        tmp_path / "tables",
+        races=table("race_id", (1,), (2,), (2,), (None,)),
+        drivers=table("driver_id", (1,), (2,)),
+        constructors=table("constructor_id", (1,)),
+        results=table(columns, *(row[:-1] for row in aside), *kept),
+    )
+    published, quarantine = (Lake(spark, str(tmp_path / name), {}) for name in ("sound", "aside"))
+    monkeypatch.setattr(ordered, "_MAX_LISTED_KEYS", max_listed)
+    with session_settings(spark, {ordered.MAX_GROUP_ROWS: str(max_group_rows)}):
+        enforce_keys(Lake(spark, folder), published, quarantine)
+
+    assert_rows(published["results"].select(*columns.split()), kept)
+    assert_rows(quarantine["results"].select(*columns.split(), "reason"), aside)
+    assert published["lap_times"].isEmpty() and quarantine["lap_times"].isEmpty()
+
+
+def usage_for_laps(spark, folder, size, driver_id, lap):
+    """Enforce the keys of so many laps of one race, all in one split. Returns the usage."""
+    tables = dict(Lake(spark, write_lake(folder / "tables", races=table("race_id", (1,)))))
+    tables["drivers"] = spark.range(1000).selectExpr("id AS driver_id", "'' AS surname")
+    laps = spark.range(size, numPartitions=1).selectExpr(
+        "1L AS race_id", f"{driver_id} AS driver_id", f"{lap} AS lap", "id AS milliseconds"
+    )
+    tables["lap_times"] = materialize(laps, "laps")
+    lakes = [Lake(spark, str(folder / name), {}) for name in ("sound", "aside")]
+    with session_settings(spark, {ROWS_PER_TASK: "10000", ordered.MAX_GROUP_ROWS: "1000"}):
+        return usage_of(spark, lambda: enforce_keys(tables, *lakes))
+
+
+def test_a_longer_table_takes_no_more_memory_per_task(spark, tmp_path):
+    short, long = (
+        usage_for_laps(spark, tmp_path / str(size), size, "id % 1000", "id DIV 1000")
+        for size in (80_000, 480_000)
+    )
+    assert long.task_bytes < 1.5 * short.task_bytes
+
+
+def test_the_rows_of_a_hot_key_do_not_meet_in_one_task(spark, tmp_path):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        usage = usage_for_laps(spark, tmp_path, 40_000, "1L", "1")
+    assert usage.task_rows <= 10_000
