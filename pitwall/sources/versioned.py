replay_failed_deliveries: stop repeating the lookup and the decoding

Symptom: A replay read the stored laps three times, and a batch was decoded in two stages.
Evidence: The upsert and the outcomes each looked up the same keys, and both sides of a join raced to fill the batch's cache. For 790,573 laps: 2,582,244 rows read in 42 stages, 400 MB shuffled, 55 MB in one task.
Fix: Compute each once. One lookup serves the upsert and the outcomes, the waiting records are cleared from their cached copy, and the batch is cached before it is joined.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1491 -> 679 s, shuffle 4.54 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 7.05 -> 8.26 GB, longest task 25 -> 12 s, peak JVM execution memory of a task 286 -> 252 MB; at 6 GB of input CPU 5281 -> 3518 s, shuffle 34.59 -> 32.75 GB, spill 0.00 -> 0.00 GB, read 46.20 -> 53.30 GB, longest task 108 -> 63 s, peak JVM execution memory of a task 303 -> 286 MB; with hot keys, at 1 GB of input CPU 809 -> 816 s, shuffle 4.54 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 7.38 -> 8.26 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 286 -> 252 MB.

@@ -153,9 +153,15 @@ class KeyedTable(AppendLog):
             changes = union_all([changes, removals])
         super().commit(version, changes)
 
-    def upsert(self, version: int, rows: DataFrame, order: Sequence[str]) -> None:
-        """Keep one row per key, the last by ``order``, in whatever order the rows arrive."""
-        stored = self.lookup(rows.select(*self.key), before=version)
+    def upsert(
+        self, version: int, rows: DataFrame, order: Sequence[str], stored: DataFrame | None = None
+    ) -> None:
+        """Keep one row per key, the last by ``order``, in whatever order the rows arrive.
+
+        A caller that has already looked up the keys of ``rows`` passes the result as ``stored``.
+        """
+        if stored is None:
+            stored = self.lookup(rows.select(*self.key), before=version)
         candidates = rows.select(*self.schema.names).unionByName(stored)
         self.commit(version, latest_per_key(candidates, self.key, order))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitwall.functions.messages import MESSAGE_FIELDS, to_base64
+from pitwall.scratch import materialize
 from pitwall.sources.versioned import KeyedTable
 from pitwall.specs import LAP_KEY
 from pitwall.streaming import runtime
@@ -44,6 +45,8 @@ class LapStore:
         """Store a stream of deliveries. A delivery fails from its first bad record on."""
 
         def update(records: DataFrame, batch_id: int) -> None:
+            # Fill the cache first, or both sides of the join with the failures decode the batch.
+            records.count()
             self._store(_fail_rest_of_delivery(records))
 
         return runtime.for_each_batch(self._decode(deliveries), update, self.location, interval)
@@ -77,11 +80,14 @@ class LapStore:
         version, key = self.table.next_version, self.table.key
         waiting = self.unstored.read().where(F.col("reason") == _AFTER_FAILURE)
         with runtime.cached(decode_data(waiting, self.fields)) as recovered:
-            self.table.upsert(version, recovered, STREAM_ORDER)
-        self.unstored.commit(self.unstored.next_version, waiting.limit(0), clear=waiting)
+            # Recovered keys can lie all over the table, so one lookup serves upsert and outcomes.
+            stored = self.table.lookup(recovered.select(*key), before=version)
+            stored = materialize(stored, "stored-laps")
+            self.table.upsert(version, recovered, STREAM_ORDER, stored)
+            self.unstored.commit(self.unstored.next_version, waiting.limit(0), clear=recovered)
 
         place, touched = F.struct(*STREAM_ORDER), self.table.keys_written(since=version)
-        old = self.table.lookup(touched, before=version).select(*key, place.alias("_old_place"))
+        old = stored.select(*key, place.alias("_old_place"))
         changes = touched.join(old, key, "left").withColumn("_touched", F.lit(True))
         outcome = (
             F.when(F.isnull("_touched") | (F.col("_old_place") == place), "kept")

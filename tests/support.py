@@ -151,6 +151,7 @@ class Usage(NamedTuple):
     task_bytes: int
     task_rows: int
     shuffled_bytes: int
+    rows_read: int
 
 
 def usage_of(spark: SparkSession, work: Callable[[], object]) -> Usage:
@@ -172,6 +173,7 @@ def usage_of(spark: SparkSession, work: Callable[[], object]) -> Usage:
         max(task.peakExecutionMemory() for task in tasks),
         max(task.shuffleReadMetrics().recordsRead() for task in tasks),
         sum(task.shuffleWriteMetrics().bytesWritten() for task in tasks),
+        sum(task.inputMetrics().recordsRead() for task in tasks),
     )
 
 

@@ -37,6 +37,7 @@ from tests.support import (
     run_sql,
     session_settings,
     table,
+    usage_of,
     write_files,
     write_lake,
 )
@@ -292,6 +293,32 @@ def test_a_replay_recovers_good_records_and_the_consumer_goes_on(spark, tmp_path
     assert_rows(store.read().select("lap", "time"), [*laps, ("5", None)])
 
 
+def test_a_replay_looks_up_its_laps_once_however_odd_the_records(spark, tmp_path):
+    keyless = record({"race_id": "1", "driver_id": "2", "lap": None})
+    behind = [lap(1, time="early"), lap(1), keyless, None, lap(999), *[lap("01")] * 2]
+    batches = [
+        delivery(1, [lap(number, time="old") for number in range(1, 1001)]),
+        delivery(2, [record(b"{"), *behind]),
+        delivery(3, []),
+        delivery(4, None),
+    ]
+    append_rows(tmp_path, "lap_deliveries", batches)
+    store, replayed = LapStore(spark, str(tmp_path / "store")), []
+    store.start(deliveries_in(spark, tmp_path)).awaitTermination()
+    usage = usage_of(spark, lambda: replayed.extend(store.replay().collect()))
+
+    changed = {(r.lap, r.time, r.record_index, r.outcome) for r in replayed if r.outcome != "kept"}
+    assert len(replayed) == 1001
+    assert changed == {
+        ("1", None, 2, "replaced"),
+        ("999", None, 5, "replaced"),
+        ("01", None, 7, "added"),
+    }
+    assert_rows(store.unstored.read().select("record_index"), [(0,), (3,), (4,)])
+    # The stored laps are read once to look up the recovered ones, and once to be returned.
+    assert usage.rows_read < 2_500
+
+
 def test_each_landed_file_is_loaded_once(spark, tmp_path):
     for files in ({"lap_times/a.csv": "1"}, {"lap_times.csv": "1", "lap_times/_b.csv": "2"}, {}):
         laps = stream_dataset(spark, write_files(tmp_path / "raw", files), LAP_TIMES, 1)
