undercut_attempts: shuffle ordinary races once

Symptom: The query shuffled several times the size of its input.
Evidence: Every lap crossed three shuffles: to merge copies (76 MB), by car (92 MB) and by field (229 MB). On 9.6 million laps: 402 MB shuffled in all, 218 MB in one task, 29.4 million rows read.
Fix: Place laps by race once and do all three steps in that task, finding the next stop without a reverse sort. Races too large for one task are still dealt out for each step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 719 -> 599 s, shuffle 4.52 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.47 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 503 MB; at 6 GB of input CPU 3753 -> 2538 s, shuffle 29.57 -> 7.98 GB, spill 0.00 -> 0.00 GB, read 6.13 -> 4.38 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 537 -> 671 MB; with hot keys, at 1 GB of input CPU 650 -> 608 s, shuffle 2.20 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.20 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 336 -> 403 MB.

@@ -12,10 +12,12 @@ from pitwall.entities import (
     in_lap_order,
     lap_timeline,
     on_adjacent_lap,
+    usable_lap_rows,
     with_race,
 )
 from pitwall.operators.joins import join_skewed
-from pitwall.operators.ordered import medians, row_before, with_rank, with_running
+from pitwall.operators.ordered import find_oversized, medians, row_before, with_rank, with_running
+from pitwall.operators.partitions import place_by
 from pitwall.operators.rows import all_present, least_per_key
 from pitwall.scratch import materialize
 from pitwall.specs import ENTRY_KEY, LAP_KEY
@@ -75,15 +77,38 @@ def stop_costs(pit_stops: DataFrame, lap_times: DataFrame) -> DataFrame:
 def undercuts(pit_stops: DataFrame, lap_times: DataFrame, max_reply_laps: int = 5) -> DataFrame:
     """Stops that the car ahead answered within a few laps, with the gap before and after both.
 
+    Laps are merged per lap, summed per car and ordered per field. All of that stays within a race,
+    so one shuffle by race serves. Only a race too large for one task is dealt out for each step.
+    """
+    race_rows = lap_times.select("race_id").union(pit_stops.select("race_id"))
+    is_large, row_count = find_oversized(race_rows, F.col("race_id"))
+
+    def by_race(rows: DataFrame) -> DataFrame:
+        ordinary = rows if is_large is None else rows.where(~is_large)
+        # A task sorts its laps twice, by car and by field, so it gets half as many.
+        return place_by(ordinary, ["race_id"], 2 * row_count)
+
+    found = _answered_stops(lap_timeline(lap_times, pit_stops, place=by_race), max_reply_laps)
+    if is_large is None:
+        return found
+    large = usable_lap_rows(lap_times).where(is_large).select(*LAP_KEY, "milliseconds")
+    # These laps are counted before two of their shuffles, which need not scan all races again.
+    large = materialize(large, "large-races")
+    timeline = lap_timeline(large, pit_stops.where(is_large))
+    return found.unionByName(_answered_stops(timeline, max_reply_laps, census=large))
+
+
+def _answered_stops(
+    timeline: DataFrame, max_reply_laps: int, census: DataFrame | None = None
+) -> DataFrame:
+    """The undercuts in a timeline that is either placed by race or comes with a ``census``.
+
     Everything is read off the lap before the stop. There each car notes how many laps remain to
     its next stop and its elapsed times on the laps to come, so no join of laps to laps is needed.
     """
     elapsed, laps_to_stop = F.col("elapsed_ms"), F.col("laps_to_stop")
-    later_laps = (
-        Window.partitionBy(*ENTRY_KEY)
-        .orderBy(F.desc("lap"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    # A stop that is further off is neither an attempt nor a reply.
+    later_laps = in_lap_order().rowsBetween(1, max_reply_laps + 1)
     next_stop = F.min(F.when(F.col("is_pit_lap"), F.col("lap"))).over(later_laps)
     # Element k is the elapsed time on the rival's out lap if the rival replies after k laps.
     # After a missing lap all elapsed times are null, so counting rows is counting laps.
@@ -91,8 +116,7 @@ def undercuts(pit_stops: DataFrame, lap_times: DataFrame, max_reply_laps: int =
         *(F.lead(elapsed, k + 2).over(in_lap_order()) for k in range(1, max_reply_laps + 1))
     )
     laps = (
-        lap_timeline(lap_times, pit_stops)
-        .withColumn("elapsed_ms", elapsed_ms())
+        timeline.withColumn("elapsed_ms", elapsed_ms())
         .withColumn("after_reply", after_reply)
         .withColumn("laps_to_stop", F.try_subtract(next_stop, "lap"))
         .where(elapsed.isNotNull())
@@ -104,7 +128,7 @@ def undercuts(pit_stops: DataFrame, lap_times: DataFrame, max_reply_laps: int =
         )
     )
     rival = {"rival": row_before(TRACK_ORDER, "laps_to_stop", "after_reply")}
-    ordered = with_running(laps, FIELD_ON_LAP, TRACK_ORDER, rival, census=lap_times)
+    ordered = with_running(laps, FIELD_ON_LAP, TRACK_ORDER, rival, census, placed=census is None)
 
     reply_laps = F.col("rival.laps_to_stop") - 1
     own_after, rival_after = F.col("after_reply"), F.col("rival.after_reply")

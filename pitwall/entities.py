@@ -7,6 +7,8 @@ aggregate on the full key first, so that any number of copies is combined before
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -20,6 +22,9 @@ _VALUES_PER_BLOCK = 9
 # Stands for a stop without a time. It is above any real time, so a timed copy of the stop wins.
 _UNTIMED = 2**31
 
+# A shuffle that brings all rows of an entry into one task.
+Placement = Callable[[DataFrame], DataFrame]
+
 
 def entries(results: DataFrame, *columns: str) -> DataFrame:
     """One row per driver and race, each of ``columns`` taking its least non-null value."""
@@ -39,16 +44,20 @@ def usable_lap_rows(lap_times: DataFrame) -> DataFrame:
     return lap_times.where(all_present(*LAP_KEY) & (F.col("milliseconds") > 0))
 
 
-def least_per_lap(rows: DataFrame, *columns: str) -> DataFrame:
+def least_per_lap(rows: DataFrame, *columns: str, place: Placement | None = None) -> DataFrame:
     """One row per lap that has a value in ``columns``, with the least of each, placed by entry.
 
     Laps cross two shuffles: one to merge their copies and one to bring each entry together. They
     make both trips in small blocks of consecutive laps, so the shuffles carry far fewer rows.
     Unpacked, they take many times that room, so they are counted to choose the number of tasks.
+
+    A caller that knows the entries to be small, copies included, can ``place`` the rows itself.
+    That is then the only shuffle.
     """
     size = _VALUES_PER_BLOCK // len(columns)
     slot = F.pmod("lap", F.lit(size))
-    slotted = rows.where(all_present(*LAP_KEY)).withColumns(
+    keyed = rows.where(all_present(*LAP_KEY))
+    slotted = (place(keyed) if place else keyed).withColumns(
         {"slot": slot, "first_lap": lap_offset(0) - slot}
     )
     least_in_slot = (
@@ -56,9 +65,9 @@ def least_per_lap(rows: DataFrame, *columns: str) -> DataFrame:
         for index in range(size)
     )
     blocks = slotted.groupBy(*ENTRY_KEY, "first_lap").agg(F.array(*least_in_slot).alias("block"))
+    placed = blocks if place else place_by(blocks, ENTRY_KEY, slotted.count())
     return (
-        place_by(blocks, ENTRY_KEY, slotted.count())
-        .select(*ENTRY_KEY, "first_lap", F.posexplode("block").alias("slot", "values"))
+        placed.select(*ENTRY_KEY, "first_lap", F.posexplode("block").alias("slot", "values"))
         .selectExpr(*ENTRY_KEY, "int(first_lap + slot) AS lap", "values.*")
         .where(F.coalesce(*columns).isNotNull())
     )
@@ -92,17 +101,20 @@ def elapsed_ms() -> Column:
     return F.when(F.count(counted).over(so_far) == F.col("lap"), F.sum(counted).over(so_far))
 
 
-def lap_timeline(lap_times: DataFrame, pit_stops: DataFrame, *columns: str) -> DataFrame:
+def lap_timeline(
+    lap_times: DataFrame, pit_stops: DataFrame, *columns: str, place: Placement | None = None
+) -> DataFrame:
     """One row per lap that was timed or has a stop; ``milliseconds`` is null if it was not timed.
 
     Besides the lap's ``columns`` there are ``is_pit_lap`` and the stop's ``stop_ms``, the ``stint``
     from 1, the ``last_stop_lap`` before this lap, ``laps_since_stop`` and ``is_out_lap``. Stacking
-    stops under the laps takes the place of an as-of join between the two.
+    stops under the laps takes the place of an as-of join between the two. For ``place``, see
+    :func:`least_per_lap`.
     """
     time, stop = F.col("milliseconds"), F.col("stop_ms")
     stops = pit_stops.select(*LAP_KEY, F.when(time > 0, time).otherwise(_UNTIMED).alias("stop_ms"))
     stacked = union_all([usable_lap_rows(lap_times), stops])
-    merged = least_per_lap(stacked, "milliseconds", "stop_ms", *columns).withColumns(
+    merged = least_per_lap(stacked, "milliseconds", "stop_ms", *columns, place=place).withColumns(
         {"is_pit_lap": stop.isNotNull(), "stop_ms": F.when(stop < _UNTIMED, stop)}
     )
 

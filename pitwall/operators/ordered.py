@@ -87,22 +87,29 @@ def with_running(
     order: Ordering,
     totals: Mapping[str, Running],
     census: DataFrame | None = None,
+    placed: bool = False,
 ) -> DataFrame:
-    """Add each of ``totals``, taken over the earlier rows of the group. ``order`` has no ties."""
+    """Add each of ``totals``, taken over the earlier rows of the group. ``order`` has no ties.
 
-    def direct(part: DataFrame, row_count: int) -> DataFrame:
+    Rows that are ``placed`` have each group in one task already, and are not counted or shuffled.
+    """
+
+    def in_place(part: DataFrame) -> DataFrame:
         earlier = _earlier_rows(group, order)
-        return place_by(part, group, row_count).withColumns(
+        return part.withColumns(
             {
                 name: total.combine(total.aggregate(total.value).over(earlier), F.lit(None))
                 for name, total in totals.items()
             }
         )
 
+    def direct(part: DataFrame, row_count: int) -> DataFrame:
+        return in_place(place_by(part, group, row_count))
+
     def in_ranges(part: DataFrame, row_count: int) -> DataFrame:
         return _running_in_ranges(part, group, order, totals, row_count)
 
-    return _by_group_size(rows, group, direct, in_ranges, census)
+    return in_place(rows) if placed else _by_group_size(rows, group, direct, in_ranges, census)
 
 
 def with_rank(

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from pitwall.analytics.pit_lane import undercuts
 from pitwall.entities import lap_timeline
 from pitwall.models.lap_anomalies import score_laps
-from pitwall.operators.ordered import MAX_GROUP_ROWS
+from pitwall.operators.ordered import DEFAULT_MAX_GROUP_ROWS, MAX_GROUP_ROWS
 from pitwall.operators.partitions import ROWS_PER_TASK
 from pitwall.plans.catalogue import CATALOGUE, describe_tables, materialize_queries
 from pitwall.plans.facts import join_races
 from pitwall.scratch import materialize, new_folder
 from pitwall.sources.lake import Lake
-from tests.support import assert_rows, session_settings, usage_of
+from tests.support import assert_rows, frame, session_settings, table, usage_of
 
 
 @pytest.fixture
@@ -103,6 +103,40 @@ def test_more_laps_are_searched_for_undercuts_in_more_tasks(spark, cars):
     assert usage.task_rows <= 2_000
 
 
+def test_finding_undercuts_shuffles_less_than_placing_laps_by_entry(spark):
+    lap_times, pit_stops = (materialize(rows, "season") for rows in season(spark, races=500))
+    ordering = usage_of(spark, lambda: run(lap_timeline(lap_times, pit_stops)))
+    searching = usage_of(spark, lambda: run(undercuts(pit_stops, lap_times)))
+    assert searching.shuffled_bytes < ordering.shuffled_bytes
+
+
+def test_the_copies_of_one_stop_do_not_meet_in_the_task_of_their_race(spark):
+    lap_times, pit_stops = season(spark, races=2)
+    copies = spark.range(2 * DEFAULT_MAX_GROUP_ROWS).selectExpr(
+        "0L AS race_id", "0L AS driver_id", "8 AS lap", "'' AS time", "1 AS milliseconds"
+    )
+    usage = usage_of(spark, lambda: run(undercuts(pit_stops.union(copies), lap_times)))
+    assert usage.task_rows <= 2_000
+
+
+@pytest.mark.parametrize("limit", ["100", "20", "1"], ids=["ordinary", "mixed", "oversized"])
+def test_odd_rows_give_the_same_undercuts_in_races_of_any_size(spark, limit):
+    laps = [(1, 1, lap, 100) for lap in range(1, 10)]
+    laps += [(1, 2, 1, 101), *((1, 2, lap, 99) for lap in range(2, 10))]
+    laps += [(1, 2, 1, 500), (1, 2, 2, 0), (1, 2, 3, None), (1, 2, 0, 7), (1, None, 1, 100)]
+    laps += [(2, 1, 1, 100), (2, 2, 1, 100), (2, 3, 1, 105), (2, 1, 4, 100), (None, 1, 1, 1)]
+    stops = [*[(1, 2, 2)] * 2, (1, 1, 7), (1, 1, None), (None, 1, 2), (3, 1, 2)]
+    stops += [(2, 1, 3), (2, 2, 2), (2, 3, 2)]
+    # A reply after six laps is too late.
+    laps += [(4, 1, 1, 100), (4, 2, 1, 101)]
+    stops += [(4, 2, 2), (4, 1, 8)]
+    lap_times = frame(spark, "lap_times", table("race_id driver_id lap milliseconds", *laps))
+    pit_stops = frame(spark, "pit_stops", table("race_id driver_id lap", *stops))
+    expected = [(1, 2, 2, 1, 7, 1, -6, True), (2, 2, 2, 1, 3, 0, None, None)]
+    with session_settings(spark, {MAX_GROUP_ROWS: limit}):
+        assert_rows(undercuts(pit_stops, lap_times), expected)
+
+
 def test_unpacked_laps_are_shared_out_by_their_number(spark):
     with session_settings(spark, {ROWS_PER_TASK: "1000"}):
         laps = lap_timeline(*season(spark, races=200))
